@@ -1,0 +1,58 @@
+"""MD5 over the ordered rows of a group, in constant memory."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+EMPTY_ARRAY_MD5 = hashlib.md5(b"[]").hexdigest()
+
+
+def json_array_md5(rows: DataFrame, key: str, order: str, element: str) -> DataFrame:
+    """Per ``key``, its ``row_count`` and the ``md5`` of ``[element,element,...]`` in ``order``.
+
+    MD5 cannot be computed in parts, so a key's bytes must pass through one task. They are sorted
+    by Spark, which spills, and fed to the hash one Arrow batch at a time; no key is held whole.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def close(keys: list) -> pa.RecordBatch:
+            for name in keys:
+                hashes[name].update(b"]")
+            return pa.record_batch(
+                {
+                    key: pa.array(keys, key_type),
+                    "row_count": pa.array([counts.pop(name) for name in keys], pa.int64()),
+                    "md5": pa.array([hashes.pop(name).hexdigest() for name in keys], pa.string()),
+                }
+            )
+
+        hashes, counts = {}, {}
+        for batch in batches:
+            key_type, elements = batch[key].type, batch[element]
+            runs = pc.run_end_encode(batch[key])
+            lists = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], elements)
+            texts = pc.binary_join(lists, pa.scalar(b",", elements.type))
+            sizes = lists.value_lengths().to_pylist()
+            for name, text, size in zip(runs.values.to_pylist(), texts, sizes):
+                running = hashes.setdefault(name, hashlib.md5())
+                running.update(b"," if name in counts else b"[")
+                running.update(text.as_buffer())
+                counts[name] = counts.get(name, 0) + size
+            # Only the last key of a batch can go on in the next one.
+            yield close(list(hashes)[:-1])
+        if hashes:
+            yield close(list(hashes))
+
+    schema = f"{key} {rows.schema[key].dataType.simpleString()}, row_count long, md5 string"
+    return (
+        rows.select(key, order, F.col(element).cast("binary"))
+        .repartition(key)
+        .sortWithinPartitions(key, order)
+        .mapInArrow(digest, schema)
+    )

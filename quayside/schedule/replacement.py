@@ -1,0 +1,16 @@
+"""The unit of correction is the snapshot: a new delivery replaces all that was known of it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def snapshot_ids(rows: DataFrame) -> DataFrame:
+    """The distinct snapshots that ``rows`` belong to."""
+    return rows.select("snapshot_id").distinct()
+
+
+def replace_snapshots(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """``rows`` without the snapshots that occur in ``batch``, plus the batch and its columns."""
+    kept = rows.join(snapshot_ids(batch), "snapshot_id", "left_anti")
+    return kept.unionByName(batch, allowMissingColumns=True)
