@@ -20,10 +20,9 @@ def parse_count(text: Column | str, signed: bool = True) -> Column:
     return F.when(digits.rlike(pattern), digits.try_cast("int"))
 
 
-def parse_workload(text: Column | str) -> Column:
-    """Read a cell such as ``1,015 / 960 / 12`` into an array of counts; blank parts are skipped."""
-    parts = F.transform(F.split(text, f"[{WORKLOAD_SEPARATORS}]"), strip)
-    return F.transform(F.array_remove(parts, ""), lambda part: parse_count(part, signed=False))
+def workload_parts(text: Column | str) -> Column:
+    """Cut a cell such as ``1,015 / 960 / 12`` into its stripped parts, skipping blank ones."""
+    return F.array_remove(F.transform(F.split(text, f"[{WORKLOAD_SEPARATORS}]"), strip), "")
 
 
 def total_workload() -> Column:

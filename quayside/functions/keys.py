@@ -56,6 +56,11 @@ def business_key() -> Column:
     return F.concat_ws("_", "terminal_id", "mother_vessel", "sun_vessel", day)
 
 
+def vessel_key() -> Column:
+    """The terminal's voyage number, or else the name of the ship."""
+    return first_present("mother_vessel", "vessel_name")
+
+
 def carrier_or_unknown() -> Column:
     """The shipping line, with a stand-in where none is given."""
     return F.coalesce("carrier", F.lit("UNKNOWN"))

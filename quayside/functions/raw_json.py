@@ -5,48 +5,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.text import as_column
+
 # Control characters whose escape holds a hex letter: Spark writes \u001F, the hashes need \u001f.
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20))
 
+# JSON text never holds this character unescaped, so it can mark a place.
+_MARK = "\0"
 
-def json_string(text: Column) -> Column:
-    """Quote text as JSON, escaping only quotes, backslashes and control characters."""
-    plain = F.concat(F.lit('"'), text, F.lit('"'))
-    quoted = F.when(text.rlike(r'["\\\x00-\x1f]'), _escaped(text)).otherwise(plain)
-    return F.coalesce(quoted, F.lit("null"))
 
+def spaced_object(names: Column | str, cells: Column | str) -> Column:
+    """``{"a": "x", "b": null}``: the form that is stored with a row and gives its hash.
 
-def json_strings(texts: Column | str) -> Column:
-    """Quote every element of an array."""
-    return F.transform(texts, json_string)
+    Only quotes, backslashes and control characters are escaped.
+    """
+    return _object(names, cells, ": ", ", ")
 
 
-def spaced_object(quoted_names: Column | str, cells: Column | str) -> Column:
-    """``{"a": "x", "b": null}``: the form that is stored with a row and gives its hash."""
-    return _object(quoted_names, cells, ": ", ", ")
+def compact_object(names: Column | str, cells: Column | str) -> Column:
+    """The same without spaces and with slashes escaped: the form that a file's hash is fed."""
+    return _swap(_object(names, cells, ":", ","), ("/", "\\/"))
 
 
-def compact_object(quoted_names: Column | str, cells: Column | str) -> Column:
-    """The same without spaces and with slashes escaped: the form that a file's hash is fed."""
-    return F.replace(_object(quoted_names, cells, ":", ","), F.lit("/"), F.lit("\\/"))
+def _object(names: Column | str, cells: Column | str, colon: str, comma: str) -> Column:
+    # Spark writes [{"n":"a","v":"x"},{"n":"b","v":null}]. Quotes within text come out escaped, so
+    # what stands between the names and values can be swapped as plain text.
+    pairs = F.arrays_zip(as_column(names).alias("n"), as_column(cells).alias("v"))
+    written = F.concat(F.to_json(pairs, {"ignoreNullFields": "false"}), F.lit(_MARK))
+    scaffolding = ((',"v":', colon), ('},{"n":', comma), ('[{"n":', "{"), (f"]{_MARK}", ""))
+    json = F.when(F.size(cells) == 0, "{}").otherwise(_swap(written, *scaffolding))
+    return _lower_case_escapes(json)
 
 
-def _object(quoted_names: Column | str, cells: Column | str, colon: str, comma: str) -> Column:
-    members = F.zip_with(
-        quoted_names, cells, lambda name, cell: F.concat(name, F.lit(colon), json_string(cell))
-    )
-    return F.concat(F.lit("{"), F.array_join(members, comma), F.lit("}"))
+def _lower_case_escapes(json: Column) -> Column:
+    # Escaped backslashes are set aside, so that one before "u001F" is not taken for an escape.
+    escapes = ((f"\\u{code:04X}", f"\\u{code:04x}") for code in _LETTERED_CONTROLS)
+    lowered = _swap(json, ("\\\\", _MARK), *escapes, (_MARK, "\\\\"))
+    return F.when(json.contains("\\u00"), lowered).otherwise(json)
 
 
-def _escaped(text: Column) -> Column:
-    # Escaped backslashes are parked as NUL, which JSON text never holds, so that a literal
-    # backslash before "u001F" is not mistaken for an escape.
-    swaps = [
-        ("\\\\", "\0"),
-        *((f"\\u{code:04X}", f"\\u{code:04x}") for code in _LETTERED_CONTROLS),
-        ("\0", "\\\\"),
-    ]
-    quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+def _swap(text: Column, *swaps: tuple[str, str]) -> Column:
     for old, new in swaps:
-        quoted = F.replace(quoted, F.lit(old), F.lit(new))
-    return quoted
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -28,10 +28,10 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_cell(text: Column | str) -> Column:
-    """Strip a cell and turn the null tokens into real nulls."""
-    stripped = strip(text)
-    return F.when(~stripped.isin(*NULL_TOKENS), stripped)
+def clean_cells(cells: Column | str) -> Column:
+    """Strip every cell of an array and turn the null tokens into real nulls."""
+    stripped = F.transform(cells, strip)
+    return F.transform(stripped, lambda cell: F.when(~cell.isin(*NULL_TOKENS), cell))
 
 
 def non_blank(text: Column | str) -> Column:
@@ -46,7 +46,7 @@ def first_present(*texts: Column | str) -> Column:
 
 def clean_name(name: Column | str) -> Column:
     """Make a raw heading usable as a column name."""
-    return F.translate(name, UNSAFE_NAME_CHARACTERS, "_" * len(UNSAFE_NAME_CHARACTERS))
+    return F.regexp_replace(name, f"[{UNSAFE_NAME_CHARACTERS}]", "_")
 
 
 def zero_pad(number: Column | str, width: int) -> Column:

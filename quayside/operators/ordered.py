@@ -21,9 +21,14 @@ def last_per_key(
 ) -> DataFrame:
     """Each key's last row, whole, beside any further ``aggregates`` over all its rows.
 
-    It is an aggregation, so each task passes on only one row per key.
+    Every task passes on only one row per key, however large the key: Spark applies a limit on
+    ``row_number``, like an aggregation, before the shuffle as well as after it.
     """
     others = [name for name in rows.columns if name not in keys]
+    if not aggregates:
+        from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+        return rows.withColumn("_from_end", from_end).where("_from_end = 1").select(*keys, *others)
+
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
     reduced = rows.groupBy(*keys).agg(last, *aggregates)
     return reduced.select(*keys, "_last.*", *reduced.columns[len(keys) + 1 :])

@@ -73,8 +73,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     slice_rows = max(smallest, total // min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
     step = min(SAMPLES_PER_SLICE, slice_rows)
     nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Unlike sample(), a filter is pushed down to the scan, so only sampled rows are computed.
     chosen = (
-        rows.sample(step / slice_rows, seed=0)
+        rows.where(F.rand(seed=0) < step / slice_rows)
         .withColumn("_closes_slice", nth % step == 0)
         .where("_closes_slice")
         .drop("_closes_slice")

@@ -32,28 +32,53 @@ def load_bronze(files: DataFrame, rows: DataFrame, bronze: Bronze, run_time: dat
 
 
 def _append_rows(files: DataFrame, rows: DataFrame, bronze: Bronze, run_time: datetime) -> None:
-    offered = materialize(lineage.deliveries(files, rows))
-    stamped = lineage.with_lineage(offered, rows).withColumns(
+    wanted = materialize(lineage.deliveries(files, rows))
+    partly_stored = None
+    if bronze.rows.exists():
+        wanted, partly_stored = _not_yet_stored(wanted, bronze)
+        if wanted.isEmpty():
+            return
+
+    columns = _register_columns(wanted, bronze)
+    stamped = lineage.with_lineage(wide.with_cell_places(wanted, columns), rows).withColumns(
         {
             "file_id": F.col("file_id").cast("string"),
             "data_row_number": F.col("source_row_number"),
             "ingested_at": time_text(wall_clock(run_time)),
         }
     )
-
-    existing_columns = []
-    if bronze.rows.exists():
-        existing_columns = bronze.rows.read().columns
-        # Rows are compared rather than files, so that a half-committed append is completed.
-        same_days = bronze.rows.read_dates(bronze.rows.dates_of(offered), like=stamped)
-        row_identity = [*_DELIVERY, "source_row_number"]
-        stored = same_days.select(row_identity).join(offered, _DELIVERY, "left_semi")
-        stamped = stamped.join(stored, row_identity, "left_anti")
-
-    columns = wide.stored_names(offered, (*BRONZE_COLUMNS, bronze.rows.column), existing_columns)
+    if partly_stored is not None:
+        stamped = stamped.join(partly_stored, partly_stored.columns, "left_anti")
     bronze.rows.append(wide.widen(stamped, BRONZE_COLUMNS, columns))
 
 
+def _not_yet_stored(offered: DataFrame, bronze: Bronze) -> tuple[DataFrame, DataFrame | None]:
+    """The deliveries that bronze lacks rows of, and any rows of theirs that it does hold.
+
+    There are such rows only if an earlier append stopped in the middle of its commit.
+    """
+    row_identity = offered.select(*_DELIVERY, F.lit("").alias("source_row_number"))
+    stored = bronze.rows.read_dates(bronze.rows.dates_of(offered), like=row_identity)
+    counts = stored.groupBy(_DELIVERY).agg(F.count("*").alias("stored_rows"))
+    wanted = materialize(
+        offered.join(counts, _DELIVERY, "left").where("zeroifnull(stored_rows) < row_count")
+    )
+    begun = wanted.where(F.isnotnull("stored_rows"))
+    return wanted, None if begun.isEmpty() else stored.join(begun, _DELIVERY, "left_semi")
+
+
+def _register_columns(files: DataFrame, bronze: Bronze) -> dict[str, str]:
+    """Name a column for every heading, and remember new ones for later runs."""
+    known = []
+    if bronze.raw_columns.exists():
+        known = [row.name for row in bronze.raw_columns.read("name string").collect()]
+    columns = wide.stored_names(files, (*BRONZE_COLUMNS, bronze.rows.column), known)
+    if new := sorted(set(columns.values()) - set(known)):
+        names = files.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(new)))
+        bronze.raw_columns.append(names.toDF("name"))
+    return columns
+
+
 def _record_rejected(files: DataFrame, bronze: Bronze) -> None:
     rejected = lineage.badly_stamped(files)
     if bronze.rejected.exists():

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.parallel import run_together
+from quayside.operators.parallel import run_together, use_all_cores
 from quayside.plans.layers import Gold, stamped
 from quayside.schedule.changes import change_history
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, day_schedule, integrate, latest_calls
@@ -28,7 +28,8 @@ def publish(rows: DataFrame, table: Table) -> DataFrame:
 
 def publish_integrated(silver_rows: DataFrame, gold: Gold) -> DataFrame:
     """Every silver row with its keys and durations."""
-    return publish(integrate(silver_rows).select(INTEGRATED_COLUMNS), gold.integrated)
+    spread = use_all_cores(silver_rows, "bronze_row_id")
+    return publish(integrate(spread).select(INTEGRATED_COLUMNS), gold.integrated)
 
 
 def publish_history(integrated: DataFrame, gold: Gold) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.bronze import load_bronze
-from quayside.plans.gold import rebuild_gold
+from quayside.plans.incremental import refresh_gold
 from quayside.plans.layers import Bronze, Gold, Silver
 from quayside.plans.silver import load_silver, loaded_snapshots
 from quayside.plans.staging import Staging, stage_files
@@ -30,15 +30,17 @@ def hourly_run(
     warehouse: Warehouse,
     run_time: datetime,
     day: date | None = None,
+    full: bool = False,
 ) -> DataFrame:
-    """Load what has landed, rebuild gold, and return the history rows that this run brought.
+    """Load what has landed, update gold, and return the history rows that this run brought.
 
-    Every step can be repeated, so a failed run is simply started again with the same ``run_time``.
+    Gold is rebuilt whole if ``full`` is set, and otherwise only for the calls affected. Every step
+    can be repeated, so a failed run is simply started again with the same ``run_time``.
     """
     stage_files(landing, terminals, warehouse.staging)
     load_bronze(*warehouse.staging.files_and_rows(), warehouse.bronze, run_time)
     load_silver(warehouse.bronze, terminals, column_maps, warehouse.silver, run_time)
-    rebuild_gold(warehouse.silver.rows, warehouse.gold, day)
+    refresh_gold(warehouse.silver, warehouse.gold, day, full)
 
     loaded = loaded_snapshots(warehouse.silver, run_time).toDF("current_snapshot_id")
     return warehouse.gold.history.read().join(loaded, "current_snapshot_id", "left_semi")

@@ -1,86 +1,125 @@
-"""Bring stored gold tables up to date after a batch, working only on the calls that it affects."""
+"""Bring stored gold tables up to date, working only on the calls that new snapshots affect.
+
+The tables end up as a full rebuild would leave them.
+"""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import hours
+from quayside.operators.keyset import KeySet
 from quayside.operators.parallel import run_together
-from quayside.plans.gold import publish_today
+from quayside.plans.gold import publish_today, rebuild_gold
 from quayside.plans.layers import Gold, Silver, stamped
 from quayside.plans.silver import batch_snapshots
 from quayside.schedule.changes import change_history
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate, latest_calls
-from quayside.schedule.replacement import replace_snapshots
+from quayside.schedule.standard import SILVER_SCHEMA, with_derived_columns
 from quayside.schedule.validation import error_log_rows
 from quayside.schedule.workload import call_hours, sum_hours
 from quayside.workspace import materialize
 
-_CALL = ["gold_key"]
-_HOUR = ["terminal_id", "work_hour"]
-_SNAPSHOT = ["snapshot_id"]
+_HOUR = ("terminal_id", "work_hour")
+
+
+def refresh_gold(silver: Silver, gold: Gold, day: date | None = None, full: bool = False) -> None:
+    """Take the snapshots that silver has loaded since the last refresh into gold.
+
+    The first refresh, and a ``full`` one, rebuild everything. The ledger is written last, so a
+    stopped refresh is finished by the next.
+    """
+    loads = silver.loads.read()
+    if full or not gold.loads.exists():
+        rebuild_gold(silver.rows, gold, day)
+        gold.loads.replace(loads)
+        return
+
+    snapshots = KeySet(loads.join(gold.loads.read(), loads.columns, "left_anti"), "snapshot_id")
+    shape = gold.spark.createDataFrame([], SILVER_SCHEMA)
+    same_days = silver.rows.read_dates(silver.rows.dates_of(snapshots.rows), like=shape)
+    replaced = snapshots.select_from(gold.integrated.read())
+    added = integrate(snapshots.select_from(same_days))
+    _update_gold(snapshots, replaced, added, silver, gold, day)
+    gold.loads.append(snapshots.rows)
 
 
 def apply_batch(batch: DataFrame, silver: Silver, gold: Gold, day: date | None = None) -> None:
     """Replace the batch's snapshots in silver, and update whichever derived tables are stored.
 
-    They end up as a full rebuild would leave them. Silver is written last, because it is the only
-    record of which calls the replaced rows belonged to: a stopped run can be started again.
+    Silver is written last, because it is the record of which calls the replaced rows belonged to:
+    a stopped run can be started again.
     """
     snapshots = batch_snapshots(batch)
-    same_days = silver.rows.read_dates(silver.rows.dates_of(snapshots), like=batch)
-    replaced = same_days.join(snapshots, _SNAPSHOT, "left_semi")
-    touched = integrate(replaced.unionByName(batch, allowMissingColumns=True))
-    keys = materialize(touched.select("gold_key", "eta_work_date").distinct())
-    rows = materialize(_rows_after(batch, keys, silver, gold))
+    same_days = silver.rows.read_dates(silver.rows.dates_of(snapshots.rows), like=batch)
+    replaced = integrate(snapshots.select_from(same_days))
+    _update_gold(snapshots, replaced, integrate(batch), silver, gold, day)
+    if silver.error_log.exists():
+        silver.error_log.replace_keys(snapshots, error_log_rows(batch))
+    silver.rows.replace_keys(snapshots, with_derived_columns(batch))
+
+
+def call_keys(*integrated: DataFrame) -> KeySet:
+    """The calls that any of the rows belong to, each with the date of its partition."""
+    keys = (rows.select("gold_key", "eta_work_date") for rows in integrated)
+    return KeySet(reduce(DataFrame.union, keys), "gold_key")
+
+
+def _update_gold(
+    snapshots: KeySet,
+    replaced: DataFrame,
+    added: DataFrame,
+    silver: Silver,
+    gold: Gold,
+    day: date | None,
+) -> None:
+    """Work out anew the calls of the ``replaced`` and ``added`` rows of ``snapshots``."""
+    calls = call_keys(replaced, added)
+    added = added.select(INTEGRATED_COLUMNS)
+    if gold.integrated.exists():
+        known = gold.integrated.read_dates(gold.integrated.dates_of(calls.rows), like=added)
+    else:
+        known = integrate(silver.rows.read()).select(INTEGRATED_COLUMNS)
+    rows = materialize(calls.select_from(snapshots.remove_from(known)).unionByName(added))
 
     updates = {
-        gold.integrated: lambda: gold.integrated.replace_keys(_CALL, keys, stamped(rows)),
-        gold.history: lambda: gold.history.replace_keys(_CALL, keys, stamped(change_history(rows))),
-        gold.calls: lambda: update_calls(keys, materialize(latest_calls(rows)), gold),
-        silver.error_log: lambda: silver.error_log.replace_keys(
-            _SNAPSHOT, snapshots, error_log_rows(batch)
-        ),
+        gold.history: lambda: gold.history.replace_keys(calls, stamped(change_history(rows))),
+        gold.calls: lambda: update_calls(calls, materialize(latest_calls(rows)), gold),
     }
     run_together(gold.spark, *(update for table, update in updates.items() if table.exists()))
     if gold.today.exists():
         publish_today(gold.calls.read(), gold, day)
-    silver.rows.replace_keys(_SNAPSHOT, snapshots, batch)
-
-
-def _rows_after(batch: DataFrame, keys: DataFrame, silver: Silver, gold: Gold) -> DataFrame:
-    """All integrated rows that the calls ``keys`` have once the batch is in."""
-    added = integrate(batch).select(INTEGRATED_COLUMNS)
     if gold.integrated.exists():
-        known = gold.integrated.read_dates(gold.integrated.dates_of(keys), like=added)
-    else:
-        known = integrate(silver.rows.read())
-    after = replace_snapshots(known.select(INTEGRATED_COLUMNS), added)
-    return after.join(keys.select(_CALL), _CALL, "left_semi")
+        gold.integrated.replace_keys(calls, stamped(rows))
 
 
-def update_calls(keys: DataFrame, current: DataFrame, gold: Gold) -> None:
-    """Make ``current`` the latest rows of the calls ``keys``, and redo the hours that this alters.
+def update_calls(calls: KeySet, current: DataFrame, gold: Gold) -> None:
+    """Make ``current`` the latest rows of ``calls``, and redo the hours that this alters.
 
-    A key without a row in ``current`` is removed. The hours are written first, since only the
+    A call without a row in ``current`` is removed. The hours are written first, since only the
     stored calls tell which hours they used to cover.
     """
-    stored = gold.calls.read().select(current.columns) if gold.calls.exists() else current.limit(0)
-    previous = stored.join(keys.select(_CALL), _CALL, "left_semi")
+    if not gold.calls.exists():
+        gold.hourly.replace(stamped(sum_hours(call_hours(current))))
+        gold.calls.replace(stamped(current))
+        return
+
+    stored = gold.calls.read().select(current.columns)
+    previous = calls.select_from(stored)
     altered = previous.unionByName(current).groupBy(current.columns).count().where("count = 1")
-    stale = materialize(call_hours(altered).select(_HOUR).distinct())
+    stale = KeySet(call_hours(altered).select(*_HOUR), *_HOUR)
 
-    spans = stale.groupBy(F.col("terminal_id").alias("terminal")).agg(
+    spans = stale.rows.groupBy(F.col("terminal_id").alias("terminal")).agg(
         F.min("work_hour").alias("since"), (F.max("work_hour") + hours(1)).alias("until")
     )
     nearby = (
-        stored.join(keys.select(_CALL), _CALL, "left_anti")
+        calls.remove_from(stored)
         .unionByName(current)
         .join(spans, F.expr("terminal_id = terminal AND etd >= since AND eta < until"), "left_semi")
     )
-    fresh = sum_hours(call_hours(nearby).join(stale, _HOUR, "left_semi"))
-    gold.hourly.replace_keys(_HOUR, stale, stamped(fresh))
-    gold.calls.replace_keys(_CALL, keys, stamped(current))
+    gold.hourly.replace_keys(stale, stamped(sum_hours(stale.select_from(call_hours(nearby)))))
+    gold.calls.replace_keys(calls, stamped(current))

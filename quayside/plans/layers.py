@@ -30,7 +30,7 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 
 class Bronze:
-    """Raw rows with their lineage, only ever appended to."""
+    """Raw rows with their lineage, only ever appended to, and the list of their raw columns."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.rows = DatedTable(
@@ -41,6 +41,7 @@ class Bronze:
             evolving=True,
             rebalance=False,
         )
+        self.raw_columns = Table(spark, f"{folder}/bronze_raw_columns")
         self.rejected = Table(spark, f"{folder}/bronze_rejected_files")
 
 
@@ -63,7 +64,10 @@ class Silver:
 
 
 class Gold:
-    """The four tables that dashboards read, and the latest state of every call behind two."""
+    """The four tables that dashboards read, and two that help to keep them up to date.
+
+    ``calls`` holds the latest state of every call, and ``loads`` the silver loads taken in so far.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -74,6 +78,7 @@ class Gold:
         )
         self.today = Table(spark, f"{folder}/gold_today_terminal_schedule")
         self.calls = call_table(spark, f"{folder}/gold_latest_calls")
+        self.loads = Table(spark, f"{folder}/gold_loads")
 
     def published(self) -> dict[str, Table]:
         """The dashboard tables by name."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import month_start
+from quayside.plans.layers import stamped
 from quayside.sources.tables import DatedTable, Table
 from quayside.volume.ensemble import Ensemble
 from quayside.volume.forecast import (
@@ -29,6 +30,7 @@ class ModelRegistry:
         self.folder = folder
         self.versions = Table(spark, f"{folder}/model_versions")
         self.scores = DatedTable(spark, f"{folder}/model_scores", "scored_in")
+        self._at_hand: dict[str, Ensemble] = {}
 
     def retrain(self, history: VolumeHistory) -> DataFrame:
         """Add a version, and score it and those in use on the last months, which none has seen.
@@ -69,12 +71,19 @@ class ModelRegistry:
             .drop("chosen")
         )
 
+    def put_to_use(self, history: VolumeHistory, table: Table) -> DataFrame:
+        """Retrain, store the forecast of each terminal's best version, and return the scores."""
+        scores = self.retrain(history)
+        table.replace(stamped(self.forecast(history)))
+        return scores
+
     def _register(self, history: VolumeHistory) -> str:
         version = _version_name(history)
         if version not in self._paths():
-            # The version is listed only once its models are saved, so a stop leaves no half of one.
+            # A version is listed only once its models are saved, so a stop leaves no half of one.
             path = f"{self.folder}/models/{version}-{uuid.uuid4().hex}"
-            history.train().save(path)
+            self._at_hand[version] = history.train()
+            self._at_hand[version].save(path)
             entry = {"version": F.lit(version), "path": F.lit(path), "saved_at": F.localtimestamp()}
             self.versions.append(self.spark.range(1, numPartitions=1).withColumns(entry).drop("id"))
         return version
@@ -86,8 +95,9 @@ class ModelRegistry:
         return dict(self.versions.read().select("version", "path").collect())
 
     def _load(self, versions: set[str]) -> dict[str, Ensemble]:
-        paths = self._paths()
-        return {version: Ensemble.load(paths[version], MONTHS) for version in sorted(versions)}
+        for version in versions - self._at_hand.keys():
+            self._at_hand[version] = Ensemble.load(self._paths()[version], MONTHS)
+        return {version: self._at_hand[version] for version in sorted(versions)}
 
     def _choices(self, among: Column) -> DataFrame:
         """Each terminal's most recently chosen version."""

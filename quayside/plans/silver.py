@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import wall_clock
+from quayside.operators.keyset import KeySet
+from quayside.operators.parallel import use_all_cores
 from quayside.plans.layers import Bronze, Silver
-from quayside.schedule.lineage import with_raw_cells
-from quayside.schedule.replacement import snapshot_ids
+from quayside.schedule.lineage import LINEAGE_COLUMNS, snapshot_ids, with_raw_cells
 from quayside.schedule.standard import silver_rows, to_silver_schema, with_derived_columns
 from quayside.schedule.validation import error_log_rows
-from quayside.workspace import materialize
 
-_SNAPSHOT = ["snapshot_id"]
+_SNAPSHOT = "snapshot_id"
+_LINEAGE_SCHEMA = ", ".join(f"{name} string" for name in LINEAGE_COLUMNS)
 
 
 def load_silver(
@@ -27,23 +28,27 @@ def load_silver(
     run that stopped at any point is finished by running this again. Invalid rows stay in silver
     and are also logged.
     """
-    pending = materialize(pending_snapshots(bronze, silver))
-    dates = bronze.rows.dates_of(pending)
-    raw = bronze.rows.read_dates(dates, like=bronze.rows.read()).join(pending, _SNAPSHOT, "left_semi")
+    lineage = bronze.rows.read(_LINEAGE_SCHEMA)
+    pending = KeySet(pending_snapshots(lineage, silver), _SNAPSHOT)
+    if pending.count == 0 and silver.loads.exists():
+        return
+
+    dates = bronze.rows.dates_of(pending.rows)
+    raw = pending.select_from(bronze.rows.read_dates(dates, like=lineage))
     typed = silver_rows(with_raw_cells(raw), terminals, column_maps, run_time)
-    silver.rows.replace_keys(_SNAPSHOT, pending, typed)
+    silver.rows.replace_keys(pending, typed)
 
-    stored = silver.rows.read_dates(dates, like=typed).join(pending, _SNAPSHOT, "left_semi")
-    silver.error_log.replace_keys(_SNAPSHOT, pending, error_log_rows(stored))
-    silver.loads.append(pending.withColumn("parsed_at", wall_clock(run_time)))
+    stored = pending.select_from(silver.rows.read_dates(dates, like=typed))
+    silver.error_log.replace_keys(pending, error_log_rows(stored))
+    silver.loads.append(pending.rows.withColumn("parsed_at", wall_clock(run_time)))
 
 
-def pending_snapshots(bronze: Bronze, silver: Silver) -> DataFrame:
+def pending_snapshots(bronze_rows: DataFrame, silver: Silver) -> DataFrame:
     """The snapshots that bronze has gained rows for since they were last loaded.
 
     Bronze only grows, so a snapshot's row count is its version.
     """
-    versions = bronze.rows.read().groupBy(_SNAPSHOT).agg(F.count("*").alias("bronze_rows"))
+    versions = bronze_rows.groupBy(_SNAPSHOT).agg(F.count("*").alias("bronze_rows"))
     if not silver.loads.exists():
         return versions
     return versions.join(silver.loads.read(), versions.columns, "left_anti")
@@ -55,36 +60,37 @@ def loaded_snapshots(silver: Silver, run_time: datetime) -> DataFrame:
 
 
 def import_silver(typed: DataFrame, silver: Silver) -> None:
-    """Start the silver table from rows that were typed elsewhere."""
-    silver.rows.replace(to_silver_schema(with_derived_columns(typed)))
+    """Start the silver table from a table of rows that were typed elsewhere."""
+    spread = use_all_cores(typed, "bronze_row_id")
+    silver.rows.replace(to_silver_schema(with_derived_columns(spread)))
 
 
-def batch_snapshots(batch: DataFrame) -> DataFrame:
+def batch_snapshots(batch: DataFrame) -> KeySet:
     """The snapshots of a batch. A row without one could never be replaced, so it is refused."""
-    snapshots = materialize(snapshot_ids(batch))
-    if not snapshots.where(F.isnull("snapshot_id")).isEmpty():
+    snapshots = KeySet(batch.select(_SNAPSHOT), _SNAPSHOT)
+    if snapshots.null_count:
         raise ValueError("The batch has rows without a snapshot_id.")
     return snapshots
 
 
 def merge_batch(batch: DataFrame, silver: Silver) -> None:
     """Let typed rows replace their snapshots in silver, which gains any columns that they add."""
-    silver.rows.replace_keys(_SNAPSHOT, batch_snapshots(batch), batch)
+    silver.rows.replace_keys(batch_snapshots(batch), with_derived_columns(batch))
 
 
 def log_errors(batch: DataFrame, silver: Silver) -> None:
     """Let the invalid rows of a batch replace all that was logged for its snapshots."""
-    silver.error_log.replace_keys(_SNAPSHOT, batch_snapshots(batch), error_log_rows(batch))
+    silver.error_log.replace_keys(batch_snapshots(batch), error_log_rows(batch))
 
 
 def load_audit(bronze: Bronze, silver: Silver) -> DataFrame:
     """Per bronze snapshot, its deliveries and its rows in each table, to prove a load complete."""
     audit = (
-        bronze.rows.read()
+        bronze.rows.read(_LINEAGE_SCHEMA)
         .groupBy("snapshot_id", "terminal_id")
         .agg(F.count_distinct("file_hash").alias("deliveries"), F.count("*").alias("bronze_rows"))
     )
     for name, table in (("silver_rows", silver.rows), ("error_rows", silver.error_log)):
-        counts = table.read().groupBy(_SNAPSHOT).agg(F.count("*").alias(name))
+        counts = table.read("snapshot_id string").groupBy(_SNAPSHOT).agg(F.count("*").alias(name))
         audit = audit.join(counts, _SNAPSHOT, "left")
     return audit.fillna(0)

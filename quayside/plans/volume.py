@@ -9,7 +9,14 @@ from quayside.plans.gold import publish
 from quayside.sources.tables import Table
 from quayside.volume.explain import feature_influence
 from quayside.volume.features import feature_table
-from quayside.volume.forecast import VolumeHistory, backtest, monthly_forecast, terminal_errors
+from quayside.volume.forecast import (
+    VolumeHistory,
+    backtest,
+    biweekly_forecast,
+    forecast_by_grain,
+    monthly_forecast,
+    terminal_errors,
+)
 from quayside.volume.history import monthly_volume
 
 
@@ -21,6 +28,8 @@ class VolumeTables:
         self.monthly = Table(spark, f"{folder}/gold_monthly_container")
         self.features = Table(spark, f"{folder}/gold_ml_feature_table")
         self.forecast = Table(spark, f"{folder}/gold_forecast_output")
+        self.biweekly = Table(spark, f"{folder}/gold_biweekly_forecast")
+        self.by_grain = Table(spark, f"{folder}/gold_terminal_forecast")
         self.influence = Table(spark, f"{folder}/gold_explainable_ai_metrics")
         self.backtest = Table(spark, f"{folder}/gold_forecast_backtest")
         self.errors = Table(spark, f"{folder}/gold_forecast_errors")
@@ -32,8 +41,24 @@ def publish_backtest(history: VolumeHistory, tables: VolumeTables) -> DataFrame:
     return tested.join(publish(terminal_errors(tested), tables.errors), "terminal_id")
 
 
+def publish_forecasts(
+    history: VolumeHistory, port_calls: DataFrame, terminals: DataFrame, tables: VolumeTables
+) -> DataFrame:
+    """Store the forecasts of both grains, and the one that applies to each terminal."""
+    forecasts = run_together(
+        tables.spark,
+        lambda: publish(monthly_forecast(history), tables.forecast),
+        lambda: publish(biweekly_forecast(port_calls, terminals), tables.biweekly),
+    )
+    return publish(forecast_by_grain(*forecasts), tables.by_grain)
+
+
 def rebuild_volume(
-    reports: DataFrame, port_calls: DataFrame, freight: DataFrame, tables: VolumeTables
+    reports: DataFrame,
+    port_calls: DataFrame,
+    freight: DataFrame,
+    terminals: DataFrame,
+    tables: VolumeTables,
 ) -> None:
     """Replace all volume tables."""
     monthly = publish(monthly_volume(reports), tables.monthly)
@@ -41,7 +66,7 @@ def rebuild_volume(
     history = VolumeHistory.monthly(features)
     run_together(
         tables.spark,
-        lambda: publish(monthly_forecast(history), tables.forecast),
+        lambda: publish_forecasts(history, port_calls, terminals, tables),
         lambda: publish(feature_influence(features), tables.influence),
         lambda: publish_backtest(history, tables),
     )

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.blocks import join_in_blocks
 from quayside.plans.bronze import load_bronze
 from quayside.plans.layers import Bronze
 from quayside.queries.defaults import STAGED_RUN_TIME
@@ -42,7 +43,8 @@ def bronze_column_union(spark: SparkSession, data_dir: str) -> DataFrame:
     row_identity = ["file_id", "row_no"]
     columns = wide.stored_names(files, reserved=row_identity)
     table = Table(spark, new_folder(spark, "wide"))
-    table.replace(wide.widen(rows.join(files, "file_id"), row_identity, columns))
+    placed = join_in_blocks(wide.with_cell_places(files, columns), rows, *row_identity)
+    table.replace(wide.widen(placed, row_identity, columns))
     return wide.column_report(files, table.read(), columns)
 
 

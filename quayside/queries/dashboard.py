@@ -11,12 +11,12 @@ from quayside.queries.defaults import DAY, NOW, integrated_rows
 from quayside.reports import berths, dashboard
 from quayside.schedule.changes import change_history
 from quayside.schedule.integrated import day_schedule, latest_calls
-from quayside.schedule.workload import WORKLOAD_INPUT, hourly_workload
+from quayside.schedule.workload import hourly_workload
 from quayside.sources.inputs import read_input
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_calls(integrated_rows(spark, data_dir).select(WORKLOAD_INPUT))
+    return latest_calls(integrated_rows(spark, data_dir))
 
 
 def _history(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

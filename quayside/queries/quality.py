@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.queries.defaults import integrated_rows
+from quayside.queries.defaults import NOW, integrated_rows
 from quayside.reports import estimates, quality, snapshots
 from quayside.schedule.standard import with_derived_columns
 from quayside.sources.inputs import read_input, read_inputs
@@ -65,6 +67,11 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.gaps(_silver(spark, data_dir))
 
 
+def terminal_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Show how old each terminal's schedule is, and how promptly its files are loaded."""
+    return snapshots.freshness(*read_inputs(spark, data_dir, "silver_schedule", "terminals"), now)
+
+
 def batch_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the waiting batch's snapshots, and what replacing them would delete and add."""
     return snapshots.batch_overlap(*_silver_and_batch(spark, data_dir))

@@ -90,6 +90,17 @@ FROM (SELECT *, slot - to_hours(row_number() OVER (PARTITION BY terminal_id ORDE
 GROUP BY terminal_id, run
 """
 
+TERMINAL_FRESHNESS = """
+SELECT terminal_id, max(snapshot_time) AS newest_snapshot,
+       epoch(TIMESTAMP '2026-07-01 09:00:00' - max(snapshot_time)) / 3600 AS age_hours,
+       count(delay) AS snapshots, count(*) FILTER (delay > 1) AS late_snapshots,
+       avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
+FROM (SELECT terminal_id, snapshot_time, min(epoch(parsed_at - snapshot_time) / 3600) AS delay
+      FROM silver_schedule GROUP BY ALL)
+FULL JOIN terminals USING (terminal_id)
+GROUP BY terminal_id
+"""
+
 BATCH_SNAPSHOT_OVERLAP = """
 WITH batch AS (
     SELECT snapshot_id, count(*) AS n, list(DISTINCT row_hash) AS hashes

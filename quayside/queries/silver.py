@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.counts import COUNT_FIELDS
+from quayside.functions.keys import vessel_key
 from quayside.functions.times import wall_clock
 from quayside.operators.parallel import run_together
 from quayside.plans import silver as jobs
@@ -56,10 +57,16 @@ def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _standardised(spark, data_dir).select(*_ROW, "terminal_id", "is_valid", "error_msg")
 
 
+def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point at the cell behind every broken rule, so that a terminal can be asked to correct it."""
+    findings = validation.with_findings(_standardised(spark, data_dir))
+    return findings.select(*_ROW, "terminal_id", "rule", "field", "cell_text")
+
+
 def silver_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add keys, total workload, calendar parts and the shore-power flag to typed rows."""
     rows = standard.with_derived_columns(read_input(spark, data_dir, "silver_schedule"))
-    derived = ("business_key", "vessel_key", "total_workload", "is_amp")
+    derived = ("business_key", vessel_key().alias("vessel_key"), "total_workload", "is_amp")
     return rows.select("bronze_row_id", "row_hash", *_CALENDAR_PARTS, *derived)
 
 
@@ -103,7 +110,7 @@ def silver_replace_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting batch into silver by replacing whole snapshots; return the table."""
     rows, batch = read_inputs(spark, data_dir, "silver_schedule", "silver_batch")
     silver = Silver(spark, new_folder(spark, "silver"))
-    silver.rows.replace(rows)
+    jobs.import_silver(rows, silver)
     jobs.merge_batch(batch, silver)
     stored = silver.rows.read().unionByName(batch.limit(0), allowMissingColumns=True)
     return stored.select(_MERGED_COLUMNS)

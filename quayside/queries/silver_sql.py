@@ -105,6 +105,16 @@ SILVER_VALIDATION = f"""
 SELECT file_id, row_no, terminal_id, is_valid, error_msg FROM ({STANDARDISED})
 """
 
+VALIDATION_FINDINGS = f"""
+SELECT file_id, row_no, terminal_id, rule,
+       if(rule = 'no_berth_or_vessel', 'vessel_name', split_part(rule, '_', 1)) AS field,
+       CASE field WHEN 'eta' THEN eta WHEN 'etd' THEN etd WHEN 'closing' THEN closing
+                  WHEN 'discharge' THEN discharge WHEN 'loading' THEN loading
+                  WHEN 'shift' THEN shift END AS cell_text
+FROM (SELECT file_id, row_no, unnest(string_split(error_msg, ', ')) AS rule FROM ({STANDARDISED}))
+JOIN ({SILVER_COLUMN_MAPPING}) USING (file_id, row_no)
+"""
+
 BRONZE_TO_SILVER = f"""
 SELECT bronze_row_id, b.terminal_id, snapshot_id, downloaded_at::TIMESTAMP AS snapshot_time,
        source_file_name, source_file_path, source_row_number, row_hash,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans.gold import publish
 from quayside.plans.retraining import ModelRegistry
-from quayside.plans.volume import VolumeTables, publish_backtest
+from quayside.plans.volume import VolumeTables, publish_backtest, publish_forecasts
 from quayside.reports.estimates import stay_quantiles
 from quayside.sources.inputs import read_input, read_inputs
 from quayside.volume import explain, forecast, history
@@ -101,6 +101,12 @@ def biweekly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.biweekly_forecast(*read_inputs(spark, data_dir, "port_calls", "terminals"))
 
 
+def terminal_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one monthly forecast per terminal, each from the model of its own grain."""
+    others = read_inputs(spark, data_dir, "port_calls", "terminals")
+    return publish_forecasts(_history(spark, data_dir), *others, _new_tables(spark))
+
+
 def forecast_retraining(spark: SparkSession, data_dir: str, months_between: int = 12) -> DataFrame:
     """Train as of some months ago, retrain now, and put the better version to use per terminal.
 
@@ -110,9 +116,10 @@ def forecast_retraining(spark: SparkSession, data_dir: str, months_between: int
     months = _history(spark, data_dir)
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
     registry.retrain(months.rewind(months_between))
-    scores = registry.retrain(months)
+    in_use = _new_tables(spark).forecast
+    scores = registry.put_to_use(months, in_use)
     next_year = (
-        registry.forecast(months)
+        in_use.read()
         .where(F.col("horizon") <= 12)
         .groupBy("terminal_id", "version")
         .agg(F.round(F.sum("forecast_teu"), 3).alias("next_year_teu"))

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from quayside.functions.times import hour_number, hour_start, hours_between, wall_clock
 from quayside.schedule.changes import detect_changes
 from quayside.schedule.integrated import LOAD_ORDER, integrate
-from quayside.schedule.replacement import replace_snapshots, snapshot_ids
+from quayside.schedule.lineage import snapshot_ids
+
+# A snapshot is late if it is loaded after the next one is due.
+LATE_AFTER_HOURS = 1
 
 
 def timeline(silver: DataFrame) -> DataFrame:
@@ -46,6 +49,29 @@ def gaps(silver: DataFrame) -> DataFrame:
     )
 
 
+def freshness(silver: DataFrame, terminals: DataFrame, now: datetime) -> DataFrame:
+    """Per terminal: the age of its newest snapshot, and how long its snapshots take to load.
+
+    A snapshot's delay runs to its first load. Terminals that never delivered are listed too.
+    """
+    delay = hours_between("snapshot_time", "loaded_at")
+    delivered = (
+        silver.groupBy("terminal_id", "snapshot_time")
+        .agg(F.min("parsed_at").alias("loaded_at"))
+        .groupBy("terminal_id")
+        .agg(
+            F.max("snapshot_time").alias("newest_snapshot"),
+            hours_between(F.max("snapshot_time"), wall_clock(now)).alias("age_hours"),
+            F.count("*").alias("snapshots"),
+            F.count_if(delay > LATE_AFTER_HOURS).alias("late_snapshots"),
+            F.avg(delay).alias("mean_delay_hours"),
+            F.max(delay).alias("max_delay_hours"),
+        )
+    )
+    everyone = terminals.select("terminal_id").join(delivered, "terminal_id", "full")
+    return everyone.fillna(0, ["snapshots", "late_snapshots"])
+
+
 def as_of(silver: DataFrame, moment: datetime) -> DataFrame:
     """Each terminal's newest snapshot among those both published and loaded by ``moment``."""
     then = wall_clock(moment)
@@ -137,11 +163,7 @@ def before_and_after(silver: DataFrame, batch: DataFrame) -> DataFrame:
             for state in ("before", "after")
         ]
 
-    def state(name: str, rows: DataFrame) -> DataFrame:
-        keyed = integrate(rows).select("terminal_id", "gold_key", *LOAD_ORDER)
-        return keyed.withColumn("state", F.lit(name))
-
-    both = state("before", silver).union(state("after", replace_snapshots(silver, batch)))
+    both = _in_both_states(silver, batch)
     sizes = (
         both.groupBy("state", "terminal_id", "snapshot_id")
         .count()
@@ -171,3 +193,12 @@ def before_and_after(silver: DataFrame, batch: DataFrame) -> DataFrame:
         .fillna(0)
         .select(*sizes.columns, *keys.columns[1:3], *changes.columns[1:], *keys.columns[3:])
     )
+
+
+def _in_both_states(silver: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every keyed row once for each ``state`` of the table, before or after, that holds it."""
+    columns = ["terminal_id", "gold_key", *LOAD_ORDER]
+    replaced = snapshot_ids(batch).withColumn("states", F.lit(["before"]))
+    states = F.explode(F.coalesce("states", F.lit(["before", "after"]))).alias("state")
+    old = integrate(silver).join(replaced, "snapshot_id", "left").select(*columns, states)
+    return old.union(integrate(batch).select(*columns, F.lit("after")))

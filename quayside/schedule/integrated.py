@@ -76,5 +76,5 @@ def latest_calls(
 def day_schedule(integrated: DataFrame, day: date | None = None) -> DataFrame:
     """The latest state of the calls due on one work day, by default today, named for display."""
     due = F.col("eta_work_date") == (F.current_date() if day is None else F.lit(day))
-    calls = latest_calls(integrated.where(due).select(INTEGRATED_COLUMNS))
+    calls = latest_calls(integrated.where(due))
     return calls.withColumn("vessel_display_name", display_name()).select(DAY_SCHEDULE_COLUMNS)

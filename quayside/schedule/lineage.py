@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import file_names
-from quayside.functions.raw_json import compact_object, json_strings, spaced_object
+from quayside.functions.raw_json import compact_object, spaced_object
 from quayside.functions.text import zero_pad
 from quayside.functions.times import time_text
-from quayside.operators.digest import EMPTY_ARRAY_MD5, json_array_md5
-from quayside.operators.parallel import use_all_cores
+from quayside.operators.blocks import EMPTY_ARRAY_MD5, join_in_blocks, json_array_md5
 from quayside.workspace import materialize
 
 LINEAGE_COLUMNS = (
@@ -36,13 +35,9 @@ LINEAGE_COLUMNS = (
 
 def with_file_hash(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Add each file's ``row_count`` and ``file_hash``, the MD5 of its rows as one JSON array."""
-    names = files.select("file_id", json_strings("column_names").alias("quoted_names"))
-    objects = (
-        use_all_cores(rows)
-        .join(names, "file_id")
-        .withColumn("json", compact_object("quoted_names", "cells"))
+    hashes = json_array_md5(
+        files, rows, "file_id", "row_no", element=compact_object("column_names", "cells")
     )
-    hashes = json_array_md5(objects, key="file_id", order="row_no", element="json")
     return files.join(hashes, "file_id", "left").select(
         *files.columns,
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
@@ -91,7 +86,7 @@ def deliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
     return (
         with_file_hash(stamped, rows)
         .where(F.col("row_count") > 0)
-        .groupBy("terminal_id", "snapshot_time", "file_hash")
+        .groupBy("terminal_id", "snapshot_time", "file_hash", "row_count")
         .agg(first.alias("first"))
         .select(
             "first.*",
@@ -99,12 +94,13 @@ def deliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
             "snapshot_time",
             file_names.snapshot_id(terminal_number, "snapshot_time").alias("snapshot_id"),
             "file_hash",
+            "row_count",
         )
     )
 
 
 def with_lineage(loaded: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of the deliveries ``loaded``, stamped, beside their ``column_names`` and ``cells``."""
+    """The rows of the deliveries ``loaded``, with their file's columns and their lineage."""
     row_id_prefix = F.concat_ws(
         "_",
         F.lit("brz"),
@@ -118,29 +114,29 @@ def with_lineage(loaded: DataFrame, rows: DataFrame) -> DataFrame:
             "source_file_path": F.concat_ws("/", F.lit("/raw"), "terminal_id", "file_name"),
             "source_sheet_name": F.lit("Sheet1"),
             "downloaded_at": time_text("snapshot_time"),
-            "quoted_names": json_strings("column_names"),
         }
     )
     return (
-        use_all_cores(rows)
-        .join(per_file, "file_id")
+        join_in_blocks(per_file, rows, "file_id", "row_no")
         .withColumns(
             {
                 "source_row_number": F.col("row_no").cast("string"),
                 "bronze_row_id": F.concat_ws("_", "row_id_prefix", zero_pad("row_no", 4)),
-                "raw_row_json": spaced_object("quoted_names", "cells"),
+                "raw_row_json": spaced_object("column_names", "cells"),
             }
         )
         .withColumn("row_hash", F.md5("raw_row_json"))
-        .select(*LINEAGE_COLUMNS, "column_names", "cells")
+        .drop("row_id_prefix")
     )
 
 
+def snapshot_ids(rows: DataFrame) -> DataFrame:
+    """The distinct snapshots that ``rows`` belong to."""
+    return rows.select("snapshot_id").distinct()
+
+
 def with_raw_cells(bronze: DataFrame) -> DataFrame:
     """Recover ``column_names`` and ``cells``, in file order, from stored bronze rows."""
-    parsed = bronze.select(
-        *LINEAGE_COLUMNS, F.from_json("raw_row_json", "map<string,string>").alias("raw")
-    )
-    return parsed.select(
-        *LINEAGE_COLUMNS, F.map_keys("raw").alias("column_names"), F.map_values("raw").alias("cells")
-    )
+    raw = F.from_json("raw_row_json", "map<string,string>").alias("raw")
+    parts = {"column_names": F.map_keys("raw"), "cells": F.map_values("raw")}
+    return bronze.select(*LINEAGE_COLUMNS, raw).withColumns(parts).drop("raw")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import clean_cell, clean_name
-from quayside.operators.parallel import use_all_cores
+from quayside.functions.text import clean_cells, clean_name
+from quayside.operators.blocks import join_in_blocks
 
 # Map targets that are no field: discard the cell, or read three counts from it.
 DROP = "_drop"
@@ -34,29 +34,34 @@ STANDARD_FIELDS = (
     "amp",
     "status",
 )
+
+# A cell may feed several fields, so each field is one bit of a number.
+_BITS = {field: 1 << place for place, field in enumerate(STANDARD_FIELDS)}
 _TARGETS = [COMPOUND_WORKLOAD if field == "workload" else field for field in STANDARD_FIELDS]
 
 
 def with_cell_fields(frame: DataFrame, terminals: DataFrame, column_maps: DataFrame) -> DataFrame:
-    """Add ``cell_fields``: for each of ``column_names``, the numbers of the fields it feeds.
+    """Replace ``column_names`` by ``cell_fields``: for each name, the bits of the fields it feeds.
 
     Names are cleaned on both sides, since maps spell them either way.
     """
-    field_no = F.array_position(F.lit(_TARGETS), F.col("std_name")).cast("int")
     layouts = (
-        column_maps.where(field_no > 0)
+        column_maps.withColumn("place", F.array_position(F.lit(_TARGETS), F.col("std_name")))
+        .where(F.col("place") > 0)
         .groupBy("layout_id", clean_name("raw_name").alias("name"))
-        .agg(F.collect_set(field_no).alias("fields"))
+        .agg(F.expr("bit_or(shiftleft(1, place - 1))").alias("fields"))
         .groupBy("layout_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "fields"))).alias("layout"))
     )
-    by_terminal = terminals.join(layouts, "layout_id").select("terminal_id", "layout")
     cell_fields = F.transform(
-        "column_names",
-        lambda name: F.coalesce(F.try_element_at("layout", clean_name(name)), F.array()),
+        "column_names", lambda name: F.zeroifnull(F.try_element_at("layout", clean_name(name)))
+    )
+    return (
+        frame.join(terminals.select("terminal_id", "layout_id"), "terminal_id", "left")
+        .join(layouts, "layout_id", "left")
+        .withColumn("cell_fields", cell_fields)
+        .drop("layout_id", "layout", "column_names")
     )
-    mapped = frame.join(by_terminal, "terminal_id", "left")
-    return mapped.withColumn("cell_fields", cell_fields).drop("layout", "column_names")
 
 
 def with_standard_text(rows: DataFrame) -> DataFrame:
@@ -64,27 +69,41 @@ def with_standard_text(rows: DataFrame) -> DataFrame:
 
     If several cells feed a field, the last that has a value wins.
     """
-
-    def feed(fields: Column, text: Column) -> Column:
-        return F.transform(fields, lambda field: F.struct(field.alias("field"), text.alias("text")))
-
-    feeds = F.flatten(F.zip_with("cell_fields", F.transform("cells", clean_cell), feed))
-    latest_first = F.reverse(F.filter(feeds, lambda fed: fed["text"].isNotNull()))
-    others = [name for name in rows.columns if name not in ("cells", "cell_fields")]
-    fed = rows.select(*others, latest_first.alias("fed")).select(*others, "fed.field", "fed.text")
-    return fed.selectExpr(
-        *others,
-        *(
-            f"get(text, int(array_position(field, {number})) - 1) AS {field}"
-            for number, field in enumerate(STANDARD_FIELDS, start=1)
-        ),
+    texts = {
+        field: F.expr(f"get(cells, int(array_position(cell_fields, {bit})) - 1)")
+        for field, bit in _BITS.items()
+    }
+    cleaned = rows.withColumn("cells", clean_cells("cells"))
+    return _one_cell_per_field(cleaned).withColumns(texts).drop("cells", "cell_fields")
+
+
+def _one_cell_per_field(rows: DataFrame) -> DataFrame:
+    """Settle the rare rows whose cells and fields do not pair off, so that the rest is lookup."""
+    bits = F.lit(list(_BITS.values()))
+    fed = F.array_remove("cell_fields", 0)
+
+    def last_value(bit: Column) -> Column:
+        def feeds_value(cell: Column, place: Column) -> Column:
+            return (F.get("cell_fields", place).bitwiseAND(bit) > 0) & cell.isNotNull()
+
+        return F.try_element_at(F.filter("cells", feeds_value), F.lit(-1))
+
+    tangled = F.col("_tangled")
+    settled = {
+        "cells": F.when(tangled, F.transform(bits, last_value)).otherwise(F.col("cells")),
+        "cell_fields": F.when(tangled, bits).otherwise(F.col("cell_fields")),
+    }
+    return (
+        rows.withColumn("_tangled", F.size(F.array_intersect(fed, bits)) < F.size(fed))
+        .withColumns(settled)
+        .drop("_tangled")
     )
 
 
 def map_staged_rows(
     files: DataFrame, rows: DataFrame, terminals: DataFrame, column_maps: DataFrame
 ) -> DataFrame:
-    """Standard text for staged rows, which may be a stream. Layouts are matched once per file."""
+    """Standard text for staged rows. Layouts are matched once per file."""
     headings = files.select("file_id", "terminal_id", "column_names")
     per_file = with_cell_fields(headings, terminals, column_maps)
-    return with_standard_text(use_all_cores(rows).join(per_file, "file_id"))
+    return with_standard_text(join_in_blocks(per_file, rows, "file_id", "row_no"))

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.counts import COUNT_FIELDS, parse_count, parse_workload, total_workload
+from quayside.functions.counts import COUNT_FIELDS, parse_count, total_workload, workload_parts
 from quayside.functions.keys import business_key
-from quayside.functions.text import first_present
 from quayside.functions.times import parse_time, wall_clock, work_date
 from quayside.schedule.mapping import with_cell_fields, with_standard_text
 from quayside.schedule.validation import with_verdict
@@ -27,31 +26,31 @@ SILVER_SCHEMA = f"""
 def with_types(text: DataFrame) -> DataFrame:
     """Parse the times and box counts; unreadable text becomes null.
 
-    The times as written stay available as ``eta_text``, ``etd_text`` and ``closing_text``. A
-    compound ``workload`` cell, where there is one, overrides the three separate counts.
+    The cells as written stay available as ``eta_text``, ``discharge_text`` and so on. A compound
+    ``workload`` cell, where there is one, overrides the three separate counts.
     """
-    has_compound = F.isnotnull("workload")
     counts = {
-        name: F.when(has_compound, F.get("_counts", place)).otherwise(parse_count(name))
+        name: F.when(F.isnull("_parts"), parse_count(name)).otherwise(
+            parse_count(F.get("_parts", place), signed=False)
+        )
         for place, name in enumerate(COUNT_FIELDS)
     }
-    written = {f"{name}_text": F.col(name) for name in TIME_FIELDS}
+    written = {f"{name}_text": F.col(name) for name in (*TIME_FIELDS, *COUNT_FIELDS)}
     return (
-        text.withColumns({**written, "_counts": parse_workload("workload")})
+        text.withColumns({**written, "_parts": workload_parts("workload")})
         .withColumns({**counts, **{name: parse_time(name) for name in TIME_FIELDS}})
-        .drop("_counts", "workload")
+        .drop("_parts", "workload")
     )
 
 
 def with_derived_columns(typed: DataFrame) -> DataFrame:
-    """Add the calendar parts of the arrival, the total workload, two keys and the power flag."""
+    """Add the calendar parts of the arrival, the workload, the business key and the power flag."""
     return typed.withColumn("eta_work_date", work_date("eta")).withColumns(
         {
             "eta_date": F.col("eta").cast("date"),
             "eta_hour": F.hour("eta"),
             "eta_dayofweek": F.dayofweek("eta"),
             "business_key": business_key(),
-            "vessel_key": first_present("mother_vessel", "vessel_name"),
             "total_workload": total_workload(),
             "is_amp": F.coalesce(F.col("amp").isin("Y", "y").cast("int"), F.lit(0)),
         }

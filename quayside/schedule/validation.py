@@ -3,23 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rule codes in reporting order, each with the SQL condition that breaks it. `eta_text` is the cell
-# as written and `eta` the time read from it. A condition that is null breaks nothing.
+
+class Rule(NamedTuple):
+    """The SQL condition that breaks a rule, and the field to look at when it does.
+
+    In a condition, ``eta_text`` is the cell as written and ``eta`` the value read from it. A
+    condition that is null breaks nothing.
+    """
+
+    condition: str
+    field: str
+
+
+# By code, in reporting order.
 RULES = {
-    "no_berth_or_vessel": "berth IS NULL AND vessel_name IS NULL",
-    "eta_missing": "eta_text IS NULL",
-    "etd_format": "etd_text IS NOT NULL AND etd IS NULL",
-    "closing_format": "closing_text IS NOT NULL AND closing IS NULL",
-    "eta_format": "eta_text IS NOT NULL AND eta IS NULL",
-    "etd_before_eta": "etd < eta",
-    "closing_after_eta": "closing > eta",
-    "discharge_negative": "discharge < 0",
-    "loading_negative": "loading < 0",
-    "shift_negative": "shift < 0",
+    "no_berth_or_vessel": Rule("berth IS NULL AND vessel_name IS NULL", "vessel_name"),
+    "eta_missing": Rule("eta_text IS NULL", "eta"),
+    "etd_format": Rule("etd_text IS NOT NULL AND etd IS NULL", "etd"),
+    "closing_format": Rule("closing_text IS NOT NULL AND closing IS NULL", "closing"),
+    "eta_format": Rule("eta_text IS NOT NULL AND eta IS NULL", "eta"),
+    "etd_before_eta": Rule("etd < eta", "etd"),
+    "closing_after_eta": Rule("closing > eta", "closing"),
+    "discharge_negative": Rule("discharge < 0", "discharge"),
+    "loading_negative": Rule("loading < 0", "loading"),
+    "shift_negative": Rule("shift < 0", "shift"),
 }
 CODE_SEPARATOR = ", "
 
@@ -36,13 +48,28 @@ ERROR_LOG_COLUMNS = (
 )
 
 
-def with_verdict(typed: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
+def with_verdict(typed: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """Add ``error_msg``, the codes of all broken rules, and ``is_valid``. No row is dropped."""
-    broken = (F.when(F.expr(condition), code) for code, condition in rules.items())
+    broken = (F.when(F.expr(rule.condition), code) for code, rule in rules.items())
     message = F.nullif(F.concat_ws(CODE_SEPARATOR, *broken), F.lit(""))
     return typed.withColumn("error_msg", message).withColumn("is_valid", F.isnull("error_msg"))
 
 
+def with_findings(judged: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
+    """Repeat each row per broken ``rule``, with the ``field`` at fault and its cell as written."""
+
+    def cell(rule: Rule) -> Column:
+        written = f"{rule.field}_text" if f"{rule.field}_text" in judged.columns else rule.field
+        return F.struct(F.lit(rule.field).alias("field"), F.col(written).alias("cell_text"))
+
+    at_fault = (F.when(F.col("rule") == code, cell(rule)) for code, rule in rules.items())
+    return (
+        judged.withColumn("rule", F.explode(F.split("error_msg", CODE_SEPARATOR)))
+        .withColumn("at_fault", F.coalesce(*at_fault))
+        .select(*judged.columns, "rule", "at_fault.*")
+    )
+
+
 def error_log_rows(silver: DataFrame) -> DataFrame:
     """The invalid rows, each with what it takes to find it in its source file."""
     return silver.where(~F.col("is_valid")).select(*ERROR_LOG_COLUMNS)

@@ -25,7 +25,7 @@ def stored_names(
     """
     headings = files.select(F.explode("column_names").alias("raw")).select(clean_name("raw"))
     names = sorted(row[0] for row in headings.distinct().limit(MAX_RAW_COLUMNS + 1).collect())
-    if len(names) > MAX_RAW_COLUMNS:
+    if len({*names, *existing}) > MAX_RAW_COLUMNS:
         raise ValueError(f"Over {MAX_RAW_COLUMNS} distinct headings; check the header rules.")
 
     taken = {"", *(name.lower() for name in (*reserved, *existing))}
@@ -37,21 +37,29 @@ def stored_names(
     return columns
 
 
-def widen(rows: DataFrame, keep: Sequence[str], columns: dict[str, str]) -> DataFrame:
-    """Spread ``cells`` over ``columns`` by their ``column_names``, beside the columns ``keep``.
+def with_cell_places(files: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add ``cell_places``: how far from the end of a row each of ``columns`` stands, 0 if absent.
 
-    Where two headings of a file clean to the same name, the later one counts.
+    Counting from the end lets the later of two headings that clean to the same name win.
     """
-    backwards = rows.select(
-        *keep,
-        F.reverse(F.transform("column_names", clean_name)).alias("_names"),
-        F.reverse("cells").alias("_cells"),
-    )
-    values = (
-        F.get("_cells", F.array_position("_names", name).cast("int") - 1).alias(column)
-        for name, column in columns.items()
+    backwards = F.reverse(F.transform("column_names", clean_name))
+    headings = F.lit(list(columns)).cast("array<string>")
+    # Wrapped in an array, the names are cleaned once and not again for every heading.
+    places = F.transform(
+        F.array(backwards),
+        lambda names: F.transform(headings, lambda heading: F.array_position(names, heading)),
     )
-    return backwards.select(*keep, *values)
+    return files.withColumn("cell_places", places[0].cast("array<int>"))
+
+
+def widen(rows: DataFrame, keep: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    """Spread ``cells`` over ``columns`` by their ``cell_places``, beside the columns ``keep``."""
+    values = (f"get(cells, size(cells) - cell_places[{place}])" for place in range(len(columns)))
+    return rows.selectExpr(*keep, *values).toDF(*keep, *columns.values())
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
 def column_report(files: DataFrame, wide: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -69,10 +77,7 @@ def column_report(files: DataFrame, wide: DataFrame, columns: dict[str, str]) ->
         F.sum(F.when(first_spelling, F.col("rows"))).alias("row_count"),
     )
 
-    present = (
-        F.when(F.isnotnull(f"`{column.replace('`', '``')}`"), heading)
-        for heading, column in columns.items()
-    )
+    present = (F.when(F.isnotnull(_quoted(column)), name) for name, column in columns.items())
     filled = (
         wide.select(F.explode(F.array(*present).cast("array<string>")).alias("column_name"))
         .groupBy("column_name")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,25 +92,36 @@ class Database:
         )
 
     def _swap_in(self, incoming: str, name: str) -> None:
-        properties = self.spark._jvm.java.util.Properties()
-        properties.putAll(self.options)
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(
-            self.options["url"], properties
-        )
-        try:
+        with self._transaction() as connection:
             catalog = connection.getMetaData()
-            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)
+            if catalog.storesUpperCaseIdentifiers():
+                incoming, name = incoming.upper(), name.upper()
+            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)
             exists = found.next()
             found.close()
 
-            connection.setAutoCommit(False)
             statement = connection.createStatement()
             if exists:
                 statement.executeUpdate(f"DROP TABLE {name}")
-            statement.executeUpdate(self.dialect.renameTable(incoming, name))
-            connection.commit()
-        finally:
-            if not connection.getAutoCommit():
+            statement.executeUpdate(self._rename_statement(incoming, name))
+
+    def _rename_statement(self, old: str, new: str) -> str:
+        jvm = self.spark._jvm
+        no_namespace = self.spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0)
+        identifier = jvm.org.apache.spark.sql.connector.catalog.Identifier.of
+        return self.dialect.renameTable(*(identifier(no_namespace, name) for name in (old, new)))
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.options)
+        connection = java.sql.DriverManager.getConnection(self.options["url"], properties)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
                 connection.rollback()
-            connection.close()
+                raise
+            connection.commit()

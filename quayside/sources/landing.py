@@ -20,6 +20,9 @@ from quayside.workspace import materialize
 # Tasks carry the decoders with them, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(decoders)
 
+# A workbook unpacks to many times its size, so a task holds only a few decoded files.
+FILES_AT_A_TIME = 64
+
 DECODED_SCHEMA = pa.schema(
     {
         "file_name": pa.string(),
@@ -63,13 +66,14 @@ def decode_files(files: DataFrame) -> DataFrame:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = [decoders.decode(**file) for file in batch.to_pylist()]
-            yield from pa.Table.from_pylist(records, DECODED_SCHEMA).to_batches()
+            for start in range(0, batch.num_rows, FILES_AT_A_TIME):
+                some = batch.slice(start, FILES_AT_A_TIME).to_pylist()
+                records = [decoders.decode(**file) for file in some]
+                yield from pa.Table.from_pylist(records, DECODED_SCHEMA).to_batches()
 
     extension = file_names.extension("file_name").alias("extension")
-    return use_all_cores(files.select("file_name", extension, "content")).mapInArrow(
-        decode_batches, from_arrow_schema(DECODED_SCHEMA)
-    )
+    spread = use_all_cores(files.select("file_name", extension, "content"), "file_name")
+    return spread.mapInArrow(decode_batches, from_arrow_schema(DECODED_SCHEMA))
 
 
 def numbered_rows(files: DataFrame, grid: str, *columns: str) -> DataFrame:

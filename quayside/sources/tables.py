@@ -6,11 +6,13 @@ has no transactions: each table is meant to have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.keyset import KeySet
+
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,11 +27,12 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been committed; leftovers of a stopped one do not count."""
-        return bool(self._listing(self.path))
+        return any(self._listing(self.path))
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._reader().parquet(self.path)
+    def read(self, schema: str | None = None) -> DataFrame:
+        """All rows. Declaring the columns wanted saves looking for them in every file."""
+        reader = self._reader() if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all that it holds."""
@@ -45,14 +48,15 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").option("path", self.path)
 
-    def _listing(self, folder: str) -> set[str]:
-        """Names of the data files and partition folders directly in ``folder``."""
+    def _listing(self, folder: str) -> Iterator[str]:
+        """Names of the data files and partitions in ``folder``; a file lists itself."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         storage = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        if not storage.exists(path):
-            return set()
-        names = (status.getPath().getName() for status in storage.listStatus(path))
-        return {name for name in names if not name.startswith(("_", "."))}
+        if storage.exists(path):
+            entries = storage.listStatusIterator(path)
+            while entries.hasNext():
+                if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                    yield name
 
 
 class DatedTable(Table):
@@ -77,8 +81,8 @@ class DatedTable(Table):
         self.derive = derive
         self.rebalance = rebalance
 
-    def read(self) -> DataFrame:
-        return self._as_written(super().read())
+    def read(self, schema: str | None = None) -> DataFrame:
+        return self._as_written(super().read(schema))
 
     def replace(self, rows: DataFrame) -> None:
         super().replace(rows)
@@ -94,32 +98,37 @@ class DatedTable(Table):
         return sorted(row[0] for row in self._with_date(rows).select(date).distinct().collect())
 
     def read_dates(self, dates: Sequence[str], like: DataFrame) -> DataFrame:
-        """The rows of some partitions; if none is stored, no rows in the shape of ``like``."""
-        stored = self._listing(self.path)
-        folders = [self._folder(date) for date in dates if f"{self.column}={date}" in stored]
+        """The columns of ``like`` from some partitions, of which none need be stored yet."""
+        folders = self._stored_folders(dates)
         if not folders:
             return like.limit(0)
-        return self._as_written(self._reader().option("basePath", self.path).parquet(*folders))
+        reader = self.spark.read.schema(like.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(like.columns)
 
     def replace_dates(self, dates: Sequence[str], rows: DataFrame) -> None:
         """Let the partitions ``dates`` hold exactly ``rows``, which may be read from them."""
-        before = {date: self._listing(self._folder(date)) for date in dates}
+        old_files = {date: next(self._listing(self._folder(date)), None) for date in dates}
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
         # A dynamic overwrite passes over partitions for which it was given no rows.
-        for date, files in before.items():
-            if files and files == self._listing(self._folder(date)):
+        for date, old_file in old_files.items():
+            if old_file and any(self._listing(f"{self._folder(date)}/{old_file}")):
                 self._write_empty(date, rows)
         self._keep_schema(rows)
 
-    def replace_keys(self, on: Sequence[str], keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the rows that match ``keys`` in the columns ``on``, then add ``rows``.
+    def replace_keys(self, keys: KeySet, rows: DataFrame) -> None:
+        """Delete the rows that have one of ``keys``, then add ``rows``, which all have one.
 
-        A key must decide its date, and every one of ``rows`` must have a key among ``keys``.
+        A key must decide its date. Where there is nothing to delete, nothing stored is rewritten.
         Doing it again changes nothing.
         """
-        dates = self.dates_of(keys)
-        kept = self.read_dates(dates, like=rows).join(keys.select(*on), list(on), "left_anti")
-        self.replace_dates(dates, rows.unionByName(kept, allowMissingColumns=True))
+        dates = self.dates_of(keys.rows)
+        folders = self._stored_folders(dates)
+        if not folders or keys.select_from(self.read_dates(dates, keys.rows)).isEmpty():
+            self.append(rows)
+        else:
+            stored = self._reader().option("basePath", self.path).parquet(*folders)
+            kept = keys.remove_from(self._as_written(stored))
+            self.replace_dates(dates, rows.unionByName(kept, allowMissingColumns=True))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = self._with_date(rows)
@@ -138,6 +147,10 @@ class DatedTable(Table):
     def _folder(self, date: str) -> str:
         return f"{self.path}/{self.column}={date}"
 
+    def _stored_folders(self, dates: Sequence[str]) -> list[str]:
+        stored = set(self._listing(self.path))
+        return [self._folder(date) for date in dates if f"{self.column}={date}" in stored]
+
     def _write_empty(self, date: str, like: DataFrame) -> None:
         Table(self.spark, self._folder(date)).replace(like.drop(self.column).limit(0))
 
@@ -148,7 +161,7 @@ class DatedTable(Table):
 
 
 class BatchTable(Table):
-    """A stream's output with one folder per micro-batch, so that a replayed batch is stored once."""
+    """A stream's output with a folder per micro-batch, so that a replayed batch is stored once."""
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one micro-batch in place of any earlier attempt at it, and return it as stored."""
@@ -156,5 +169,5 @@ class BatchTable(Table):
         Table(self.spark, folder).replace(rows)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def read(self) -> DataFrame:
-        return super().read().drop("batch_id")
+    def read(self, schema: str | None = None) -> DataFrame:
+        return super().read(schema).drop("batch_id")

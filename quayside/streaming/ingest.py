@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quayside.functions import file_names
 from quayside.operators.parallel import run_together
@@ -56,6 +57,15 @@ class LandingIngest(StreamJob):
         return self.ledger.read()
 
 
+class LandingFolderIngest(LandingIngest):
+    """The same for a folder of the files themselves. Spark passes over files of no bytes."""
+
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        files = reader.format("binaryFile").schema(schema).load(inbox)
+        return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+
+
 class StagedValidation(StreamJob):
     """Types and judges staged rows as they arrive; invalid ones also go to an error log."""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quayside.sources.inputs import SCHEMAS
 
@@ -35,16 +35,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables hold so far."""
 
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The stream of rows that arrive in ``inbox``."""
+        return reader.schema(SCHEMAS[self.source]).parquet(inbox)
+
     def start(
         self, inbox: str, interval: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
         """Follow ``inbox`` every ``interval``; without one, take what is there and stop."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source])
+        reader = self.spark.readStream
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            reader.parquet(inbox)
+            self.read(reader, inbox)
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import hours, work_date, work_day_start
-from quayside.plans.incremental import update_calls
+from quayside.plans.incremental import call_keys, update_calls
 from quayside.plans.layers import Gold, call_table
+from quayside.reports.snapshots import LATE_AFTER_HOURS
 from quayside.schedule.changes import CHANGE_REASONS, WATCHED_FIELDS, change_history
 from quayside.schedule.integrated import LOAD_ORDER, PUBLISH_ORDER, integrate, latest_calls
 from quayside.schedule.workload import WORKLOAD_INPUT
@@ -107,7 +108,7 @@ class LiveWorkload(StreamJob):
         )
         merged = latest_calls(candidates, F.bool_or("arrived").alias("in_batch"))
         current = materialize(merged.where("in_batch").select(*WORKLOAD_INPUT))
-        update_calls(current, current, self.gold)
+        update_calls(call_keys(current), current, self.gold)
 
     def result(self) -> DataFrame:
         """One row per terminal and hour with work."""
@@ -123,15 +124,13 @@ class SnapshotQuality(StreamJob):
 
     source = "silver_schedule"
 
-    LATE_AFTER_HOURS = 1
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.seen = DatedTable(spark, f"{folder}/rows_seen", "work_date")
         self.counts = DatedTable(spark, f"{folder}/window_counts", "work_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        deadline = F.col("snapshot_time") + hours(self.LATE_AFTER_HOURS)
+        deadline = F.col("snapshot_time") + hours(LATE_AFTER_HOURS)
         identity = ["bronze_row_id", "row_hash"]
         rows = batch.select(
             *identity,

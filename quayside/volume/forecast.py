@@ -181,3 +181,12 @@ def biweekly_forecast(port_calls: DataFrame, terminals: DataFrame) -> DataFrame:
         .where(F.col("month").between(first_day, last_day))
         .select(*TERMINAL_MONTH, "bucket_start", "days", "bucket_teu", month_teu.alias("month_teu"))
     )
+
+
+def forecast_by_grain(monthly: DataFrame, biweekly: DataFrame) -> DataFrame:
+    """One forecast per terminal and month: the two-week model's if it has one, else the monthly."""
+    summed = biweekly.groupBy(TERMINAL_MONTH).agg(
+        F.lit("biweek").alias("forecast_grain"), F.max("month_teu").alias("forecast_teu")
+    )
+    others = monthly.join(summed, "terminal_id", "left_anti")
+    return summed.union(others.select(*TERMINAL_MONTH, F.lit("month"), "forecast_teu"))
