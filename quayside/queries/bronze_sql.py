@@ -4,15 +4,19 @@ from quayside.queries.landing_sql import SNAPSHOT_TIME_OF_NAME
 
 UNSAFE_IN_NAME = r"'[ ;{}()\n\t=]'"
 
-_RAW_JSON = r"""
+# JSON text of `text`, taken apart into escapes and the rest to put the escapes in lower case.
+_QUOTED = r"""
+array_to_string([if(part LIKE '\u%', lower(part), part)
+                 FOR part IN regexp_extract_all(to_json(text)::VARCHAR, '\\u....|\\.|[^\\]+')], '')
+"""
+
+_RAW_JSON = f"""
 SELECT file_id, row_no,
-       '{' || coalesce(array_to_string([n || ': ' || c[i] FOR n, i IN names], ', '), '') || '}'
-           AS spaced,
-       '{' || coalesce(array_to_string([n || ':' || c[i] FOR n, i IN names], ','), '') || '}'
-           AS compact
+       concat('{{', array_to_string([n || ': ' || c[i] FOR n, i IN names], ', '), '}}') AS spaced,
+       concat('{{', array_to_string([n || ':' || c[i] FOR n, i IN names], ','), '}}') AS compact
 FROM (
-    SELECT file_id, row_no, [to_json(name)::VARCHAR FOR name IN column_names] AS names,
-           [coalesce(to_json(cell)::VARCHAR, 'null') FOR cell IN cells] AS c
+    SELECT file_id, row_no, [{_QUOTED} FOR text IN column_names] AS names,
+           [coalesce({_QUOTED}, 'null') FOR text IN cells] AS c
     FROM staged_rows JOIN staged_files USING (file_id)
 )
 """

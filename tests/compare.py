@@ -3,10 +3,32 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quayside.sources.inputs import SCHEMAS
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with a view of every input table."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    return connection
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """All rows as plain tuples."""
+    return [tuple(row) for row in rows.collect()]
+
+
+def bag(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+    """All rows in an order that depends only on their values."""
+    return sorted(tuples(rows) if isinstance(rows, DataFrame) else rows, key=repr)
+
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Order by the exact columns first, so that float noise cannot misalign the rows."""
