@@ -23,6 +23,7 @@ from quayside.reports.dashboard import change_summary
 from quayside.session import build_session
 from quayside.sources.database import Database
 from quayside.sources.inputs import read_input, read_inputs
+from quayside.sources.staged_folder import read_staged_folder
 from quayside.streaming import ingest, monitors
 from quayside.volume.forecast import VolumeHistory
 
@@ -45,6 +46,8 @@ OPTIONS = {
     "run_time": {"type": datetime.fromisoformat, "help": "time of the load, by default now"},
     "day": {"type": date.fromisoformat, "help": "work day to publish, by default today"},
     "full": {"action": "store_true", "help": "rebuild gold whole, not only the calls affected"},
+    "staged": {"help": "folder of Parquet files and their manifest.json, staged by another tool"},
+    "statement": {"help": "text of the query"},
     "job": {"choices": STREAMS},
     "inbox": {"help": "folder in which new files arrive"},
     "interval": {"help": "such as '1 minute'; without it, take what is there and stop"},
@@ -77,12 +80,17 @@ def stage(spark: SparkSession, landing: str, inputs: str, warehouse: str) -> Dat
 
 
 def load(
-    spark: SparkSession, inputs: str, warehouse: str, run_time: datetime | None = None
+    spark: SparkSession,
+    inputs: str,
+    warehouse: str,
+    run_time: datetime | None = None,
+    staged: str | None = None,
 ) -> None:
     """Load the staged files through bronze into silver and its error log."""
     layers, run_time = Warehouse(spark, warehouse), run_time or datetime.now()
     settings = read_inputs(spark, inputs, "terminals", "column_maps")
-    load_bronze(*layers.staging.files_and_rows(), layers.bronze, run_time)
+    offered = read_staged_folder(spark, staged) if staged else layers.staging.files_and_rows()
+    load_bronze(*offered, layers.bronze, run_time)
     load_silver(layers.bronze, *settings, layers.silver, run_time)
 
 
@@ -112,6 +120,12 @@ def publish(spark: SparkSession, warehouse: str) -> DataFrame:
     return export_gold(Warehouse(spark, warehouse).gold, Database.from_session(spark))
 
 
+def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    """Run Spark SQL on the stored tables, such as gold_schedule_change_history."""
+    Warehouse(spark, warehouse).create_views()
+    return spark.sql(statement)
+
+
 def volume(spark: SparkSession, inputs: str, warehouse: str) -> DataFrame:
     """Rebuild volume history, features and forecasts, and show the errors on held-out months."""
     tables = VolumeTables(spark, f"{warehouse}/volume")
@@ -155,7 +169,7 @@ def query(
     return None
 
 
-COMMANDS = (run, stage, load, gold, seed, correct, publish, volume, retrain, stream, query)
+COMMANDS = (run, stage, load, gold, seed, correct, publish, sql, volume, retrain, stream, query)
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:

@@ -10,10 +10,6 @@ from quayside.functions.times import parse_time, time_text
 SCHEDULE_EXTENSIONS = ("xls", "xlsx", "xml")
 
 
-def _capture(text: Column | str, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
-
 def extension(file_name: Column | str) -> Column:
     """What follows the last dot, in lower case; empty if there is no dot."""
     return F.lower(F.regexp_extract(file_name, r"\.([^.]*)\z", 1))
@@ -26,7 +22,7 @@ def is_schedule_file(file_name: Column | str) -> Column:
 
 def terminal_digits(file_name: Column | str) -> Column:
     """The first terminal number in the name, as text without leading zeros."""
-    return _capture(file_name, r"terminal_0*(\d+)_")
+    return F.nullif(F.regexp_extract(file_name, r"terminal_0*(\d+)_", 1), F.lit(""))
 
 
 def terminal_no(file_name: Column | str) -> Column:
@@ -36,8 +32,9 @@ def terminal_no(file_name: Column | str) -> Column:
 
 def snapshot_time(file_name: Column | str) -> Column:
     """The hour in the name's ending ``_yyyyMMdd_HH.<extension>``; null unless it is a real one."""
-    stamp = _capture(file_name, r"_(\d{8}_\d\d)\.[^.]+\z")
-    return parse_time(F.regexp_replace(stamp, r"(\d{4})(\d\d)(\d\d)_(\d\d)", "$1-$2-$3 $4:00"))
+    digits = F.regexp_extract(file_name, r"_(?!0000)(\d{8}_\d\d)\.[^.]+\z", 1)
+    written = F.regexp_replace(digits, r"(....)(..)(..)_(..)", "$1-$2-$3 $4:00")
+    return written.try_cast("timestamp_ntz")
 
 
 def stamp(time: Column | str) -> Column:
@@ -52,5 +49,5 @@ def snapshot_id(terminal_number: Column, time: Column | str) -> Column:
 
 def snapshot_date(snapshot: Column | str) -> Column:
     """The calendar date inside a snapshot id; null for an id of another shape."""
-    day = _capture(snapshot, r"_(\d{8})_\d\d\z")
-    return F.regexp_replace(day, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
+    year, month, day = (F.substring(snapshot, *part) for part in ((-11, 4), (-7, 2), (-5, 2)))
+    return F.concat_ws("-", year, month, day).try_cast("date")

@@ -23,6 +23,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """Refer to a column whose name may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space, no-break and ideographic spaces included, from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import look_up
 from quayside.workspace import materialize
 
 
@@ -31,14 +32,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to the least neighbour of that end."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    moved = links.join(onward, "root", "left")
+    moved = look_up(links, onward, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of them."""
     member = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(_least_neighbours(links), "node")
+    moved = look_up(links, _least_neighbours(links), ["node"])
     return moved.select(member.alias("node"), F.col("least").alias("root")).distinct()
 
 

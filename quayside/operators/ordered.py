@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.slices import KEY, SLICE, find_cuts
+from quayside.operators.slices import IS_CUT, KEY, SLICE, find_cuts
 from quayside.workspace import materialize
 
 
@@ -47,9 +47,11 @@ def with_previous(
     groups, spread = list(keys), rows.withColumn("_opens", F.lit(0))
     if cuts is not None:
         groups = [*keys, SLICE]
-        borders = cuts.rows.withColumn("_opens", F.explode(F.lit([0, 1])))
+        # Any number of copies of a cut give way to the cut itself, once for each of its slices.
+        inner = cuts.assign(spread).where(~F.col(IS_CUT))
+        borders = cuts.assign(cuts.rows).withColumn("_opens", F.explode(F.lit([0, 1])))
         spread = (
-            cuts.assign(cuts.remove_from(spread).unionByName(borders))
+            inner.unionByName(borders)
             .withColumn(SLICE, F.col(SLICE) + F.col("_opens"))
             .repartition(*groups)
         )

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this setting is never cut.
 MIN_SLICE_ROWS_SETTING = "spark.quayside.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+DEFAULT_MIN_SLICE_ROWS = 2_000
 
 SLICES_PER_PARTITION = 2
 SAMPLES_PER_SLICE = 20
@@ -25,6 +25,7 @@ MAX_SLICES = 50_000
 
 KEY = "_key"
 SLICE = "_slice"
+IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,10 @@ class Cuts:
     order: Sequence[str]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the key as one null-safe column, and as slice the number of cuts before the row."""
+        """Add the key as one null-safe column, and as slice the number of cuts before the row.
+
+        ``IS_CUT`` marks the cuts themselves and their copies.
+        """
         key, place = F.struct(*self.keys), F.struct(*self.order)
         cuts_by_key = self.rows.groupBy(key.alias(KEY)).agg(
             F.sort_array(F.collect_list(place)).alias("_cuts")
@@ -49,13 +53,13 @@ class Cuts:
             further = F.col(SLICE) + (1 << bit)
             passed = F.try_element_at("_cuts", further) < place
             sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return sliced.drop("_cuts")
+        is_cut = F.coalesce(F.get("_cuts", F.col(SLICE)) == place, F.lit(False))
+        return sliced.withColumn(IS_CUT, is_cut).drop("_cuts")
+
 
-    def remove_from(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without the cuts and their copies."""
-        identity = F.struct(*self.keys, *self.order)
-        cuts = self.rows.select(identity.alias("_cut"))
-        return rows.join(F.broadcast(cuts), identity == F.col("_cut"), "left_anti")
+def min_slice_rows(spark: SparkSession) -> int:
+    """The size up to which a key is left whole."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
@@ -64,7 +68,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     This counts and samples ``rows`` at once, so they should be cheap to read and stable.
     """
     spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    smallest = min_slice_rows(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = rows.count()
     if total <= smallest:

@@ -22,6 +22,13 @@ class Warehouse:
         self.silver = Silver(spark, f"{folder}/silver")
         self.gold = Gold(spark, f"{folder}/gold")
 
+    def create_views(self) -> None:
+        """Let Spark SQL refer to the stored bronze, silver and gold tables by name."""
+        layers = (self.bronze.rows, self.silver.rows, self.silver.error_log)
+        for table in (*layers, *self.gold.published().values()):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.name)
+
 
 def hourly_run(
     landing: str | DataFrame,

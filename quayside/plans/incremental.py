@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import hours
+from quayside.operators.joins import look_up
 from quayside.operators.keyset import KeySet
 from quayside.operators.parallel import run_together
 from quayside.plans.gold import publish_today, rebuild_gold
@@ -41,9 +42,8 @@ def refresh_gold(silver: Silver, gold: Gold, day: date | None = None, full: bool
 
     snapshots = KeySet(loads.join(gold.loads.read(), loads.columns, "left_anti"), "snapshot_id")
     shape = gold.spark.createDataFrame([], SILVER_SCHEMA)
-    same_days = silver.rows.read_dates(silver.rows.dates_of(snapshots.rows), like=shape)
     replaced = snapshots.select_from(gold.integrated.read())
-    added = integrate(snapshots.select_from(same_days))
+    added = integrate(silver.rows.read_keys(snapshots, like=shape))
     _update_gold(snapshots, replaced, added, silver, gold, day)
     gold.loads.append(snapshots.rows)
 
@@ -55,18 +55,17 @@ def apply_batch(batch: DataFrame, silver: Silver, gold: Gold, day: date | None =
     a stopped run can be started again.
     """
     snapshots = batch_snapshots(batch)
-    same_days = silver.rows.read_dates(silver.rows.dates_of(snapshots.rows), like=batch)
-    replaced = integrate(snapshots.select_from(same_days))
+    replaced = integrate(silver.rows.read_keys(snapshots, like=batch))
     _update_gold(snapshots, replaced, integrate(batch), silver, gold, day)
     if silver.error_log.exists():
         silver.error_log.replace_keys(snapshots, error_log_rows(batch))
     silver.rows.replace_keys(snapshots, with_derived_columns(batch))
 
 
-def call_keys(*integrated: DataFrame) -> KeySet:
-    """The calls that any of the rows belong to, each with the date of its partition."""
-    keys = (rows.select("gold_key", "eta_work_date") for rows in integrated)
-    return KeySet(reduce(DataFrame.union, keys), "gold_key")
+def dated_keys(key: str, *integrated: DataFrame) -> KeySet:
+    """The values of ``key`` among the rows, with the work dates under which they are stored."""
+    keys = (rows.select(key, "eta_work_date") for rows in integrated)
+    return KeySet(reduce(DataFrame.union, keys), key)
 
 
 def _update_gold(
@@ -78,7 +77,7 @@ def _update_gold(
     day: date | None,
 ) -> None:
     """Work out anew the calls of the ``replaced`` and ``added`` rows of ``snapshots``."""
-    calls = call_keys(replaced, added)
+    calls = dated_keys("gold_key", replaced, added)
     added = added.select(INTEGRATED_COLUMNS)
     if gold.integrated.exists():
         known = gold.integrated.read_dates(gold.integrated.dates_of(calls.rows), like=added)
@@ -94,7 +93,7 @@ def _update_gold(
     if gold.today.exists():
         publish_today(gold.calls.read(), gold, day)
     if gold.integrated.exists():
-        gold.integrated.replace_keys(calls, stamped(rows))
+        gold.integrated.replace_keys(dated_keys("snapshot_id", replaced, added), stamped(added))
 
 
 def update_calls(calls: KeySet, current: DataFrame, gold: Gold) -> None:
@@ -113,13 +112,10 @@ def update_calls(calls: KeySet, current: DataFrame, gold: Gold) -> None:
     altered = previous.unionByName(current).groupBy(current.columns).count().where("count = 1")
     stale = KeySet(call_hours(altered).select(*_HOUR), *_HOUR)
 
-    spans = stale.rows.groupBy(F.col("terminal_id").alias("terminal")).agg(
+    spans = stale.rows.groupBy("terminal_id").agg(
         F.min("work_hour").alias("since"), (F.max("work_hour") + hours(1)).alias("until")
     )
-    nearby = (
-        calls.remove_from(stored)
-        .unionByName(current)
-        .join(spans, F.expr("terminal_id = terminal AND etd >= since AND eta < until"), "left_semi")
-    )
+    all_calls = calls.remove_from(stored).unionByName(current)
+    nearby = look_up(all_calls, spans, ["terminal_id"]).where("etd >= since AND eta < until")
     gold.hourly.replace_keys(stale, stamped(sum_hours(stale.select_from(call_hours(nearby)))))
     gold.calls.replace_keys(calls, stamped(current))

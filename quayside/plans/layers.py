@@ -74,7 +74,11 @@ class Gold:
         self.integrated = call_table(spark, f"{folder}/gold_integrated_schedule", rebalance=False)
         self.history = call_table(spark, f"{folder}/gold_schedule_change_history")
         self.hourly = DatedTable(
-            spark, f"{folder}/gold_hourly_terminal_workload", "work_month", _work_month
+            spark,
+            f"{folder}/gold_hourly_terminal_workload",
+            "work_month",
+            _work_month,
+            rebalance=False,
         )
         self.today = Table(spark, f"{folder}/gold_today_terminal_schedule")
         self.calls = call_table(spark, f"{folder}/gold_latest_calls")
@@ -83,4 +87,4 @@ class Gold:
     def published(self) -> dict[str, Table]:
         """The dashboard tables by name."""
         tables = (self.integrated, self.history, self.hourly, self.today)
-        return {table.path.rpartition("/")[2]: table for table in tables}
+        return {table.name: table for table in tables}

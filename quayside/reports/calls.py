@@ -14,6 +14,7 @@ from quayside.functions.keys import (
 from quayside.functions.text import non_blank
 from quayside.functions.times import hours_between, work_date
 from quayside.operators.components import component_roots
+from quayside.operators.joins import with_group_values
 from quayside.operators.ordered import with_previous, with_running_total
 from quayside.reports.snapshots import timeline
 from quayside.schedule.integrated import PUBLISH_ORDER, latest_calls
@@ -134,7 +135,6 @@ def carrier_reliability(drift: DataFrame, tolerance_hours: float = 2.0) -> DataF
         F.count("*").alias("voyages"), F.sum("revisions").alias("revisions")
     )
     running = with_running_total(histogram, ["carrier"], ["drift_hours"], "voyages", "so_far")
-    totals = running.groupBy("carrier").agg(F.sum("voyages").alias("total"))
 
     hours, voyages = F.col("drift_hours"), F.col("voyages")
     on_time = F.sum(F.when(F.abs(hours) <= tolerance_hours, voyages).otherwise(0))
@@ -142,7 +142,7 @@ def carrier_reliability(drift: DataFrame, tolerance_hours: float = 2.0) -> DataF
     upper_middle = F.min(F.when(2 * F.col("so_far") > F.col("total"), hours))
     count = F.sum(voyages)
     return (
-        running.join(totals, "carrier")
+        with_group_values(running, ["carrier"], total=F.sum("voyages"))
         .groupBy("carrier")
         .agg(
             count.alias("voyages"),
@@ -181,15 +181,16 @@ def linked_calls(integrated: DataFrame) -> DataFrame:
     )
     roots = component_roots(sightings.join(hubs, name_and_day), "gold_key", "hub")
 
-    members = (
+    members = materialize(
         sightings.select("gold_key", "eta_work_date")
         .distinct()
         .join(roots.withColumnRenamed("node", "gold_key"), "gold_key", "left")
-        .withColumn("call_group", F.coalesce("root", "gold_key"))
+        .select("gold_key", "eta_work_date", F.coalesce("root", "gold_key").alias("call_group"))
     )
-    groups = members.groupBy("call_group").agg(
-        F.count("*").alias("group_size"),
-        F.min("eta_work_date").alias("first_work_date"),
-        F.max("eta_work_date").alias("last_work_date"),
-    )
-    return members.join(groups, "call_group").select("gold_key", *groups.columns)
+    return with_group_values(
+        members,
+        ["call_group"],
+        group_size=F.count("*"),
+        first_work_date=F.min("eta_work_date"),
+        last_work_date=F.max("eta_work_date"),
+    ).drop("eta_work_date")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import hours_between, wall_clock
+from quayside.operators.joins import with_group_values
 from quayside.operators.ordered import last_per_key, with_position, with_rank
 from quayside.schedule.changes import CHANGE_REASONS, OTHER_REASON
 
@@ -188,8 +189,7 @@ def workload_share(today: DataFrame, terminals: DataFrame) -> DataFrame:
     )
     located = _with_port(per_terminal, terminals).withColumn("falling", -F.col("workload"))
     ranked = with_rank(located, ["port_code"], ["falling"], "port_rank")
-    ports = ranked.groupBy(F.col("port_code").alias("port")).agg(F.sum("workload").alias("total"))
-    return ranked.join(ports, F.col("port_code").eqNullSafe(F.col("port"))).select(
+    return with_group_values(ranked, ["port_code"], total=F.sum("workload")).select(
         "terminal_id",
         "port_code",
         "calls",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import hour_number, hour_start, hours_between, wall_clock
+from quayside.operators.joins import look_up, with_group_values
 from quayside.schedule.changes import detect_changes
 from quayside.schedule.integrated import LOAD_ORDER, integrate
 from quayside.schedule.lineage import snapshot_ids
@@ -21,13 +22,10 @@ LATE_AFTER_HOURS = 1
 
 
 def timeline(silver: DataFrame) -> DataFrame:
-    """Every terminal's snapshot times, each with the one before and the one after."""
+    """Every terminal's snapshot times, each with the ``next_snapshot_time``."""
     by_time = Window.partitionBy("terminal_id").orderBy("snapshot_time")
-    neighbours = {
-        "prev_snapshot_time": F.lag("snapshot_time").over(by_time),
-        "next_snapshot_time": F.lead("snapshot_time").over(by_time),
-    }
-    return silver.select("terminal_id", "snapshot_time").distinct().withColumns(neighbours)
+    times = silver.select("terminal_id", "snapshot_time").distinct()
+    return times.withColumn("next_snapshot_time", F.lead("snapshot_time").over(by_time))
 
 
 def gaps(silver: DataFrame) -> DataFrame:
@@ -97,39 +95,60 @@ def as_of(silver: DataFrame, moment: datetime) -> DataFrame:
 
 def newest_snapshots(silver: DataFrame) -> DataFrame:
     """The rows of each terminal's newest snapshot."""
-    newest = silver.groupBy("terminal_id").agg(F.max("snapshot_time").alias("snapshot_time"))
-    return silver.join(newest, ["terminal_id", "snapshot_time"], "left_semi")
+    marked = with_group_values(silver, ["terminal_id"], newest=F.max("snapshot_time"))
+    return marked.where(F.col("snapshot_time") == F.col("newest")).drop("newest")
 
 
 def diff(integrated: DataFrame) -> DataFrame:
     """Calls added, removed, changed and unchanged since the terminal's previous snapshot.
 
-    Each row is entered twice, as part of its own snapshot and as the past of the next one, which
-    turns the comparison into plain counting.
+    No two snapshots are joined. Every call and every row content notes when its terminal last
+    listed it; a call was carried over if that is the previous snapshot, and the rest is counting.
     """
+
+    def previous(column: str, *within: str) -> Column:
+        in_time = Window.partitionBy("terminal_id", *within).orderBy("snapshot_time")
+        return F.lag(column).over(in_time)
+
     snapshot = ["terminal_id", "snapshot_time"]
-    times = timeline(integrated)
-    entered = F.posexplode(F.array("snapshot_time", "next_snapshot_time"))
+    # A list of times has at most one entry per hour, however many rows there are.
     contents = (
-        integrated.join(times, snapshot)
-        .select("terminal_id", "gold_key", "row_hash", entered.alias("age", "snapshot_time"))
-        .where(F.isnotnull("snapshot_time"))
-        .groupBy(*snapshot, "gold_key", "row_hash")
-        .agg((F.min("age") == 0).alias("now"), (F.max("age") == 1).alias("before"))
+        integrated.groupBy("terminal_id", "gold_key", "row_hash")
+        .agg(F.sort_array(F.collect_set("snapshot_time")).alias("times"))
+        .select("*", F.posexplode("times").alias("place", "snapshot_time"))
+        .withColumn("seen_before", F.get("times", F.col("place") - 1))
     )
-    now, before, same = F.col("now"), F.col("before"), F.col("same")
-    calls = contents.groupBy(*snapshot, "gold_key").agg(
-        F.bool_or(now).alias("now"),
-        F.bool_or(before).alias("before"),
-        F.bool_and(now & before).alias("same"),
+    same_contents = F.expr("known = hashes AND all_seen_since = listed_before")
+    calls = (
+        contents.groupBy(*snapshot, "gold_key")
+        .agg(
+            F.count("*").alias("hashes"),
+            F.count("seen_before").alias("known"),
+            F.min("seen_before").alias("all_seen_since"),
+        )
+        .withColumn("listed_before", previous("snapshot_time", "gold_key"))
+        .withColumn("same", same_contents & (F.col("hashes") == previous("hashes", "gold_key")))
+    )
+    counts = (
+        calls.groupBy(*snapshot, "listed_before")
+        .agg(F.count("*").alias("calls"), F.count_if("same").alias("same"))
+        .groupBy(*snapshot)
+        .agg(
+            F.sum("calls").alias("total"),
+            F.max(F.struct("listed_before", "calls", "same")).alias("recent"),
+        )
+        .withColumn("prev_snapshot_time", previous("snapshot_time"))
     )
-    counts = calls.groupBy(*snapshot).agg(
-        F.count_if(~before).alias("added"),
-        F.count_if(~now).alias("removed"),
-        F.count_if(now & before & ~same).alias("changed"),
-        F.count_if(same).alias("unchanged"),
+    carried = F.when(F.col("recent.listed_before") == F.col("prev_snapshot_time"), F.col("recent"))
+    kept, unchanged = F.zeroifnull(carried["calls"]), F.zeroifnull(carried["same"])
+    return counts.select(
+        *snapshot,
+        "prev_snapshot_time",
+        (F.col("total") - kept).alias("added"),
+        (F.zeroifnull(previous("total")) - kept).alias("removed"),
+        (kept - unchanged).alias("changed"),
+        unchanged.alias("unchanged"),
     )
-    return times.drop("next_snapshot_time").join(counts, snapshot)
 
 
 def batch_overlap(silver: DataFrame, batch: DataFrame) -> DataFrame:
@@ -138,7 +157,7 @@ def batch_overlap(silver: DataFrame, batch: DataFrame) -> DataFrame:
     def side(rows: DataFrame, in_batch: bool) -> DataFrame:
         return rows.select("snapshot_id", "row_hash", F.lit(in_batch).alias("in_batch"))
 
-    stored = silver.join(snapshot_ids(batch), "snapshot_id", "left_semi")
+    stored = look_up(silver, snapshot_ids(batch), ["snapshot_id"], "left_semi")
     per_hash = (
         side(batch, True)
         .union(side(stored, False))
@@ -200,5 +219,5 @@ def _in_both_states(silver: DataFrame, batch: DataFrame) -> DataFrame:
     columns = ["terminal_id", "gold_key", *LOAD_ORDER]
     replaced = snapshot_ids(batch).withColumn("states", F.lit(["before"]))
     states = F.explode(F.coalesce("states", F.lit(["before", "after"]))).alias("state")
-    old = integrate(silver).join(replaced, "snapshot_id", "left").select(*columns, states)
+    old = look_up(integrate(silver), replaced, ["snapshot_id"], "left").select(*columns, states)
     return old.union(integrate(batch).select(*columns, F.lit("after")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.keys import has_strong_key
 from quayside.functions.times import time_text
 from quayside.operators.ordered import last_per_key, with_previous
-from quayside.schedule.integrated import LOAD_ORDER, PUBLISH_ORDER
+from quayside.schedule.integrated import LOAD_ORDER, PUBLISH_ORDER, measures
 from quayside.schedule.standard import TIME_FIELDS
 
 # The fields that are watched, most urgent first, with the reason reported for each.
@@ -79,8 +79,11 @@ def detect_changes(
 
 def change_history(integrated: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
     """The history table, in load order. Asking for fewer ``columns`` reads fewer."""
-    carry = [name for name in columns if name in integrated.columns]
-    return detect_changes(integrated, carry).withColumnsRenamed(_HISTORY_NAMES).select(*columns)
+    # Most rows change nothing, so measures are worked out afterwards instead of being shuffled.
+    derived = measures()
+    carry = [name for name in columns if name in integrated.columns and name not in derived]
+    changes = detect_changes(integrated, carry).withColumns(derived)
+    return changes.withColumnsRenamed(_HISTORY_NAMES).select(*columns)
 
 
 def field_changes(integrated: DataFrame) -> DataFrame:

@@ -51,19 +51,24 @@ def integrate(silver: DataFrame) -> DataFrame:
         for name, kind in silver.dtypes
         if name in _TIMES and kind == "string"
     }
-    dated = silver.withColumns(as_times).withColumn("eta_work_date", work_date("eta"))
-    return dated.withColumns(
-        {
-            "eta_date": F.col("eta").cast("date"),
-            "total_workload": total_workload(),
-            "stay_hours": rounded_span("eta", "etd", SECONDS_PER_HOUR),
-            "stay_days": rounded_span("eta", "etd", SECONDS_PER_DAY),
-            "closing_to_eta_hours": rounded_span("closing", "eta", SECONDS_PER_HOUR),
-            "business_key": business_key(),
-            "gold_key": gold_key(),
-            "gold_key_type": gold_key_type(),
-        }
-    )
+    keys = {
+        "business_key": business_key(),
+        "gold_key": gold_key(),
+        "gold_key_type": gold_key_type(),
+    }
+    return silver.withColumns(as_times).withColumns(measures()).withColumns(keys)
+
+
+def measures() -> dict[str, Column]:
+    """The columns that follow from a row's times and box counts alone."""
+    return {
+        "eta_date": F.col("eta").cast("date"),
+        "eta_work_date": work_date("eta"),
+        "total_workload": total_workload(),
+        "stay_hours": rounded_span("eta", "etd", SECONDS_PER_HOUR),
+        "stay_days": rounded_span("eta", "etd", SECONDS_PER_DAY),
+        "closing_to_eta_hours": rounded_span("closing", "eta", SECONDS_PER_HOUR),
+    }
 
 
 def latest_calls(

@@ -15,6 +15,7 @@ from quayside.functions.raw_json import compact_object, spaced_object
 from quayside.functions.text import zero_pad
 from quayside.functions.times import time_text
 from quayside.operators.blocks import EMPTY_ARRAY_MD5, join_in_blocks, json_array_md5
+from quayside.operators.joins import with_group_values
 from quayside.workspace import materialize
 
 LINEAGE_COLUMNS = (
@@ -48,17 +49,16 @@ def with_file_hash(files: DataFrame, rows: DataFrame) -> DataFrame:
 def redeliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per file, its terminal's first file with this content, and whether it was sent before."""
     hashed = materialize(with_file_hash(files, rows).drop("column_names"))
-    report = hashed
-    for scope, first in (("terminal_id", "first_file_id"), ("file_name", "first_of_name")):
-        earliest = hashed.groupBy(scope, "file_hash").agg(F.min("file_id").alias(first))
-        report = report.join(earliest, [scope, "file_hash"])
+    earliest = F.min("file_id")
+    report = with_group_values(hashed, ["terminal_id", "file_hash"], first_file_id=earliest)
+    report = with_group_values(materialize(report), ["file_name", "file_hash"], first_sent=earliest)
     return report.select(
         "file_id",
         "file_name",
         "row_count",
         "file_hash",
         "first_file_id",
-        (F.col("first_of_name") < F.col("file_id")).alias("is_redelivery"),
+        (F.col("first_sent") < F.col("file_id")).alias("is_redelivery"),
     )
 
 

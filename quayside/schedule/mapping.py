@@ -35,6 +35,8 @@ STANDARD_FIELDS = (
     "status",
 )
 
+MAX_BROADCAST_MAP_ENTRIES = 100_000
+
 # A cell may feed several fields, so each field is one bit of a number.
 _BITS = {field: 1 << place for place, field in enumerate(STANDARD_FIELDS)}
 _TARGETS = [COMPOUND_WORKLOAD if field == "workload" else field for field in STANDARD_FIELDS]
@@ -56,14 +58,19 @@ def with_cell_fields(frame: DataFrame, terminals: DataFrame, column_maps: DataFr
     cell_fields = F.transform(
         "column_names", lambda name: F.zeroifnull(F.try_element_at("layout", clean_name(name)))
     )
+    located = frame.join(terminals.select("terminal_id", "layout_id"), "terminal_id", "left")
     return (
-        frame.join(terminals.select("terminal_id", "layout_id"), "terminal_id", "left")
-        .join(layouts, "layout_id", "left")
+        located.join(_broadcast_if_small(layouts, column_maps), "layout_id", "left")
         .withColumn("cell_fields", cell_fields)
         .drop("layout_id", "layout", "column_names")
     )
 
 
+def _broadcast_if_small(layouts: DataFrame, column_maps: DataFrame) -> DataFrame:
+    """A few layouts serve all rows, so a shuffle by layout is worth it only if there are many."""
+    return F.broadcast(layouts) if column_maps.count() <= MAX_BROADCAST_MAP_ENTRIES else layouts
+
+
 def with_standard_text(rows: DataFrame) -> DataFrame:
     """Replace ``cells`` and ``cell_fields`` by one cleaned text column per standard field.
 

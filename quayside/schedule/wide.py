@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import clean_name
+from quayside.functions.text import clean_name, quoted
 
 # Headings become a table schema. More than this means that data rows are being read as headings.
 MAX_RAW_COLUMNS = 5000
@@ -58,10 +58,6 @@ def widen(rows: DataFrame, keep: Sequence[str], columns: dict[str, str]) -> Data
     return rows.selectExpr(*keep, *values).toDF(*keep, *columns.values())
 
 
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
-
-
 def column_report(files: DataFrame, wide: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Per cleaned heading: its spellings, the files and rows that have it, and its filled cells."""
     rows_per_file = wide.groupBy("file_id").agg(F.count("*").alias("rows"))
@@ -77,7 +73,7 @@ def column_report(files: DataFrame, wide: DataFrame, columns: dict[str, str]) ->
         F.sum(F.when(first_spelling, F.col("rows"))).alias("row_count"),
     )
 
-    present = (F.when(F.isnotnull(_quoted(column)), name) for name, column in columns.items())
+    present = (F.when(F.isnotnull(quoted(column)), name) for name, column in columns.items())
     filled = (
         wide.select(F.explode(F.array(*present).cast("array<string>")).alias("column_name"))
         .groupBy("column_name")

@@ -16,7 +16,7 @@ SETTINGS = {
     # The JVM does not compile longer methods, and wide text projections easily generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Hourly snapshots repeat themselves and compress about twentyfold, so splits are kept small.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.

@@ -25,6 +25,11 @@ class Table:
         self.path = path
         self.evolving = evolving
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         """Whether any write has been committed; leftovers of a stopped one do not count."""
         return any(self._listing(self.path))
@@ -64,7 +69,7 @@ class DatedTable(Table):
 
     ``column`` is one of the rows' columns, or else ``derive`` computes it on writing and readers
     never see it. ``rebalance`` gives each date few files while still splitting a large date among
-    tasks; rows that arrive grouped by date can do without that shuffle.
+    tasks; rows that span few dates can do without that shuffle.
     """
 
     def __init__(
@@ -105,6 +110,10 @@ class DatedTable(Table):
         reader = self.spark.read.schema(like.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(like.columns)
 
+    def read_keys(self, keys: KeySet, like: DataFrame) -> DataFrame:
+        """The columns of ``like`` from the rows that have one of ``keys``, on the keys' dates."""
+        return keys.select_from(self.read_dates(self.dates_of(keys.rows), like))
+
     def replace_dates(self, dates: Sequence[str], rows: DataFrame) -> None:
         """Let the partitions ``dates`` hold exactly ``rows``, which may be read from them."""
         old_files = {date: next(self._listing(self._folder(date)), None) for date in dates}
@@ -118,10 +127,10 @@ class DatedTable(Table):
     def replace_keys(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the rows that have one of ``keys``, then add ``rows``, which all have one.
 
-        A key must decide its date. Where there is nothing to delete, nothing stored is rewritten.
-        Doing it again changes nothing.
+        Only the dates that the rows of ``keys`` fall in are searched. Where there is nothing to
+        delete, nothing stored is rewritten. Doing it again changes nothing.
         """
-        dates = self.dates_of(keys.rows)
+        dates = self.dates_of(keys.rows) if self.exists() else []
         folders = self._stored_folders(dates)
         if not folders or keys.select_from(self.read_dates(dates, keys.rows)).isEmpty():
             self.append(rows)

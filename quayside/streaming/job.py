@@ -27,9 +27,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the job, which needs nothing that is stored."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. After a stop Spark offers it again, which must do no harm."""
+        """Store a prepared micro-batch. After a stop it is offered again, and must do no harm."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -48,7 +52,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.read(reader, inbox)
+            self.prepare(self.read(reader, inbox))
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import hours, work_date, work_day_start
-from quayside.plans.incremental import call_keys, update_calls
+from quayside.operators.keyset import KeySet
+from quayside.plans.incremental import update_calls
 from quayside.plans.layers import Gold, call_table
 from quayside.reports.snapshots import LATE_AFTER_HOURS
 from quayside.schedule.changes import CHANGE_REASONS, WATCHED_FIELDS, change_history
@@ -37,10 +38,11 @@ class ChangeAlerts(StreamJob):
         self.alerts = BatchTable(spark, f"{folder}/alerts")
         self.last_rows = call_table(spark, f"{folder}/last_rows")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return integrate(stream).select("gold_key", "eta_work_date", *LOAD_ORDER, *WATCHED_FIELDS)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = integrate(batch).select(
-            "gold_key", "eta_work_date", *LOAD_ORDER, *WATCHED_FIELDS, F.lit(batch_id).alias("batch")
-        )
+        rows = materialize(batch).withColumn("batch", F.lit(batch_id))
         dates = self.last_rows.dates_of(rows)
         remembered = self.last_rows.read_dates(dates, like=rows)
         past = latest_calls(remembered.where(F.col("batch") < batch_id))
@@ -73,18 +75,20 @@ class LiveSchedule(StreamJob):
         super().__init__(spark, folder)
         self.calls = call_table(spark, f"{folder}/live_schedule")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        sightings = integrate(stream).withColumn("first_seen", F.col("snapshot_time"))
+        return sightings.select(*self.STATE_COLUMNS, "eta_work_date")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = integrate(batch).withColumn("first_seen", F.col("snapshot_time"))
-        rows = sightings.select(*self.STATE_COLUMNS, "eta_work_date")
-        dates = self.calls.dates_of(rows)
-        merged = latest_calls(
-            rows.unionByName(self.calls.read_dates(dates, like=rows)),
-            F.min("first_seen").alias("earliest"),
-            order=PUBLISH_ORDER,
-        )
-        self.calls.replace_dates(
-            dates, merged.withColumn("first_seen", F.col("earliest")).select(rows.columns)
-        )
+        arrived = materialize(self._merge(batch))
+        dates = self.calls.dates_of(arrived)
+        stored = self.calls.read_dates(dates, like=arrived)
+        self.calls.replace_dates(dates, self._merge(arrived.union(stored)))
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        merged = latest_calls(rows, F.min("first_seen").alias("earliest"), order=PUBLISH_ORDER)
+        return merged.withColumn("first_seen", F.col("earliest")).select(rows.columns)
 
     def result(self) -> DataFrame:
         """One row per call."""
@@ -100,15 +104,13 @@ class LiveWorkload(StreamJob):
         super().__init__(spark, folder)
         self.gold = Gold(spark, folder)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return integrate(stream).select(WORKLOAD_INPUT)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = integrate(batch).select(*WORKLOAD_INPUT)
-        stored = self.gold.calls.read_dates(self.gold.calls.dates_of(rows), like=rows)
-        candidates = rows.withColumn("arrived", F.lit(True)).unionByName(
-            stored.select(*WORKLOAD_INPUT, F.lit(False).alias("arrived"))
-        )
-        merged = latest_calls(candidates, F.bool_or("arrived").alias("in_batch"))
-        current = materialize(merged.where("in_batch").select(*WORKLOAD_INPUT))
-        update_calls(call_keys(current), current, self.gold)
+        arrived = KeySet(latest_calls(batch), "gold_key")
+        current = latest_calls(arrived.rows.unionByName(self.gold.calls.read_keys(arrived, batch)))
+        update_calls(arrived, materialize(current), self.gold)
 
     def result(self) -> DataFrame:
         """One row per terminal and hour with work."""
@@ -124,16 +126,17 @@ class SnapshotQuality(StreamJob):
 
     source = "silver_schedule"
 
+    IDENTITY = ("bronze_row_id", "row_hash")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = DatedTable(spark, f"{folder}/rows_seen", "work_date")
+        self.seen = DatedTable(spark, f"{folder}/rows_seen", "work_date", rebalance=False)
         self.counts = DatedTable(spark, f"{folder}/window_counts", "work_date")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         deadline = F.col("snapshot_time") + hours(LATE_AFTER_HOURS)
-        identity = ["bronze_row_id", "row_hash"]
-        rows = batch.select(
-            *identity,
+        return stream.select(
+            *self.IDENTITY,
             "terminal_id",
             "snapshot_time",
             "is_valid",
@@ -141,9 +144,12 @@ class SnapshotQuality(StreamJob):
             (F.col("parsed_at") > deadline).alias("is_late"),
             work_date("snapshot_time").alias("work_date"),
         )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch.distinct())
         dates = self.seen.dates_of(rows)
-        known = self.seen.read_dates(dates, like=rows).select(identity)
-        self.seen.append(rows.distinct().join(known, identity, "left_anti"))
+        known = self.seen.read_dates(dates, like=rows)
+        self.seen.append(rows.join(known, list(self.IDENTITY), "left_anti"))
 
         days = self.seen.read_dates(dates, like=rows).groupBy(
             "terminal_id", work_day_start("work_date").alias("window_start"), "work_date"

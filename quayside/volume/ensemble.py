@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.parallel import run_together
-from quayside.operators.ranges import explode_range
-from quayside.volume.origins import Grain, bounded, with_predictors
+from quayside.volume.origins import Grain, bounded, past_cases, with_predictors
 from quayside.workspace import materialize
 
 TREE_SETTINGS = {
@@ -48,15 +47,13 @@ class Ensemble:
     def fit(cls, series: DataFrame, starts: DataFrame, grain: Grain) -> Ensemble:
         """Learn from every step of ``series`` as seen from each earlier origin in ``starts``."""
         usable = starts.where((F.col("known") >= grain.year // 3) & (F.col("level") > 0))
-        cases = explode_range(usable, F.col("origin") + 1, F.col("origin") + grain.horizon, "step")
-        outcomes = series.select("terminal_id", "step", "volume")
         change = bounded(F.try_divide("volume", "level") - 1, MAX_LEARNT_CHANGE)
 
         # Trees sample rows to place their splits; a fixed row order makes every run sample alike.
         identity = ["terminal_id", "origin", "step"]
         wanted = usable.count() * grain.horizon // EXAMPLES_PER_PARTITION + 1
         examples = materialize(
-            with_predictors(cases.join(outcomes, ["terminal_id", "step"]), grain)
+            with_predictors(past_cases(series, usable, grain.horizon), grain)
             .select(*identity, *grain.predictors, change.alias("label"))
             .repartition(min(wanted, MAX_TRAINING_PARTITIONS), *identity)
             .sortWithinPartitions(*identity)

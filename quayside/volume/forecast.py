@@ -12,7 +12,7 @@ from quayside.operators.ordered import last_per_key
 from quayside.operators.ranges import explode_range
 from quayside.volume.ensemble import Ensemble
 from quayside.volume.history import TERMINAL_MONTH, bucket_of, bucket_volume, split_by_month
-from quayside.volume.origins import FORTNIGHTS, MONTHS, Grain, origins
+from quayside.volume.origins import FORTNIGHTS, MONTHS, Grain, origins, past_cases
 from quayside.workspace import materialize
 
 # Terminals with fewer reported steps than this are not forecast.
@@ -22,6 +22,9 @@ HELD_OUT_MONTHS = 6
 # Keeps the range of a terminal whose volume never varied from shrinking to a point.
 MIN_VOLATILITY = 0.01
 
+# A miss of more volatilities than this counts as this many, which bounds the histogram of misses.
+MAX_MISS = 100.0
+
 
 @dataclass(frozen=True)
 class VolumeHistory:
@@ -118,17 +121,18 @@ def checked_intervals(
 ) -> DataFrame:
     """Ranges meant to hold the actual volume ``coverage`` of the time, tried on the last months.
 
-    This is split conformal prediction. The months just before the held-out ones are kept out of
-    training too, and the errors made on them, in units of each terminal's volatility, set the width.
+    The width is that quantile of the ensemble's misses from every earlier origin, up to the same
+    distance ahead, in units of each terminal's volatility. Many origins keep one unusual season
+    from setting it.
     """
     earlier = history.rewind(months)
-    ensemble = earlier.rewind(months).train()
+    ensemble = earlier.train()
     forecast, volume = F.col("forecast_teu"), F.col("volume")
     unit = forecast * F.greatest("volatility", F.lit(MIN_VOLATILITY))
 
-    misses = F.try_divide(F.abs(volume - forecast), unit)
-    calibration = ensemble.predict(earlier.held_out(months))
-    units = calibration.agg(F.coalesce(F.percentile_approx(misses, coverage), F.lit(1.0))).first()[0]
+    starts = earlier.origins.where(F.col("known") >= MIN_STEPS)
+    calibration = ensemble.predict(past_cases(earlier.series, starts, months))
+    units = _quantile(calibration, F.try_divide(F.abs(volume - forecast), unit), coverage)
     lower, upper = F.greatest(forecast - unit * units, F.lit(0.0)), forecast + unit * units
     return ensemble.predict(history.held_out(months)).select(
         *_outcome(),
@@ -139,6 +143,13 @@ def checked_intervals(
     )
 
 
+def _quantile(cases: DataFrame, miss: Column, share: float) -> float:
+    """A quantile to two places. Unlike a sketch's, it is the same in whatever order rows come."""
+    measured = cases.select(miss.alias("miss")).dropna()
+    rounded = F.round(F.least("miss", F.lit(MAX_MISS)), 2)
+    return measured.agg(F.coalesce(F.percentile(rounded, share), F.lit(1.0))).first()[0]
+
+
 def yearly_outlook(history: VolumeHistory, forecast: DataFrame) -> DataFrame:
     """Reported plus forecast volume for the years that the forecast reaches into."""
     reported = history.series.groupBy("terminal_id", F.year(month_start("step")).alias("year")).agg(

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.ranges import explode_range
 from quayside.volume.features import INDICATORS
 from quayside.volume.history import BUCKET_DAYS
 
@@ -44,6 +45,9 @@ _CALENDAR = ("years", *_WAVES)
 # Pulls the trend of a short history, which cannot be told from its season, towards zero.
 _TREND_PENALTY = 2.0
 
+# A terminal that stopped reporting long ago has its trend carried no further than this.
+_MAX_TREND_YEARS = 3.0
+
 
 def _calendar(grain: Grain) -> dict[str, Column]:
     years = F.col("step") / grain.steps_per_year
@@ -111,6 +115,12 @@ def origins(series: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
+def past_cases(series: DataFrame, starts: DataFrame, horizon: int) -> DataFrame:
+    """Each origin in ``starts`` with every ``step`` within the horizon whose ``volume`` is known."""
+    cases = explode_range(starts, F.col("origin") + 1, F.col("origin") + horizon, "step")
+    return cases.join(series.select("terminal_id", "step", "volume"), ["terminal_id", "step"])
+
+
 def with_predictors(cases: DataFrame, grain: Grain) -> DataFrame:
     """Add ``grain.predictors`` to origins that have been given a later ``step`` to predict.
 
@@ -119,6 +129,7 @@ def with_predictors(cases: DataFrame, grain: Grain) -> DataFrame:
     these, and how each indicator has lately moved.
     """
     calendar = {name: now - F.col(f"year_{name}") for name, now in _calendar(grain).items()}
+    calendar["years"] = bounded(calendar["years"], _MAX_TREND_YEARS)
     expected_lately = " + ".join(f"weight_{name} * recent_{name}" for name in _CALENDAR)
     fading = f"exp((origin - step) / {grain.steps_per_year})"
     relative = {

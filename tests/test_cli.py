@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import re
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.cli import main
@@ -75,6 +79,39 @@ def test_the_jobs_can_be_run_one_by_one(spark, inputs, capsys):
         main(["seed", f"--rows={inputs}/silver_schedule.parquet", where[1]])
 
 
+def test_files_staged_by_another_tool_are_loaded_and_can_be_queried(inputs, capsys):
+    tables = {
+        "a+b 100%": pa.table({"col_2": ["ALDER", None], "No.": [1, 2], "col_1": ["B1", "B2"]}),
+        "plain": pa.table({"col_1": ["B3"], "col_2": ["BIRCH"]}),
+        "unlisted": pa.table({"col_1": ["B4"]}),
+    }
+    for name, table in tables.items():
+        pq.write_table(table, inputs / "landing" / f"{name}.parquet")
+    entries = [
+        {
+            "file": f"terminal_1_{name}_20260702_07.xls",
+            "parquet_file": f"{name}.parquet",
+            "terminal_no": 1,
+            "columns": table.column_names,
+        }
+        for name, table in list(tables.items())[:2]
+    ]
+    (inputs / "landing" / "manifest.json").write_text(json.dumps({"entries": entries}, indent=2))
+
+    warehouse = f"--warehouse={inputs}/warehouse"
+    main(["load", f"--staged={inputs}/landing", f"--inputs={inputs}", warehouse])
+    statement = """
+        SELECT concat(s.source_row_number, berth, raw_row_json)
+        FROM silver_schedule s JOIN bronze_schedule USING (row_hash)
+    """
+    main(["sql", warehouse, f"--statement={statement}"])
+    assert sorted(re.findall(r"\dB.*}", capsys.readouterr().out)) == [
+        '1B1{"col_2": "ALDER", "No.": "1", "col_1": "B1"}',
+        '1B3{"col_1": "B3", "col_2": "BIRCH"}',
+        '2B2{"col_2": null, "No.": "2", "col_1": "B2"}',
+    ]
+
+
 def test_a_landing_folder_is_streamed_once_across_restarts(inputs, capsys):
     where = [f"--inbox={inputs}/landing", f"--inputs={inputs}", f"--warehouse={inputs}/warehouse"]
     for hour in (7, 8):

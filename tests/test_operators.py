@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from quayside.operators import keyset, ordered
 from quayside.operators.blocks import BLOCK_ROWS, join_in_blocks, json_array_md5
 from quayside.operators.components import component_roots
+from quayside.operators.joins import look_up, with_group_values
 from quayside.operators.parallel import run_together, use_all_cores
 from quayside.operators.ranges import BLOCK, explode_range
 from quayside.operators.slices import find_cuts
+from quayside.workspace import materialize
 from tests.compare import assert_same_rows, bag, tuples
 
 ORDER = ["time", "tag"]
@@ -114,6 +116,34 @@ def test_the_last_row_per_key_is_chosen_before_the_shuffle_too(skewed):
     assert "partial_max_by" in plan(counted)
 
 
+def test_group_values_equal_a_plain_window(skewed):
+    aggregates = {"rows": F.count("*"), "newest": F.max("time")}
+    plain = {name: value.over(Window.partitionBy("key")) for name, value in aggregates.items()}
+    assert_same_rows(with_group_values(skewed, ["key"], **aggregates), skewed.withColumns(plain))
+
+
+@pytest.fixture
+def lopsided(spark) -> DataFrame:
+    """Rows of which half have one key, in a session that broadcasts only when told to."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session.range(80_000, numPartitions=16).selectExpr("id", "id % 2 * (id % 500) AS key")
+
+
+def test_group_values_leave_a_dominant_key_spread_out(lopsided):
+    totals = with_group_values(lopsided, ["key"], total=F.sum("id"))
+    assert largest_share(materialize(totals)) < 0.3
+
+
+def test_adaptive_execution_can_split_a_look_up_in_an_aggregate(lopsided):
+    settings = lopsided.sparkSession.conf
+    settings.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    settings.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    totals = look_up(lopsided, lopsided.groupBy("key").agg(F.sum("id").alias("total")), ["key"])
+    assert largest_share(materialize(totals)) < 0.3
+
+
 def test_operators_accept_an_empty_table(skewed):
     empty = skewed.where("false")
     assert ordered.with_previous(empty, ["key"], ORDER, ["amount"]).isEmpty()

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside import workspace
 from quayside.operators.keyset import KeySet
@@ -87,6 +88,14 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert workspace.new_folder(spark, "work").startswith(f"{shared}/work-")
 
 
+def test_materialised_rows_can_be_used_twice_in_a_union(spark):
+    never_null = spark.range(3).select(F.col("id").alias("key"))
+    nullable = spark.createDataFrame([(1,), (None,)], "key long")
+    stored = workspace.materialize(never_null.union(nullable).where("key > 0"))
+    counts = stored.union(stored).groupBy("key").count().where("count > 2")
+    assert bag(counts) == [(1, 4)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "k8s://https://master:6443"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
