@@ -125,10 +125,11 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     # One row per shuffle partition.
     sizes = sorted(ordered.groupBy("_partition").agg(F.count("*"), F.min("_serial")).collect())
     starts = accumulate((count for _, count, _ in sizes), initial=1)
+    offsets = [start - first for (_, _, first), start in zip(sizes, starts)]
     shifts = pa.table(
         {
             "_partition": pa.array([partition for partition, _, _ in sizes], pa.int32()),
-            "_shift": pa.array([at - first for (_, _, first), at in zip(sizes, starts)], pa.int64()),
+            "_shift": pa.array(offsets, pa.int64()),
         }
     )
     numbered = ordered.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_partition")

@@ -62,12 +62,6 @@ def apply_batch(batch: DataFrame, silver: Silver, gold: Gold, day: date | None =
     silver.rows.replace_keys(snapshots, with_derived_columns(batch))
 
 
-def dated_keys(key: str, *integrated: DataFrame) -> KeySet:
-    """The values of ``key`` among the rows, with the work dates under which they are stored."""
-    keys = (rows.select(key, "eta_work_date") for rows in integrated)
-    return KeySet(reduce(DataFrame.union, keys), key)
-
-
 def _update_gold(
     snapshots: KeySet,
     replaced: DataFrame,
@@ -77,23 +71,49 @@ def _update_gold(
     day: date | None,
 ) -> None:
     """Work out anew the calls of the ``replaced`` and ``added`` rows of ``snapshots``."""
-    calls = dated_keys("gold_key", replaced, added)
     added = added.select(INTEGRATED_COLUMNS)
-    if gold.integrated.exists():
-        known = gold.integrated.read_dates(gold.integrated.dates_of(calls.rows), like=added)
+    replaced = materialize(replaced.select("gold_key", "eta_work_date", "snapshot_id").distinct())
+    calls = _dated_keys("gold_key", replaced, added)
+
+    latest = gold.calls.read_keys(calls, like=added)
+    if gold.calls.exists() and replaced.isEmpty() and _loaded_after(added, latest):
+        # The usual hour only continues each call, so its latest row is all the past that matters.
+        past = latest
+        renamed = added.withColumnRenamed("snapshot_id", "current_snapshot_id")
+        outdated = _dated_keys("current_snapshot_id", renamed)
     else:
-        known = integrate(silver.rows.read()).select(INTEGRATED_COLUMNS)
-    rows = materialize(calls.select_from(snapshots.remove_from(known)).unionByName(added))
+        past = snapshots.remove_from(_all_rows_of(calls, added, silver, gold))
+        outdated = calls
+    rows = materialize(past.unionByName(added))
+
+    def update_history() -> None:
+        gold.history.replace_keys(outdated, stamped(outdated.select_from(change_history(rows))))
 
     updates = {
-        gold.history: lambda: gold.history.replace_keys(calls, stamped(change_history(rows))),
+        gold.history: update_history,
         gold.calls: lambda: update_calls(calls, materialize(latest_calls(rows)), gold),
     }
     run_together(gold.spark, *(update for table, update in updates.items() if table.exists()))
     if gold.today.exists():
         publish_today(gold.calls.read(), gold, day)
     if gold.integrated.exists():
-        gold.integrated.replace_keys(dated_keys("snapshot_id", replaced, added), stamped(added))
+        gold.integrated.replace_keys(_dated_keys("snapshot_id", replaced, added), stamped(added))
+
+
+def _dated_keys(key: str, *integrated: DataFrame) -> KeySet:
+    """The values of ``key`` among the rows, with the work dates under which they are stored."""
+    keys = (rows.select(key, "eta_work_date") for rows in integrated)
+    return KeySet(reduce(DataFrame.union, keys), key)
+
+
+def _loaded_after(added: DataFrame, earlier: DataFrame) -> bool:
+    return earlier.where(F.col("parsed_at") >= added.agg(F.min("parsed_at")).scalar()).isEmpty()
+
+
+def _all_rows_of(calls: KeySet, like: DataFrame, silver: Silver, gold: Gold) -> DataFrame:
+    if gold.integrated.exists():
+        return gold.integrated.read_keys(calls, like)
+    return calls.select_from(integrate(silver.rows.read()).select(like.columns))
 
 
 def update_calls(calls: KeySet, current: DataFrame, gold: Gold) -> None:

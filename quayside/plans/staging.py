@@ -59,10 +59,11 @@ def stage_files(landing: str | DataFrame, terminals: DataFrame, staging: Staging
     """
     files = landed_files(staging.spark, landing).where(is_schedule_file("file_name"))
     judged = materialize(headers.judge_files(files, terminals))
+    rows = headers.data_rows(judged).select("file_name", "row_no", "cells")
     entries = headers.manifest_entries(judged)
     run_together(
         staging.spark,
-        lambda: staging.rows.replace(headers.data_rows(judged).select("file_name", "row_no", "cells")),
+        lambda: staging.rows.replace(rows),
         lambda: staging.rejected.replace(headers.rejected_files(judged)),
         lambda: entries.write.json(staging.entries_path, mode="overwrite"),
     )

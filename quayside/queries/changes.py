@@ -48,7 +48,9 @@ def terminal_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.terminal_moves(integrated_rows(spark, data_dir))
 
 
-def schedule_as_of(spark: SparkSession, data_dir: str, moment: datetime = LOOK_BACK_TO) -> DataFrame:
+def schedule_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = LOOK_BACK_TO
+) -> DataFrame:
     """Rebuild all terminals' schedules as they were known at an earlier moment."""
     return snapshots.as_of(read_input(spark, data_dir, "silver_schedule"), moment)
 

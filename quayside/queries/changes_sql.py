@@ -25,7 +25,8 @@ _FIELD_DIFFERENCES = " UNION ALL ".join(
     f"""SELECT bronze_row_id, row_hash, '{field}' AS field, gold_key, snapshot_time,
                {text.format(f"earlier.{field}")} AS old_value, {text.format(field)} AS new_value,
                {priority} AS priority
-        FROM pairs WHERE earlier.row_hash IS NOT NULL AND earlier.{field} IS DISTINCT FROM {field}"""
+        FROM pairs
+        WHERE earlier.row_hash IS NOT NULL AND earlier.{field} IS DISTINCT FROM {field}"""
     for priority, (field, text) in enumerate(_AS_TEXT.items(), start=1)
 )
 

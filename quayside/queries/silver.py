@@ -78,7 +78,7 @@ def error_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver(
     spark: SparkSession, data_dir: str, run_time: datetime = STAGED_RUN_TIME
 ) -> DataFrame:
-    """Load the staged files through bronze into the existing silver rows; return their snapshots."""
+    """Load the staged files through bronze into the silver table; return their snapshots."""
     files, rows, terminals, column_maps = _inputs(spark, data_dir)
     folder = new_folder(spark, "load")
     bronze, silver = Bronze(spark, folder), Silver(spark, folder)

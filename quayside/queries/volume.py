@@ -77,7 +77,8 @@ def gold_explainable_ai_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def gold_forecast_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each terminal's monthly volume 18 months ahead."""
-    return publish(forecast.monthly_forecast(_history(spark, data_dir)), _new_tables(spark).forecast)
+    months = forecast.monthly_forecast(_history(spark, data_dir))
+    return publish(months, _new_tables(spark).forecast)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

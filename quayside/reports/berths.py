@@ -83,8 +83,9 @@ def daily_occupancy(calls: DataFrame) -> DataFrame:
     arrives = F.greatest(seconds_between(start, "eta"), F.lit(0))
     leaves = F.least(seconds_between(start, "etd"), F.lit(SECONDS_PER_DAY))
     berth_day = [*_BERTH, "work_date"]
+    events = F.posexplode(F.array(leaves, arrives)).alias("is_arrival", "second")
     instants = (
-        days.select(*berth_day, F.posexplode(F.array(leaves, arrives)).alias("is_arrival", "second"))
+        days.select(*berth_day, events)
         .groupBy(*berth_day, "second")
         .agg(F.sum("is_arrival").alias("arrivals"), F.sum(2 * F.col("is_arrival") - 1).alias("net"))
     )

@@ -1,4 +1,4 @@
-"""Data quality of silver and integrated rows: what is invalid, missing, repeated or weakly keyed."""
+"""Quality of silver and integrated rows: what is invalid, missing, repeated or weakly keyed."""
 
 from __future__ import annotations
 

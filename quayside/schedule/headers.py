@@ -25,8 +25,10 @@ def judge_files(files: DataFrame, terminals: DataFrame) -> DataFrame:
     * ``xml_custom``: all rows are data, named by the file's own column list.
     """
     digits = file_names.terminal_digits("file_name")
-    named = decode_files(files).withColumns(
-        {"terminal_id": F.concat(F.lit("terminal_"), digits), "terminal_no": digits.try_cast("long")}
+    named = decode_files(files).select(
+        "*",
+        F.concat(F.lit("terminal_"), digits).alias("terminal_id"),
+        digits.try_cast("long").alias("terminal_no"),
     )
     rules = terminals.select("terminal_id", "header_mode", "header_row")
 

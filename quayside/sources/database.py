@@ -77,7 +77,7 @@ class Database:
         """A table's ``row_count`` per value of ``column``, counted by the database."""
         quoted = self.dialect.quoteIdentifier(column)
         counts = self.query(f"SELECT {quoted}, COUNT(*) AS n FROM {name} GROUP BY {quoted}")
-        return counts.select(F.col(column).cast("string"), F.col("n").cast("long").alias("row_count"))
+        return counts.selectExpr(f"string({column}) AS {column}", "bigint(n) AS row_count")
 
     def _measure(self, rows: DataFrame) -> tuple[int, str]:
         """Count the rows, and declare as VARCHAR the text columns whose values all fit in one."""

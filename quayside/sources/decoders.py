@@ -143,7 +143,8 @@ def decode_dataset(content: bytes) -> tuple[list[str], Grid]:
     names = [column.get("id") for column in columns]
     if not names:
         raise ValueError("the dataset declares no columns")
-    records = ({cell.get("id"): cell.text for cell in row} for row in document.iterfind(".//{*}Row"))
+    rows = document.iterfind(".//{*}Row")
+    records = ({cell.get("id"): cell.text for cell in row} for row in rows)
     return names, [[record.get(name) or None for name in names] for record in records]
 
 

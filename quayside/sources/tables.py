@@ -112,7 +112,7 @@ class DatedTable(Table):
 
     def read_keys(self, keys: KeySet, like: DataFrame) -> DataFrame:
         """The columns of ``like`` from the rows that have one of ``keys``, on the keys' dates."""
-        return keys.select_from(self.read_dates(self.dates_of(keys.rows), like))
+        return keys.select_from(self.read_dates(self._dates_to_search(keys), like))
 
     def replace_dates(self, dates: Sequence[str], rows: DataFrame) -> None:
         """Let the partitions ``dates`` hold exactly ``rows``, which may be read from them."""
@@ -130,7 +130,7 @@ class DatedTable(Table):
         Only the dates that the rows of ``keys`` fall in are searched. Where there is nothing to
         delete, nothing stored is rewritten. Doing it again changes nothing.
         """
-        dates = self.dates_of(keys.rows) if self.exists() else []
+        dates = self._dates_to_search(keys)
         folders = self._stored_folders(dates)
         if not folders or keys.select_from(self.read_dates(dates, keys.rows)).isEmpty():
             self.append(rows)
@@ -156,6 +156,9 @@ class DatedTable(Table):
     def _folder(self, date: str) -> str:
         return f"{self.path}/{self.column}={date}"
 
+    def _dates_to_search(self, keys: KeySet) -> list[str]:
+        return self.dates_of(keys.rows) if self.exists() else []
+
     def _stored_folders(self, dates: Sequence[str]) -> list[str]:
         stored = set(self._listing(self.path))
         return [self._folder(date) for date in dates if f"{self.column}={date}" in stored]

@@ -27,7 +27,7 @@ TREE_SETTINGS = {
 }
 RIDGE_SETTINGS = {"regParam": 0.002, "elasticNetParam": 0.0}
 
-# A reported volume further than this from the level is an outlier, and is learnt as if at the limit.
+# A volume further than this from the level is an outlier, and is learnt as if at the limit.
 MAX_LEARNT_CHANGE = 0.5
 
 EXAMPLES_PER_PARTITION = 25_000

@@ -29,6 +29,7 @@ def feature_table(monthly: DataFrame, port_calls: DataFrame, freight: DataFrame)
     A call belongs wholly to the month in which it berthed.
     """
     stay = seconds_between("berthed_at", "departed_at")
+    shift_ratio = F.try_divide(F.sum(F.zeroifnull("shift")), F.sum(total_workload()))
     operations = (
         distinct_calls(port_calls, "departed_at", *COUNT_FIELDS)
         .withColumn("stay", F.when(stay > 0, stay))
@@ -37,7 +38,7 @@ def feature_table(monthly: DataFrame, port_calls: DataFrame, freight: DataFrame)
             F.count("*").alias("calls"),
             F.count("stay").alias("stays"),
             in_hours(F.sum("stay")).alias("hours"),
-            F.try_divide(F.sum(F.zeroifnull("shift")), F.sum(total_workload())).alias("shift_ratio"),
+            shift_ratio.alias("shift_ratio"),
         )
     )
     berths = port_calls.groupBy("terminal_id").agg(F.count_distinct("berth").alias("berths"))

@@ -53,7 +53,8 @@ class VolumeHistory:
         """The history as it stood some steps earlier."""
         latest = self.latest - steps
         series = self.series.where(F.col("step") <= latest)
-        return VolumeHistory(series, self.origins.where(F.col("origin") <= latest), self.grain, latest)
+        starts = self.origins.where(F.col("origin") <= latest)
+        return VolumeHistory(series, starts, self.grain, latest)
 
     def train(self) -> Ensemble:
         """Fit the ensemble to all of this history."""
@@ -72,8 +73,8 @@ class VolumeHistory:
     def held_out(self, steps: int) -> DataFrame:
         """Cases for the last steps, as seen from before them, each with its true ``volume``."""
         earlier = self.rewind(steps)
-        outcomes = self.series.where(F.col("step") > earlier.latest)
-        return earlier.present().join(outcomes.select("terminal_id", "step", "volume"), "terminal_id")
+        outcomes = self.series.select("terminal_id", "step", "volume")
+        return earlier.present().join(outcomes.where(F.col("step") > earlier.latest), "terminal_id")
 
 
 def monthly_forecast(history: VolumeHistory, ensemble: Ensemble | None = None) -> DataFrame:
@@ -103,7 +104,8 @@ def backtest(
     earlier = history.rewind(months)
     baselines = earlier.series.groupBy("terminal_id").agg(F.avg("volume").alias("baseline_teu"))
     predicted = (ensemble or earlier.train()).predict(history.held_out(months))
-    return predicted.join(baselines, "terminal_id").select(*_outcome(), "baseline_teu", "forecast_teu")
+    compared = predicted.join(baselines, "terminal_id")
+    return compared.select(*_outcome(), "baseline_teu", "forecast_teu")
 
 
 def terminal_errors(tested: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def origins(series: DataFrame, grain: Grain) -> DataFrame:
         explained = " + ".join(f"{name}_with_{wave} * years_with_{wave}" for wave in _WAVES)
         return f"({name}_with_years - 2 * ({explained}))"
 
-    trend = f"try_divide({beyond_waves('volume')}, {beyond_waves('years')} + {_TREND_PENALTY} / known)"
+    spread = f"{beyond_waves('years')} + {_TREND_PENALTY} / known"
+    trend = f"try_divide({beyond_waves('volume')}, {spread})"
     return moments.selectExpr(
         "terminal_id",
         "origin",
@@ -116,7 +117,7 @@ def origins(series: DataFrame, grain: Grain) -> DataFrame:
 
 
 def past_cases(series: DataFrame, starts: DataFrame, horizon: int) -> DataFrame:
-    """Each origin in ``starts`` with every ``step`` within the horizon whose ``volume`` is known."""
+    """Each origin in ``starts`` with every ``step`` in its horizon whose ``volume`` is known."""
     cases = explode_range(starts, F.col("origin") + 1, F.col("origin") + horizon, "step")
     return cases.join(series.select("terminal_id", "step", "volume"), ["terminal_id", "step"])
 

@@ -37,8 +37,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that every later use sees the same rows."""
     shared_folder(rows.sparkSession)
-    # A checkpoint keeps its plan's constraints, and Spark 4.1 can fail on them when it is used twice
-    # in a union. Storing the columns under other names puts a projection in between.
+    # A checkpoint keeps its plan's constraints, and Spark 4.1 can fail on them when it is used
+    # twice in a union. Storing the columns under other names puts a projection in between.
     neutral = (f"_{place}" for place in range(len(rows.columns)))
     return rows.toDF(*neutral).checkpoint().toDF(*rows.columns)
 

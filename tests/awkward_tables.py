@@ -75,7 +75,7 @@ TIME_CELLS = (
     "２０２６-07-02",
     "10:00",
 )
-COUNT_CELLS = ("12", " 1,204 ", "+3", "-5", "007", "48.0", "1 204", "٣", "2147483648", "-2147483648")
+COUNT_CELLS = ("12", " 1,204 ", "+3", "-5", "007", "48.0", "1 204", "٣", str(2**31), str(-(2**31)))
 WORKLOAD_CELLS = ("1,015 /960 / 12", "310//6", "-4/20/0", "1／2｜3|4", "/ /", "x", ",/5", "9" * 30)
 TEXT_CELLS = ("B1", "\tb1 ", "Y", "y", 'a"b\\c/d', "\x1f\x0b\x08", "\\u001F", '","v":', "😀 NaN")
 EMPTY_CELLS = (None, "", " nan", "None", "<NA>", "NaT")
@@ -110,7 +110,8 @@ def write_tables(folder: Path, tables: dict[str, Rows]) -> None:
     """Write every input table; one that ``tables`` lacks is empty."""
     for name, columns in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 def _terminal(number: int) -> dict:

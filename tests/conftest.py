@@ -14,6 +14,9 @@ from quayside.session import build_session
 from quayside.workspace import CHECKPOINT_SETTING
 from tests import awkward_tables
 
+# Tests are too short to repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,11 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests are too short to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
-            # Schedule times carry no zone, so no result may depend on this one or its clock changes.
+            # Schedule times carry no zone, so no result may depend on this one's clock changes.
             "spark.sql.session.timeZone": "America/New_York",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         }

@@ -68,7 +68,8 @@ def _read_page(file: Landed, content: bytes) -> None:
     if page.tables:
         file.grid = [[None] * max(map(len, page.rows)) for _ in page.rows]
         for line, row in zip(file.grid, page.rows):
-            line[: len(row)] = (re.sub(r"\s+", " ", "".join(cell[1:])).strip() or None for cell in row)
+            for place, (_, *pieces) in enumerate(row):
+                line[place] = re.sub(r"\s+", " ", "".join(pieces)).strip() or None
 
 
 def _all(node, name: str) -> list:
@@ -81,7 +82,8 @@ def _text(*nodes) -> str | None:
 
 def _read_dataset(file: Landed, content: bytes) -> None:
     document = minidom.parseString(content)
-    columns = [column for info in _all(document, "ColumnInfo")[:1] for column in _all(info, "Column")]
+    lists = _all(document, "ColumnInfo")
+    columns = _all(lists[0], "Column") if lists else []
     if names := list(filter(None, (column.getAttribute("id") for column in columns))):
         file.declared, file.grid = names, []
         for row in _all(document, "Row"):

@@ -51,8 +51,10 @@ def test_hourly_runs_follow_a_call_and_agree_with_a_rebuild(spark, inputs, capsy
     main([*run, "--run-time=2026-07-02T07:30"])
     assert "new_schedule" in capsys.readouterr().out
 
+    history_files = set(Path(gold.history.path).rglob("*.parquet"))
     land(inputs, 8, DELAYED_ALDER, BIRCH)
     main([*run, "--run-time=2026-07-02T08:30"])
+    assert history_files < set(Path(gold.history.path).rglob("*.parquet")), "only appended to"
     report = capsys.readouterr().out
     assert "ETA_change" in report and "new_schedule" not in report
     hours = gold.hourly.read().select("work_hour_of_day", "estimated_hourly_workload")
@@ -121,9 +123,10 @@ def test_a_landing_folder_is_streamed_once_across_restarts(inputs, capsys):
 
 
 def test_a_query_is_written_whole_and_overwrites_nothing(spark, small_dir, tmp_path):
-    command = ["query", "--name=validity_counts", f"--inputs={small_dir}", f"--output={tmp_path}/out"]
+    output = f"{tmp_path}/out"
+    command = ["query", "--name=validity_counts", f"--inputs={small_dir}", f"--output={output}"]
     main(command)
-    total, valid, invalid = spark.read.parquet(f"{tmp_path}/out").first()
+    total, valid, invalid = spark.read.parquet(output).first()
     assert total == valid + invalid > 0
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(command)

@@ -16,8 +16,9 @@ def assert_quantiles(found: DataFrame, stays: dict[str, list[float]]) -> None:
     rows = tuples(found)
     assert {row[0]: row[1] for row in rows} == {name: len(some) for name, some in stays.items()}
     for carrier, count, *values in rows:
+        exact = stays[carrier]
         for share, value in zip((0.5, 0.9, 0.99), values):
-            first, last = bisect_left(stays[carrier], value) + 1, bisect_right(stays[carrier], value)
+            first, last = bisect_left(exact, value) + 1, bisect_right(exact, value)
             assert first <= last, "not a stay that occurs"
             assert max(first - share * count, share * count - last) <= 0.005 * count + 1
 

@@ -117,7 +117,8 @@ def test_the_work_day_turns_at_six(spark):
 
 
 def test_hours_are_numbered_without_regard_to_clock_changes(spark):
-    moments = (datetime(2026, 3, 8, 2, 30), datetime(2026, 11, 1, 1, 30), datetime(1969, 1, 1, 0, 1))
+    hours = ((2026, 3, 8, 2), (2026, 11, 1, 1), (1969, 1, 1, 0))
+    moments = [datetime(*hour, minute=30) for hour in hours]
     cases = {moment: moment.replace(minute=0) for moment in moments}
     check(spark, times.hour_start(times.hour_number("x")), cases, "timestamp_ntz")
 
@@ -144,7 +145,8 @@ def test_json_is_spelt_as_python_and_pandas_spell_it(spark):
         [(list(record), list(record.values())) for record in records],
         "names array<string>, cells array<string>",
     )
-    spaced, compact = (form("names", "cells") for form in (raw_json.spaced_object, raw_json.compact_object))
+    spaced = raw_json.spaced_object("names", "cells")
+    compact = raw_json.compact_object("names", "cells")
     assert tuples(rows.select(spaced, compact)) == [
         (json.dumps(record, ensure_ascii=False), pd.Series(record).to_json(force_ascii=False))
         for record in records
@@ -164,8 +166,8 @@ def test_keys_fall_back_level_by_level(spark):
     silver = spark.createDataFrame(
         [{"terminal_id": "t", **row} for row in rows], SCHEMAS["silver_schedule"]
     )
-    keyed = integrate(silver).select("gold_key", "gold_key_type", "business_key", keys.display_name())
-    assert tuples(keyed) == [
+    shown = ("gold_key", "gold_key_type", "business_key", keys.display_name())
+    assert tuples(integrate(silver).select(*shown)) == [
         ("MV_A-1_2026-07-02", "mother_vessel", "t_ A-1 _C_2026-07-02", "B"),
         ("VN_\tB_2026-07-02", "vessel_name", "t_  _2026-07-02", "\tB"),
         ("SV_C_UNKNOWN_DATE", "sun_vessel", "t_C", "C"),

@@ -100,8 +100,9 @@ def test_a_batch_creates_silver_and_an_empty_or_faulty_one_changes_nothing(spark
 
 
 def test_the_day_schedule_is_for_today_unless_told_otherwise(spark, tmp_path):
-    calls = table(spark, "silver_schedule", {"route": "today", "shift": 0}, {"route": "x", "shift": 2})
-    noon = F.expr("CAST(current_date() + shift AS timestamp_ntz) + INTERVAL 12 HOURS")
+    calls = table(spark, "silver_schedule", {"route": "today"}, {"route": "later"})
+    due = F.expr("current_date() + if(route = 'today', 0, 2)")
+    noon = due.cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
     gold = Gold(spark, str(tmp_path))
     (shown,) = publish_today(integrate(calls.withColumn("eta", noon)), gold).collect()
     assert shown.gold_key.startswith("RT_today_")
@@ -118,12 +119,16 @@ def test_invalid_calls_count_in_the_workload_unless_left_out(spark):
         assert sorted(tuples(hours)) == [(hour, rate, None) for hour in (9, 10, 11)]
 
 
+@pytest.mark.parametrize("kind", ["corrections", "next hours"])
 def test_a_stopped_and_repeated_batch_leaves_gold_as_a_rebuild_would(
-    spark, awkward_dir, tmp_path, monkeypatch
+    spark, awkward_dir, tmp_path, monkeypatch, kind
 ):
     rows, batch = read_inputs(spark, awkward_dir, "silver_schedule", "silver_batch")
+    if kind == "next hours":
+        unseen = batch.join(rows, "snapshot_id", "left_anti")
+        batch = unseen.withColumn("parsed_at", F.expr("parsed_at + INTERVAL 3 DAYS"))
     silver = Silver(spark, str(tmp_path))
-    updated, rebuilt = Gold(spark, str(tmp_path / "updated")), Gold(spark, str(tmp_path / "rebuilt"))
+    updated, rebuilt = (Gold(spark, str(tmp_path / name)) for name in ("updated", "rebuilt"))
     import_silver(rows, silver)
     rebuild_gold(silver.rows, updated, DAY)
 

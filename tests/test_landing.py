@@ -166,7 +166,8 @@ def test_header_rules_equal_a_second_reading(spark, medium_dir, landed):
 
 
 def test_every_schedule_file_is_either_staged_or_rejected(spark, medium_dir, landed):
-    staged = [(f.name, f.number, len(f.rows), len(f.names), f.names) for f in landed if not f.reason]
+    good = (file for file in landed if not file.reason)
+    staged = [(f.name, f.number, len(f.rows), len(f.names), f.names) for f in good]
     rejected = [(f.name, f.number, f.reason) for f in landed if f.reason not in (None, "ignored")]
     assert bag(landing.landing_to_staging(spark, medium_dir)) == bag(staged)
     assert bag(landing.landing_rejected_files(spark, medium_dir)) == bag(rejected) != []

@@ -62,9 +62,8 @@ def plan(rows: DataFrame) -> str:
 
 
 def test_previous_values_equal_a_plain_lag(skewed):
-    expected = skewed.withColumns(
-        {"prev_amount": F.lag("amount").over(by_key()), "is_first": F.row_number().over(by_key()) == 1}
-    )
+    previous, number = F.lag("amount").over(by_key()), F.row_number().over(by_key())
+    expected = skewed.withColumns({"prev_amount": previous, "is_first": number == 1})
     assert_same_rows(ordered.with_previous(skewed, ["key"], ORDER, ["amount"]), expected)
 
 
@@ -89,7 +88,8 @@ def test_small_keys_are_not_cut(skewed):
 
 def test_ranks_equal_a_plain_window_with_ties(skewed):
     plain = F.rank().over(Window.partitionBy("key").orderBy("time")).cast("long")
-    assert_same_rows(ordered.with_rank(skewed, ["key"], ["time"], "n"), skewed.withColumn("n", plain))
+    ranked = ordered.with_rank(skewed, ["key"], ["time"], "rank")
+    assert_same_rows(ranked, skewed.withColumn("rank", plain))
 
 
 def test_running_totals_equal_a_plain_window(skewed):

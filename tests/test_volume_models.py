@@ -60,7 +60,7 @@ def made_up(spark) -> DataFrame:
         month = date(2022 + step // 12, step % 12 + 1, 1)
         waves = (math.sin(month.month * math.tau / 12), math.cos(month.month * math.tau / 12))
         shape = 1 + 0.2 * waves[0] + 0.004 * step
-        volumes = {f"t{size}": round(size * 1000 * shape * draw.gauss(1, 0.02)) for size in range(1, 9)}
+        volumes = {f"t{n}": round(n * 1000 * shape * draw.gauss(1, 0.02)) for n in range(1, 9)}
         volumes |= {"constant": 500, "idle": 0, "new": 70 if step > 40 else None}
         unknown = [None] * len(INDICATORS)
         rows += ((name, month, teu, *unknown, *waves) for name, teu in volumes.items())
@@ -90,7 +90,8 @@ def test_influence_has_exact_correlations_and_shares_that_add_up(results, labell
     for terminal, rows in found.groupby("terminal_id"):
         months = labelled[labelled["terminal_id"] == terminal]
         values = months[rows["feature"]].astype(float)
-        assert list(rows["correlation"]) == pytest.approx(list(values.corrwith(months["total_teu"])))
+        pearson = values.corrwith(months["total_teu"])
+        assert list(rows["correlation"]) == pytest.approx(list(pearson))
         assert list(rows["months"]) == list(values.count())
         assert list(rows["importance_rank"]) == list(range(1, 9))
         assert rows["importance"].is_monotonic_decreasing
@@ -125,7 +126,7 @@ def test_the_outlook_adds_reports_to_the_same_forecast(results, labelled):
     ahead = by_year(results[volume.gold_forecast_output], "forecast_teu")
     assert np.allclose(outlook["outlook_teu"], by_year(labelled, "total_teu") + ahead, rtol=1e-12)
     assert set(outlook.groupby("terminal_id")["forecast_months"].sum()) == {18}
-    assert outlook["is_complete"].equals(outlook["actual_months"] + outlook["forecast_months"] == 12)
+    assert outlook["is_complete"].equals(outlook.eval("actual_months + forecast_months == 12"))
 
 
 def test_the_ensemble_beats_the_mean_on_held_out_months(results, labelled):
@@ -139,7 +140,8 @@ def test_the_ensemble_beats_the_mean_on_held_out_months(results, labelled):
     errors = (found["forecast_teu"] - found["actual_teu"]).abs()
     assert np.allclose(per_terminal["baseline_teu"], means)
     assert np.allclose(per_terminal["terminal_mae"], errors.groupby("terminal_id").mean())
-    assert np.allclose(per_terminal["terminal_rmse"] ** 2, (errors**2).groupby("terminal_id").mean())
+    mean_squares = (errors**2).groupby("terminal_id").mean()
+    assert np.allclose(per_terminal["terminal_rmse"] ** 2, mean_squares)
     assert errors.sum() <= 0.85 * (found["baseline_teu"] - found["actual_teu"]).abs().sum()
 
 
@@ -147,7 +149,7 @@ def test_ranges_hold_most_actuals_without_being_wide(results):
     found = results[volume.forecast_intervals]
     assert len(found) == len(results[volume.forecast_backtest]) >= 50
     assert found["forecast_teu"].between(found["lower_teu"], found["upper_teu"]).all()
-    assert found["covered"].equals(found["actual_teu"].between(found["lower_teu"], found["upper_teu"]))
+    assert found["covered"].equals(found.eval("lower_teu <= actual_teu <= upper_teu"))
     assert 0.6 <= found["covered"].mean() <= 0.95
     assert (found["upper_teu"] - found["lower_teu"]).sum() <= 0.4 * found["actual_teu"].sum()
 
