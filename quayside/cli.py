@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.bronze import load_bronze
 from quayside.plans.export import export_gold
-from quayside.plans.gold import gold_contents, rebuild_gold
+from quayside.plans.gold import gold_contents
 from quayside.plans.hourly_run import Warehouse, hourly_run
-from quayside.plans.incremental import apply_batch
+from quayside.plans.incremental import apply_batch, refresh_gold
 from quayside.plans.retraining import ModelRegistry
 from quayside.plans.silver import import_silver, load_silver
 from quayside.plans.staging import stage_files
@@ -97,7 +97,7 @@ def load(
 def gold(spark: SparkSession, warehouse: str, day: date | None = None) -> DataFrame:
     """Rebuild the gold tables from silver, and show what they hold."""
     layers = Warehouse(spark, warehouse)
-    rebuild_gold(layers.silver.rows, layers.gold, day)
+    refresh_gold(layers.silver, layers.gold, day, full=True)
     return gold_contents(layers.gold)
 
 

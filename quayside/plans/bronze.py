@@ -69,9 +69,7 @@ def _not_yet_stored(offered: DataFrame, bronze: Bronze) -> tuple[DataFrame, Data
 
 def _register_columns(files: DataFrame, bronze: Bronze) -> dict[str, str]:
     """Name a column for every heading, and remember new ones for later runs."""
-    known = []
-    if bronze.raw_columns.exists():
-        known = [row.name for row in bronze.raw_columns.read("name string").collect()]
+    known = [row.name for row in bronze.raw_columns.read("name string").collect()]
     columns = wide.stored_names(files, (*BRONZE_COLUMNS, bronze.rows.column), known)
     if new := sorted(set(columns.values()) - set(known)):
         names = files.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(new)))
@@ -80,7 +78,5 @@ def _register_columns(files: DataFrame, bronze: Bronze) -> dict[str, str]:
 
 
 def _record_rejected(files: DataFrame, bronze: Bronze) -> None:
-    rejected = lineage.badly_stamped(files)
-    if bronze.rejected.exists():
-        rejected = rejected.join(bronze.rejected.read(), ["file_id", "file_name"], "left_anti")
-    bronze.rejected.append(rejected)
+    recorded = bronze.rejected.read("file_id string, file_name string")
+    bronze.rejected.append(lineage.badly_stamped(files).join(recorded, recorded.columns, "anti"))

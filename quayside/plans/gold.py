@@ -23,7 +23,7 @@ from quayside.sources.tables import Table
 def publish(rows: DataFrame, table: Table) -> DataFrame:
     """Store ``rows`` with a ``created_at`` stamp and read their own columns back."""
     table.replace(stamped(rows))
-    return table.read().select(rows.columns)
+    return table.read(rows.schema).select(rows.columns)
 
 
 def publish_integrated(silver_rows: DataFrame, gold: Gold) -> DataFrame:

@@ -16,7 +16,7 @@ from quayside.operators.joins import look_up
 from quayside.operators.keyset import KeySet
 from quayside.operators.parallel import run_together
 from quayside.plans.gold import publish_today, rebuild_gold
-from quayside.plans.layers import Gold, Silver, stamped
+from quayside.plans.layers import LOAD_SCHEMA, Gold, Silver, stamped
 from quayside.plans.silver import batch_snapshots
 from quayside.schedule.changes import change_history
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate, latest_calls
@@ -31,16 +31,22 @@ _HOUR = ("terminal_id", "work_hour")
 def refresh_gold(silver: Silver, gold: Gold, day: date | None = None, full: bool = False) -> None:
     """Take the snapshots that silver has loaded since the last refresh into gold.
 
-    The first refresh, and a ``full`` one, rebuild everything. The ledger is written last, so a
-    stopped refresh is finished by the next.
+    The first refresh, and a ``full`` one, rebuild everything. The ledger is empty during a rebuild
+    and otherwise written last, so a stopped refresh is finished by the next.
     """
-    loads = silver.loads.read()
-    if full or not gold.loads.exists():
+    loads, taken_in = silver.loads.read(LOAD_SCHEMA), gold.loads.read(LOAD_SCHEMA)
+    if full or taken_in.isEmpty():
+        if gold.loads.exists():
+            gold.loads.replace(loads.limit(0))
         rebuild_gold(silver.rows, gold, day)
         gold.loads.replace(loads)
         return
 
-    snapshots = KeySet(loads.join(gold.loads.read(), loads.columns, "left_anti"), "snapshot_id")
+    snapshots = KeySet(loads.join(taken_in, loads.columns, "left_anti"), "snapshot_id")
+    if snapshots.count == 0:
+        publish_today(gold.calls.read(), gold, day)
+        return
+
     shape = gold.spark.createDataFrame([], SILVER_SCHEMA)
     replaced = snapshots.select_from(gold.integrated.read())
     added = integrate(silver.rows.read_keys(snapshots, like=shape))

@@ -9,6 +9,9 @@ from quayside.functions.file_names import snapshot_date
 from quayside.functions.times import month_of
 from quayside.sources.tables import DatedTable, Table
 
+# A finished load of one snapshot: how many rows bronze held of it, and when it was loaded.
+LOAD_SCHEMA = "snapshot_id string, bronze_rows long, parsed_at timestamp_ntz"
+
 
 def _snapshot_date() -> Column:
     # Taken from the id itself, so that a snapshot's old and new rows always share a partition.

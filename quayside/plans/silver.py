@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import wall_clock
 from quayside.operators.keyset import KeySet
 from quayside.operators.parallel import use_all_cores
-from quayside.plans.layers import Bronze, Silver
+from quayside.plans.layers import LOAD_SCHEMA, Bronze, Silver
 from quayside.schedule.lineage import LINEAGE_COLUMNS, snapshot_ids, with_raw_cells
 from quayside.schedule.standard import silver_rows, to_silver_schema, with_derived_columns
 from quayside.schedule.validation import error_log_rows
@@ -49,14 +49,13 @@ def pending_snapshots(bronze_rows: DataFrame, silver: Silver) -> DataFrame:
     Bronze only grows, so a snapshot's row count is its version.
     """
     versions = bronze_rows.groupBy(_SNAPSHOT).agg(F.count("*").alias("bronze_rows"))
-    if not silver.loads.exists():
-        return versions
-    return versions.join(silver.loads.read(), versions.columns, "left_anti")
+    return versions.join(silver.loads.read(LOAD_SCHEMA), versions.columns, "left_anti")
 
 
 def loaded_snapshots(silver: Silver, run_time: datetime) -> DataFrame:
     """The snapshots that the run of ``run_time`` loaded."""
-    return snapshot_ids(silver.loads.read().where(F.col("parsed_at") == wall_clock(run_time)))
+    loads = silver.loads.read(LOAD_SCHEMA)
+    return snapshot_ids(loads.where(F.col("parsed_at") == wall_clock(run_time)))
 
 
 def import_silver(typed: DataFrame, silver: Silver) -> None:

@@ -54,18 +54,14 @@ def layout_drift(files: DataFrame, terminals: DataFrame, column_maps: DataFrame)
 
 def preview(files: DataFrame, rows: DataFrame, count: int = 2) -> DataFrame:
     """The first ``count`` raw rows of each terminal's first file that has any."""
-    first = F.min(F.struct("file_name", "file_id", "column_names")).alias("first")
-    chosen = (
-        files.join(rows.select("file_id").distinct(), "file_id", "left_semi")
-        .groupBy("terminal_id")
-        .agg(first)
-        .select("terminal_id", "first.*")
-    )
-    # Spark applies a limit on row_number in every task before the shuffle.
-    nth = F.row_number().over(Window.partitionBy("terminal_id").orderBy("row_no"))
+    # Spark applies both limits in every task before the shuffle.
+    nth_row = F.row_number().over(Window.partitionBy("file_id").orderBy("row_no"))
+    nth_file = F.rank().over(Window.partitionBy("terminal_id").orderBy("file_name", "file_id"))
     return (
-        rows.join(chosen, "file_id")
-        .withColumn("nth", nth)
-        .where(F.col("nth") <= count)
+        rows.withColumn("nth_row", nth_row)
+        .where(F.col("nth_row") <= count)
+        .join(files, "file_id")
+        .withColumn("nth_file", nth_file)
+        .where(F.col("nth_file") == 1)
         .select("terminal_id", "row_no", "file_id", "file_name", "column_names", "cells")
     )

@@ -73,10 +73,9 @@ def column_report(files: DataFrame, wide: DataFrame, columns: dict[str, str]) ->
         F.sum(F.when(first_spelling, F.col("rows"))).alias("row_count"),
     )
 
-    present = (F.when(F.isnotnull(quoted(column)), name) for name, column in columns.items())
-    filled = (
-        wide.select(F.explode(F.array(*present).cast("array<string>")).alias("column_name"))
-        .groupBy("column_name")
-        .agg(F.count("*").alias("filled_count"))
+    counts = F.array(*(F.count(quoted(column)) for column in columns.values()))
+    by_heading = F.map_from_arrays(F.lit(list(columns)), counts).cast("map<string,bigint>")
+    filled = wide.agg(by_heading.alias("counts")).select(
+        F.explode("counts").alias("column_name", "filled_count")
     )
     return usage.join(filled, "column_name", "left").fillna(0, ["row_count", "filled_count"])

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.operators.keyset import KeySet
 
@@ -34,10 +35,17 @@ class Table:
         """Whether any write has been committed; leftovers of a stopped one do not count."""
         return any(self._listing(self.path))
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """All rows. Declaring the columns wanted saves looking for them in every file."""
-        reader = self._reader() if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path)
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """All rows.
+
+        Declaring the columns wanted saves looking for them in every file, and lets a table that has
+        not been written yet read as empty.
+        """
+        if schema is None:
+            return self._reader().parquet(self.path)
+        if not self.exists():
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all that it holds."""
@@ -86,7 +94,7 @@ class DatedTable(Table):
         self.derive = derive
         self.rebalance = rebalance
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         return self._as_written(super().read(schema))
 
     def replace(self, rows: DataFrame) -> None:
@@ -181,5 +189,5 @@ class BatchTable(Table):
         Table(self.spark, folder).replace(rows)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         return super().read(schema).drop("batch_id")

@@ -67,7 +67,7 @@ class LandingFolderIngest(LandingIngest):
 
 
 class StagedValidation(StreamJob):
-    """Types and judges staged rows as they arrive; invalid ones also go to an error log."""
+    """Types and judges rows of the listed ``files`` as they arrive, and logs the invalid ones."""
 
     source = "staged_rows"
 
@@ -87,7 +87,8 @@ class StagedValidation(StreamJob):
         self.error_log = BatchTable(spark, f"{folder}/error_log")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        typed = standardise(map_staged_rows(self.files, batch, self.terminals, self.column_maps))
+        files = self.files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+        typed = standardise(map_staged_rows(files, batch, self.terminals, self.column_maps))
         stored = self.silver.write_batch(typed, batch_id)
         errors = stored.where(~F.col("is_valid"))
         self.error_log.write_batch(

@@ -4,29 +4,37 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from quayside.operators.slices import MIN_SLICE_ROWS_SETTING
+from quayside.queries.catalogue import QUERIES
 from quayside.session import build_session
 from quayside.workspace import CHECKPOINT_SETTING
 from tests import awkward_tables
 
-# Tests are too short to repay the JVM's optimising compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# On a few rows, time goes to compiling, starting tasks and creating files. These cut that down.
+FOR_SMALL_DATA = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.default.parallelism": "2",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
+            **FOR_SMALL_DATA,
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # Schedule times carry no zone, so no result may depend on this one's clock changes.
             "spark.sql.session.timeZone": "America/New_York",
@@ -61,3 +69,24 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write_tables(folder, awkward_tables.make_tables())
     return str(folder)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
+    """Results by the ``query_name`` and ``tables`` of the selected tests, made in the background.
+
+    One small query keeps few cores busy, so they run beside each other and beside the other tests.
+    """
+
+    def run(name: str, session: SparkSession, data_dir: str) -> pa.Table:
+        return QUERIES[name](session, data_dir).toArrow()
+
+    pool, results = ThreadPoolExecutor(max_workers=3), {}
+    for item in request.session.items:
+        if "query_name" in item.fixturenames:
+            name, tables = (item.callspec.params[key] for key in ("query_name", "tables"))
+            session = request.getfixturevalue("crowded" if tables == "awkward" else "spark")
+            data_dir = request.getfixturevalue(f"{tables}_dir")
+            results[name, tables] = pool.submit(run, name, session, data_dir)
+    yield results
+    pool.shutdown(cancel_futures=True)

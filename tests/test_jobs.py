@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.plans import incremental
 from quayside.plans.bronze import load_bronze
 from quayside.plans.gold import publish_today, rebuild_gold
-from quayside.plans.incremental import apply_batch
-from quayside.plans.layers import Bronze, Gold, Silver
+from quayside.plans.layers import LOAD_SCHEMA, Bronze, Gold, Silver
 from quayside.plans.silver import import_silver, load_audit, load_silver, merge_batch
 from quayside.schedule.integrated import integrate, latest_calls
 from quayside.schedule.workload import hourly_workload
@@ -119,6 +119,16 @@ def test_invalid_calls_count_in_the_workload_unless_left_out(spark):
         assert sorted(tuples(hours)) == [(hour, rate, None) for hour in (9, 10, 11)]
 
 
+def test_a_stopped_rebuild_is_not_continued_incrementally(spark, tmp_path, monkeypatch):
+    silver, gold = Silver(spark, str(tmp_path)), Gold(spark, str(tmp_path))
+    silver.loads.append(spark.createDataFrame([("1_20260702_10", 1, RUN_TIME)], LOAD_SCHEMA))
+    gold.loads.append(silver.loads.read())
+    monkeypatch.setattr(incremental, "rebuild_gold", stop)
+    for full in (True, False):
+        with pytest.raises(Stopped):
+            incremental.refresh_gold(silver, gold, DAY, full)
+
+
 @pytest.mark.parametrize("kind", ["corrections", "next hours"])
 def test_a_stopped_and_repeated_batch_leaves_gold_as_a_rebuild_would(
     spark, awkward_dir, tmp_path, monkeypatch, kind
@@ -134,8 +144,8 @@ def test_a_stopped_and_repeated_batch_leaves_gold_as_a_rebuild_would(
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(updated.calls, "replace_keys", stop)
-        apply_batch(batch, silver, updated, DAY)
-    apply_batch(batch, silver, updated, DAY)
+        incremental.apply_batch(batch, silver, updated, DAY)
+    incremental.apply_batch(batch, silver, updated, DAY)
 
     leftover = Path(rebuilt.history.path, "eta_work_date=1999-01-01", "part-0.parquet")
     leftover.parent.mkdir(parents=True)

@@ -18,7 +18,7 @@ from quayside.operators.parallel import run_together, use_all_cores
 from quayside.operators.ranges import BLOCK, explode_range
 from quayside.operators.slices import find_cuts
 from quayside.workspace import materialize
-from tests.compare import assert_same_rows, bag, tuples
+from tests.compare import assert_same_rows, bag, plan, tuples
 
 ORDER = ["time", "tag"]
 
@@ -57,10 +57,6 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_previous_values_equal_a_plain_lag(skewed):
     previous, number = F.lag("amount").over(by_key()), F.row_number().over(by_key())
     expected = skewed.withColumns({"prev_amount": previous, "is_first": number == 1})

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
-import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
 from quayside.queries.catalogue import QUERIES
 from tests.compare import differences, duck
@@ -20,23 +16,10 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["small", "awkward"])
-def setting(request, spark, crowded, small_dir, awkward_dir) -> tuple[SparkSession, str]:
-    return (spark, small_dir) if request.param == "small" else (crowded, awkward_dir)
-
-
-@pytest.fixture(scope="module")
-def results(request, setting) -> Iterator[dict[str, Future[pa.Table]]]:
-    """The selected queries run side by side, since on few rows they mostly wait for planning."""
-    items = (item for item in request.session.items if item.module is request.module)
-    names = dict.fromkeys(item.callspec.params["name"] for item in items)
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {name: pool.submit(lambda run: run(*setting).toArrow(), QUERIES[name]) for name in names}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(name, setting, results, awkward_dir):
-    expected = duck(setting[1]).sql(STATEMENTS[name]).to_arrow_table()
-    assert expected.num_rows > 0 or setting[1] != awkward_dir, "nothing to compare"
-    assert differences(results[name].result(), expected) == ""
+@pytest.mark.parametrize("query_name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+def test_query_matches_its_statement(request, running_queries, query_name, tables):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    expected = duck(data_dir).sql(STATEMENTS[query_name]).to_arrow_table()
+    assert expected.num_rows > 0 or tables != "awkward", "nothing to compare"
+    assert differences(running_queries[query_name, tables].result(), expected) == ""

@@ -214,7 +214,7 @@ def test_a_history_that_teaches_nothing_is_forecast_to_hold_its_level(made_up):
     assert bag(forecast.monthly_forecast(history).select("forecast_teu")) == [(0.0,)] * 18
 
 
-def test_a_saved_version_is_reused_by_a_later_process(spark, made_up, tmp_path):
+def test_a_saved_version_is_reused_by_a_later_run(spark, made_up, tmp_path):
     history = forecast.VolumeHistory.monthly(made_up)
     first, later = ModelRegistry(spark, str(tmp_path)), ModelRegistry(spark, str(tmp_path))
     scores = first.retrain(history).toArrow()
