@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.slices import min_slice_rows
+from quayside.workspace import materialize
 
 # Bounds what is broadcast. A key outside the largest so many has less than that share of the rows.
 MAX_HOT_KEYS = 10_000
@@ -26,23 +27,18 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
-    """Add ``aggregates`` over each row's key, as a window would. ``rows`` are read twice.
+    """Add ``aggregates`` over each row's key, as a window would; ``rows`` should be cheap to read.
 
-    The largest keys get their values by broadcast, and their rows pass the shuffle as spread out as
-    they came. The other keys are joined as usual.
+    The largest keys get their values by broadcast, so their rows are never shuffled. The other keys
+    are joined as usual.
     """
-    values = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    groups = rows.groupBy(*keys).agg(values.alias("_values"), F.count("*").alias("_size"))
-    hot = (
-        groups.where(F.col("_size") > min_slice_rows(rows.sparkSession))
-        .orderBy(F.desc("_size"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.col("_values").alias("_hot_values"))
-    )
-    lane = F.when(F.isnotnull("_hot_values"), F.spark_partition_id()).otherwise(-1)
-    tagged = look_up(rows, F.broadcast(hot), keys, "left").withColumn("_lane", lane)
-    # Every group has rows. Using the size here too lets both branches share one aggregation.
-    others = groups.where(F.col("_size") > 0).withColumn("_lane", F.lit(-1))
-    joined = look_up(tagged, others, [*keys, "_lane"], "left")
-    found = F.coalesce("_hot_values", "_values")
-    return joined.select(*rows.columns, *(found[name].alias(name) for name in aggregates))
+    values = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    sized = materialize(rows.groupBy(*keys).agg(*values, F.count("*").alias("_size")))
+    groups = sized.drop("_size")
+    large = sized.where(F.col("_size") > min_slice_rows(rows.sparkSession))
+    if large.isEmpty():
+        return look_up(rows, groups, keys)
+
+    hot = F.broadcast(large.orderBy(F.desc("_size"), *keys).limit(MAX_HOT_KEYS).drop("_size"))
+    others = look_up(rows, hot, keys, "left_anti")
+    return look_up(rows, hot, keys).union(look_up(others, groups, keys))

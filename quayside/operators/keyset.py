@@ -28,10 +28,11 @@ class KeySet:
         keys = self.rows.select(*on)
         self._keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
 
-    def select_from(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that have one of the keys."""
-        return table.join(self._keys, self.on, "left_semi")
+    def select_from(self, table: DataFrame, *on: str) -> DataFrame:
+        """The rows of ``table`` that have one of the keys, in the columns ``on`` if they differ."""
+        names = list(on) or self.on
+        return table.join(self._keys.toDF(*names), names, "left_semi").select(table.columns)
 
     def remove_from(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have none of the keys."""
-        return table.join(self._keys, self.on, "left_anti")
+        return table.join(self._keys, self.on, "left_anti").select(table.columns)

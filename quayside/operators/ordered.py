@@ -48,10 +48,11 @@ def with_previous(
     if cuts is not None:
         groups = [*keys, SLICE]
         # Any number of copies of a cut give way to the cut itself, once for each of its slices.
-        inner = cuts.assign(spread).where(~F.col(IS_CUT))
-        borders = cuts.assign(cuts.rows).withColumn("_opens", F.explode(F.lit([0, 1])))
+        roles = F.expr(f"CASE WHEN _chosen THEN array(0, 1) WHEN NOT {IS_CUT} THEN array(0) END")
+        chosen = cuts.rows.withColumn("_chosen", F.lit(True))
         spread = (
-            inner.unionByName(borders)
+            cuts.assign(rows.unionByName(chosen, allowMissingColumns=True))
+            .withColumn("_opens", F.explode(roles))
             .withColumn(SLICE, F.col(SLICE) + F.col("_opens"))
             .repartition(*groups)
         )

@@ -40,21 +40,20 @@ class Cuts:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the key as one null-safe column, and as slice the number of cuts before the row.
 
-        ``IS_CUT`` marks the cuts themselves and their copies.
+        ``IS_CUT`` marks the cuts themselves and their copies. Do not filter on the added columns:
+        Spark would push the filter down, doubling its size with every step of the search.
         """
-        key, place = F.struct(*self.keys), F.struct(*self.order)
-        cuts_by_key = self.rows.groupBy(key.alias(KEY)).agg(
-            F.sort_array(F.collect_list(place)).alias("_cuts")
-        )
-        sliced = rows.withColumns({KEY: key, SLICE: F.lit(0)})
+        located = {KEY: F.struct(*self.keys), "_place": F.struct(*self.order)}
+        in_order = F.sort_array(F.collect_list("_place")).alias("_cuts")
+        cuts_by_key = self.rows.withColumns(located).groupBy(KEY).agg(in_order)
+        sliced = rows.withColumns({**located, SLICE: F.lit(0)})
         sliced = sliced.join(F.broadcast(cuts_by_key), KEY, "left")
         # A binary search, one projection per bit, so that it stays in generated code.
-        for bit in reversed(range(self.count.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            passed = F.try_element_at("_cuts", further) < place
-            sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        is_cut = F.coalesce(F.get("_cuts", F.col(SLICE)) == place, F.lit(False))
-        return sliced.withColumn(IS_CUT, is_cut).drop("_cuts")
+        for step in (1 << bit for bit in reversed(range(self.count.bit_length()))):
+            passed = f"get(_cuts, {SLICE} + {step - 1}) < _place"
+            sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {step}, 0)"))
+        is_cut = F.expr(f"get(_cuts, {SLICE}) <=> _place")
+        return sliced.withColumn(IS_CUT, is_cut).drop("_cuts", "_place")
 
 
 def min_slice_rows(spark: SparkSession) -> int:

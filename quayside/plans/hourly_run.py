@@ -49,5 +49,5 @@ def hourly_run(
     load_silver(warehouse.bronze, terminals, column_maps, warehouse.silver, run_time)
     refresh_gold(warehouse.silver, warehouse.gold, day, full)
 
-    loaded = loaded_snapshots(warehouse.silver, run_time).toDF("current_snapshot_id")
-    return warehouse.gold.history.read().join(loaded, "current_snapshot_id", "left_semi")
+    loaded = loaded_snapshots(warehouse.silver, run_time)
+    return loaded.select_from(warehouse.gold.history.read(), "current_snapshot_id")

@@ -11,7 +11,7 @@ from quayside.functions.times import wall_clock
 from quayside.operators.keyset import KeySet
 from quayside.operators.parallel import use_all_cores
 from quayside.plans.layers import LOAD_SCHEMA, Bronze, Silver
-from quayside.schedule.lineage import LINEAGE_COLUMNS, snapshot_ids, with_raw_cells
+from quayside.schedule.lineage import LINEAGE_COLUMNS, with_raw_cells
 from quayside.schedule.standard import silver_rows, to_silver_schema, with_derived_columns
 from quayside.schedule.validation import error_log_rows
 
@@ -52,10 +52,10 @@ def pending_snapshots(bronze_rows: DataFrame, silver: Silver) -> DataFrame:
     return versions.join(silver.loads.read(LOAD_SCHEMA), versions.columns, "left_anti")
 
 
-def loaded_snapshots(silver: Silver, run_time: datetime) -> DataFrame:
+def loaded_snapshots(silver: Silver, run_time: datetime) -> KeySet:
     """The snapshots that the run of ``run_time`` loaded."""
     loads = silver.loads.read(LOAD_SCHEMA)
-    return snapshot_ids(loads.where(F.col("parsed_at") == wall_clock(run_time)))
+    return KeySet(loads.where(F.col("parsed_at") == wall_clock(run_time)), _SNAPSHOT)
 
 
 def import_silver(typed: DataFrame, silver: Silver) -> None:

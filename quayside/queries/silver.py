@@ -88,8 +88,8 @@ def bronze_to_silver(
         lambda: load_bronze(files, rows, bronze, run_time),
     )
     jobs.load_silver(bronze, terminals, column_maps, silver, run_time)
-    loaded = silver.rows.read().join(jobs.loaded_snapshots(silver, run_time), "snapshot_id", "semi")
-    return standard.to_silver_schema(loaded)
+    stored = silver.rows.read(standard.SILVER_SCHEMA)
+    return jobs.loaded_snapshots(silver, run_time).select_from(stored)
 
 
 def silver_error_log(

@@ -112,7 +112,7 @@ def field_changes(integrated: DataFrame) -> DataFrame:
         .where(~F.col("is_first") & any_differs)
         .withColumn("differences", F.array_compact(differences))
         .withColumn("fields_changed", F.size("differences"))
-        .select("*", F.inline("differences"))
+        .select("*", F.inline_outer("differences"))
         .select(FIELD_CHANGE_COLUMNS)
     )
 

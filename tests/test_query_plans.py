@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
 import re
 from datetime import date
 
+from quayside.operators import ordered
+from quayside.operators.slices import MAX_SLICES, MIN_SLICE_ROWS_SETTING, Cuts, find_cuts
 from quayside.plans.gold import publish_integrated
 from quayside.plans.layers import Gold
 from quayside.queries import changes, gold, quality, silver
@@ -26,6 +29,24 @@ def test_the_change_history_takes_one_shuffle_and_one_window(spark, small_dir):
     assert [count(name, text) for name in ("Scan parquet", "Exchange", "Window")] == [1, 1, 1]
 
 
+def test_the_most_cuts_possible_still_give_a_small_plan_that_the_jvm_compiles(
+    spark, awkward_dir, monkeypatch, capsys
+):
+    def most_cuts(*arguments) -> Cuts:
+        return dataclasses.replace(find_cuts(*arguments), count=MAX_SLICES)
+
+    monkeypatch.setattr(ordered, "find_cuts", most_cuts)
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "20")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    history = change_history(integrated_rows(session, awkward_dir))
+
+    assert MAX_SLICES.bit_length() < plan(history).count("_cuts") < 200
+    history.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_bronze_rows_become_silver_without_shuffle_or_python(spark, small_dir):
     bronze = spark.range(10**12).selectExpr(*(f"string(id) AS {name}" for name in LINEAGE_COLUMNS))
     settings = read_inputs(spark, small_dir, "terminals", "column_maps")
