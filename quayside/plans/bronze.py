@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import time_text, wall_clock
+from quayside.operators.blocks import join_in_blocks
 from quayside.operators.parallel import run_together
 from quayside.plans.layers import Bronze
 from quayside.schedule import lineage, wide
+from quayside.sources.tables import Table
 from quayside.workspace import materialize
 
 BRONZE_COLUMNS = (*lineage.LINEAGE_COLUMNS, "data_row_number", "ingested_at")
@@ -22,7 +24,8 @@ def load_bronze(files: DataFrame, rows: DataFrame, bronze: Bronze, run_time: dat
     """Append the staged rows that bronze lacks, with lineage and one column per raw heading.
 
     Files whose names give no snapshot hour are recorded as rejected. Offering the same files again
-    changes neither table.
+    changes neither table. Silver is made from ``raw_row_json``, which holds every cell, so nothing
+    is lost if the headings are too many for each to get a column.
     """
     run_together(
         files.sparkSession,
@@ -31,6 +34,18 @@ def load_bronze(files: DataFrame, rows: DataFrame, bronze: Bronze, run_time: dat
     )
 
 
+def store_wide(files: DataFrame, rows: DataFrame, table: Table) -> None:
+    """Replace ``table`` by all staged rows, without lineage, with one column per raw heading.
+
+    If the headings are too many for a table, each row also keeps its own headings and cells.
+    """
+    identity, as_staged = ["file_id", "row_no"], ["column_names", "cells"]
+    columns = wide.stored_names(files, reserved=identity + as_staged)
+    keep = identity if len(columns) < wide.MAX_RAW_COLUMNS else identity + as_staged
+    placed = join_in_blocks(wide.with_cell_places(files, columns), rows, *identity)
+    table.replace(wide.widen(placed, keep, columns))
+
+
 def _append_rows(files: DataFrame, rows: DataFrame, bronze: Bronze, run_time: datetime) -> None:
     wanted = materialize(lineage.deliveries(files, rows))
     partly_stored = None

@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.blocks import join_in_blocks
-from quayside.plans.bronze import load_bronze
+from quayside.plans.bronze import load_bronze, store_wide
 from quayside.plans.layers import Bronze
 from quayside.queries.defaults import STAGED_RUN_TIME
 from quayside.reports import layouts
@@ -40,12 +39,8 @@ def bronze_file_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_column_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all staged rows as one wide text table, and report on each of its columns."""
     files, rows = _staged(spark, data_dir)
-    row_identity = ["file_id", "row_no"]
-    columns = wide.stored_names(files, reserved=row_identity)
-    table = Table(spark, new_folder(spark, "wide"))
-    placed = join_in_blocks(wide.with_cell_places(files, columns), rows, *row_identity)
-    table.replace(wide.widen(placed, row_identity, columns))
-    return wide.column_report(files, table.read(), columns)
+    store_wide(files, rows, Table(spark, new_folder(spark, "wide")))
+    return wide.column_report(files, rows)
 
 
 def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

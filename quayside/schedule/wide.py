@@ -8,33 +8,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import clean_name, quoted
+from quayside.functions.text import clean_name
 
-# Headings become a table schema. More than this means that data rows are being read as headings.
-MAX_RAW_COLUMNS = 5000
+# Headings become a table schema, which cannot grow without end if data rows are read as headings.
+MAX_RAW_COLUMNS = 2000
 
 
 def stored_names(
     files: DataFrame, reserved: Sequence[str], existing: Sequence[str] = ()
 ) -> dict[str, str]:
-    """Choose a table column for each cleaned heading that ``files`` use.
+    """Choose a table column for each cleaned heading of ``files``, commonest first, while any fit.
 
     A heading keeps its name unless it is empty, or differs only by case from another column, or
     is one of the ``reserved`` columns; then it gets a suffix. ``existing`` are the columns stored
     so far, so that a heading goes to the same column in every run.
     """
-    headings = files.select(F.explode("column_names").alias("raw")).select(clean_name("raw"))
-    names = sorted(row[0] for row in headings.distinct().limit(MAX_RAW_COLUMNS + 1).collect())
-    if len({*names, *existing}) > MAX_RAW_COLUMNS:
-        raise ValueError(f"Over {MAX_RAW_COLUMNS} distinct headings; check the header rules.")
+    headings = files.select(F.explode("column_names").alias("raw"))
+    counted = headings.groupBy(clean_name("raw").alias("name")).count()
+    commonest = counted.orderBy(F.desc("count"), "name").limit(MAX_RAW_COLUMNS).collect()
 
     taken = {"", *(name.lower() for name in (*reserved, *existing))}
-    columns = {}
-    for name in names:
-        is_free = name.lower() not in taken or (name in existing and name not in reserved)
-        columns[name] = name if is_free else f"{name}__{hashlib.md5(name.encode()).hexdigest()[:8]}"
-        taken.add(name.lower())
-    return columns
+    stored, columns = set(existing), {}
+    for name, _ in commonest:
+        is_free = name.lower() not in taken or name in existing
+        column = name if is_free else f"{name}__{hashlib.md5(name.encode()).hexdigest()[:8]}"
+        if column in stored or len(stored) < MAX_RAW_COLUMNS:
+            columns[name] = column
+            stored.add(column)
+            taken.add(column.lower())
+    return dict(sorted(columns.items()))
 
 
 def with_cell_places(files: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -58,24 +60,32 @@ def widen(rows: DataFrame, keep: Sequence[str], columns: dict[str, str]) -> Data
     return rows.selectExpr(*keep, *values).toDF(*keep, *columns.values())
 
 
-def column_report(files: DataFrame, wide: DataFrame, columns: dict[str, str]) -> DataFrame:
+def column_report(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per cleaned heading: its spellings, the files and rows that have it, and its filled cells."""
-    rows_per_file = wide.groupBy("file_id").agg(F.count("*").alias("rows"))
-    cleaned = F.transform("column_names", clean_name)
-    headings = files.join(rows_per_file, "file_id", "left").select(
-        "rows", cleaned.alias("cleaned"), F.posexplode("column_names").alias("place", "raw_name")
+    cells = (
+        rows.select("file_id", F.posexplode("cells").alias("place", "cell"))
+        .groupBy("file_id", "place")
+        .agg(F.count("*").alias("rows"), F.count("cell").alias("filled"))
     )
-    name = F.get("cleaned", F.col("place"))
-    first_spelling = F.array_position("cleaned", name) == F.col("place") + 1
-    usage = headings.groupBy(name.alias("column_name")).agg(
-        F.sort_array(F.collect_set("raw_name")).alias("raw_names"),
-        F.count_if(first_spelling).alias("file_count"),
-        F.sum(F.when(first_spelling, F.col("rows"))).alias("row_count"),
+    cleaned = files.withColumn("names", F.transform("column_names", clean_name))
+    headings = cleaned.select("*", F.posexplode("names").alias("place", "column_name")).selectExpr(
+        "file_id",
+        "place",
+        "column_name",
+        "column_names[place] AS raw_name",
+        "NOT array_contains(slice(names, place + 2, size(names)), column_name) AS is_last",
     )
 
-    counts = F.array(*(F.count(quoted(column)) for column in columns.values()))
-    by_heading = F.map_from_arrays(F.lit(list(columns)), counts).cast("map<string,bigint>")
-    filled = wide.agg(by_heading.alias("counts")).select(
-        F.explode("counts").alias("column_name", "filled_count")
+    def total(amount: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("is_last"), amount)))
+
+    return (
+        headings.join(cells, ["file_id", "place"], "left")
+        .groupBy("column_name")
+        .agg(
+            F.sort_array(F.collect_set("raw_name")).alias("raw_names"),
+            F.count_if("is_last").alias("file_count"),
+            total(F.col("rows")).alias("row_count"),
+            total(F.col("filled")).alias("filled_count"),
+        )
     )
-    return usage.join(filled, "column_name", "left").fillna(0, ["row_count", "filled_count"])

@@ -17,7 +17,11 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Hourly snapshots repeat themselves and compress about twentyfold, so splits are kept small.
     "spark.sql.files.maxPartitionBytes": "64m",
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # One shuffled call unfolds into dozens of hours, so even a small shuffle is worth dividing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A run or micro-batch generates several hundred classes, which the next one needs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

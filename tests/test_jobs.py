@@ -15,6 +15,7 @@ from quayside.plans.gold import publish_today, rebuild_gold
 from quayside.plans.layers import LOAD_SCHEMA, Bronze, Gold, Silver
 from quayside.plans.silver import import_silver, load_audit, load_silver, merge_batch
 from quayside.schedule.integrated import integrate, latest_calls
+from quayside.schedule.wide import MAX_RAW_COLUMNS
 from quayside.schedule.workload import hourly_workload
 from quayside.sources.inputs import SCHEMAS, read_inputs
 from tests.compare import assert_same_rows, bag, tuples
@@ -59,6 +60,17 @@ def test_bronze_unites_raw_columns_across_runs_and_loads_nothing_twice(spark, tm
     assert tuples(bronze.rejected.read().select("file_id", "reason")) == [("3", "bad_stamp")]
 
 
+def test_too_many_headings_stop_nothing_and_lose_no_cell(spark, tmp_path):
+    names = [f"h{number}" for number in range(MAX_RAW_COLUMNS + 1)]
+    bronze = Bronze(spark, str(tmp_path))
+    bronze.raw_columns.append(spark.createDataFrame([(name,) for name in names[2:]], ["name"]))
+    load_bronze(*staged(spark, 1, "10", names[:3], ["x", "y", "z"]), bronze, RUN_TIME)
+
+    row = bronze.rows.read().first().asDict()
+    assert [row.get(name) for name in names[:3]] == ["x", None, "z"]
+    assert row["raw_row_json"] == '{"h0": "x", "h1": "y", "h2": "z"}'
+
+
 def test_a_half_committed_bronze_append_is_completed(spark, tmp_path):
     offered = staged(spark, 1, "10", ["a"], ["x"], ["y"], ["z"])
     whole, half = Bronze(spark, str(tmp_path / "whole")), Bronze(spark, str(tmp_path / "half"))
