@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.queries.defaults import DAY, NOW, integrated_rows
 from quayside.reports import berths, dashboard
-from quayside.schedule.changes import change_history
+from quayside.schedule.changes import change_history, history_of_day
 from quayside.schedule.integrated import day_schedule, latest_calls
 from quayside.schedule.workload import hourly_workload
 from quayside.sources.inputs import read_input
@@ -32,9 +32,9 @@ def dashboard_counts(
     spark: SparkSession, data_dir: str, now: datetime = NOW, day: date = DAY
 ) -> DataFrame:
     """Count per terminal the calls due today, alongside and due soon, and today's changes."""
-    history = _history(spark, data_dir, dashboard.COUNTER_INPUT)
     integrated = integrated_rows(spark, data_dir)
-    return dashboard.counters(integrated, _calls(spark, data_dir), history, now, day)
+    history = history_of_day(integrated, day, dashboard.COUNTER_INPUT)
+    return dashboard.counters(integrated, latest_calls(integrated), history, now, day)
 
 
 def current_work_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -59,7 +59,8 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_priority_board(spark: SparkSession, data_dir: str, day: date = DAY) -> DataFrame:
     """Rank the calls that changed on a day by their most urgent change."""
-    return dashboard.priority_board(_history(spark, data_dir, dashboard.BOARD_INPUT), day)
+    history = history_of_day(integrated_rows(spark, data_dir), day, dashboard.BOARD_INPUT)
+    return dashboard.priority_board(history, day)
 
 
 def daily_terminal_workload(spark: SparkSession, data_dir: str) -> DataFrame:

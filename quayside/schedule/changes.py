@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import has_strong_key
-from quayside.functions.times import time_text
+from quayside.functions.times import hours, just_before, time_text
 from quayside.operators.ordered import last_per_key, with_previous
-from quayside.schedule.integrated import LOAD_ORDER, PUBLISH_ORDER, measures
+from quayside.schedule.integrated import LOAD_ORDER, PUBLISH_ORDER, latest_calls, measures
 from quayside.schedule.standard import TIME_FIELDS
+from quayside.workspace import materialize
 
 # The fields that are watched, most urgent first, with the reason reported for each.
 CHANGE_REASONS = {
@@ -86,6 +88,21 @@ def change_history(integrated: DataFrame, columns: Sequence[str] = HISTORY_COLUM
     return changes.withColumnsRenamed(_HISTORY_NAMES).select(*columns)
 
 
+def history_of_day(
+    integrated: DataFrame, day: date, columns: Sequence[str] = HISTORY_COLUMNS
+) -> DataFrame:
+    """The history rows loaded on one calendar day. Of earlier rows, only each call's last moves."""
+    needed = {"gold_key", *LOAD_ORDER, *WATCHED_FIELDS, *columns}
+    rows = integrated.select(*(name for name in integrated.columns if name in needed))
+    start = F.lit(day).cast("timestamp_ntz")
+    earlier = latest_calls(rows.where(F.col("parsed_at") < start))
+    that_day = rows.where(F.col("parsed_at").between(start, just_before(start + hours(24))))
+    history = change_history(
+        materialize(earlier.unionByName(that_day)), sorted({*columns, "current_parsed_at"})
+    )
+    return history.where(F.col("current_parsed_at") >= start).select(*columns)
+
+
 def field_changes(integrated: DataFrame) -> DataFrame:
     """Every watched field that differs between successive publications, with both values as text.
 

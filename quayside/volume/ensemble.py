@@ -1,7 +1,8 @@
 """Boosted trees and ridge regression from Spark MLlib, shared by all terminals and averaged.
 
 Both predict a later step's volume relative to the level at the origin. Every horizon is predicted
-directly, so errors do not feed on each other and no future indicator has to be guessed.
+directly, so errors do not feed on each other. The models learn with the freight rate that each step
+really had, so that a swing of the market is not taken for growth, and forecast with the last known.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.parallel import run_together
-from quayside.volume.origins import Grain, bounded, past_cases, with_predictors
+from quayside.volume.origins import Grain, bounded, past_cases, predictors
 from quayside.workspace import materialize
 
 TREE_SETTINGS = {
@@ -53,8 +54,9 @@ class Ensemble:
         identity = ["terminal_id", "origin", "step"]
         wanted = usable.count() * grain.horizon // EXAMPLES_PER_PARTITION + 1
         examples = materialize(
-            with_predictors(past_cases(series, usable, grain.horizon), grain)
-            .select(*identity, *grain.predictors, change.alias("label"))
+            past_cases(series, usable, grain.horizon)
+            .withColumn("rate", F.col("actual_rate"))
+            .select(*identity, *predictors(grain), change.alias("label"))
             .repartition(min(wanted, MAX_TRAINING_PARTITIONS), *identity)
             .sortWithinPartitions(*identity)
         )
@@ -81,7 +83,7 @@ class Ensemble:
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add ``trees_teu``, ``ridge_teu`` and their mean ``forecast_teu``, none negative."""
-        scored = self.model.transform(with_predictors(cases, self.grain))
+        scored = self.model.transform(cases.select("*", *predictors(self.grain)))
         if not self.model.stages:
             scored = scored.withColumns(dict.fromkeys(_MEMBERS, F.lit(0.0)))
         volumes = (

@@ -11,16 +11,15 @@ from quayside.functions.counts import COUNT_FIELDS, total_workload
 from quayside.functions.times import in_hours, month_of, seconds_between
 from quayside.volume.history import TERMINAL_MONTH, distinct_calls
 
-# Operating and outside variables, which are known only once a month is over.
-INDICATORS = (
+# How a terminal was run, which is known only once a month is over.
+OPERATING_FEATURES = (
     "berth_occupancy",
     "vessel_count",
     "avg_stay_hours",
     "shift_ratio",
     "transship_ratio",
-    "freight_index",
 )
-FEATURES = (*INDICATORS, "month_sin", "month_cos")
+FEATURES = (*OPERATING_FEATURES, "freight_index", "month_sin", "month_cos")
 
 
 def feature_table(monthly: DataFrame, port_calls: DataFrame, freight: DataFrame) -> DataFrame:

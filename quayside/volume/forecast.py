@@ -46,8 +46,14 @@ class VolumeHistory:
     @classmethod
     def monthly(cls, features: DataFrame) -> VolumeHistory:
         """Start from the feature table."""
-        step, volume = month_number("month").alias("step"), F.col("total_teu").alias("volume")
-        return cls.of(features.select("terminal_id", step, volume, *MONTHS.indicators), MONTHS)
+        steps = features.select(
+            "terminal_id",
+            month_number("month").alias("step"),
+            F.col("total_teu").alias("volume"),
+            F.log("freight_index").alias("rate"),
+            *MONTHS.indicators,
+        )
+        return cls.of(steps, MONTHS)
 
     def rewind(self, steps: int) -> VolumeHistory:
         """The history as it stood some steps earlier."""
@@ -181,7 +187,9 @@ def biweekly_forecast(port_calls: DataFrame, terminals: DataFrame) -> DataFrame:
     Halving the step doubles the observations that a young terminal has to offer.
     """
     buckets = bucket_volume(port_calls, terminals)
-    history = VolumeHistory.of(buckets.toDF("terminal_id", "step", "volume"), FORTNIGHTS)
+    unknown_rate = F.lit(None).cast("double")
+    steps = buckets.toDF("terminal_id", "step", "volume").withColumn("rate", unknown_rate)
+    history = VolumeHistory.of(steps, FORTNIGHTS)
 
     last_month = port_calls.agg(F.max(month_of("berthed_at"))).first()[0]
     first_day = F.add_months(F.lit(last_month).cast("date"), 1)

@@ -1,29 +1,46 @@
 """Turn volume series into forecasting cases: what was known at an origin, and a step to predict.
 
-A series has ``terminal_id``, an integer ``step``, a non-null ``volume`` and any indicator columns.
-Every row of it is an origin, described only by that row and earlier ones, so no case can see its
-future. All predictors are relative to the terminal's own level, which lets one model learn from
-large and small terminals together.
+A series has ``terminal_id``, an integer ``step``, a non-null ``volume``, the logarithm of the
+freight ``rate`` where it is known, and any indicator columns. Every row of it is an origin,
+described only by that row and earlier ones. All predictors are relative to the terminal's own
+level, which lets one model learn from large and small terminals together.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.operators.ranges import explode_range
-from quayside.volume.features import INDICATORS
+from quayside.volume.features import OPERATING_FEATURES
 from quayside.volume.history import BUCKET_DAYS
 
+# What volume is taken to follow: growth, an annual wave, the short month of the lunar new year, and
+# the freight market.
+TERMS = ("years", "sin", "cos", "february", "rate")
+
+# Pulls the weights of a short history, whose terms cannot be told apart, towards zero.
+_PENALTY = 0.3
+
+# Keeps the trend of a terminal that stopped reporting long ago from being carried on for ever.
+_MAX_TERM_CHANGE = 3.0
+
 
 @dataclass(frozen=True)
 class Grain:
-    """The length of a step, how many steps ahead are learnt, and the indicators at hand."""
+    """The length of a step, how many steps ahead are learnt, and the indicators at hand.
+
+    ``middle`` is how many steps after a new year the middle of step 0 lies.
+    """
 
     steps_per_year: float
+    middle: float
     horizon: int
     indicators: tuple[str, ...] = ()
 
@@ -33,112 +50,106 @@ class Grain:
 
     @property
     def predictors(self) -> list[str]:
-        return [*_CALENDAR, "own_trend", "own_season", "surprise", *self.indicators]
-
-
-MONTHS = Grain(12, horizon=18, indicators=INDICATORS)
-FORTNIGHTS = Grain(365.2425 / BUCKET_DAYS, horizon=40)
-
-_WAVES = ("sin", "cos")
-_CALENDAR = ("years", *_WAVES)
-
-# Pulls the trend of a short history, which cannot be told from its season, towards zero.
-_TREND_PENALTY = 2.0
+        return [*(f"{term}_change" for term in TERMS), "own_change", "surprise", *self.indicators]
 
-# A terminal that stopped reporting long ago has its trend carried no further than this.
-_MAX_TREND_YEARS = 3.0
+    def calendar(self) -> dict[str, Column]:
+        """The terms that follow from ``step`` alone."""
+        years = (F.col("step") + self.middle) / self.steps_per_year
+        return {
+            "years": years,
+            "sin": F.sin(years * math.tau),
+            "cos": F.cos(years * math.tau),
+            "february": (F.pmod(F.floor(years * 12), 12) == 1).cast("double"),
+        }
 
 
-def _calendar(grain: Grain) -> dict[str, Column]:
-    years = F.col("step") / grain.steps_per_year
-    return {"years": years, "sin": F.sin(years * math.tau), "cos": F.cos(years * math.tau)}
+MONTHS = Grain(12, middle=-0.5, horizon=18, indicators=OPERATING_FEATURES)
+FORTNIGHTS = Grain(365.2425 / BUCKET_DAYS, middle=0.5, horizon=40)
 
 
 def bounded(value: Column, limit: float = 1.0) -> Column:
-    """Keep a relative change finite and within ``limit`` either way; null counts as no change."""
+    """Keep a change finite and within ``limit`` either way; null counts as no change."""
     return F.greatest(F.least(F.zeroifnull(value), F.lit(limit)), F.lit(-limit))
 
 
 def origins(series: DataFrame, grain: Grain) -> DataFrame:
     """Summarise each terminal's history as of each of its steps, which becomes ``origin``.
 
-    ``level`` is the mean of the last year, ``known`` the number of steps so far, and
-    ``volatility`` the mean relative change between steps. Trend and annual wave are least-squares
-    fits to all steps so far.
+    ``level`` is the mean of the last year, ``known`` the number of steps so far, ``volatility`` the
+    mean relative change between steps, and ``weights`` the terminal's own fit to ``TERMS``. The
+    windows see one row per terminal and step.
     """
     in_time = Window.partitionBy("terminal_id").orderBy("step")
     ever = in_time.rowsBetween(Window.unboundedPreceding, 0)
     year = in_time.rowsBetween(1 - grain.year, 0)
     quarter = in_time.rowsBetween(1 - grain.year // 4, 0)
 
-    averaged = ("volume", *_CALENDAR, *grain.indicators)
-    moments = series.withColumns(
-        {**_calendar(grain), "jump": F.abs(F.col("volume") - F.lag("volume").over(in_time))}
-    ).select(
+    jump = F.abs(F.col("volume") - F.lag("volume").over(in_time))
+    averaged = ("volume", *TERMS, *grain.indicators)
+    summaries = series.withColumns({**grain.calendar(), "jump": jump}).select(
         "terminal_id",
         F.col("step").alias("origin"),
+        "rate",
         F.count("*").over(ever).alias("known"),
-        F.avg("volume").over(ever).alias("mean"),
-        F.avg("jump").over(ever).alias("mean_jump"),
+        F.try_divide(F.avg("jump").over(ever), F.avg("volume").over(ever)).alias("volatility"),
+        _ridge_weights(ever).alias("weights"),
         *(F.avg(name).over(year).alias(f"year_{name}") for name in averaged),
         *(F.avg(name).over(quarter).alias(f"quarter_{name}") for name in averaged),
-        *(
-            F.covar_pop(left, right).over(ever).alias(f"{left}_with_{right}")
-            for left in ("volume", "years")
-            for right in _CALENDAR
-        ),
     )
+    return summaries.withColumnRenamed("year_volume", "level")
 
-    # Over whole years the two waves are uncorrelated and have variance 1/2.
-    def beyond_waves(name: str) -> str:
-        explained = " + ".join(f"{name}_with_{wave} * years_with_{wave}" for wave in _WAVES)
-        return f"({name}_with_years - 2 * ({explained}))"
 
-    spread = f"{beyond_waves('years')} + {_TREND_PENALTY} / known"
-    trend = f"try_divide({beyond_waves('volume')}, {spread})"
-    return moments.selectExpr(
-        "terminal_id",
-        "origin",
-        "known",
-        "year_volume AS level",
-        "try_divide(mean_jump, mean) AS volatility",
-        f"try_divide({trend}, mean) AS weight_years",
-        *(
-            f"try_divide(2 * (volume_with_{w} - {trend} * years_with_{w}), mean) AS weight_{w}"
-            for w in _WAVES
-        ),
-        *(f"year_{name}" for name in _CALENDAR),
-        *(f"quarter_{name} - year_{name} AS recent_{name}" for name in _CALENDAR),
-        *(
-            f"try_divide(quarter_{name}, year_{name}) - 1 AS recent_{name}"
-            for name in ("volume", *grain.indicators)
-        ),
-    )
+def _ridge_weights(steps: WindowSpec) -> Column:
+    """Regress volume on the terms: Spark sums the products, and NumPy solves a batch at a time."""
+    size, penalty = len(TERMS), _PENALTY
+
+    @F.pandas_udf("array<double>")
+    def solve(products: pd.Series) -> pd.Series:
+        left, right = np.triu_indices(size + 1)
+        sums = np.zeros((len(products), size + 1, size + 1))
+        sums[:, left, right] = sums[:, right, left] = np.nan_to_num(np.stack(products))
+        inverse = np.linalg.pinv(sums[:, :size, :size] + penalty * np.eye(size))
+        return pd.Series(list((inverse @ sums[:, :size, size:])[:, :, 0]))
+
+    pairs = combinations_with_replacement((*TERMS, "volume"), 2)
+    return solve(F.array(*(F.regr_sxy(*pair).over(steps) for pair in pairs)))
 
 
 def past_cases(series: DataFrame, starts: DataFrame, horizon: int) -> DataFrame:
-    """Each origin in ``starts`` with every ``step`` in its horizon whose ``volume`` is known."""
+    """Each origin in ``starts`` with every ``step`` in its horizon whose ``volume`` is known.
+
+    ``rate`` stays that of the origin; the step's own is ``actual_rate``.
+    """
     cases = explode_range(starts, F.col("origin") + 1, F.col("origin") + horizon, "step")
-    return cases.join(series.select("terminal_id", "step", "volume"), ["terminal_id", "step"])
+    outcomes = series.select("terminal_id", "step", "volume", F.col("rate").alias("actual_rate"))
+    return cases.join(outcomes, ["terminal_id", "step"])
 
 
-def with_predictors(cases: DataFrame, grain: Grain) -> DataFrame:
-    """Add ``grain.predictors`` to origins that have been given a later ``step`` to predict.
+def predictors(grain: Grain) -> list[Column]:
+    """``grain.predictors`` for an origin that is given a later ``step`` and a ``rate`` for it.
 
-    They are the change in calendar from the origin's last year to that step, the change in volume
-    that the terminal's own trend and season would bring, how far the last quarter departed from
-    these, and how each indicator has lately moved.
+    They are the change in each term from the origin's last year to that step, the change in volume
+    that the terminal's own fit expects of it, how far the last quarter departed from that fit, and
+    how each indicator has lately moved. The last two fade with distance.
     """
-    calendar = {name: now - F.col(f"year_{name}") for name, now in _calendar(grain).items()}
-    calendar["years"] = bounded(calendar["years"], _MAX_TREND_YEARS)
-    expected_lately = " + ".join(f"weight_{name} * recent_{name}" for name in _CALENDAR)
-    fading = f"exp((origin - step) / {grain.steps_per_year})"
-    relative = {
-        "own_trend": "weight_years * years",
-        "own_season": "weight_sin * sin + weight_cos * cos",
-        "surprise": f"(recent_volume - ({expected_lately})) * {fading}",
-        **{name: f"recent_{name} * {fading}" for name in grain.indicators},
-    }
-    return cases.withColumns(calendar).withColumns(
-        {name: bounded(F.expr(formula)) for name, formula in relative.items()}
-    )
+
+    def own_fit(changes: list[Column]) -> Column:
+        return sum(F.col("weights")[place] * change for place, change in enumerate(changes))
+
+    def since_last_year(term: str, value: Column) -> Column:
+        return bounded(value - F.col(f"year_{term}"), _MAX_TERM_CHANGE)
+
+    at_step = {**grain.calendar(), "rate": F.col("rate")}
+    ahead = [since_last_year(term, at_step[term]) for term in TERMS]
+    lately = [since_last_year(term, F.col(f"quarter_{term}")) for term in TERMS]
+    ratios = [
+        F.try_divide(F.col("quarter_volume") - own_fit(lately), "level"),
+        *(F.try_divide(f"quarter_{name}", f"year_{name}") for name in grain.indicators),
+    ]
+    fading = F.exp((F.col("origin") - F.col("step")) / grain.steps_per_year)
+    values = [
+        *ahead,
+        bounded(F.try_divide(own_fit(ahead), "level")),
+        *(bounded((ratio - 1) * fading) for ratio in ratios),
+    ]
+    return [value.alias(name) for value, name in zip(values, grain.predictors, strict=True)]

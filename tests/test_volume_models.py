@@ -16,9 +16,11 @@ from quayside.operators.parallel import run_together
 from quayside.plans.retraining import ModelRegistry
 from quayside.queries import volume, volume_sql
 from quayside.volume import explain, forecast
-from quayside.volume.features import FEATURES, INDICATORS
+from quayside.volume.features import FEATURES, OPERATING_FEATURES
 from tests.compare import assert_same_rows, bag, duck
 
+INDICATORS = (*OPERATING_FEATURES, "freight_index")
+
 MODEL_QUERIES = (
     volume.ridge_volume_coefficients,
     volume.gold_explainable_ai_metrics,
@@ -142,7 +144,7 @@ def test_the_ensemble_beats_the_mean_on_held_out_months(results, labelled):
     assert np.allclose(per_terminal["terminal_mae"], errors.groupby("terminal_id").mean())
     mean_squares = (errors**2).groupby("terminal_id").mean()
     assert np.allclose(per_terminal["terminal_rmse"] ** 2, mean_squares)
-    assert errors.sum() <= 0.85 * (found["baseline_teu"] - found["actual_teu"]).abs().sum()
+    assert errors.sum() <= 0.5 * (found["baseline_teu"] - found["actual_teu"]).abs().sum()
 
 
 def test_ranges_hold_most_actuals_without_being_wide(results):
@@ -150,7 +152,7 @@ def test_ranges_hold_most_actuals_without_being_wide(results):
     assert len(found) == len(results[volume.forecast_backtest]) >= 50
     assert found["forecast_teu"].between(found["lower_teu"], found["upper_teu"]).all()
     assert found["covered"].equals(found.eval("lower_teu <= actual_teu <= upper_teu"))
-    assert 0.6 <= found["covered"].mean() <= 0.95
+    assert 0.7 <= found["covered"].mean() <= 0.9
     assert (found["upper_teu"] - found["lower_teu"]).sum() <= 0.4 * found["actual_teu"].sum()
 
 
@@ -209,6 +211,18 @@ def test_nothing_of_a_held_out_month_reaches_its_forecast(spark, made_up):
     assert set(true.loc["idle", "forecast_teu"]) == {0}
 
 
+def test_a_swing_of_the_freight_market_is_not_taken_for_growth(made_up):
+    # The rate triples over three years and then falls back, and volume follows it.
+    months = F.months_between("month", F.lit(date(2022, 1, 1)))
+    rate = 1000 + 2000 * F.greatest(F.least(months / 36, (41 - months) / 5), F.lit(0))
+    volumes = F.round(F.col("total_teu") * F.pow(rate / 1000, 0.2)).cast("long")
+    swinging = made_up.where("terminal_id LIKE 't_'").withColumns(
+        {"freight_index": rate, "total_teu": volumes}
+    )
+    tested = frame(forecast.backtest(forecast.VolumeHistory.monthly(swinging)))
+    assert tested["forecast_teu"].sum() == pytest.approx(tested["actual_teu"].sum(), rel=0.05)
+
+
 def test_a_history_that_teaches_nothing_is_forecast_to_hold_its_level(made_up):
     history = forecast.VolumeHistory.monthly(made_up.where("terminal_id = 'idle'"))
     assert bag(forecast.monthly_forecast(history).select("forecast_teu")) == [(0.0,)] * 18
