@@ -81,19 +81,21 @@ def _update_gold(
     replaced = materialize(replaced.select("gold_key", "eta_work_date", "snapshot_id").distinct())
     calls = _dated_keys("gold_key", replaced, added)
 
-    latest = gold.calls.read_keys(calls, like=added)
-    if gold.calls.exists() and replaced.isEmpty() and _loaded_after(added, latest):
-        # The usual hour only continues each call, so its latest row is all the past that matters.
-        past = latest
-        renamed = added.withColumnRenamed("snapshot_id", "current_snapshot_id")
-        outdated = _dated_keys("current_snapshot_id", renamed)
-    else:
+    # The usual hour only continues each call, so its latest row is all the past that matters.
+    past = gold.calls.read_keys(calls, like=added)
+    only_continues = gold.calls.exists() and replaced.isEmpty() and _loaded_after(added, past)
+    if not only_continues:
         past = snapshots.remove_from(_all_rows_of(calls, added, silver, gold))
-        outdated = calls
     rows = materialize(past.unionByName(added))
 
     def update_history() -> None:
-        gold.history.replace_keys(outdated, stamped(outdated.select_from(change_history(rows))))
+        history = change_history(rows)
+        if only_continues:
+            renamed = added.withColumnRenamed("snapshot_id", "current_snapshot_id")
+            new = _dated_keys("current_snapshot_id", renamed)
+            gold.history.replace_keys(new, stamped(new.select_from(history)))
+        else:
+            gold.history.replace_keys(calls, stamped(history))
 
     updates = {
         gold.history: update_history,

@@ -12,7 +12,9 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
 from itertools import dropwhile
+from typing import IO
 from xml.etree import ElementTree
 
 Grid = list[list[str | None]]
@@ -78,36 +80,50 @@ def _cell_text(markup: str) -> str | None:
 
 def decode_workbook(content: bytes) -> Grid:
     """The first listed sheet, from A1 to the last row and column that hold a value."""
+    rows: dict[int, dict[int, str]] = {}
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, shared = _first_sheet(archive)
+        for row_no, column_no, value in _filled_cells(*_first_sheet(archive)):
+            rows.setdefault(row_no, {})[column_no] = value
 
-    values, row_no = {}, 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
-        row_no, column_no = int(row.get("r", row_no + 1)), 0
-        for cell in row:
-            row_no, column_no = _place(cell.get("r")) if cell.get("r") else (row_no, column_no + 1)
-            if value := _cell_value(cell, shared):
-                values[row_no, column_no] = value
-
-    height, width = (max(axis) for axis in zip((0, 0), *values))
+    height, width = max(rows, default=0), max(map(max, rows.values()), default=0)
     if height * width > MAX_SHEET_CELLS:
         raise ValueError(f"the sheet spans {height} rows by {width} columns")
-    return [[values.get((r, c)) for c in range(1, width + 1)] for r in range(1, height + 1)]
+    columns = range(1, width + 1)
+    return [list(map(rows.pop(row_no, {}).get, columns)) for row_no in range(1, height + 1)]
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> tuple[ElementTree.Element, list[str]]:
-    def part(target: str) -> ElementTree.Element:
-        name = posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
-        return ElementTree.fromstring(archive.read(name))
+def _first_sheet(archive: zipfile.ZipFile) -> tuple[IO[bytes], list[str]]:
+    """The sheet's XML, opened, and the strings that its cells share."""
 
-    listed = part("workbook.xml").find("{*}sheets/{*}sheet")
-    link = next(value for name, value in listed.items() if name.rpartition("}")[2] == "id")
-    targets = {entry.get("Id"): entry.get("Target") for entry in part("_rels/workbook.xml.rels")}
+    def part(target: str) -> IO[bytes]:
+        return archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
+
+    def parsed(target: str) -> ElementTree.Element:
+        return ElementTree.parse(part(target)).getroot()
+
+    listed = parsed("workbook.xml").find("{*}sheets/{*}sheet")
+    link = next(value for name, value in listed.items() if _local(name) == "id")
+    targets = {entry.get("Id"): entry.get("Target") for entry in parsed("_rels/workbook.xml.rels")}
     has_strings = "xl/sharedStrings.xml" in archive.namelist()
-    strings = part("sharedStrings.xml").findall("{*}si") if has_strings else []
+    strings = parsed("sharedStrings.xml").findall("{*}si") if has_strings else []
     return part(targets[link]), [_rich_text(item) for item in strings]
 
 
+def _filled_cells(sheet: IO[bytes], shared: list[str]) -> Iterator[tuple[int, int, str]]:
+    """Row number, column number and value; the sheet's XML is held one row at a time."""
+    row_no = 0
+    for _, row in ElementTree.iterparse(sheet):
+        if row.tag != "row" and not row.tag.endswith("}row"):
+            continue
+        row_no, column_no = int(row.get("r", row_no + 1)), 0
+        for cell in row:
+            address = cell.get("r")
+            row_no, column_no = _place(address) if address else (row_no, column_no + 1)
+            if value := _cell_value(cell, shared):
+                yield row_no, column_no, value
+        row.clear()
+
+
 def _place(address: str) -> tuple[int, int]:
     letters, row_no = _CELL_ADDRESS.fullmatch(address.upper()).groups()
     column_no = 0
@@ -118,7 +134,7 @@ def _place(address: str) -> tuple[int, int]:
 
 def _cell_value(cell: ElementTree.Element, shared: list[str]) -> str | None:
     for child in cell:
-        kind = child.tag.rpartition("}")[2]
+        kind = _local(child.tag)
         if kind == "is":
             return _rich_text(child)
         if kind == "v" and child.text:
@@ -128,12 +144,17 @@ def _cell_value(cell: ElementTree.Element, shared: list[str]) -> str | None:
 
 def _rich_text(item: ElementTree.Element) -> str:
     """Plain text and formatted runs, without phonetic hints."""
-    kind = item.tag.rpartition("}")[2]
+    kind = _local(item.tag)
     if kind == "t":
         return item.text or ""
     return "" if kind == "rPh" else "".join(map(_rich_text, item))
 
 
+def _local(name: str) -> str:
+    """An XML name without its namespace."""
+    return name.rpartition("}")[2]
+
+
 def decode_dataset(content: bytes) -> tuple[list[str], Grid]:
     """The column ids that an XML dataset declares, and its rows in that column order."""
     document = ElementTree.Element("document")

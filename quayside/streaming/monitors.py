@@ -47,9 +47,9 @@ class ChangeAlerts(StreamJob):
         remembered = self.last_rows.read_dates(dates, like=rows)
         past = latest_calls(remembered.where(F.col("batch") < batch_id))
 
-        # A remembered row comes first in its call, so it is NEW here and raises nothing again.
-        changes = change_history(rows.unionByName(past), self.ALERT_COLUMNS)
-        alerts = changes.where(F.col("change_detail").isin(*CHANGE_REASONS.values()))
+        changes = change_history(rows.unionByName(past), [*self.ALERT_COLUMNS, "batch"])
+        is_watched = F.col("change_detail").isin(*CHANGE_REASONS.values())
+        alerts = changes.where(is_watched & (F.col("batch") == batch_id)).drop("batch")
         self.alerts.write_batch(alerts, batch_id)
         self.last_rows.replace_dates(dates, past.unionByName(latest_calls(rows)))
 

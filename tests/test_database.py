@@ -10,6 +10,7 @@ from quayside.sources.database import SETTINGS_PREFIX, Database
 from tests.compare import bag
 
 SCHEMA = "terminal_id string, note string, eta timestamp_ntz, day date, rate double, ok boolean"
+# Made up for the test: text beyond any VARCHAR, other scripts, and nulls of every type.
 ROWS = [
     ("terminal_1", "미확인 선박", datetime(2026, 7, 1, 9, 30), date(2026, 7, 1), 0.1, True),
     ("terminal_1", "x" * 40_000, None, None, None, False),
