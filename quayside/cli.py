@@ -21,7 +21,7 @@ from quayside.plans.volume import VolumeTables, rebuild_volume
 from quayside.queries.catalogue import QUERIES
 from quayside.reports.dashboard import change_summary
 from quayside.session import build_session
-from quayside.sources.database import Database
+from quayside.sources.database import SETTINGS_PREFIX, Database
 from quayside.sources.inputs import read_input, read_inputs
 from quayside.sources.staged_folder import read_staged_folder
 from quayside.streaming import ingest, monitors
@@ -117,6 +117,8 @@ def correct(spark: SparkSession, rows: str, warehouse: str, day: date | None = N
 
 def publish(spark: SparkSession, warehouse: str) -> DataFrame:
     """Copy the gold tables into the database that spark.quayside.jdbc.url names."""
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
+        raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database that the dashboards read.")
     return export_gold(Warehouse(spark, warehouse).gold, Database.from_session(spark))
 
 

@@ -122,6 +122,11 @@ def test_a_landing_folder_is_streamed_once_across_restarts(inputs, capsys):
         assert capsys.readouterr().out.count("|loaded|") == hour - 6
 
 
+def test_publishing_needs_a_named_database(spark, tmp_path):
+    with pytest.raises(SystemExit, match="jdbc.url"):
+        main(["publish", f"--warehouse={tmp_path}"])
+
+
 def test_a_query_is_written_whole_and_overwrites_nothing(spark, small_dir, tmp_path):
     output = f"{tmp_path}/out"
     command = ["query", "--name=validity_counts", f"--inputs={small_dir}", f"--output={output}"]

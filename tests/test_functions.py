@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import counts, file_names, keys, raw_json, text, times
 from quayside.schedule.integrated import integrate
+from quayside.schedule.lineage import LINEAGE_COLUMNS, with_raw_cells
 from quayside.schedule.standard import with_types
 from quayside.sources.inputs import SCHEMAS
 from tests.compare import tuples
@@ -153,6 +154,13 @@ def test_json_is_spelt_as_python_and_pandas_spell_it(spark):
     ]
 
 
+def test_stored_json_gives_back_its_cells_even_under_a_repeated_heading(spark):
+    names, cells = ["b", "a", "b", ""], ["1", None, '"\x1f', " "]
+    row = spark.createDataFrame([(names, cells)], "n array<string>, c array<string>")
+    stored = row.withColumns(dict.fromkeys(LINEAGE_COLUMNS, raw_json.spaced_object("n", "c")))
+    assert tuples(with_raw_cells(stored).select("column_names", "cells")) == [(names, cells)]
+
+
 def test_keys_fall_back_level_by_level(spark):
     eta = datetime(2026, 7, 3, 5)
     rows = [
