@@ -89,15 +89,19 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return _fold_windows(values, width, np.minimum)
 
 
+def first_bytes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The eight bytes from each start on as one integer, the first of them lowest."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))[starts]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of the bytes ``data[start:end]`` of every span, read eight at a time."""
     lanes = (ends - starts + 7) >> 3
     span, lane = spread(lanes)
     at = starts[span] + 8 * lane
     remaining = ends[span] - at
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    loaded = np.ndarray(len(data), "<u8", padded, strides=(1,))[at]
-    loaded &= _LOW_BYTES[np.minimum(remaining, 8)]
+    loaded = first_bytes(data, at) & _LOW_BYTES[np.minimum(remaining, 8)]
     return segment_sums(pair_hashes(remaining.view(np.uint64), mix(loaded)), offsets_of(lanes))
 
 

@@ -40,7 +40,7 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, by):
-            yield to_batch(work(chunk), arrow_schema)
+            yield _to_batch(work(chunk), arrow_schema)
 
     return rows.mapInArrow(run, fields)
 
@@ -48,28 +48,29 @@ def map_chunks(
 def with_computed(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text"
 ) -> DataFrame:
-    """Append the columns that ``work`` makes for each chunk; they replace any of the same names."""
+    """Add the columns that ``work`` makes for each chunk, in place of any of the same names."""
     added = StructType.fromDDL(schema)
     added_schema = to_arrow_schema(added)
-    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in added.names]
-    fields = StructType([*(rows.schema[place] for place in kept), *added])
+    offered = [*rows.schema, *added]
+    places = list({field.name.lower(): place for place, field in enumerate(offered)}.values())
+    fields = StructType([offered[place] for place in places])
     names = fields.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, by):
-            made = to_batch(work(chunk), added_schema)
-            yield pa.RecordBatch.from_arrays([*chunk.select(kept).columns, *made.columns], names)
+            columns = [*chunk.columns, *_to_batch(work(chunk), added_schema).columns]
+            yield pa.RecordBatch.from_arrays([columns[place] for place in places], names)
 
-    return rows.mapInArrow(run, fields)
+    # mapInArrow would take a dot or backtick in a name for part of a path.
+    plain = (name if name.isidentifier() else f"_{at}_" for at, name in enumerate(rows.columns))
+    return rows.toDF(*plain).mapInArrow(run, fields)
 
 
-def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    """A record batch of Arrow arrays, NumPy arrays or lists."""
-    arrays = [
-        column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
-        for column, kind in zip(columns, schema.types, strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    while name.lower() in map(str.lower, rows.columns):
+        name += "_"
+    return name
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -89,3 +90,12 @@ def _chunks(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.RecordBat
         starts = run_starts(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)
         for start, count in zip(starts, np.diff(starts, append=batch.num_rows)):
             yield batch.slice(start, count)
+
+
+def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    """A record batch of Arrow arrays, NumPy arrays or lists."""
+    arrays = [
+        column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
+        for column, kind in zip(columns, schema.types, strict=True)
+    ]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)

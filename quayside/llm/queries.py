@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.capture_index import merge_index
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.examples import fold
 from quayside.llm.near_duplicates import similarity_classes
+from quayside.llm.piece_model import PieceModel
+from quayside.llm.pieces import encode_pieces
 from quayside.llm.quality import fit_quality
 from quayside.llm.repeated_spans import remove_repeated_spans
+from quayside.llm.secret_examples import starter_findings
+from quayside.llm.secret_scan import fit_secret_scanner
+from quayside.llm.top_k import quantised, top_k_inner_products
 from quayside.llm.toxicity import fit_toxicity
+from quayside.llm.warc import read_archives, write_archives
 from quayside.operators.parallel import use_all_cores
+from quayside.workspace import new_folder
 
 # A document counts as good, or as toxic, from this score on.
 DECISION_THRESHOLD = 0.3
@@ -22,6 +30,42 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and list every capture with its index line."""
+    folder = new_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return merge_index(read_archives(spark, folder)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "timestamp",
+        "shard",
+        "line",
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates for secrets in every document, the verdicts, and the redacted text's digest."""
+    scanner = fit_secret_scanner(starter_findings(spark))
+    return scanner.redact(_texts(spark, data_dir, "source"), path="source").select(
+        "doc_id",
+        F.size("findings").cast("long").alias("n_candidates"),
+        F.size(F.array_remove("findings.is_secret", False)).cast("long").alias("n_secrets"),
+        "findings",
+        F.sha2("text", 256).alias("redacted_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product in 1/256ths."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", 256).alias("vector"))
+    return top_k_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a quarter of the labels held out."""
     texts, held_out = _texts(spark, data_dir), fold(4) == 2
@@ -33,7 +77,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 50 words from earlier ones are removed."""
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"), window=50)
     kept_sha256 = F.sha2("text", 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256, "removed")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256)
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +85,11 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents"), shingle=5, threshold=0.8)
 
 
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids with a tenth of the merges dropped, checked by decoding them."""
+    return encode_pieces(_texts(spark, data_dir), PieceModel(), dropout=0.1).drop("text")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with a fifth of the labels held out."""
     texts, held_out = _texts(spark, data_dir), fold(5) == 0

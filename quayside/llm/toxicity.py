@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import distinct, from_lists, run_starts, spread, to_lists
+from quayside.llm.arrays import first_bytes, from_lists, mix, run_starts, spread, to_lists
 from quayside.llm.examples import labelled_texts, probability
 from quayside.llm.frames import Columns, map_chunks, with_computed
 from quayside.llm.words import ALPHANUMERIC, Words
@@ -34,9 +34,10 @@ IDENTITY_TERMS = (
     ("disabled", "blind", "deaf", "autistic", "elderly", "young"),
 )
 
-# The beginning of a word is a feature too, which carries what was learnt over to its other forms.
-STEM_BYTES = 4
+# A word's beginnings are features too, which carries what was learnt over to its other forms.
+STEM_BYTES = (4, 5, 6, 7)
 _LOW_BITS = np.uint64(2**20 - 1)
+_RECURS = _LOW_BITS + np.uint64(1)
 _SOLVER_STEPS = 500
 
 
@@ -125,28 +126,39 @@ def fit_toxicity(
 
 
 def _feature_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word and stem; the hash leaves ``_LOW_BITS`` free."""
+    """The distinct pairs of a text's number and the hash of a feature in it, grouped by feature.
+
+    A word or stem is one feature, and that it recurs in the text is another.
+    """
     words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
-    hashes = np.concatenate([words.hashes(), words.hashes(STEM_BYTES)])
-    return np.tile(spread(words.counts)[0], 2), hashes & ~_LOW_BITS
+    text, lengths = spread(words.counts)[0].view(np.uint64), words.ends - words.starts
+    leading = first_bytes(words.data, words.starts)
+    pairs = [words.hashes() & ~_LOW_BITS | text]
+    for size in STEM_BYTES:
+        long = np.flatnonzero(lengths >= size)
+        pairs.append(mix(leading[long] << np.uint64(64 - 8 * size)) & ~_LOW_BITS | text[long])
+    ordered = np.sort(np.concatenate(pairs))
+    starts = run_starts(ordered)
+    recurring = starts[np.diff(starts, append=len(ordered)) > 1]
+    found = np.concatenate([ordered[starts], ordered[recurring] ^ _RECURS])
+    return (found & _LOW_BITS).view(np.int64), (found & ~_LOW_BITS).view(np.int64)
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of a feature in it, in order."""
+    """The pairs of a text's number and the number of one of ``features`` in it, by text."""
     text, hashes = _feature_hashes(texts)
-    feature = pc.index_in(hashes.view(np.int64), pa.array(features)).fill_null(-1).to_numpy()
+    feature = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
     found = np.flatnonzero(feature >= 0)
-    return np.divmod(distinct(text[found] * len(features) + feature[found]), max(len(features), 1))
+    found = found[np.lexsort((feature[found], text[found]))]
+    return text[found], feature[found]
 
 
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     """The features whose presence most surely raises the odds that a text is toxic."""
 
     def count_chunk(chunk: pa.RecordBatch) -> Columns:
-        text, hashes = _feature_hashes(chunk["text"])
-        pairs = distinct(hashes | text.view(np.uint64))
-        feature = (pairs & ~_LOW_BITS).view(np.int64)
-        toxic = chunk["label"].to_numpy()[(pairs & _LOW_BITS).view(np.int64)]
+        text, feature = _feature_hashes(chunk["text"])
+        toxic = chunk["label"].to_numpy()[text]
         starts = run_starts(feature)
         return [feature[starts], np.add.reduceat(toxic, starts), np.add.reduceat(1 - toxic, starts)]
 

@@ -39,6 +39,7 @@ class Words:
     def __init__(self, texts: pa.Array, inside: bytes = NON_BLANK, lower: bool = False):
         content, self.bounds = utf8_bytes(texts)
         self.content = content.lower() if lower else content
+        self.data = np.frombuffer(self.content, np.uint8)
         in_word = self.marks(inside)
         continues = np.zeros(len(in_word) + 1, bool)
         continues[1:-1] = in_word[1:] & in_word[:-1]
@@ -52,10 +53,9 @@ class Words:
         """Whether each byte of the content is of the class ``wanted``."""
         return np.frombuffer(self.content.translate(wanted), bool)
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its beginning."""
-        ends = np.minimum(self.ends, self.starts + first_bytes) if first_bytes else self.ends
-        return span_hashes(np.frombuffer(self.content, np.uint8), self.starts, ends)
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text, and the number of the first word, of every ``width`` words within one text."""
