@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import month_start
+from quayside.operators.parallel import run_together
 from quayside.plans.layers import stamped
 from quayside.sources.tables import DatedTable, Table
 from quayside.volume.ensemble import Ensemble
@@ -21,24 +22,31 @@ from quayside.volume.forecast import (
 )
 from quayside.volume.origins import MONTHS
 
+_TRIAL, _SERVED = "trial", "served"
+
 
 class ModelRegistry:
-    """Saved ensembles, named ``yyyy-MM`` for the last month they learnt from, and their scores."""
+    """Saved model versions and their scores.
+
+    A version is named for its last month and a hash of all that it learnt from. It is fitted
+    twice: its trial lacks the last months, so that it can be scored on them, and the fit that is
+    served has learnt from every month.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.versions = Table(spark, f"{folder}/model_versions")
         self.scores = DatedTable(spark, f"{folder}/model_scores", "scored_in")
-        self._at_hand: dict[str, Ensemble] = {}
+        self._at_hand: dict[tuple[str, str], Ensemble] = {}
 
     def retrain(self, history: VolumeHistory) -> DataFrame:
         """Add a version, and score it and those in use on the last months, which none has seen.
 
         Returns each terminal's errors per version; ``in_use`` marks the best, the newer of equals.
-        Doing it again for the same month reuses that month's version and replaces its scores.
+        Doing it again replaces the month's scores, and reuses the version unless data changed.
         """
-        challenger = self._register(history.rewind(HELD_OUT_MONTHS))
+        challenger = self._register(history)
         month = month_start(F.lit(history.latest))
         contenders = {challenger}
         if self.scores.exists():
@@ -46,22 +54,23 @@ class ModelRegistry:
 
         errors = (
             terminal_errors(backtest(history, ensemble)).withColumn("version", F.lit(version))
-            for version, ensemble in self._load(contenders).items()
+            for version, ensemble in self._load(contenders, _TRIAL).items()
         )
         best_first = Window.partitionBy("terminal_id").orderBy("terminal_mae", F.desc("version"))
         scores = reduce(DataFrame.union, errors).withColumns(
             {"in_use": F.row_number().over(best_first) == 1, "scored_in": month}
         )
-        self.scores.replace_dates([f"{_version_name(history)}-01"], scores)
+        self.scores.replace_dates([f"{_month_name(history)}-01"], scores)
         return self.scores.read().where(F.col("scored_in") == month)
 
     def forecast(self, history: VolumeHistory) -> DataFrame:
         """Forecast each terminal with its version in use; one never scored gets the newest."""
         choices = self._choices(F.lit(True))
-        newest = max(self._paths())
+        newest = self.versions.read().agg(F.max_by("version", "saved_at")).first()[0]
+        served = self._load({newest, *self._versions(choices)}, _SERVED)
         forecasts = (
             monthly_forecast(history, ensemble).withColumn("version", F.lit(version))
-            for version, ensemble in self._load({newest, *self._versions(choices)}).items()
+            for version, ensemble in served.items()
         )
         chosen = choices.withColumnRenamed("version", "chosen")
         return (
@@ -82,22 +91,26 @@ class ModelRegistry:
         if version not in self._paths():
             # A version is listed only once its models are saved, so a stop leaves no half of one.
             path = f"{self.folder}/models/{version}-{uuid.uuid4().hex}"
-            self._at_hand[version] = history.train()
-            self._at_hand[version].save(path)
+            fits = run_together(self.spark, history.rewind(HELD_OUT_MONTHS).train, history.train)
+            for fit, ensemble in zip((_TRIAL, _SERVED), fits):
+                ensemble.save(f"{path}/{fit}")
+                self._at_hand[version, fit] = ensemble
             entry = {"version": F.lit(version), "path": F.lit(path), "saved_at": F.localtimestamp()}
             self.versions.append(self.spark.range(1, numPartitions=1).withColumns(entry).drop("id"))
         return version
 
     def _paths(self) -> dict[str, str]:
-        """Where each version is saved: at most one entry per calendar month."""
+        """Where each version is saved: one entry per retraining."""
         if not self.versions.exists():
             return {}
         return dict(self.versions.read().select("version", "path").collect())
 
-    def _load(self, versions: set[str]) -> dict[str, Ensemble]:
-        for version in versions - self._at_hand.keys():
-            self._at_hand[version] = Ensemble.load(self._paths()[version], MONTHS)
-        return {version: self._at_hand[version] for version in sorted(versions)}
+    def _load(self, versions: set[str], fit: str) -> dict[str, Ensemble]:
+        for version in versions:
+            if (version, fit) not in self._at_hand:
+                path = f"{self._paths()[version]}/{fit}"
+                self._at_hand[version, fit] = Ensemble.load(path, MONTHS)
+        return {version: self._at_hand[version, fit] for version in sorted(versions)}
 
     def _choices(self, among: Column) -> DataFrame:
         """Each terminal's most recently chosen version."""
@@ -110,5 +123,12 @@ class ModelRegistry:
 
 
 def _version_name(history: VolumeHistory) -> str:
+    # Rounding keeps the noise of summed floats from passing for a revision.
+    figures = (F.round(name, 6) for name in ("volume", "rate", *history.grain.indicators))
+    content = F.zeroifnull(F.bit_xor(F.xxhash64("terminal_id", "step", *figures)))
+    return f"{_month_name(history)}-{history.series.agg(content).first()[0] % 2**32:08x}"
+
+
+def _month_name(history: VolumeHistory) -> str:
     year, month = divmod(max(history.latest - 1, 12), 12)
     return f"{year:04d}-{month + 1:02d}"

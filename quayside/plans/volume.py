@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.parallel import run_together
 from quayside.plans.gold import publish
+from quayside.plans.retraining import ModelRegistry
 from quayside.sources.tables import Table
 from quayside.volume.explain import feature_influence
 from quayside.volume.features import feature_table
@@ -44,15 +45,22 @@ def publish_backtest(history: VolumeHistory, tables: VolumeTables) -> DataFrame:
 def publish_forecasts(
     history: VolumeHistory, port_calls: DataFrame, terminals: DataFrame, tables: VolumeTables
 ) -> DataFrame:
-    """Store the forecasts of both grains, and the one that applies to each terminal."""
+    """Store the forecasts of both grains, from one origin, and the one for each terminal."""
     forecasts = run_together(
         tables.spark,
         lambda: publish(monthly_forecast(history), tables.forecast),
-        lambda: publish(biweekly_forecast(port_calls, terminals), tables.biweekly),
+        lambda: publish(biweekly_forecast(port_calls, terminals, history.latest), tables.biweekly),
     )
     return publish(forecast_by_grain(*forecasts), tables.by_grain)
 
 
+def retrain_volume(registry: ModelRegistry, tables: VolumeTables) -> DataFrame:
+    """Retrain on the stored features, renew every forecast table that this affects, give scores."""
+    scores = registry.put_to_use(VolumeHistory.monthly(tables.features.read()), tables.forecast)
+    publish(forecast_by_grain(tables.forecast.read(), tables.biweekly.read()), tables.by_grain)
+    return scores
+
+
 def rebuild_volume(
     reports: DataFrame,
     port_calls: DataFrame,

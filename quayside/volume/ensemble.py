@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.parallel import run_together
-from quayside.volume.origins import Grain, bounded, past_cases, predictors
+from quayside.volume.origins import Grain, past_cases, predictors
 from quayside.workspace import materialize
 
 TREE_SETTINGS = {
@@ -28,9 +28,6 @@ TREE_SETTINGS = {
 }
 RIDGE_SETTINGS = {"regParam": 0.002, "elasticNetParam": 0.0}
 
-# A volume further than this from the level is an outlier, and is learnt as if at the limit.
-MAX_LEARNT_CHANGE = 0.5
-
 EXAMPLES_PER_PARTITION = 25_000
 MAX_TRAINING_PARTITIONS = 4000
 
@@ -47,8 +44,8 @@ class Ensemble:
     @classmethod
     def fit(cls, series: DataFrame, starts: DataFrame, grain: Grain) -> Ensemble:
         """Learn from every step of ``series`` as seen from each earlier origin in ``starts``."""
-        usable = starts.where((F.col("known") >= grain.year // 3) & (F.col("level") > 0))
-        change = bounded(F.try_divide("volume", "level") - 1, MAX_LEARNT_CHANGE)
+        usable = starts.where(F.col("level") > 0)
+        change = F.try_divide("volume", "level") - 1
 
         # Trees sample rows to place their splits; a fixed row order makes every run sample alike.
         identity = ["terminal_id", "origin", "step"]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.times import month_number, month_of, month_start
+from quayside.functions.times import month_number, month_start
 from quayside.operators.ordered import last_per_key
 from quayside.operators.ranges import explode_range
 from quayside.volume.ensemble import Ensemble
@@ -19,12 +19,6 @@ from quayside.workspace import materialize
 MIN_STEPS = 12
 HELD_OUT_MONTHS = 6
 
-# Keeps the range of a terminal whose volume never varied from shrinking to a point.
-MIN_VOLATILITY = 0.01
-
-# A miss of more volatilities than this counts as this many, which bounds the histogram of misses.
-MAX_MISS = 100.0
-
 
 @dataclass(frozen=True)
 class VolumeHistory:
@@ -136,7 +130,7 @@ def checked_intervals(
     earlier = history.rewind(months)
     ensemble = earlier.train()
     forecast, volume = F.col("forecast_teu"), F.col("volume")
-    unit = forecast * F.greatest("volatility", F.lit(MIN_VOLATILITY))
+    unit = forecast * F.col("volatility")
 
     starts = earlier.origins.where(F.col("known") >= MIN_STEPS)
     calibration = ensemble.predict(past_cases(earlier.series, starts, months))
@@ -152,10 +146,12 @@ def checked_intervals(
 
 
 def _quantile(cases: DataFrame, miss: Column, share: float) -> float:
-    """A quantile to two places. Unlike a sketch's, it is the same in whatever order rows come."""
-    measured = cases.select(miss.alias("miss")).dropna()
-    rounded = F.round(F.least("miss", F.lit(MAX_MISS)), 2)
-    return measured.agg(F.coalesce(F.percentile(rounded, share), F.lit(1.0))).first()[0]
+    """A quantile that, unlike a sketch's, is the same in whatever order rows come.
+
+    Misses are counted in steps of a thousandth on a log scale, so there are few distinct values.
+    """
+    steps = cases.select(F.round(F.log1p(miss), 3).alias("step")).dropna()
+    return steps.agg(F.coalesce(F.expm1(F.percentile("step", share)), F.lit(1.0))).first()[0]
 
 
 def yearly_outlook(history: VolumeHistory, forecast: DataFrame) -> DataFrame:
@@ -181,18 +177,22 @@ def yearly_outlook(history: VolumeHistory, forecast: DataFrame) -> DataFrame:
     )
 
 
-def biweekly_forecast(port_calls: DataFrame, terminals: DataFrame) -> DataFrame:
+def biweekly_forecast(
+    port_calls: DataFrame, terminals: DataFrame, origin: int | None = None
+) -> DataFrame:
     """Forecast short, volatile histories in two-week steps, and sum the steps to 18 months.
 
-    Halving the step doubles the observations that a young terminal has to offer.
+    Halving the step doubles the observations that a young terminal has to offer. The months
+    follow the one numbered ``origin``, by default that of the latest call.
     """
     buckets = bucket_volume(port_calls, terminals)
     unknown_rate = F.lit(None).cast("double")
     steps = buckets.toDF("terminal_id", "step", "volume").withColumn("rate", unknown_rate)
     history = VolumeHistory.of(steps, FORTNIGHTS)
 
-    last_month = port_calls.agg(F.max(month_of("berthed_at"))).first()[0]
-    first_day = F.add_months(F.lit(last_month).cast("date"), 1)
+    if origin is None:
+        origin = port_calls.agg(F.max(month_number("berthed_at"))).first()[0]
+    first_day = month_start(F.lit(origin).cast("int") + 1)
     last_day = F.last_day(F.add_months(first_day, MONTHS.horizon - 1))
     cases = explode_range(history.present(), bucket_of(first_day), bucket_of(last_day), "step")
     predicted = history.train().predict(cases).select("terminal_id", "step", "forecast_teu")

@@ -28,9 +28,6 @@ TERMS = ("years", "sin", "cos", "february", "rate")
 # Pulls the weights of a short history, whose terms cannot be told apart, towards zero.
 _PENALTY = 0.3
 
-# Keeps the trend of a terminal that stopped reporting long ago from being carried on for ever.
-_MAX_TERM_CHANGE = 3.0
-
 
 @dataclass(frozen=True)
 class Grain:
@@ -67,11 +64,6 @@ MONTHS = Grain(12, middle=-0.5, horizon=18, indicators=OPERATING_FEATURES)
 FORTNIGHTS = Grain(365.2425 / BUCKET_DAYS, middle=0.5, horizon=40)
 
 
-def bounded(value: Column, limit: float = 1.0) -> Column:
-    """Keep a change finite and within ``limit`` either way; null counts as no change."""
-    return F.greatest(F.least(F.zeroifnull(value), F.lit(limit)), F.lit(-limit))
-
-
 def origins(series: DataFrame, grain: Grain) -> DataFrame:
     """Summarise each terminal's history as of each of its steps, which becomes ``origin``.
 
@@ -130,14 +122,14 @@ def predictors(grain: Grain) -> list[Column]:
 
     They are the change in each term from the origin's last year to that step, the change in volume
     that the terminal's own fit expects of it, how far the last quarter departed from that fit, and
-    how each indicator has lately moved. The last two fade with distance.
+    how each indicator has lately moved. The last two fade with distance. Unknown is no change.
     """
 
     def own_fit(changes: list[Column]) -> Column:
         return sum(F.col("weights")[place] * change for place, change in enumerate(changes))
 
     def since_last_year(term: str, value: Column) -> Column:
-        return bounded(value - F.col(f"year_{term}"), _MAX_TERM_CHANGE)
+        return F.zeroifnull(value - F.col(f"year_{term}"))
 
     at_step = {**grain.calendar(), "rate": F.col("rate")}
     ahead = [since_last_year(term, at_step[term]) for term in TERMS]
@@ -149,7 +141,7 @@ def predictors(grain: Grain) -> list[Column]:
     fading = F.exp((F.col("origin") - F.col("step")) / grain.steps_per_year)
     values = [
         *ahead,
-        bounded(F.try_divide(own_fit(ahead), "level")),
-        *(bounded((ratio - 1) * fading) for ratio in ratios),
+        F.zeroifnull(F.try_divide(own_fit(ahead), "level")),
+        *(F.zeroifnull((ratio - 1) * fading) for ratio in ratios),
     ]
     return [value.alias(name) for value, name in zip(values, grain.predictors, strict=True)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.parallel import run_together
 from quayside.plans.retraining import ModelRegistry
+from quayside.plans.volume import VolumeTables, publish_forecasts
 from quayside.queries import volume, volume_sql
+from quayside.sources.inputs import SCHEMAS
 from quayside.volume import explain, forecast
 from quayside.volume.features import FEATURES, OPERATING_FEATURES
 from tests.compare import assert_same_rows, bag, duck
@@ -234,4 +236,32 @@ def test_a_saved_version_is_reused_by_a_later_run(spark, made_up, tmp_path):
     scores = first.retrain(history).toArrow()
     assert_same_rows(later.retrain(history), scores)
     assert_same_rows(later.forecast(history), first.forecast(history))
-    assert bag(later.versions.read().select("version")) == [("2025-06",)]
+    assert bag(later.versions.read().select(F.left("version", F.lit(7)))) == [("2025-12",)]
+    assert_same_rows(later.forecast(history).drop("version"), forecast.monthly_forecast(history))
+
+    revised = made_up.withColumn("total_teu", F.expr("total_teu + if(month = '2023-01-01', 9, 0)"))
+    later.retrain(forecast.VolumeHistory.monthly(revised))
+    assert later.versions.read().select("version").distinct().count() == 2
+
+
+def test_strong_growth_is_followed_to_the_end_of_the_horizon(made_up):
+    size = F.substring("terminal_id", 2, 1).cast("int") * 1000
+    grown = size * F.pow(F.lit(1.06), F.months_between("month", F.lit(date(2022, 1, 1))))
+    growing = made_up.where("terminal_id LIKE 't_'").withColumn("total_teu", F.round(grown))
+    last = forecast.monthly_forecast(forecast.VolumeHistory.monthly(growing)).where("horizon = 18")
+    assert bag(last.select(F.col("forecast_teu") / grown)) == [(pytest.approx(1, abs=0.1),)] * 8
+
+
+def test_both_grains_forecast_the_same_months_when_reports_lag_calls(spark, made_up, tmp_path):
+    berthings = (datetime(2026, 1, 20) - timedelta(weeks=week) for week in range(40))
+    rows = [
+        {"call_id": number, "terminal_id": "t1", "berthed_at": time, "teu": 100}
+        for number, time in enumerate(berthings)
+    ]
+    calls = spark.createDataFrame(rows, SCHEMAS["port_calls"])
+    terminals = spark.createDataFrame([("t1", "biweek")], ["terminal_id", "forecast_grain"])
+    history = forecast.VolumeHistory.monthly(made_up.where("terminal_id IN ('t1', 't2')"))
+    found = publish_forecasts(history, calls, terminals, VolumeTables(spark, str(tmp_path)))
+    assert bag(found.groupBy("forecast_grain").agg(F.min("month"), F.max("month"))) == [
+        (grain, date(2026, 1, 1), date(2027, 6, 1)) for grain in ("biweek", "month")
+    ]
