@@ -9,7 +9,6 @@ from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.workspace import new_folder
 
@@ -19,8 +18,10 @@ DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000"}
 
 LOAD_ATTEMPTS = 3
 
-# Longer text is stored in the database's large-object type, which dashboards cannot group by.
-MAX_VARCHAR = 8000
+_COLUMN_FACTS = ("COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE")
+
+# Where text is a large object, as in Derby and Db2, it can be grouped only as the longest VARCHAR.
+_GROUPABLE_TEXT = "VARCHAR(32672)"
 
 
 class Database:
@@ -54,14 +55,13 @@ class Database:
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Load ``rows`` beside the table and swap them in, so that readers never see half a load.
 
+        Columns get the types of the database's own dialect, so text of any length and script
+        fits. A table that has the same columns is refilled, and so keeps its grants and indexes.
         A task whose executor is lost just after committing is run again and doubles its rows. The
         load is therefore counted, and repeated if it is off.
         """
-        expected, column_types = self._measure(rows)
-        incoming = f"{name}_incoming"
+        expected, incoming = rows.count(), f"{name}_incoming"
         writer = rows.write.format("jdbc").options(**self.options, dbtable=incoming)
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
         for _ in range(LOAD_ATTEMPTS):
             writer.save(mode="overwrite")
             if self.query(f"SELECT COUNT(*) AS loaded FROM {incoming}").first()[0] == expected:
@@ -75,35 +75,36 @@ class Database:
 
     def count_by(self, name: str, column: str) -> DataFrame:
         """A table's ``row_count`` per value of ``column``, counted by the database."""
-        quoted = self.dialect.quoteIdentifier(column)
-        counts = self.query(f"SELECT {quoted}, COUNT(*) AS n FROM {name} GROUP BY {quoted}")
-        return counts.selectExpr(f"string({column}) AS {column}", "bigint(n) AS row_count")
-
-    def _measure(self, rows: DataFrame) -> tuple[int, str]:
-        """Count the rows, and declare as VARCHAR the text columns whose values all fit in one."""
-        # Spark sends Derby a null text as a large object, which a VARCHAR column there refuses.
-        null_width = MAX_VARCHAR + 1 if self.options["url"].startswith("jdbc:derby:") else 0
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        sizes = (F.max(F.coalesce(F.octet_length(name), F.lit(null_width))) for name in texts)
-        count, *widths = rows.agg(F.count("*"), *sizes).first()
-        declared = {name: width or 1 for name, width in zip(texts, widths)}
-        return count, ", ".join(
-            f"{name} VARCHAR({width})" for name, width in declared.items() if width <= MAX_VARCHAR
-        )
+        value = self.dialect.quoteIdentifier(column)
+        text = self.dialect.getJDBCType(self.spark._jsparkSession.parseDataType('"string"'))
+        if text.isDefined() and text.get().databaseTypeDefinition() == "CLOB":
+            value = f"CAST({value} AS {_GROUPABLE_TEXT})"
+        counts = self.query(f"SELECT {value} AS v, COUNT(*) AS n FROM {name} GROUP BY {value}")
+        return counts.selectExpr(f"string(v) AS {column}", "bigint(n) AS row_count")
 
     def _swap_in(self, incoming: str, name: str) -> None:
         with self._transaction() as connection:
-            catalog = connection.getMetaData()
-            if catalog.storesUpperCaseIdentifiers():
+            if connection.getMetaData().storesUpperCaseIdentifiers():
                 incoming, name = incoming.upper(), name.upper()
-            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)
-            exists = found.next()
-            found.close()
-
-            statement = connection.createStatement()
-            if exists:
-                statement.executeUpdate(f"DROP TABLE {name}")
-            statement.executeUpdate(self._rename_statement(incoming, name))
+            present = self._columns(connection, name)
+            if present == self._columns(connection, incoming):
+                refill = f"INSERT INTO {name} SELECT * FROM {incoming}"
+                steps = [f"DELETE FROM {name}", refill, f"DROP TABLE {incoming}"]
+            else:
+                steps = [f"DROP TABLE {name}"] if present else []
+                steps.append(self._rename_statement(incoming, name))
+            for step in steps:
+                connection.createStatement().executeUpdate(step)
+
+    @staticmethod
+    def _columns(connection: JavaObject, table: str) -> list[tuple[str, ...]]:
+        """Name, type and size of each column; none if there is no such table."""
+        place = connection.getCatalog(), connection.getSchema(), table
+        with closing(connection.getMetaData().getColumns(*place, None)) as found:
+            columns = []
+            while found.next():
+                columns.append(tuple(map(found.getString, _COLUMN_FACTS)))
+        return columns
 
     def _rename_statement(self, old: str, new: str) -> str:
         jvm = self.spark._jvm

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quayside.sources.database import SETTINGS_PREFIX, Database
 from tests.compare import bag
@@ -32,9 +33,10 @@ def test_a_table_is_replaced_and_read_back_unchanged(spark, database):
 
 def test_a_load_with_the_wrong_row_count_never_replaces_the_table(spark, database, monkeypatch):
     database.replace_table("kept", spark.range(2))
-    monkeypatch.setattr(database, "_measure", lambda rows: (rows.count() - 1, ""))
+    doubled = spark.range(9)
+    monkeypatch.setattr(doubled, "count", lambda: 8)
     with pytest.raises(RuntimeError, match="kept is kept"):
-        database.replace_table("kept", spark.range(9))
+        database.replace_table("kept", doubled)
     assert bag(database.query("SELECT * FROM kept")) == [(0,), (1,)]
 
 
@@ -43,3 +45,34 @@ def test_the_session_settings_name_the_database(spark, database):
     session.conf.set(f"{SETTINGS_PREFIX}url", database.options["url"])
     Database.from_session(session).replace_table("shared", session.range(1))
     assert bag(database.query("SELECT * FROM shared")) == [(0,)]
+
+
+def test_a_refilled_table_keeps_its_index(spark, database):
+    database.replace_table("indexed", spark.range(2))
+    with database._transaction() as connection:
+        connection.createStatement().executeUpdate('CREATE INDEX by_id ON indexed ("id")')
+    database.replace_table("indexed", spark.range(5, 6))
+    assert bag(database.query("SELECT * FROM indexed")) == [(5,)]
+    assert ("BY_ID",) in bag(database.query("SELECT conglomeratename FROM sys.sysconglomerates"))
+
+
+def test_text_is_declared_in_the_unicode_type_of_the_dialect(spark, monkeypatch):
+    options = {}
+
+    def keep_options(writer, **given):
+        options.update(given)
+        return writer
+
+    def show_statement(writer, mode):
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+        declared = spark._jvm.scala.Option.apply(options.get("createTableColumnTypes"))
+        statement = jdbc.schemaString(server.dialect, rows._jdf.schema(), False, declared)
+        raise ConnectionError(statement)
+
+    monkeypatch.setattr(DataFrameWriter, "options", keep_options)
+    monkeypatch.setattr(DataFrameWriter, "option", lambda own, k, v: keep_options(own, **{k: v}))
+    monkeypatch.setattr(DataFrameWriter, "save", show_statement)
+    server = Database(spark, {"url": "jdbc:sqlserver://nowhere.invalid"})
+    rows = spark.createDataFrame(ROWS[:1], SCHEMA)
+    with pytest.raises(ConnectionError, match=r'"note" NVARCHAR\(MAX\)'):
+        server.replace_table("calls", rows)
