@@ -1,18 +1,23 @@
 """Stored Parquet tables: replace, append, and replace by key.
 
-All changes go through Spark's own writers, so a lost executor only repeats a task. Plain Parquet
+All changes go through Spark's own writers, so a lost executor only repeats a task. Replacements
+are written to a spare folder beside the table and change places with the old rows only once they
+are complete; the old rows then stay in the spare folder until it is written again. Plain Parquet
 has no transactions: each table is meant to have one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.text import quoted
 from quayside.operators.keyset import KeySet
+from quayside.sources.storage import Storage
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -23,17 +28,16 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, evolving: bool = False):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.evolving = evolving
-
-    @property
-    def name(self) -> str:
-        """The last part of the path."""
-        return self.path.rpartition("/")[2]
+        self.name = self.path.rpartition("/")[2]
+        beside = f"{self.path.removesuffix(self.name)}_{self.name}"
+        self._spare, self._outgoing = f"{beside}.spare", f"{beside}.outgoing"
 
     def exists(self) -> bool:
         """Whether any write has been committed; leftovers of a stopped one do not count."""
-        return any(self._listing(self.path))
+        self._finish_swap()
+        return any(self._storage.names(self.path))
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All rows.
@@ -41,35 +45,58 @@ class Table:
         Declaring the columns wanted saves looking for them in every file, and lets a table that has
         not been written yet read as empty.
         """
-        if schema is None:
-            return self._reader().parquet(self.path)
-        if not self.exists():
+        if not self.exists() and schema is not None:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path)
+        reader = self._reader() if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table, or replace all that it holds."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        """Create the table, or replace all that it holds. If the write fails, the old rows stay."""
+        self._finish_swap()
+        self._write(rows, self._spare, "overwrite")
+        if self._storage.exists(self.path):
+            self._storage.rename(self.path, self._outgoing)
+            self._finish_swap()
+        else:
+            self._storage.rename(self._spare, self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        self._writer(rows).save(mode="append")
+        self._finish_swap()
+        self._write(rows, self.path, "append")
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as the writing tasks get them."""
+        return rows
+
+    def as_sql(self) -> str:
+        """A query for the table's rows that finds its files anew whenever it is run."""
+        location = quoted(self._storage.absolute(self.path))
+        options = f"WITH (mergeSchema = '{self.evolving}')"
+        return f"SELECT {self._shown_columns()} FROM parquet.{location} {options}"
+
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark, self.path)
+
+    def _shown_columns(self) -> str:
+        return "*"
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("mergeSchema", self.evolving)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").option("path", self.path)
+        return self.arranged(rows).write.option("partitionOverwriteMode", "static")
+
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+        self._writer(rows).parquet(folder, mode)
 
-    def _listing(self, folder: str) -> Iterator[str]:
-        """Names of the data files and partitions in ``folder``; a file lists itself."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        storage = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        if storage.exists(path):
-            entries = storage.listStatusIterator(path)
-            while entries.hasNext():
-                if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
-                    yield name
+    def _finish_swap(self) -> None:
+        """Complete a change of places that has begun, be it in a run that was then stopped."""
+        if self._storage.exists(self._outgoing):
+            if not self._storage.exists(self.path):
+                self._storage.rename(self._spare, self.path)
+            self._storage.rename(self._outgoing, self._spare)
 
 
 class DatedTable(Table):
@@ -97,40 +124,40 @@ class DatedTable(Table):
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         return self._as_written(super().read(schema))
 
-    def replace(self, rows: DataFrame) -> None:
-        super().replace(rows)
-        self._keep_schema(rows)
-
-    def append(self, rows: DataFrame) -> None:
-        super().append(rows)
-        self._keep_schema(rows)
-
     def dates_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in: at most one per calendar day."""
         date = F.coalesce(F.col(self.column).cast("string"), F.lit(NULL_PARTITION))
         return sorted(row[0] for row in self._with_date(rows).select(date).distinct().collect())
 
-    def read_dates(self, dates: Sequence[str], like: DataFrame) -> DataFrame:
-        """The columns of ``like`` from some partitions, of which none need be stored yet."""
+    def read_dates(self, dates: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+        """The rows of some partitions, of which none need be stored yet.
+
+        With ``like``, only its columns are read, and the table itself need not be stored either.
+        """
         folders = self._stored_folders(dates)
         if not folders:
-            return like.limit(0)
+            return (self.read() if like is None else like).limit(0)
+        if like is None:
+            return self._as_written(self._reader().option("basePath", self.path).parquet(*folders))
         reader = self.spark.read.schema(like.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(like.columns)
 
-    def read_keys(self, keys: KeySet, like: DataFrame) -> DataFrame:
-        """The columns of ``like`` from the rows that have one of ``keys``, on the keys' dates."""
+    def read_keys(self, keys: KeySet, like: DataFrame | None = None) -> DataFrame:
+        """The rows that have one of ``keys``, looked for on the keys' dates alone."""
         return keys.select_from(self.read_dates(self._dates_to_search(keys), like))
 
     def replace_dates(self, dates: Sequence[str], rows: DataFrame) -> None:
         """Let the partitions ``dates`` hold exactly ``rows``, which may be read from them."""
-        old_files = {date: next(self._listing(self._folder(date)), None) for date in dates}
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
-        # A dynamic overwrite passes over partitions for which it was given no rows.
-        for date, old_file in old_files.items():
-            if old_file and any(self._listing(f"{self._folder(date)}/{old_file}")):
-                self._write_empty(date, rows)
-        self._keep_schema(rows)
+        if not self.exists():
+            self.replace(rows)
+            return
+        self._writer(rows).parquet(self._spare, "overwrite")
+        for date in dates:
+            self._storage.make_folder(f"{self._spare}/{self.column}={date}")
+        self._storage.make_folder(f"{self._spare}/_outgoing")
+        self._finish_swap()
+        if not self.exists():
+            self.append(rows.limit(0))
 
     def replace_keys(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the rows that have one of ``keys``, then add ``rows``, which all have one.
@@ -143,15 +170,38 @@ class DatedTable(Table):
         if not folders or keys.select_from(self.read_dates(dates, keys.rows)).isEmpty():
             self.append(rows)
         else:
-            stored = self._reader().option("basePath", self.path).parquet(*folders)
-            kept = keys.remove_from(self._as_written(stored))
+            kept = keys.remove_from(self.read_dates(dates))
             self.replace_dates(dates, rows.unionByName(kept, allowMissingColumns=True))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def arranged(self, rows: DataFrame) -> DataFrame:
         dated = self._with_date(rows)
-        if self.rebalance:
-            dated = dated.hint("rebalance", self.column)
-        return super()._writer(dated).partitionBy(self.column)
+        return dated.hint("rebalance", self.column) if self.rebalance else dated
+
+    def _shown_columns(self) -> str:
+        others = f"* EXCEPT ({self.column})"
+        return others if self.derive else f"{others}, date({self.column}) AS {self.column}"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).partitionBy(self.column)
+
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+        super()._write(rows, folder, mode)
+        # A partitioned write of no rows leaves no file, and so nothing to read a schema from.
+        if not any(self._storage.names(folder)):
+            no_rows = rows.drop(self.column).limit(0)
+            no_rows.write.parquet(f"{folder}/{self.column}={NULL_PARTITION}")
+
+    def _finish_swap(self) -> None:
+        """Partitions change places one by one; an empty one only takes the old one out."""
+        super()._finish_swap()
+        storage, outgoing = self._storage, f"{self._spare}/_outgoing"
+        if storage.exists(outgoing):
+            for name in list(storage.names(self._spare)):
+                if storage.exists(f"{self.path}/{name}"):
+                    storage.rename(f"{self.path}/{name}", f"{outgoing}/{name}")
+                if any(storage.names(f"{self._spare}/{name}")):
+                    storage.rename(f"{self._spare}/{name}", f"{self.path}/{name}")
+            storage.rename(outgoing, f"{self._spare}/_replaced")
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.column, self.derive()) if self.derive else rows
@@ -168,17 +218,10 @@ class DatedTable(Table):
         return self.dates_of(keys.rows) if self.exists() else []
 
     def _stored_folders(self, dates: Sequence[str]) -> list[str]:
-        stored = set(self._listing(self.path))
+        self._finish_swap()
+        stored = set(self._storage.names(self.path))
         return [self._folder(date) for date in dates if f"{self.column}={date}" in stored]
 
-    def _write_empty(self, date: str, like: DataFrame) -> None:
-        Table(self.spark, self._folder(date)).replace(like.drop(self.column).limit(0))
-
-    def _keep_schema(self, like: DataFrame) -> None:
-        """A partitioned write of no rows leaves no file, and so nothing to read a schema from."""
-        if not self.exists():
-            self._write_empty(NULL_PARTITION, like)
-
 
 class BatchTable(Table):
     """A stream's output with a folder per micro-batch, so that a replayed batch is stored once."""
@@ -186,8 +229,13 @@ class BatchTable(Table):
     def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one micro-batch in place of any earlier attempt at it, and return it as stored."""
         folder = f"{self.path}/batch_id={batch_id}"
-        Table(self.spark, folder).replace(rows)
+        self._write(rows, folder, "overwrite")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def read_before(self, batch_id: int, schema: str) -> DataFrame:
+        """Some columns of what earlier micro-batches stored."""
+        rows = super().read(f"{schema}, batch_id long")
+        return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         return super().read(schema).drop("batch_id")

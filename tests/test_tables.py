@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside import workspace
 from quayside.operators.keyset import KeySet
+from quayside.sources.storage import Storage
 from quayside.sources.tables import BatchTable, DatedTable
 from tests.compare import bag
 
@@ -67,6 +68,29 @@ def test_a_table_without_rows_keeps_its_columns(spark, table):
     assert table.read().isEmpty()
 
 
+@pytest.mark.parametrize("dates", [None, [str(MONDAY), str(TUESDAY)]])
+def test_a_write_that_throws_leaves_the_old_rows(spark, table, dates):
+    replace = table.replace if dates is None else lambda rows: table.replace_dates(dates, rows)
+    table.rebalance = False
+    new = spark.createDataFrame([("a", 0, MONDAY), ("z", 9, TUESDAY)], SCHEMA)
+    with pytest.raises(Exception, match="made-up fault"):
+        replace(new.where("assert_true(value > 0, 'made-up fault') IS NULL"))
+    assert bag(spark.read.parquet(table.path)) == bag(START)
+    replace(new)
+    assert bag(table.read().dropna()) == bag(new)
+
+
+@pytest.mark.parametrize("dates", [None, [str(MONDAY), str(TUESDAY)]])
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_stop_between_two_renames_is_made_good(spark, table, monkeypatch, dates, renames):
+    rename, allowed = Storage.rename, iter(range(renames))
+    new = spark.createDataFrame([("z", 9, TUESDAY)], SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Storage, "rename", lambda *names: (next(allowed), rename(*names)))
+        table.replace(new) if dates is None else table.replace_dates(dates, new)
+    assert bag(DatedTable(spark, table.path, "day").read().dropna()) == bag(new)
+
+
 def test_leftovers_of_a_stopped_write_are_no_table(spark, tmp_path):
     (tmp_path / "_temporary" / "0").mkdir(parents=True)
     assert not DatedTable(spark, str(tmp_path), "day").exists()
