@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from quayside.functions.times import STORED_TIME_FORMS, parse_time
 
 _SILVER = """
     bronze_row_id string, terminal_id string, snapshot_id string, snapshot_time timestamp_ntz,
@@ -40,9 +51,27 @@ SCHEMAS = {
 }
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Give the declared columns their declared types, and leave any others as they are.
+
+    Times and dates may be stored as text. What cannot be read, or is absent, becomes null.
+    """
+    stored = {field.name.lower(): field.dataType for field in rows.schema}
+    differing = (own for own in StructType.fromDDL(schema) if stored.get(own.name) != own.dataType)
+    return rows.withColumns({own.name: _converted(own, stored.get(own.name)) for own in differing})
+
+
+def _converted(field: StructField, stored: DataType | None) -> Column:
+    value = F.lit(None) if stored is None else F.col(field.name)
+    if stored == StringType() and field.dataType in (TimestampNTZType(), DateType()):
+        value = parse_time(F.trim(value), STORED_TIME_FORMS)
+    return value.try_cast(field.dataType)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the declared columns of ``<data_dir>/<name>.parquet``, whatever their stored types."""
+    rows = conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name])
+    return rows.select(StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
