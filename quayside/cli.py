@@ -10,26 +10,29 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.bronze import load_bronze
+from quayside.plans.catalog import publish_names
 from quayside.plans.export import export_gold
 from quayside.plans.gold import gold_contents
 from quayside.plans.hourly_run import Warehouse, hourly_run
 from quayside.plans.incremental import apply_batch, refresh_gold
 from quayside.plans.retraining import ModelRegistry
+from quayside.plans.screens import publish_screens
 from quayside.plans.silver import import_silver, load_silver
 from quayside.plans.staging import stage_files
-from quayside.plans.volume import VolumeTables, rebuild_volume
+from quayside.plans.volume import VolumeTables, rebuild_volume, retrain_volume
 from quayside.queries.catalogue import QUERIES
 from quayside.reports.dashboard import change_summary
+from quayside.reports.trace import changed_cells
 from quayside.session import build_session
 from quayside.sources.database import SETTINGS_PREFIX, Database
-from quayside.sources.inputs import read_input, read_inputs
+from quayside.sources.inputs import SCHEMAS, conform, read_input, read_inputs
 from quayside.sources.staged_folder import read_staged_folder
 from quayside.streaming import ingest, monitors
-from quayside.volume.forecast import VolumeHistory
 
 # Each streaming job with the static input tables that it needs.
 STREAMS = {
     "landing": (ingest.LandingFolderIngest, ("terminals",)),
+    "live": (ingest.FolderToAlerts, ("terminals", "column_maps")),
     "validation": (ingest.StagedValidation, ("staged_files", "terminals", "column_maps")),
     "alerts": (monitors.ChangeAlerts, ()),
     "schedule": (monitors.LiveSchedule, ()),
@@ -45,7 +48,9 @@ OPTIONS = {
     "rows": {"help": "Parquet table of typed schedule rows"},
     "run_time": {"type": datetime.fromisoformat, "help": "time of the load, by default now"},
     "day": {"type": date.fromisoformat, "help": "work day to publish, by default today"},
-    "full": {"action": "store_true", "help": "rebuild gold whole, not only the calls affected"},
+    "now": {"type": datetime.fromisoformat, "help": "time to report on"},
+    "time_forms": {"nargs": "+", "default": (), "help": "further ones, such as yyyy-MM-ddTHH:mm"},
+    "full": {"action": "store_true", "help": "offer all files again and rebuild gold whole"},
     "staged": {"help": "folder of Parquet files and their manifest.json, staged by another tool"},
     "statement": {"help": "text of the query"},
     "job": {"choices": STREAMS},
@@ -64,12 +69,12 @@ def run(
     run_time: datetime | None = None,
     day: date | None = None,
     full: bool = False,
+    time_forms: Sequence[str] = (),
 ) -> DataFrame:
     """Do the hourly run from landed files to gold, and count the changes that it found."""
     settings = read_inputs(spark, inputs, "terminals", "column_maps")
-    layers = Warehouse(spark, warehouse)
-    changes = hourly_run(landing, *settings, layers, run_time or datetime.now(), day, full)
-    return change_summary(changes)
+    layers, run_time = Warehouse(spark, warehouse), run_time or datetime.now()
+    return change_summary(hourly_run(landing, *settings, layers, run_time, day, full, time_forms))
 
 
 def stage(spark: SparkSession, landing: str, inputs: str, warehouse: str) -> DataFrame:
@@ -85,13 +90,27 @@ def load(
     warehouse: str,
     run_time: datetime | None = None,
     staged: str | None = None,
+    time_forms: Sequence[str] = (),
 ) -> None:
     """Load the staged files through bronze into silver and its error log."""
     layers, run_time = Warehouse(spark, warehouse), run_time or datetime.now()
     settings = read_inputs(spark, inputs, "terminals", "column_maps")
     offered = read_staged_folder(spark, staged) if staged else layers.staging.files_and_rows()
     load_bronze(*offered, layers.bronze, run_time)
-    load_silver(layers.bronze, *settings, layers.silver, run_time)
+    load_silver(layers.bronze, *settings, layers.silver, run_time, time_forms)
+
+
+def reprocess(
+    spark: SparkSession,
+    inputs: str,
+    warehouse: str,
+    run_time: datetime | None = None,
+    time_forms: Sequence[str] = (),
+) -> None:
+    """Derive silver and its error log anew from bronze; the next run takes that into gold."""
+    layers, run_time = Warehouse(spark, warehouse), run_time or datetime.now()
+    settings = read_inputs(spark, inputs, "terminals", "column_maps")
+    load_silver(layers.bronze, *settings, layers.silver, run_time, time_forms, again=True)
 
 
 def gold(spark: SparkSession, warehouse: str, day: date | None = None) -> DataFrame:
@@ -106,13 +125,13 @@ def seed(spark: SparkSession, rows: str, warehouse: str) -> None:
     silver = Warehouse(spark, warehouse).silver
     if silver.rows.exists():
         raise SystemExit(f"{silver.rows.path} already exists; use 'correct' to merge rows into it.")
-    import_silver(spark.read.parquet(rows), silver)
+    import_silver(_typed_rows(spark, rows), silver)
 
 
 def correct(spark: SparkSession, rows: str, warehouse: str, day: date | None = None) -> None:
     """Let late or corrected snapshots replace their rows in silver and gold."""
     layers = Warehouse(spark, warehouse)
-    apply_batch(spark.read.parquet(rows), layers.silver, layers.gold, day)
+    apply_batch(_typed_rows(spark, rows), layers.silver, layers.gold, day)
 
 
 def publish(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -122,8 +141,32 @@ def publish(spark: SparkSession, warehouse: str) -> DataFrame:
     return export_gold(Warehouse(spark, warehouse).gold, Database.from_session(spark))
 
 
+def dashboard(
+    spark: SparkSession,
+    inputs: str,
+    warehouse: str,
+    day: date | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Write every screen's report from stored gold, by default for the present."""
+    stored, terminals = Warehouse(spark, warehouse).gold, read_input(spark, inputs, "terminals")
+    return publish_screens(stored, terminals, f"{warehouse}/screens", day, now)
+
+
+def trace(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Show the raw cells behind the stored changes."""
+    layers = Warehouse(spark, warehouse)
+    return changed_cells(layers.gold.history.read(), layers.bronze.rows.read())
+
+
+def catalog(spark: SparkSession, warehouse: str) -> None:
+    """Enter the stored tables in the catalog, under the schemas bronze, silver and gold."""
+    publish_names(Warehouse(spark, warehouse))
+
+
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
-    """Run Spark SQL on the stored tables, such as gold_schedule_change_history."""
+    """Run Spark SQL on the stored tables, such as gold.gold_schedule_change_history."""
+    catalog(spark, warehouse)
     Warehouse(spark, warehouse).create_views()
     return spark.sql(statement)
 
@@ -139,8 +182,7 @@ def volume(spark: SparkSession, inputs: str, warehouse: str) -> DataFrame:
 def retrain(spark: SparkSession, warehouse: str) -> DataFrame:
     """Train a model version on the stored features, and forecast with each terminal's best."""
     tables = VolumeTables(spark, f"{warehouse}/volume")
-    registry = ModelRegistry(spark, f"{warehouse}/registry")
-    return registry.put_to_use(VolumeHistory.monthly(tables.features.read()), tables.forecast)
+    return retrain_volume(ModelRegistry(spark, f"{warehouse}/registry"), tables)
 
 
 def stream(
@@ -161,17 +203,33 @@ def stream(
 
 
 def query(
-    spark: SparkSession, name: str, inputs: str, output: str | None = None
+    spark: SparkSession,
+    name: str,
+    inputs: str,
+    output: str | None = None,
+    day: date | None = None,
+    now: datetime | None = None,
 ) -> DataFrame | None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[name](spark, inputs)
+    moments = {option: value for option, value in (("day", day), ("now", now)) if value}
+    for option in moments.keys() - inspect.signature(QUERIES[name]).parameters.keys():
+        raise SystemExit(f"{name} takes no --{option}.")
+    result = QUERIES[name](spark, inputs, **moments)
     if output is None:
         return result
     result.write.parquet(output)
     return None
 
 
-COMMANDS = (run, stage, load, gold, seed, correct, publish, sql, volume, retrain, stream, query)
+COMMANDS = (
+    *(run, stage, load, reprocess, gold, seed, correct),
+    *(dashboard, trace, catalog, publish, sql),
+    *(volume, retrain, stream, query),
+)
+
+
+def _typed_rows(spark: SparkSession, path: str) -> DataFrame:
+    return conform(spark.read.parquet(path), SCHEMAS["silver_schedule"])
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:

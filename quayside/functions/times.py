@@ -7,6 +7,8 @@ daylight-saving changes, so the helpers here use only zone-free arithmetic.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -29,6 +31,8 @@ TIME_FORMS = (
 # Stored tables may also hold times as ISO text, with a T and a fraction of a second.
 STORED_TIME_FORMS = (*TIME_FORMS, r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?")
 
+_PATTERN_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
+
 
 def wall_clock(moment: datetime) -> Column:
     """A literal time without zone."""
@@ -41,6 +45,26 @@ def parse_time(text: Column | str, forms: tuple[str, ...] = TIME_FORMS) -> Colum
     return F.when(readable, F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
 
 
+def parse_time_also(text: Column | str, patterns: Sequence[str]) -> Column:
+    """Like :func:`parse_time`, but try ``patterns`` in turn on text that it cannot read.
+
+    In a pattern, ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` stand for exactly so many
+    digits, and all else for itself. The last three may be left out and are then zero.
+    """
+    return F.coalesce(parse_time(text), *(_parse_pattern(text, pattern) for pattern in patterns))
+
+
+def _parse_pattern(text: Column | str, pattern: str) -> Column:
+    fields = _PATTERN_FIELD.findall(pattern)
+    if not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"The time pattern {pattern!r} lacks yyyy, MM or dd.")
+    digits = _PATTERN_FIELD.sub(lambda field: rf"(\d{{{len(field[0])}}})", re.escape(pattern))
+    groups = {field: f"${number}" for number, field in enumerate(fields, start=1)}
+    usual = _PATTERN_FIELD.sub(lambda field: groups.get(field[0], "00"), "yyyy-MM-dd HH:mm:ss")
+    whole = rf"\A{digits}\z"
+    return F.when(as_column(text).rlike(whole), parse_time(F.regexp_replace(text, whole, usual)))
+
+
 def time_text(time: Column | str) -> Column:
     """Write a time as ``yyyy-MM-dd HH:mm:ss``."""
     return F.substring_index(as_column(time).cast("string"), ".", 1)
@@ -87,9 +111,14 @@ def rounded_span(start: Column | str, end: Column | str, unit_seconds: int) -> C
     return (hundredths + F.signum(hundredths) / 2).cast("long") / 100
 
 
+def day_number(time: Column | str) -> Column:
+    """Number the calendar day that holds a date or time, counting from 1970-01-01."""
+    return F.unix_date(as_column(time).cast("date"))
+
+
 def hour_number(time: Column | str) -> Column:
     """Number the clock hour that holds ``time``, counting from 1970-01-01 00:00."""
-    return F.unix_date(as_column(time).cast("date")) * 24 + F.hour(time)
+    return day_number(time) * 24 + F.hour(time)
 
 
 def hour_start(number: Column | str) -> Column:

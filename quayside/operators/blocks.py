@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quayside.operators.keyset import fits_broadcast
+from quayside.operators.parallel import use_all_cores
 from quayside.workspace import materialize
 
 BLOCK_ROWS = 2048
@@ -23,7 +25,10 @@ EMPTY_ARRAY_MD5 = hashlib.md5(b"[]").hexdigest()
 
 
 def join_in_blocks(groups: DataFrame, rows: DataFrame, key: str, number: str) -> DataFrame:
-    """Give every row the columns of its group; ``groups`` has one row per ``key``."""
+    """Give every row the columns of its group; ``groups`` has one row per ``key``.
+
+    The groups are measured. Few are broadcast; many are repeated for each block and shuffled.
+    """
     return _blocks(groups, rows, key, number).drop("_block", "_last_block")
 
 
@@ -60,13 +65,13 @@ def json_array_md5(
 def _blocks(groups: DataFrame, rows: DataFrame, key: str, number: str) -> DataFrame:
     block = F.expr(f"greatest({number}, 0) DIV {BLOCK_ROWS}")
     long_groups = rows.where(F.col(number) >= BLOCK_ROWS).groupBy(key)
-    per_block = (
-        groups.join(long_groups.agg(F.max(block).alias("_last_block")), key, "left")
-        .fillna(0, ["_last_block"])
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), "_last_block")))
-    )
+    sized = groups.join(long_groups.agg(F.max(block).alias("_last_block")), key, "left")
+    sized, blocked = sized.fillna(0, ["_last_block"]), rows.withColumn("_block", block)
+    if fits_broadcast(groups):
+        return use_all_cores(blocked, key, "_block").join(F.broadcast(sized), key)
+    per_block = sized.withColumn("_block", F.explode(F.sequence(F.lit(0), "_last_block")))
     # Text compresses so well that Spark would broadcast the rows, leaving all work to few tasks.
-    return rows.withColumn("_block", block).join(per_block.hint("merge"), [key, "_block"])
+    return blocked.join(per_block.hint("merge"), [key, "_block"])
 
 
 def _md5_across_blocks(parts: DataFrame, key: str) -> DataFrame:

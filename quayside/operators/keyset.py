@@ -10,6 +10,12 @@ from quayside.workspace import materialize
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all of ``rows``, measured as JSON text, may be sent to every executor."""
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return rows.agg(size).first()[0] <= MAX_BROADCAST_BYTES
+
+
 class KeySet:
     """The distinct ``rows``, fixed at once, of which the columns ``on`` are the key.
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
-def use_all_cores(scan: DataFrame, by: str) -> DataFrame:
+def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
     """Spread a scan that has fewer partitions than there are cores; leave a larger one alone.
 
     Spark sizes scans by bytes, which says little about the cost of decoding or rewriting them.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, by)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *by)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

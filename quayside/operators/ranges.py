@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 4096
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+def explode_range(
+    rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each row for every integer ``name`` from ``first`` to ``last``, both included.
 
-    An empty range gives no row. Ranges unfold block by block, so that a departure mistyped by
-    centuries is streamed instead of being built as one array.
+    An empty range gives no row. Ranges unfold block by block. Where they may be of any length,
+    ``spread_by`` names the rows' key, and the blocks are dealt to all tasks before they unfold: a
+    departure mistyped by centuries then burdens no single one.
     """
-    blocks = F.when(first <= last, F.sequence(first, last, F.lit(BLOCK)))
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(BLOCK)))
+    blocks = rows.withColumn("_block", F.explode(starts))
+    if spread_by:
+        # Left to choose the number of tasks, Spark would go by the blocks' few bytes.
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        blocks = blocks.repartition(tasks, *spread_by, "_block")
     members = F.sequence("_block", F.least(F.col("_block") + (BLOCK - 1), last))
-    return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumn(name, F.explode(members))
-        .drop("_block")
-    )
+    return blocks.withColumn(name, F.explode(members)).drop("_block")

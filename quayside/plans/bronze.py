@@ -10,22 +10,19 @@ from pyspark.sql import functions as F
 from quayside.functions.times import time_text, wall_clock
 from quayside.operators.blocks import join_in_blocks
 from quayside.operators.parallel import run_together
-from quayside.plans.layers import Bronze
+from quayside.plans.layers import DELIVERY_SCHEMA, Bronze
 from quayside.schedule import lineage, wide
 from quayside.sources.tables import Table
 from quayside.workspace import materialize
 
 BRONZE_COLUMNS = (*lineage.LINEAGE_COLUMNS, "data_row_number", "ingested_at")
 
-_DELIVERY = ["snapshot_id", "file_hash"]
-
 
 def load_bronze(files: DataFrame, rows: DataFrame, bronze: Bronze, run_time: datetime) -> None:
     """Append the staged rows that bronze lacks, with lineage and one column per raw heading.
 
     Files whose names give no snapshot hour are recorded as rejected. Offering the same files again
-    changes neither table. Silver is made from ``raw_row_json``, which holds every cell, so nothing
-    is lost if the headings are too many for each to get a column.
+    changes no table.
     """
     run_together(
         files.sparkSession,
@@ -35,24 +32,19 @@ def load_bronze(files: DataFrame, rows: DataFrame, bronze: Bronze, run_time: dat
 
 
 def store_wide(files: DataFrame, rows: DataFrame, table: Table) -> None:
-    """Replace ``table`` by all staged rows, without lineage, with one column per raw heading.
-
-    If the headings are too many for a table, each row also keeps its own headings and cells.
-    """
-    identity, as_staged = ["file_id", "row_no"], ["column_names", "cells"]
-    columns = wide.stored_names(files, reserved=identity + as_staged)
-    keep = identity if len(columns) < wide.MAX_RAW_COLUMNS else identity + as_staged
-    placed = join_in_blocks(wide.with_cell_places(files, columns), rows, *identity)
-    table.replace(wide.widen(placed, keep, columns))
+    """Replace ``table`` by all staged rows, without lineage, with one column per raw heading."""
+    identity = ["file_id", "row_no"]
+    columns = wide.stored_names(files, reserved=identity)
+    per_file = wide.with_cell_places(files, columns).select("file_id", "cell_places")
+    table.replace(wide.widen(join_in_blocks(per_file, rows, *identity), identity, columns))
 
 
 def _append_rows(files: DataFrame, rows: DataFrame, bronze: Bronze, run_time: datetime) -> None:
-    wanted = materialize(lineage.deliveries(files, rows))
-    partly_stored = None
-    if bronze.rows.exists():
-        wanted, partly_stored = _not_yet_stored(wanted, bronze)
-        if wanted.isEmpty():
-            return
+    """The ledger of deliveries is written last, so a stopped append is finished by the next."""
+    ledger = bronze.deliveries.read(DELIVERY_SCHEMA)
+    wanted = materialize(lineage.deliveries(files, rows).join(ledger, lineage.DELIVERY, "anti"))
+    if bronze.rows.exists() and wanted.isEmpty():
+        return
 
     columns = _register_columns(wanted, bronze)
     stamped = lineage.with_lineage(wide.with_cell_places(wanted, columns), rows).withColumns(
@@ -62,24 +54,19 @@ def _append_rows(files: DataFrame, rows: DataFrame, bronze: Bronze, run_time: da
             "ingested_at": time_text(wall_clock(run_time)),
         }
     )
-    if partly_stored is not None:
-        stamped = stamped.join(partly_stored, partly_stored.columns, "left_anti")
-    bronze.rows.append(wide.widen(stamped, BRONZE_COLUMNS, columns))
-
-
-def _not_yet_stored(offered: DataFrame, bronze: Bronze) -> tuple[DataFrame, DataFrame | None]:
-    """The deliveries that bronze lacks rows of, and any rows of theirs that it does hold.
-
-    There are such rows only if an earlier append stopped in the middle of its commit.
-    """
-    row_identity = offered.select(*_DELIVERY, F.lit("").alias("source_row_number"))
-    stored = bronze.rows.read_dates(bronze.rows.dates_of(offered), like=row_identity)
-    counts = stored.groupBy(_DELIVERY).agg(F.count("*").alias("stored_rows"))
-    wanted = materialize(
-        offered.join(counts, _DELIVERY, "left").where("zeroifnull(stored_rows) < row_count")
-    )
-    begun = wanted.where(F.isnotnull("stored_rows"))
-    return wanted, None if begun.isEmpty() else stored.join(begun, _DELIVERY, "left_semi")
+    missing = _not_yet_stored(stamped, wanted, bronze)
+    bronze.rows.append(wide.widen(missing, BRONZE_COLUMNS, columns))
+    bronze.deliveries.append(wanted.select(ledger.columns))
+
+
+def _not_yet_stored(rows: DataFrame, deliveries: DataFrame, bronze: Bronze) -> DataFrame:
+    """The rows of ``deliveries`` without any that an append stored before it was stopped."""
+    if not bronze.rows.exists():
+        return rows
+    identity = rows.select(*lineage.DELIVERY, "source_row_number")
+    stored = bronze.rows.read_dates(bronze.rows.dates_of(deliveries), like=identity)
+    begun = stored.join(deliveries, lineage.DELIVERY, "left_semi")
+    return rows if begun.isEmpty() else rows.join(begun, begun.columns, "left_anti")
 
 
 def _register_columns(files: DataFrame, bronze: Bronze) -> dict[str, str]:

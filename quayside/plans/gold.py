@@ -1,7 +1,7 @@
 """Third job: rebuild the gold tables from the silver rows.
 
-Each ``publish_`` function replaces one table whole, leftovers of a stopped run included, and
-returns it as read back.
+Each ``publish_`` function replaces one table whole, or not at all if it fails, and returns it as
+read back.
 """
 
 from __future__ import annotations
@@ -9,12 +9,12 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.parallel import run_together, use_all_cores
 from quayside.plans.layers import Gold, stamped
-from quayside.schedule.changes import change_history
+from quayside.schedule.changes import HISTORY_COLUMNS, STORED_HISTORY_COLUMNS, change_history
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, day_schedule, integrate, latest_calls
 from quayside.schedule.workload import hourly_workload
 from quayside.sources.tables import Table
@@ -34,12 +34,25 @@ def publish_integrated(silver_rows: DataFrame, gold: Gold) -> DataFrame:
 
 def publish_history(integrated: DataFrame, gold: Gold) -> DataFrame:
     """New and changed calls, in load order."""
-    return publish(change_history(integrated), gold.history)
+    history = change_history(integrated, STORED_HISTORY_COLUMNS)
+    return publish(history, gold.history).select(HISTORY_COLUMNS)
 
 
 def publish_calls(integrated: DataFrame, gold: Gold) -> DataFrame:
     """The latest row of every call."""
-    return publish(latest_calls(integrated.select(INTEGRATED_COLUMNS)), gold.calls)
+    calls = publish(latest_calls(integrated.select(INTEGRATED_COLUMNS)), gold.calls)
+    gold.call_spans.replace(call_spans(calls))
+    return calls
+
+
+def call_spans(calls: DataFrame) -> DataFrame:
+    """Per ``eta_work_date``, the last ``etd``."""
+    return calls.groupBy("eta_work_date").agg(F.max("etd").alias("etd"))
+
+
+def snapshot_days(integrated: DataFrame) -> DataFrame:
+    """The work dates that each snapshot lists."""
+    return integrated.select("snapshot_id", "eta_work_date").distinct()
 
 
 def publish_hourly(calls: DataFrame, gold: Gold) -> DataFrame:
@@ -52,9 +65,9 @@ def publish_today(integrated: DataFrame, gold: Gold, day: date | None = None) ->
     return publish(day_schedule(integrated, day), gold.today).orderBy("terminal_id", "eta")
 
 
-def rebuild_gold(silver_table: Table, gold: Gold, day: date | None = None) -> None:
+def rebuild_gold(silver_rows: DataFrame, gold: Gold, day: date | None = None) -> None:
     """Replace all gold tables. Silver is read once, so they all describe one state of it."""
-    integrated = publish_integrated(silver_table.read(), gold)
+    integrated = publish_integrated(silver_rows, gold)
 
     def from_latest_calls() -> None:
         calls = publish_calls(integrated, gold)
@@ -62,7 +75,12 @@ def rebuild_gold(silver_table: Table, gold: Gold, day: date | None = None) -> No
             gold.spark, lambda: publish_hourly(calls, gold), lambda: publish_today(calls, gold, day)
         )
 
-    run_together(gold.spark, lambda: publish_history(integrated, gold), from_latest_calls)
+    run_together(
+        gold.spark,
+        lambda: publish_history(integrated, gold),
+        lambda: gold.snapshot_days.replace(snapshot_days(integrated)),
+        from_latest_calls,
+    )
 
 
 def gold_contents(gold: Gold) -> DataFrame:
@@ -81,3 +99,26 @@ def gold_contents(gold: Gold) -> DataFrame:
 
     reports = (contents(name, table.read()) for name, table in gold.published().items())
     return reduce(DataFrame.union, reports)
+
+
+def gold_by_date(gold: Gold) -> DataFrame:
+    """Per stored dashboard table, terminal, work date and kind of change: rows, work, last load."""
+
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        def either(*names: str) -> Column:
+            return F.col(next(name for name in names if name in rows.columns))
+
+        day = F.coalesce(either("eta_work_date", "work_date").cast("string"), F.lit("UNKNOWN_DATE"))
+        detail = F.col("change_detail") if "change_detail" in rows.columns else F.lit("all")
+        workload = either("total_workload", "estimated_hourly_workload").cast("decimal(24, 2)")
+        loaded_at = either("parsed_at", "current_parsed_at", "latest_parsed_at")
+        keys = {"table_name": F.lit(name), "row_date": day, "detail": detail}
+        groups = rows.withColumns(keys).groupBy("table_name", "terminal_id", "row_date", "detail")
+        return groups.agg(
+            F.count("*").alias("row_count"),
+            F.sum(workload).cast("double").alias("workload"),
+            F.max(loaded_at).alias("last_parsed_at"),
+        )
+
+    reports = (summary(name, table.read()) for name, table in gold.published().items())
+    return reduce(DataFrame.union, reports)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.bronze import load_bronze
-from quayside.plans.incremental import refresh_gold
+from quayside.plans.incremental import history_of, refresh_gold
 from quayside.plans.layers import Bronze, Gold, Silver
 from quayside.plans.silver import load_silver, loaded_snapshots
-from quayside.plans.staging import Staging, stage_files
+from quayside.plans.staging import Staging, new_files_staged
 
 
 class Warehouse:
     """All layers, side by side under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
         self.staging = Staging(spark, f"{folder}/staging")
         self.bronze = Bronze(spark, f"{folder}/bronze")
         self.silver = Silver(spark, f"{folder}/silver")
@@ -38,16 +41,16 @@ def hourly_run(
     run_time: datetime,
     day: date | None = None,
     full: bool = False,
+    time_forms: Sequence[str] = (),
 ) -> DataFrame:
     """Load what has landed, update gold, and return the history rows that this run brought.
 
-    Gold is rebuilt whole if ``full`` is set, and otherwise only for the calls affected. Every step
-    can be repeated, so a failed run is simply started again with the same ``run_time``.
+    Only new files are staged, and gold is updated only for the calls that they affect. With
+    ``full``, every file is offered again and gold is rebuilt whole. Every step can be repeated, so
+    a failed run is simply started again with the same ``run_time``.
     """
-    stage_files(landing, terminals, warehouse.staging)
-    load_bronze(*warehouse.staging.files_and_rows(), warehouse.bronze, run_time)
-    load_silver(warehouse.bronze, terminals, column_maps, warehouse.silver, run_time)
+    with new_files_staged(landing, terminals, warehouse.staging, again=full) as (files, rows):
+        load_bronze(files, rows, warehouse.bronze, run_time)
+    load_silver(warehouse.bronze, terminals, column_maps, warehouse.silver, run_time, time_forms)
     refresh_gold(warehouse.silver, warehouse.gold, day, full)
-
-    loaded = loaded_snapshots(warehouse.silver, run_time)
-    return loaded.select_from(warehouse.gold.history.read(), "current_snapshot_id")
+    return history_of(loaded_snapshots(warehouse.silver, run_time), warehouse.gold)

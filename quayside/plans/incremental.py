@@ -1,6 +1,6 @@
 """Bring stored gold tables up to date, working only on the calls that new snapshots affect.
 
-The tables end up as a full rebuild would leave them.
+Only the partitions of those calls are read, and the tables end up as a full rebuild leaves them.
 """
 
 from __future__ import annotations
@@ -11,21 +11,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.times import hours
-from quayside.operators.joins import look_up
+from quayside.functions.times import day_number
 from quayside.operators.keyset import KeySet
 from quayside.operators.parallel import run_together
-from quayside.plans.gold import publish_today, rebuild_gold
+from quayside.operators.ranges import explode_range
+from quayside.plans.gold import call_spans, publish_today, rebuild_gold, snapshot_days
 from quayside.plans.layers import LOAD_SCHEMA, Gold, Silver, stamped
 from quayside.plans.silver import batch_snapshots
-from quayside.schedule.changes import change_history
+from quayside.schedule.changes import STORED_HISTORY_COLUMNS, change_history
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate, latest_calls
 from quayside.schedule.standard import SILVER_SCHEMA, with_derived_columns
 from quayside.schedule.validation import error_log_rows
-from quayside.schedule.workload import call_hours, sum_hours
+from quayside.schedule.workload import call_hours, calls_in_hours, sum_hours
 from quayside.workspace import materialize
 
 _HOUR = ("terminal_id", "work_hour")
+_SPAN_SCHEMA = "eta_work_date date, etd timestamp_ntz"
 
 
 def refresh_gold(silver: Silver, gold: Gold, day: date | None = None, full: bool = False) -> None:
@@ -35,49 +36,51 @@ def refresh_gold(silver: Silver, gold: Gold, day: date | None = None, full: bool
     and otherwise written last, so a stopped refresh is finished by the next.
     """
     loads, taken_in = silver.loads.read(LOAD_SCHEMA), gold.loads.read(LOAD_SCHEMA)
-    if full or taken_in.isEmpty():
+    if full or taken_in.isEmpty() or not gold.snapshot_days.exists():
         if gold.loads.exists():
             gold.loads.replace(loads.limit(0))
-        rebuild_gold(silver.rows, gold, day)
+        rebuild_gold(silver.rows.read(), gold, day)
         gold.loads.replace(loads)
         return
 
     snapshots = KeySet(loads.join(taken_in, loads.columns, "left_anti"), "snapshot_id")
     if snapshots.count == 0:
-        publish_today(gold.calls.read(), gold, day)
+        _renew_today(gold, day)
         return
 
     shape = gold.spark.createDataFrame([], SILVER_SCHEMA)
-    replaced = snapshots.select_from(gold.integrated.read())
-    added = integrate(silver.rows.read_keys(snapshots, like=shape))
-    _update_gold(snapshots, replaced, added, silver, gold, day)
+    added = integrate(silver.rows.read_keys(snapshots, like=shape)).select(INTEGRATED_COLUMNS)
+    listed = KeySet(gold.snapshot_days.read_keys(snapshots, snapshot_days(added)), "snapshot_id")
+    _update_gold(snapshots, gold.integrated.read_keys(listed, like=added), added, gold, day)
     gold.loads.append(snapshots.rows)
 
 
+def history_of(snapshots: KeySet, gold: Gold) -> DataFrame:
+    """The stored history rows that some snapshots brought."""
+    days = gold.snapshot_days.read_keys(snapshots)
+    renamed = days.withColumnRenamed("snapshot_id", "current_snapshot_id")
+    return gold.history.read_keys(KeySet(renamed, "current_snapshot_id"))
+
+
 def apply_batch(batch: DataFrame, silver: Silver, gold: Gold, day: date | None = None) -> None:
-    """Replace the batch's snapshots in silver, and update whichever derived tables are stored.
+    """Replace the batch's snapshots in silver, and in the integrated table and those made from it.
 
     Silver is written last, because it is the record of which calls the replaced rows belonged to:
     a stopped run can be started again.
     """
     snapshots = batch_snapshots(batch)
-    replaced = integrate(silver.rows.read_keys(snapshots, like=batch))
-    _update_gold(snapshots, replaced, integrate(batch), silver, gold, day)
+    if gold.integrated.exists():
+        replaced = integrate(silver.rows.read_keys(snapshots, like=batch))
+        _update_gold(snapshots, replaced, integrate(batch).select(INTEGRATED_COLUMNS), gold, day)
     if silver.error_log.exists():
         silver.error_log.replace_keys(snapshots, error_log_rows(batch))
     silver.rows.replace_keys(snapshots, with_derived_columns(batch))
 
 
 def _update_gold(
-    snapshots: KeySet,
-    replaced: DataFrame,
-    added: DataFrame,
-    silver: Silver,
-    gold: Gold,
-    day: date | None,
+    snapshots: KeySet, replaced: DataFrame, added: DataFrame, gold: Gold, day: date | None
 ) -> None:
     """Work out anew the calls of the ``replaced`` and ``added`` rows of ``snapshots``."""
-    added = added.select(INTEGRATED_COLUMNS)
     replaced = materialize(replaced.select("gold_key", "eta_work_date", "snapshot_id").distinct())
     calls = _dated_keys("gold_key", replaced, added)
 
@@ -85,11 +88,11 @@ def _update_gold(
     past = gold.calls.read_keys(calls, like=added)
     only_continues = gold.calls.exists() and replaced.isEmpty() and _loaded_after(added, past)
     if not only_continues:
-        past = snapshots.remove_from(_all_rows_of(calls, added, silver, gold))
+        past = snapshots.remove_from(gold.integrated.read_keys(calls, like=added))
     rows = materialize(past.unionByName(added))
 
     def update_history() -> None:
-        history = change_history(rows)
+        history = change_history(rows, STORED_HISTORY_COLUMNS)
         if only_continues:
             renamed = added.withColumnRenamed("snapshot_id", "current_snapshot_id")
             new = _dated_keys("current_snapshot_id", renamed)
@@ -98,12 +101,13 @@ def _update_gold(
             gold.history.replace_keys(calls, stamped(history))
 
     updates = {
+        gold.snapshot_days: lambda: gold.snapshot_days.append(snapshot_days(added)),
         gold.history: update_history,
         gold.calls: lambda: update_calls(calls, materialize(latest_calls(rows)), gold),
     }
     run_together(gold.spark, *(update for table, update in updates.items() if table.exists()))
     if gold.today.exists():
-        publish_today(gold.calls.read(), gold, day)
+        _renew_today(gold, day)
     if gold.integrated.exists():
         gold.integrated.replace_keys(_dated_keys("snapshot_id", replaced, added), stamped(added))
 
@@ -118,10 +122,9 @@ def _loaded_after(added: DataFrame, earlier: DataFrame) -> bool:
     return earlier.where(F.col("parsed_at") >= added.agg(F.min("parsed_at")).scalar()).isEmpty()
 
 
-def _all_rows_of(calls: KeySet, like: DataFrame, silver: Silver, gold: Gold) -> DataFrame:
-    if gold.integrated.exists():
-        return gold.integrated.read_keys(calls, like)
-    return calls.select_from(integrate(silver.rows.read()).select(like.columns))
+def _renew_today(gold: Gold, day: date | None) -> None:
+    day = day or gold.spark.sql("SELECT current_date()").first()[0]
+    publish_today(gold.calls.read_dates([day.isoformat()]), gold, day)
 
 
 def update_calls(calls: KeySet, current: DataFrame, gold: Gold) -> None:
@@ -130,20 +133,26 @@ def update_calls(calls: KeySet, current: DataFrame, gold: Gold) -> None:
     A call without a row in ``current`` is removed. The hours are written first, since only the
     stored calls tell which hours they used to cover.
     """
+    known = (gold.call_spans if gold.call_spans.exists() else gold.calls).read(_SPAN_SCHEMA)
+    gold.call_spans.replace(call_spans(known.unionByName(current.select(known.columns))))
     if not gold.calls.exists():
         gold.hourly.replace(stamped(sum_hours(call_hours(current))))
         gold.calls.replace(stamped(current))
         return
 
-    stored = gold.calls.read().select(current.columns)
-    previous = calls.select_from(stored)
+    previous = gold.calls.read_keys(calls, like=current)
     altered = previous.unionByName(current).groupBy(current.columns).count().where("count = 1")
     stale = KeySet(call_hours(altered).select(*_HOUR), *_HOUR)
 
-    spans = stale.rows.groupBy("terminal_id").agg(
-        F.min("work_hour").alias("since"), (F.max("work_hour") + hours(1)).alias("until")
-    )
-    all_calls = calls.remove_from(stored).unionByName(current)
-    nearby = look_up(all_calls, spans, ["terminal_id"]).where("etd >= since AND eta < until")
-    gold.hourly.replace_keys(stale, stamped(sum_hours(stale.select_from(call_hours(nearby)))))
+    nearby = gold.calls.read_dates(_dates_reaching(stale.rows, gold), like=current)
+    in_stale_hours = calls_in_hours(calls.remove_from(nearby).unionByName(current), stale.rows)
+    gold.hourly.replace_keys(stale, stamped(sum_hours(in_stale_hours)))
     gold.calls.replace_keys(calls, stamped(current))
+
+
+def _dates_reaching(hours: DataFrame, gold: Gold) -> list[str]:
+    """The work dates whose calls may lie alongside in any of the ``hours``."""
+    spans = gold.call_spans.read(_SPAN_SCHEMA)
+    days = explode_range(spans, day_number("eta_work_date"), day_number("etd"), "day")
+    wanted = hours.select(day_number("work_hour").alias("day")).distinct()
+    return gold.calls.dates_of(days.join(wanted, "day", "left_semi"))

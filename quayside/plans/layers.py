@@ -6,25 +6,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.file_names import snapshot_date
-from quayside.functions.times import month_of
+from quayside.functions.times import month_number
 from quayside.sources.tables import DatedTable, Table
 
 # A finished load of one snapshot: how many rows bronze held of it, and when it was loaded.
 LOAD_SCHEMA = "snapshot_id string, bronze_rows long, parsed_at timestamp_ntz"
 
+# A delivery whose rows are all in bronze.
+DELIVERY_SCHEMA = """
+    snapshot_id string, file_hash string, terminal_id string, row_count long,
+    column_names array<string>
+"""
+
+# Months take turns in so many folders, so a departure mistyped by centuries makes no more of them.
+MONTH_SLOTS = 36
+
 
 def _snapshot_date() -> Column:
     # Taken from the id itself, so that a snapshot's old and new rows always share a partition.
     return snapshot_date("snapshot_id")
 
 
-def _work_month() -> Column:
-    return month_of("work_hour")
+def _month_slot() -> Column:
+    return F.pmod(month_number("work_hour"), MONTH_SLOTS)
 
 
-def call_table(spark: SparkSession, path: str, rebalance: bool = True) -> DatedTable:
+def call_table(spark: SparkSession, path: str) -> DatedTable:
     """A table of calls. A ``gold_key`` ends in its work date, so a call keeps its partition."""
-    return DatedTable(spark, path, "eta_work_date", rebalance=rebalance)
+    return DatedTable(spark, path, "eta_work_date")
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -33,7 +42,7 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 
 class Bronze:
-    """Raw rows with their lineage, only ever appended to, and the list of their raw columns."""
+    """Raw rows with their lineage, only ever appended to, and lists of deliveries and headings."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.rows = DatedTable(
@@ -44,6 +53,7 @@ class Bronze:
             evolving=True,
             rebalance=False,
         )
+        self.deliveries = Table(spark, f"{folder}/bronze_deliveries")
         self.raw_columns = Table(spark, f"{folder}/bronze_raw_columns")
         self.rejected = Table(spark, f"{folder}/bronze_rejected_files")
 
@@ -67,24 +77,26 @@ class Silver:
 
 
 class Gold:
-    """The four tables that dashboards read, and two that help to keep them up to date.
+    """The four tables that dashboards read, and four that let an update find what it affects.
 
-    ``calls`` holds the latest state of every call, and ``loads`` the silver loads taken in so far.
+    ``calls`` holds the latest state of every call, ``call_spans`` the last departure among the
+    calls of each work date, ``snapshot_days`` the work dates that each snapshot has listed, and
+    ``loads`` the silver loads taken in so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.integrated = call_table(spark, f"{folder}/gold_integrated_schedule", rebalance=False)
+        self.integrated = call_table(spark, f"{folder}/gold_integrated_schedule")
         self.history = call_table(spark, f"{folder}/gold_schedule_change_history")
         self.hourly = DatedTable(
-            spark,
-            f"{folder}/gold_hourly_terminal_workload",
-            "work_month",
-            _work_month,
-            rebalance=False,
+            spark, f"{folder}/gold_hourly_terminal_workload", "month_slot", _month_slot
         )
         self.today = Table(spark, f"{folder}/gold_today_terminal_schedule")
         self.calls = call_table(spark, f"{folder}/gold_latest_calls")
+        self.call_spans = Table(spark, f"{folder}/gold_call_spans")
+        self.snapshot_days = DatedTable(
+            spark, f"{folder}/gold_snapshot_days", "snapshot_date", _snapshot_date
+        )
         self.loads = Table(spark, f"{folder}/gold_loads")
 
     def published(self) -> dict[str, Table]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from quayside.functions.times import wall_clock
 from quayside.operators.keyset import KeySet
 from quayside.operators.parallel import use_all_cores
-from quayside.plans.layers import LOAD_SCHEMA, Bronze, Silver
-from quayside.schedule.lineage import LINEAGE_COLUMNS, with_raw_cells
+from quayside.plans.layers import DELIVERY_SCHEMA, LOAD_SCHEMA, Bronze, Silver
+from quayside.schedule.lineage import LINEAGE_COLUMNS
+from quayside.schedule.mapping import map_bronze_rows
 from quayside.schedule.standard import silver_rows, to_silver_schema, with_derived_columns
 from quayside.schedule.validation import error_log_rows
 
@@ -20,22 +22,34 @@ _LINEAGE_SCHEMA = ", ".join(f"{name} string" for name in LINEAGE_COLUMNS)
 
 
 def load_silver(
-    bronze: Bronze, terminals: DataFrame, column_maps: DataFrame, silver: Silver, run_time: datetime
+    bronze: Bronze,
+    terminals: DataFrame,
+    column_maps: DataFrame,
+    silver: Silver,
+    run_time: datetime,
+    time_forms: Sequence[str] = (),
+    again: bool = False,
 ) -> None:
     """Standardise the snapshots that have bronze rows not yet in silver, and replace them there.
 
-    What is left to do follows from the stored tables alone, and the ledger is written last, so a
-    run that stopped at any point is finished by running this again. Invalid rows stay in silver
-    and are also logged.
+    With ``again``, all of bronze is reprocessed, as after a change of the maps or with further
+    ``time_forms`` (see :func:`quayside.functions.times.parse_time_also`).
+
+    What is left to do follows from two small ledgers, and silver's is written last, so a run that
+    stopped at any point is finished by repeating it. Invalid rows stay in silver and are logged.
     """
-    lineage = bronze.rows.read(_LINEAGE_SCHEMA)
-    pending = KeySet(pending_snapshots(lineage, silver), _SNAPSHOT)
+    deliveries, loads = bronze.deliveries.read(DELIVERY_SCHEMA), silver.loads.read(LOAD_SCHEMA)
+    # Bronze only grows, so a snapshot's row count is its version.
+    versions = deliveries.groupBy(_SNAPSHOT).agg(F.sum("row_count").alias("bronze_rows"))
+    wanted = versions if again else versions.join(loads, versions.columns, "left_anti")
+    pending = KeySet(wanted, _SNAPSHOT)
     if pending.count == 0 and silver.loads.exists():
         return
 
     dates = bronze.rows.dates_of(pending.rows)
-    raw = pending.select_from(bronze.rows.read_dates(dates, like=lineage))
-    typed = silver_rows(with_raw_cells(raw), terminals, column_maps, run_time)
+    raw = bronze.rows.read_dates(dates, loads.sparkSession.createDataFrame([], _LINEAGE_SCHEMA))
+    text = map_bronze_rows(pending.select_from(deliveries), raw, terminals, column_maps)
+    typed = silver_rows(text, wall_clock(run_time), time_forms)
     silver.rows.replace_keys(pending, typed)
 
     stored = pending.select_from(silver.rows.read_dates(dates, like=typed))
@@ -43,15 +57,6 @@ def load_silver(
     silver.loads.append(pending.rows.withColumn("parsed_at", wall_clock(run_time)))
 
 
-def pending_snapshots(bronze_rows: DataFrame, silver: Silver) -> DataFrame:
-    """The snapshots that bronze has gained rows for since they were last loaded.
-
-    Bronze only grows, so a snapshot's row count is its version.
-    """
-    versions = bronze_rows.groupBy(_SNAPSHOT).agg(F.count("*").alias("bronze_rows"))
-    return versions.join(silver.loads.read(LOAD_SCHEMA), versions.columns, "left_anti")
-
-
 def loaded_snapshots(silver: Silver, run_time: datetime) -> KeySet:
     """The snapshots that the run of ``run_time`` loaded."""
     loads = silver.loads.read(LOAD_SCHEMA)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.file_names import is_schedule_file
+from quayside.operators.keyset import KeySet
 from quayside.operators.parallel import run_together
 from quayside.schedule import headers
 from quayside.sources.landing import landed_files
@@ -22,7 +27,8 @@ class Staging:
     """The staged form of one landing folder.
 
     The manifest is JSON: one line per file under ``manifest/entries``, and the file count under
-    ``manifest/summary``, which is written last.
+    ``manifest/summary``, which is written last. ``seen`` outlasts each staging: it lists every file
+    that a run has dealt with, and the reason if it was rejected.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,6 +36,7 @@ class Staging:
         self.folder = folder
         self.rows = Table(spark, f"{folder}/staged_rows")
         self.rejected = Table(spark, f"{folder}/rejected_files")
+        self.seen = Table(spark, f"{folder}/seen_files")
         self.entries_path = f"{folder}/manifest/entries"
         self.summary_path = f"{folder}/manifest/summary"
 
@@ -70,3 +77,24 @@ def stage_files(landing: str | DataFrame, terminals: DataFrame, staging: Staging
     summary = staging.manifest().agg(F.count("*").alias("file_count"))
     summary.write.json(staging.summary_path, mode="overwrite")
     return staging.manifest()
+
+
+@contextmanager
+def new_files_staged(
+    landing: str | DataFrame, terminals: DataFrame, staging: Staging, again: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Stage the files whose name and time of change are new, or all ``again``, for a load.
+
+    They count as seen once the block has ended well. Older files are listed but not opened.
+    """
+    listed = landed_files(staging.spark, landing).select(
+        "file_name", F.col("modified_at").cast("string")
+    )
+    seen = staging.seen.read("file_name string, modified_at string")
+    new = KeySet(listed if again else listed.subtract(seen), "file_name")
+    # Empty files have no known time, and are found whatever time is asked for.
+    since = new.rows.agg(F.min("modified_at")).first()[0] or date.max.isoformat()
+    stage_files(new.select_from(landed_files(staging.spark, landing, since)), terminals, staging)
+    yield staging.files_and_rows()
+    reasons = staging.rejected.read("file_name string, reason string")
+    staging.seen.append(new.rows.join(reasons, "file_name", "left"))

@@ -6,11 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans.gold import publish
-from quayside.queries.defaults import LOOK_BACK_TO, integrated_rows
-from quayside.reports import calls, snapshots
+from quayside.plans.gold import publish, publish_history
+from quayside.queries.defaults import LOOK_BACK_TO, integrated_rows, loaded_warehouse
+from quayside.reports import calls, snapshots, trace
 from quayside.schedule import changes
-from quayside.schedule.integrated import PUBLISH_ORDER
+from quayside.schedule.integrated import PUBLISH_ORDER, integrate
 from quayside.sources.inputs import read_input
 from quayside.sources.tables import Table
 from quayside.workspace import new_folder
@@ -80,3 +80,10 @@ def carrier_schedule_reliability(
 def call_identity_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the keys that one real call went by as its date slipped or its name was filled in."""
     return calls.linked_calls(integrated_rows(spark, data_dir))
+
+
+def change_source_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each change among the staged files to its two raw rows and the cells that differ."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    publish_history(integrate(warehouse.silver.rows.read()), warehouse.gold)
+    return trace.changed_cells(warehouse.gold.history.read(), warehouse.bronze.rows.read())

@@ -1,7 +1,16 @@
 """DuckDB statements of the queries that follow calls through the snapshots."""
 
-from quayside.queries.gold_sql import CHANGES_OF, INTEGRATED, NEWEST_CALLS, PUBLISH_ORDER, WATCHED
-from quayside.queries.silver_sql import WORK_DATE
+from quayside.queries.bronze_sql import STAGING_TO_BRONZE
+from quayside.queries.gold_sql import (
+    CHANGES_OF,
+    INTEGRATED,
+    INTEGRATED_OF,
+    LOAD_ORDER,
+    NEWEST_CALLS,
+    PUBLISH_ORDER,
+    WATCHED,
+)
+from quayside.queries.silver_sql import BRONZE_TO_SILVER, WORK_DATE
 
 _IS_STRONG = "gold_key_type IN ('mother_vessel', 'vessel_name', 'sun_vessel')"
 _STRONG = f"SELECT * FROM ({INTEGRATED}) WHERE {_IS_STRONG}"
@@ -175,3 +184,28 @@ SELECT gold_key, min(other) AS call_group, count(*) AS group_size,
 FROM reached
 GROUP BY gold_key
 """
+
+_LOADED = INTEGRATED_OF.format(silver=f"({BRONZE_TO_SILVER})")
+
+CHANGE_SOURCE_TRACE = f"""
+WITH raw AS (
+    SELECT bronze_row_id, row_hash, source_file_name, downloaded_at, column_names, cells
+    FROM ({STAGING_TO_BRONZE}) JOIN staged_files USING (file_id) JOIN staged_rows USING (file_id)
+    WHERE row_no::VARCHAR = source_row_number
+    QUALIFY row_number() OVER (PARTITION BY bronze_row_id, row_hash ORDER BY source_file_name) = 1
+), pairs AS (
+    SELECT gold_key, change_detail, newer, older,
+           unnest(list_distinct(older.column_names || newer.column_names)) AS raw_name
+    FROM ({CHANGES_OF.format(rows=_LOADED, order=LOAD_ORDER)})
+    JOIN raw newer USING (bronze_row_id, row_hash)
+    JOIN raw older
+        ON older.bronze_row_id = earlier.bronze_row_id AND older.row_hash = earlier.row_hash
+)
+SELECT newer.bronze_row_id, newer.row_hash, raw_name, gold_key, change_detail, newer.downloaded_at,
+       older.bronze_row_id AS prev_bronze_row_id, newer.source_file_name,
+       older.source_file_name AS prev_source_file_name,
+       older.cells[list_position(older.column_names, raw_name)] AS old_cell,
+       newer.cells[list_position(newer.column_names, raw_name)] AS new_cell
+FROM pairs
+WHERE old_cell IS DISTINCT FROM new_cell
+"""

@@ -7,12 +7,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.queries.defaults import DAY, NOW, integrated_rows
+from quayside.plans.screens import publish_screens
+from quayside.queries.defaults import DAY, NOW, integrated_rows, rebuilt_gold
 from quayside.reports import berths, dashboard
-from quayside.schedule.changes import change_history, history_of_day
+from quayside.schedule.changes import change_history, condensed_around, history_of_day
 from quayside.schedule.integrated import day_schedule, latest_calls
 from quayside.schedule.workload import hourly_workload
 from quayside.sources.inputs import read_input
+from quayside.workspace import new_folder
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +34,9 @@ def dashboard_counts(
     spark: SparkSession, data_dir: str, now: datetime = NOW, day: date = DAY
 ) -> DataFrame:
     """Count per terminal the calls due today, alongside and due soon, and today's changes."""
-    integrated = integrated_rows(spark, data_dir)
-    history = history_of_day(integrated, day, dashboard.COUNTER_INPUT)
-    return dashboard.counters(integrated, latest_calls(integrated), history, now, day)
+    rows = condensed_around(integrated_rows(spark, data_dir), day, ["eta_work_date"])
+    history = history_of_day(rows, day, dashboard.COUNTER_INPUT)
+    return dashboard.counters(rows, latest_calls(rows), history, now, day)
 
 
 def current_work_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -59,8 +61,8 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_priority_board(spark: SparkSession, data_dir: str, day: date = DAY) -> DataFrame:
     """Rank the calls that changed on a day by their most urgent change."""
-    history = history_of_day(integrated_rows(spark, data_dir), day, dashboard.BOARD_INPUT)
-    return dashboard.priority_board(history, day)
+    rows = condensed_around(integrated_rows(spark, data_dir), day, dashboard.BOARD_INPUT)
+    return dashboard.priority_board(history_of_day(rows, day, dashboard.BOARD_INPUT), day)
 
 
 def daily_terminal_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +95,14 @@ def berth_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def berth_occupancy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many hours of each work day every berth is planned to be occupied."""
     return berths.daily_occupancy(_calls(spark, data_dir))
+
+
+def gold_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = datetime(2026, 6, 30, 11, 30),
+    day: date = date(2026, 6, 30),
+) -> DataFrame:
+    """Store gold, write every screen's report from it, and return each terminal's overview."""
+    gold, terminals = rebuilt_gold(spark, data_dir), read_input(spark, data_dir, "terminals")
+    return publish_screens(gold, terminals, new_folder(spark, "screens"), day, now)

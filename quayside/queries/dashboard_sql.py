@@ -143,3 +143,26 @@ SELECT terminal_id, berth, work_date, count(*) AS calls,
 FROM covered
 GROUP BY terminal_id, berth, work_date
 """
+
+
+def _the_day_before(statement: str) -> str:
+    late_morning = statement.replace(_NOW, "TIMESTAMP '2026-06-30 11:30:00'")
+    return late_morning.replace("DATE '2026-07-01'", "DATE '2026-06-30'")
+
+
+GOLD_TO_DASHBOARD = _the_day_before(f"""
+WITH board AS ({CHANGE_PRIORITY_BOARD}), status AS ({CURRENT_WORK_STATUS}),
+     shares AS ({TERMINAL_WORKLOAD_SHARE}), top AS ({TOP_VESSELS_BY_WORKLOAD}),
+     daily AS ({DAILY_TERMINAL_WORKLOAD})
+SELECT *,
+       (SELECT gold_key FROM board WHERE terminal_id = c.terminal_id AND board_rank = 1)
+           AS first_change_key,
+       (SELECT coalesce(sum(remaining_moves), 0) FROM status WHERE terminal_id = c.terminal_id)
+           AS remaining_moves,
+       coalesce((SELECT share FROM shares WHERE terminal_id = c.terminal_id), 0) AS share,
+       (SELECT count(*) FROM top WHERE terminal_id = c.terminal_id) AS top_calls,
+       coalesce((SELECT daily_estimated_workload FROM daily
+                 WHERE terminal_id = c.terminal_id AND work_date = DATE '2026-07-01'), 0)
+           AS daily_estimated_workload
+FROM ({DASHBOARD_COUNTS}) c
+""")

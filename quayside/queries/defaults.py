@@ -1,4 +1,4 @@
-"""The moments that the queries report on unless they are given others, and their common input."""
+"""The moments that the queries report on unless given others, and their common inputs."""
 
 from __future__ import annotations
 
@@ -6,8 +6,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators.parallel import run_together
+from quayside.plans.bronze import load_bronze
+from quayside.plans.gold import rebuild_gold
+from quayside.plans.hourly_run import Warehouse
+from quayside.plans.layers import Gold
+from quayside.plans.silver import import_silver, load_silver
 from quayside.schedule.integrated import integrate
-from quayside.sources.inputs import read_input
+from quayside.sources.inputs import read_input, read_inputs
+from quayside.workspace import new_folder
 
 DAY = date(2026, 7, 1)
 NOW = datetime(2026, 7, 1, 9)
@@ -19,3 +26,27 @@ LANDED_RUN_TIME = datetime(2026, 7, 3, 6)
 def integrated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver input with its keys and durations, computed on the fly."""
     return integrate(read_input(spark, data_dir, "silver_schedule"))
+
+
+def rebuilt_gold(spark: SparkSession, data_dir: str, day: date = DAY) -> Gold:
+    """New gold tables, made from the silver input."""
+    gold = Gold(spark, new_folder(spark, "gold"))
+    rebuild_gold(read_input(spark, data_dir, "silver_schedule"), gold, day)
+    return gold
+
+
+def loaded_warehouse(
+    spark: SparkSession, data_dir: str, run_time: datetime = STAGED_RUN_TIME, seeded: bool = False
+) -> Warehouse:
+    """A new warehouse with the staged files in bronze and silver, which may be ``seeded`` first."""
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    names = ("staged_files", "staged_rows", "terminals", "column_maps")
+    files, rows, *settings = read_inputs(spark, data_dir, *names)
+
+    def seed() -> None:
+        if seeded:
+            import_silver(read_input(spark, data_dir, "silver_schedule"), warehouse.silver)
+
+    run_together(spark, seed, lambda: load_bronze(files, rows, warehouse.bronze, run_time))
+    load_silver(warehouse.bronze, *settings, warehouse.silver, run_time)
+    return warehouse

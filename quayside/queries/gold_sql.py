@@ -2,7 +2,7 @@
 
 from quayside.queries.silver_sql import DERIVED_COLUMNS, SILVER_AFTER_BATCH
 
-_INTEGRATED_OF = f"""
+INTEGRATED_OF = f"""
 WITH named AS (
     SELECT *, {DERIVED_COLUMNS},
            coalesce(discharge, 0) || '_' || coalesce(loading, 0) AS counts,
@@ -30,9 +30,9 @@ SELECT *, call_name || '_' || coalesce(eta_work_date::VARCHAR, 'UNKNOWN_DATE') A
 FROM identified
 """
 
-INTEGRATED = _INTEGRATED_OF.format(silver="silver_schedule")
-INTEGRATED_BATCH = _INTEGRATED_OF.format(silver="silver_batch")
-INTEGRATED_AFTER_BATCH = _INTEGRATED_OF.format(silver=f"({SILVER_AFTER_BATCH})")
+INTEGRATED = INTEGRATED_OF.format(silver="silver_schedule")
+INTEGRATED_BATCH = INTEGRATED_OF.format(silver="silver_batch")
+INTEGRATED_AFTER_BATCH = INTEGRATED_OF.format(silver=f"({SILVER_AFTER_BATCH})")
 
 LOAD_ORDER = "parsed_at, snapshot_id, bronze_row_id, row_hash"
 PUBLISH_ORDER = "snapshot_time, bronze_row_id, row_hash"

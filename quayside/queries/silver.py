@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,32 @@ from pyspark.sql import functions as F
 from quayside.functions.counts import COUNT_FIELDS
 from quayside.functions.keys import vessel_key
 from quayside.functions.times import wall_clock
-from quayside.operators.parallel import run_together
 from quayside.plans import silver as jobs
 from quayside.plans.bronze import load_bronze
 from quayside.plans.layers import Bronze, Silver
-from quayside.queries.defaults import STAGED_RUN_TIME
+from quayside.queries.defaults import STAGED_RUN_TIME, loaded_warehouse
 from quayside.schedule import lineage, standard, validation
-from quayside.schedule.mapping import map_staged_rows
+from quayside.schedule.mapping import map_staged_rows, with_cell_fields, with_standard_text
 from quayside.sources.inputs import read_input, read_inputs
 from quayside.workspace import materialize, new_folder
 
 _ROW = ("file_id", "row_no")
 _CALENDAR_PARTS = ("eta_date", "eta_work_date", "eta_hour", "eta_dayofweek")
 
+# Forms that some terminals write and the load does not read unless told to.
+_FURTHER_TIME_FORMS = (
+    "yyyy-MM-ddTHH:mm",
+    "yyyy/MM/dd",
+    "(yyyy-MM-dd HH:mm)",
+    "(yyyy-MM-dd HH:mm:ss)",
+    "(yyyy/MM/dd HH:mm)",
+)
+
+_REPROCESSED_COLUMNS = """
+    bronze_row_id row_hash snapshot_id parsed_at eta etd closing eta_work_date business_key is_valid
+    error_msg prev_error_msg
+""".split()
+
 _MERGED_COLUMNS = """
     bronze_row_id terminal_id snapshot_id snapshot_time row_hash parsed_at berth vessel_name eta
     etd discharge loading is_valid remark
@@ -34,12 +48,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _standardised(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standard.standardise(silver_column_mapping(spark, data_dir))
+    return standard.standardise(map_staged_rows(*_inputs(spark, data_dir)))
 
 
 def silver_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every layout's raw columns onto the standard fields, as cleaned text."""
-    return map_staged_rows(*_inputs(spark, data_dir))
+    return map_staged_rows(*_inputs(spark, data_dir)).drop("as_staged")
 
 
 def workload_count_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +74,8 @@ def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point at the cell behind every broken rule, so that a terminal can be asked to correct it."""
     findings = validation.with_findings(_standardised(spark, data_dir))
-    return findings.select(*_ROW, "terminal_id", "rule", "field", "cell_text")
+    shown = ("terminal_id", "rule", "field", "cell_text", "file_name", "raw_name")
+    return findings.select(*_ROW, *shown)
 
 
 def silver_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +94,7 @@ def bronze_to_silver(
     spark: SparkSession, data_dir: str, run_time: datetime = STAGED_RUN_TIME
 ) -> DataFrame:
     """Load the staged files through bronze into the silver table; return their snapshots."""
-    files, rows, terminals, column_maps = _inputs(spark, data_dir)
-    folder = new_folder(spark, "load")
-    bronze, silver = Bronze(spark, folder), Silver(spark, folder)
-    run_together(
-        spark,
-        lambda: jobs.import_silver(read_input(spark, data_dir, "silver_schedule"), silver),
-        lambda: load_bronze(files, rows, bronze, run_time),
-    )
-    jobs.load_silver(bronze, terminals, column_maps, silver, run_time)
+    silver = loaded_warehouse(spark, data_dir, run_time, seeded=True).silver
     stored = silver.rows.read(standard.SILVER_SCHEMA)
     return jobs.loaded_snapshots(silver, run_time).select_from(stored)
 
@@ -97,8 +104,10 @@ def silver_error_log(
 ) -> DataFrame:
     """Log the staged rows that fail validation; processing them again leaves the log as it was."""
     files, rows, terminals, column_maps = _inputs(spark, data_dir)
-    raw = lineage.with_lineage(lineage.deliveries(files, rows), rows)
-    judged = standard.silver_rows(raw, terminals, column_maps, run_time)
+    deliveries = materialize(lineage.deliveries(files, rows))
+    per_file = with_cell_fields(deliveries, terminals, column_maps)
+    text = with_standard_text(lineage.with_lineage(per_file, rows))
+    judged = standard.silver_rows(text, wall_clock(run_time))
     verdicts = materialize(judged.select(*validation.ERROR_LOG_COLUMNS, "is_valid"))
     silver = Silver(spark, new_folder(spark, "silver"))
     for _ in range(passes):
@@ -136,3 +145,24 @@ def load_restart_after_stop(
     run(files, second_run, stop_after_bronze=True)
     run(files, second_run)
     return jobs.load_audit(Bronze(spark, folder), Silver(spark, folder))
+
+
+def silver_reprocessing(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = datetime(2026, 7, 2, 12),
+    time_forms: Sequence[str] = _FURTHER_TIME_FORMS,
+) -> DataFrame:
+    """Load, then derive silver anew from bronze with further time forms; show what that repairs."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    silver, identity = warehouse.silver, ["bronze_row_id", "row_hash"]
+    times = F.size(F.array_compact(F.array(*standard.TIME_FIELDS)))
+    earlier = silver.rows.read().select(
+        *identity, F.col("error_msg").alias("prev_error_msg"), times.alias("prev_times")
+    )
+    before = materialize(earlier.distinct())
+
+    settings = read_inputs(spark, data_dir, "terminals", "column_maps")
+    jobs.load_silver(warehouse.bronze, *settings, silver, run_time, time_forms, again=True)
+    recovered = (times - F.col("prev_times")).alias("times_recovered")
+    return silver.rows.read().join(before, identity).select(*_REPROCESSED_COLUMNS, recovered)

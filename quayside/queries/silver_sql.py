@@ -14,20 +14,27 @@ _LAST_VALUE_PER_FIELD = ", ".join(
     for field in _FIELDS
 )
 
-SILVER_COLUMN_MAPPING = f"""
+_MAPPED_CELLS = f"""
 WITH cells AS (
     SELECT file_id, row_no, terminal_id, generate_subscripts(cells, 1) AS place,
-           regexp_replace(unnest(column_names), {UNSAFE_IN_NAME}, '_', 'g') AS name,
-           regexp_replace(unnest(cells), {_PADDING}, '', 'g') AS text
+           unnest(column_names) AS heading, unnest(cells) AS cell_text
     FROM staged_rows JOIN staged_files USING (file_id)
+), cleaned AS (
+    SELECT *, regexp_replace(heading, {UNSAFE_IN_NAME}, '_', 'g') AS name,
+           regexp_replace(cell_text, {_PADDING}, '', 'g') AS text
+    FROM cells
 ), maps AS (
     SELECT terminal_id, regexp_replace(raw_name, {UNSAFE_IN_NAME}, '_', 'g') AS name, std_name
     FROM terminals JOIN column_maps USING (layout_id)
-), fields AS (
+)
+SELECT *, coalesce(text NOT IN ('', 'nan', 'None', '<NA>', 'NaT'), false) AS has_value
+FROM cleaned JOIN maps USING (terminal_id, name)
+"""
+
+SILVER_COLUMN_MAPPING = f"""
+WITH fields AS (
     SELECT file_id, row_no, {_LAST_VALUE_PER_FIELD}
-    FROM cells JOIN maps USING (terminal_id, name)
-    WHERE text NOT IN ('', 'nan', 'None', '<NA>', 'NaT')
-    GROUP BY file_id, row_no
+    FROM ({_MAPPED_CELLS}) WHERE has_value GROUP BY file_id, row_no
 )
 SELECT file_id, row_no, terminal_id, fields.* EXCLUDE (file_id, row_no)
 FROM staged_rows JOIN staged_files USING (file_id) LEFT JOIN fields USING (file_id, row_no)
@@ -106,13 +113,17 @@ SELECT file_id, row_no, terminal_id, is_valid, error_msg FROM ({STANDARDISED})
 """
 
 VALIDATION_FINDINGS = f"""
-SELECT file_id, row_no, terminal_id, rule,
-       if(rule = 'no_berth_or_vessel', 'vessel_name', split_part(rule, '_', 1)) AS field,
-       CASE field WHEN 'eta' THEN eta WHEN 'etd' THEN etd WHEN 'closing' THEN closing
-                  WHEN 'discharge' THEN discharge WHEN 'loading' THEN loading
-                  WHEN 'shift' THEN shift END AS cell_text
-FROM (SELECT file_id, row_no, unnest(string_split(error_msg, ', ')) AS rule FROM ({STANDARDISED}))
-JOIN ({SILVER_COLUMN_MAPPING}) USING (file_id, row_no)
+WITH broken AS (
+    SELECT *, if(rule = 'no_berth_or_vessel', 'vessel_name', split_part(rule, '_', 1)) AS field
+    FROM (SELECT file_id, row_no, unnest(string_split(error_msg, ', ')) AS rule
+          FROM ({STANDARDISED}))
+), sources AS (
+    SELECT file_id, row_no, std_name AS field, cell_text, heading FROM ({_MAPPED_CELLS})
+    QUALIFY row_number() OVER (PARTITION BY file_id, row_no, std_name
+                               ORDER BY has_value DESC, place DESC) = 1
+)
+SELECT file_id, row_no, terminal_id, rule, field, cell_text, file_name, heading AS raw_name
+FROM broken JOIN staged_files USING (file_id) LEFT JOIN sources USING (file_id, row_no, field)
 """
 
 BRONZE_TO_SILVER = f"""

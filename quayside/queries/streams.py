@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import hour_number
 from quayside.schedule.workload import RATES
 from quayside.sources.inputs import read_input, read_inputs
-from quayside.streaming.ingest import LandingIngest, StagedValidation
+from quayside.streaming.ingest import LandingIngest, LandingToAlerts, StagedValidation
 from quayside.streaming.job import StreamJob
 from quayside.streaming.monitors import ChangeAlerts, LiveSchedule, LiveWorkload, SnapshotQuality
 from quayside.streaming.replay import replay
@@ -39,6 +39,15 @@ def stream_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_silver(spark, data_dir, ChangeAlerts)
 
 
+def stream_landing_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take files as they land through lineage and validation into silver, and raise alerts."""
+    files, *settings = read_inputs(spark, data_dir, "landing_files", "terminals", "column_maps")
+    job = LandingToAlerts(spark, new_folder(spark, "stream"), *settings)
+    alerts = replay(job, files, hour_number("modified_at"))
+    key = ("bronze_row_id", "row_hash", "current_parsed_at")
+    return alerts.select(*key, *alerts.drop(*key).columns)
+
+
 def stream_latest_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each call's newest published state while late snapshots arrive among the others."""
     return _replay_silver(spark, data_dir, LiveSchedule)

@@ -59,7 +59,7 @@ def conflicts(integrated: DataFrame) -> DataFrame:
     )
     overlap_end = F.least("etd", "later_etd")
     return (
-        explode_range(stays, F.col("number") + 1, F.col("reach"), "later_number")
+        explode_range(stays, F.col("number") + 1, F.col("reach"), "later_number", ["gold_key"])
         .join(later, [*_BERTH, "later_number"])
         .select(
             "terminal_id",
@@ -76,9 +76,8 @@ def conflicts(integrated: DataFrame) -> DataFrame:
 def daily_occupancy(calls: DataFrame) -> DataFrame:
     """Per berth and work day, the hours booked and the hours covered by at least one call."""
     first_day, last_day = F.unix_date(work_date("eta")), F.unix_date(work_date(just_before("etd")))
-    days = explode_range(calls.where(_holds_berth()), first_day, last_day, "day").withColumn(
-        "work_date", F.date_from_unix_date("day")
-    )
+    days = explode_range(calls.where(_holds_berth()), first_day, last_day, "day", ["gold_key"])
+    days = days.withColumn("work_date", F.date_from_unix_date("day"))
     start = work_day_start("work_date")
     arrives = F.greatest(seconds_between(start, "eta"), F.lit(0))
     leaves = F.least(seconds_between(start, "etd"), F.lit(SECONDS_PER_DAY))

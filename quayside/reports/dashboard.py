@@ -40,6 +40,15 @@ def _alongside(now: datetime) -> Column:
     return (F.col("eta") <= wall_clock(now)) & (wall_clock(now) < F.col("etd"))
 
 
+def _due_soon(now: datetime) -> Column:
+    return (wall_clock(now) < F.col("eta")) & (F.col("eta") <= wall_clock(now + DUE_SOON))
+
+
+def at_hand(now: datetime) -> Column:
+    """Whether a row's vessel is alongside ``now`` or due soon."""
+    return _alongside(now) | _due_soon(now)
+
+
 def _changed_on(day: date) -> Column:
     return (F.col("change_type") == "CHANGED") & (F.col("current_parsed_at").cast("date") == day)
 
@@ -48,13 +57,10 @@ def counters(
     integrated: DataFrame, calls: DataFrame, history: DataFrame, now: datetime, day: date
 ) -> DataFrame:
     """Per terminal: calls due on ``day``, alongside ``now``, due soon, and the day's changes."""
-    eta = F.col("eta")
     call_counts = calls.groupBy("terminal_id").agg(
         F.count_if(F.col("eta_work_date") == day).alias("due_today"),
         F.count_if(_alongside(now)).alias("alongside_now"),
-        F.count_if((wall_clock(now) < eta) & (eta <= wall_clock(now + DUE_SOON))).alias(
-            "due_within_2h"
-        ),
+        F.count_if(_due_soon(now)).alias("due_within_2h"),
     )
     changes = history.where(_changed_on(day)).groupBy("terminal_id")
     return (
@@ -113,8 +119,9 @@ def recent_changes(history: DataFrame) -> DataFrame:
 def change_summary(history: DataFrame) -> DataFrame:
     """History rows per type and reason, the most frequent reason of each type first."""
     counts = history.groupBy(*SUMMARY_INPUT).agg(F.count("*").alias("cnt"))
-    ranked = with_position(counts, "change_type", F.desc("cnt"), "change_detail")
-    return ranked.withColumn("position", F.col("position").cast("int"))
+    # There are ten kinds of change at most.
+    order = Window.orderBy("change_type", F.desc("cnt"), "change_detail")
+    return counts.withColumn("position", F.row_number().over(order))
 
 
 def priority_board(history: DataFrame, day: date) -> DataFrame:

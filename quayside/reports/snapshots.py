@@ -50,11 +50,13 @@ def gaps(silver: DataFrame) -> DataFrame:
 def freshness(silver: DataFrame, terminals: DataFrame, now: datetime) -> DataFrame:
     """Per terminal: the age of its newest snapshot, and how long its snapshots take to load.
 
-    A snapshot's delay runs to its first load. Terminals that never delivered are listed too.
+    A snapshot's delay runs to its first load. Only what was known at ``now`` counts, and
+    terminals that had not delivered by then are listed too.
     """
     delay = hours_between("snapshot_time", "loaded_at")
     delivered = (
-        silver.groupBy("terminal_id", "snapshot_time")
+        _known_at(silver, now)
+        .groupBy("terminal_id", "snapshot_time")
         .agg(F.min("parsed_at").alias("loaded_at"))
         .groupBy("terminal_id")
         .agg(
@@ -70,12 +72,16 @@ def freshness(silver: DataFrame, terminals: DataFrame, now: datetime) -> DataFra
     return everyone.fillna(0, ["snapshots", "late_snapshots"])
 
 
+def _known_at(silver: DataFrame, moment: datetime) -> DataFrame:
+    then = wall_clock(moment)
+    return silver.where((F.col("snapshot_time") <= then) & (F.col("parsed_at") <= then))
+
+
 def as_of(silver: DataFrame, moment: datetime) -> DataFrame:
     """Each terminal's newest snapshot among those both published and loaded by ``moment``."""
     then = wall_clock(moment)
-    known = silver.where((F.col("snapshot_time") <= then) & (F.col("parsed_at") <= then))
     return (
-        newest_snapshots(known)
+        newest_snapshots(_known_at(silver, moment))
         .select(
             "bronze_row_id",
             "row_hash",

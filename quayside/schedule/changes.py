@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import has_strong_key
-from quayside.functions.times import hours, just_before, time_text
+from quayside.functions.times import time_text
 from quayside.operators.ordered import last_per_key, with_previous
-from quayside.schedule.integrated import LOAD_ORDER, PUBLISH_ORDER, latest_calls, measures
+from quayside.schedule.integrated import LOAD_ORDER, PUBLISH_ORDER, measures
 from quayside.schedule.standard import TIME_FIELDS
 from quayside.workspace import materialize
 
@@ -38,6 +38,9 @@ HISTORY_COLUMNS = """
     source_file_name business_key gold_key gold_key_type change_type change_detail
 """.split()
 
+# The stored history also names each row's predecessor, so that a change can be traced to bronze.
+STORED_HISTORY_COLUMNS = [*HISTORY_COLUMNS, "prev_bronze_row_id", "prev_row_hash"]
+
 FIELD_CHANGE_COLUMNS = """
     bronze_row_id row_hash field gold_key snapshot_time old_value new_value priority fields_changed
 """.split()
@@ -88,19 +91,25 @@ def change_history(integrated: DataFrame, columns: Sequence[str] = HISTORY_COLUM
     return changes.withColumnsRenamed(_HISTORY_NAMES).select(*columns)
 
 
-def history_of_day(
-    integrated: DataFrame, day: date, columns: Sequence[str] = HISTORY_COLUMNS
-) -> DataFrame:
-    """The history rows loaded on one calendar day. Of earlier rows, only each call's last moves."""
+def condensed_around(integrated: DataFrame, day: date, columns: Sequence[str]) -> DataFrame:
+    """The rows loaded on one calendar day, and each call's last per terminal before and after it.
+
+    That is all it takes to know the day's changes, every call's latest state and every terminal,
+    so ``integrated`` is read only once. Besides ``columns``, what changes are found by is kept.
+    """
     needed = {"gold_key", *LOAD_ORDER, *WATCHED_FIELDS, *columns}
     rows = integrated.select(*(name for name in integrated.columns if name in needed))
-    start = F.lit(day).cast("timestamp_ntz")
-    earlier = latest_calls(rows.where(F.col("parsed_at") < start))
-    that_day = rows.where(F.col("parsed_at").between(start, just_before(start + hours(24))))
-    history = change_history(
-        materialize(earlier.unionByName(that_day)), sorted({*columns, "current_parsed_at"})
-    )
-    return history.where(F.col("current_parsed_at") >= start).select(*columns)
+    side = F.signum(F.date_diff(F.col("parsed_at").cast("date"), F.lit(day)))
+    period = F.struct(side, F.when(side == 0, F.struct(*LOAD_ORDER)))
+    keys = ["gold_key", "terminal_id", "period"]
+    last = last_per_key(rows.withColumn("period", period), keys, LOAD_ORDER)
+    return materialize(last.drop("period"))
+
+
+def history_of_day(condensed: DataFrame, day: date, columns: Sequence[str]) -> DataFrame:
+    """The history rows loaded on the day that :func:`condensed_around` was given."""
+    history = change_history(condensed, sorted({*columns, "current_parsed_at"}))
+    return history.where(F.col("current_parsed_at").cast("date") == day).select(*columns)
 
 
 def field_changes(integrated: DataFrame) -> DataFrame:

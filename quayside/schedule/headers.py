@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import file_names
+from quayside.operators.parallel import use_all_cores
 from quayside.sources.landing import decode_files, numbered_rows
 
 HEADER_MODES = ("no_header", "header_row", "xml_custom")
@@ -17,72 +18,73 @@ IGNORED = "ignored"
 def judge_files(files: DataFrame, terminals: DataFrame) -> DataFrame:
     """Decode every landed file and apply the header rule of its terminal.
 
-    One row per file. ``reason`` is null for a file that can be staged, which then has
-    ``column_names`` and ``data_rows``:
+    One row per block of a file's rows, each with the verdict on the whole file. ``reason`` is null
+    for a file that can be staged, which then has ``column_names`` and a ``row_count``:
 
     * ``no_header``: all rows are data, named ``col_1``, ``col_2`` and so on;
     * ``header_row``: the row at that index names the columns, and later rows are data;
     * ``xml_custom``: all rows are data, named by the file's own column list.
     """
     digits = file_names.terminal_digits("file_name")
-    named = decode_files(files).select(
+    named = use_all_cores(files, "file_name").select(
         "*",
         F.concat(F.lit("terminal_"), digits).alias("terminal_id"),
         digits.try_cast("long").alias("terminal_no"),
     )
     rules = terminals.select("terminal_id", "header_mode", "header_row")
 
-    mode, grid = F.col("header_mode"), F.col("grid")
-    positional = F.transform(F.get(grid, 0), lambda _, place: F.concat(F.lit("col_"), place + 1))
-    heading = F.get(grid, F.col("header_row"))
-    names_every_column = F.size(F.array_distinct(F.array_compact(heading))) == F.size(heading)
+    mode, width = F.col("header_mode"), F.col("width")
+    positional = F.transform(
+        F.array_repeat(F.lit("col_"), width), lambda prefix, place: F.concat(prefix, place + 1)
+    )
+    names_every_column = F.size(F.array_distinct(F.array_compact("heading"))) == width
     column_names = (
-        F.when(mode == "no_header", F.coalesce(positional, F.array()))
-        .when(mode == "header_row", F.when(names_every_column, heading))
+        F.when(mode == "no_header", positional)
+        .when(mode == "header_row", F.when(names_every_column, F.col("heading")))
         .when(mode == "xml_custom", F.col("declared_names"))
     )
-    last_heading_row = F.when(mode == "header_row", F.col("header_row")).otherwise(-1)
+    heading_rows = F.when(mode == "header_row", F.col("header_row") + 1).otherwise(0)
     reason = (
         F.when(~file_names.is_schedule_file("file_name"), IGNORED)
         .when(F.isnull("terminal_id"), "no_terminal")
-        .when(grid.isNull(), "unreadable")
+        .when(F.isnull("height"), "unreadable")
         .when(mode.isNull() | ~mode.isin(*HEADER_MODES), "no_rule")
         .when(F.isnull("column_names"), "bad_header")
     )
+    row_count = (F.col("height") - heading_rows).cast("long")
     return (
-        named.join(rules, "terminal_id", "left")
+        decode_files(named.join(rules, "terminal_id", "left"))
         .withColumn("column_names", column_names)
-        .select(
-            "file_name",
-            "terminal_id",
-            "terminal_no",
-            reason.alias("reason"),
-            "decode_error",
-            "column_names",
-            F.filter(grid, lambda _, place: place > last_heading_row).alias("data_rows"),
-        )
+        .withColumns({"reason": reason, "heading_rows": heading_rows, "row_count": row_count})
+        .drop("header_mode", "header_row", "heading", "declared_names", "height")
     )
 
 
+def per_file(judged: DataFrame) -> DataFrame:
+    """One row per judged file, without its cells."""
+    return judged.where(F.col("first_row") == 0).drop("first_row", "rows")
+
+
 def rejected_files(judged: DataFrame) -> DataFrame:
     """The schedule files that cannot be staged, with the reason and any decoder message."""
-    rejected = judged.where(F.col("reason") != IGNORED)
+    rejected = per_file(judged).where(F.col("reason") != IGNORED)
     return rejected.select("file_name", "terminal_no", "reason", "decode_error")
 
 
 def manifest_entries(judged: DataFrame) -> DataFrame:
     """One entry per file that can be staged, even if it has no data rows."""
-    return judged.where(F.isnull("reason")).select(
+    accepted = per_file(judged).where(F.isnull("reason"))
+    return accepted.select(
         "file_name",
         "terminal_id",
         "terminal_no",
-        F.size("data_rows").cast("long").alias("row_count"),
+        "row_count",
         F.size("column_names").alias("col_count"),
         "column_names",
     )
 
 
-def data_rows(judged: DataFrame) -> DataFrame:
+def data_rows(judged: DataFrame, *columns: str) -> DataFrame:
     """The data rows of the files that can be staged, all text, with their column names."""
     accepted = judged.where(F.isnull("reason"))
-    return numbered_rows(accepted, "data_rows", "terminal_id", "column_names")
+    return numbered_rows(accepted, F.col("heading_rows"), "terminal_id", *columns, "column_names")

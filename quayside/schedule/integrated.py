@@ -14,9 +14,11 @@ from quayside.functions.times import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     STORED_TIME_FORMS,
+    hours,
     parse_time,
     rounded_span,
     work_date,
+    work_day_start,
 )
 from quayside.operators.ordered import last_per_key
 
@@ -80,6 +82,9 @@ def latest_calls(
 
 def day_schedule(integrated: DataFrame, day: date | None = None) -> DataFrame:
     """The latest state of the calls due on one work day, by default today, named for display."""
-    due = F.col("eta_work_date") == (F.current_date() if day is None else F.lit(day))
-    calls = latest_calls(integrated.where(due))
+    wanted = F.current_date() if day is None else F.lit(day)
+    # The date prunes the partitions of stored gold, and the range reaches a scan of silver.
+    start = work_day_start(wanted)
+    due = (F.col("eta") >= start) & (F.col("eta") < start + hours(24))
+    calls = latest_calls(integrated.where(due & (F.col("eta_work_date") == wanted)))
     return calls.withColumn("vessel_display_name", display_name()).select(DAY_SCHEDULE_COLUMNS)

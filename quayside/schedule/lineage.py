@@ -7,7 +7,7 @@ delivery of a file and may be of any ordered type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import file_names
@@ -33,6 +33,9 @@ LINEAGE_COLUMNS = (
     "file_hash",
 )
 
+# Files that are equal in these are one delivery.
+DELIVERY = ["snapshot_id", "file_hash"]
+
 
 def with_file_hash(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Add each file's ``row_count`` and ``file_hash``, the MD5 of its rows as one JSON array."""
@@ -72,30 +75,25 @@ def badly_stamped(files: DataFrame) -> DataFrame:
     )
 
 
+def with_snapshot(files: DataFrame) -> DataFrame:
+    """Add ``snapshot_time`` and ``snapshot_id``; both are null if the name gives no real hour."""
+    time = file_names.snapshot_time("file_name")
+    snapshot_id = file_names.snapshot_id(F.substring_index("terminal_id", "_", -1), time)
+    return files.withColumns({"snapshot_time": time, "snapshot_id": snapshot_id})
+
+
 def deliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The files to load: of those equal in snapshot and content, the lowest ``file_id``."""
-    stamped = files.select(
-        "file_id",
-        "file_name",
-        "terminal_id",
-        "column_names",
-        file_names.snapshot_time("file_name").alias("snapshot_time"),
-    ).where(F.isnotnull("snapshot_time"))
+    listed = files.select("file_id", "file_name", "terminal_id", "column_names")
+    stamped = with_snapshot(listed).where(F.isnotnull("snapshot_time"))
     first = F.min_by(F.struct("file_id", "file_name", "column_names"), "file_id")
-    terminal_number = F.substring_index("terminal_id", "_", -1)
+    shared = ["terminal_id", "snapshot_time", *DELIVERY, "row_count"]
     return (
         with_file_hash(stamped, rows)
         .where(F.col("row_count") > 0)
-        .groupBy("terminal_id", "snapshot_time", "file_hash", "row_count")
+        .groupBy(shared)
         .agg(first.alias("first"))
-        .select(
-            "first.*",
-            "terminal_id",
-            "snapshot_time",
-            file_names.snapshot_id(terminal_number, "snapshot_time").alias("snapshot_id"),
-            "file_hash",
-            "row_count",
-        )
+        .select("first.*", *shared)
     )
 
 
@@ -135,8 +133,13 @@ def snapshot_ids(rows: DataFrame) -> DataFrame:
     return rows.select("snapshot_id").distinct()
 
 
+def raw_cells(raw_row_json: str) -> Column:
+    """The cells of a stored bronze row by heading, in file order."""
+    return F.from_json(raw_row_json, "map<string,string>")
+
+
 def with_raw_cells(bronze: DataFrame) -> DataFrame:
     """Recover ``column_names`` and ``cells``, in file order, from stored bronze rows."""
-    raw = F.from_json("raw_row_json", "map<string,string>").alias("raw")
+    raw = raw_cells("raw_row_json").alias("raw")
     parts = {"column_names": F.map_keys("raw"), "cells": F.map_values("raw")}
     return bronze.select(*LINEAGE_COLUMNS, raw).withColumns(parts).drop("raw")

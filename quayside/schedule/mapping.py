@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import clean_cells, clean_name
 from quayside.operators.blocks import join_in_blocks
+from quayside.operators.joins import look_up
+from quayside.operators.keyset import fits_broadcast
+from quayside.schedule.lineage import DELIVERY, with_raw_cells
 
 # Map targets that are no field: discard the cell, or read three counts from it.
 DROP = "_drop"
@@ -35,15 +38,13 @@ STANDARD_FIELDS = (
     "status",
 )
 
-MAX_BROADCAST_MAP_ENTRIES = 100_000
-
 # A cell may feed several fields, so each field is one bit of a number.
 _BITS = {field: 1 << place for place, field in enumerate(STANDARD_FIELDS)}
 _TARGETS = [COMPOUND_WORKLOAD if field == "workload" else field for field in STANDARD_FIELDS]
 
 
-def with_cell_fields(frame: DataFrame, terminals: DataFrame, column_maps: DataFrame) -> DataFrame:
-    """Replace ``column_names`` by ``cell_fields``: for each name, the bits of the fields it feeds.
+def with_cell_fields(files: DataFrame, terminals: DataFrame, column_maps: DataFrame) -> DataFrame:
+    """Add ``cell_fields``: for each of a file's ``column_names``, the bits of the fields it feeds.
 
     Names are cleaned on both sides, since maps spell them either way.
     """
@@ -58,17 +59,17 @@ def with_cell_fields(frame: DataFrame, terminals: DataFrame, column_maps: DataFr
     cell_fields = F.transform(
         "column_names", lambda name: F.zeroifnull(F.try_element_at("layout", clean_name(name)))
     )
-    located = frame.join(terminals.select("terminal_id", "layout_id"), "terminal_id", "left")
+    located = files.join(terminals.select("terminal_id", "layout_id"), "terminal_id", "left")
     return (
-        located.join(_broadcast_if_small(layouts, column_maps), "layout_id", "left")
+        look_up(located, _broadcast_if_small(layouts, column_maps), ["layout_id"], "left")
         .withColumn("cell_fields", cell_fields)
-        .drop("layout_id", "layout", "column_names")
+        .drop("layout_id", "layout")
     )
 
 
-def _broadcast_if_small(layouts: DataFrame, column_maps: DataFrame) -> DataFrame:
-    """A few layouts serve all rows, so a shuffle by layout is worth it only if there are many."""
-    return F.broadcast(layouts) if column_maps.count() <= MAX_BROADCAST_MAP_ENTRIES else layouts
+def _broadcast_if_small(derived: DataFrame, source: DataFrame) -> DataFrame:
+    """``derived`` is no larger than ``source``, which is cheaper to measure."""
+    return F.broadcast(derived) if fits_broadcast(source) else derived
 
 
 def with_standard_text(rows: DataFrame) -> DataFrame:
@@ -110,7 +111,40 @@ def _one_cell_per_field(rows: DataFrame) -> DataFrame:
 def map_staged_rows(
     files: DataFrame, rows: DataFrame, terminals: DataFrame, column_maps: DataFrame
 ) -> DataFrame:
-    """Standard text for staged rows. Layouts are matched once per file."""
-    headings = files.select("file_id", "terminal_id", "column_names")
+    """Standard text for staged rows. Layouts are matched once per file.
+
+    ``as_staged`` keeps the file's name and headings and the untouched cells.
+    """
+    headings = files.select("file_id", "terminal_id", "file_name", "column_names")
     per_file = with_cell_fields(headings, terminals, column_maps)
-    return with_standard_text(join_in_blocks(per_file, rows, "file_id", "row_no"))
+    as_staged = F.struct("file_name", "column_names", "cells", "cell_fields").alias("as_staged")
+    joined = join_in_blocks(per_file, rows, "file_id", "row_no")
+    return with_standard_text(
+        joined.select("file_id", "row_no", "terminal_id", "cells", "cell_fields", as_staged)
+    )
+
+
+def map_bronze_rows(
+    deliveries: DataFrame, rows: DataFrame, terminals: DataFrame, column_maps: DataFrame
+) -> DataFrame:
+    """Standard text for the bronze rows of ``deliveries``, each matched to its layout once."""
+    per_delivery = with_cell_fields(deliveries, terminals, column_maps)
+    fields = _broadcast_if_small(per_delivery.select(*DELIVERY, "cell_fields"), deliveries)
+    return with_standard_text(with_raw_cells(rows).drop("column_names").join(fields, DELIVERY))
+
+
+def source_cell(field: Column) -> Column:
+    """``raw_name`` and ``cell_text`` of the cell in ``as_staged`` that a standard field came from.
+
+    That is the last cell with a value that feeds the field, else the last that feeds it at all.
+    """
+    bit = F.create_map(*(F.lit(part) for entry in _BITS.items() for part in entry))[field]
+    cells = F.arrays_zip(
+        F.col("as_staged.column_names").alias("raw_name"),
+        F.col("as_staged.cells").alias("cell_text"),
+        F.col("as_staged.cell_fields").alias("bits"),
+        clean_cells("as_staged.cells").alias("value"),
+    )
+    feeding = F.filter(cells, lambda cell: cell["bits"].bitwiseAND(bit) > 0)
+    with_value = F.filter(feeding, lambda cell: cell["value"].isNotNull())
+    return F.coalesce(*(F.try_element_at(found, F.lit(-1)) for found in (with_value, feeding)))

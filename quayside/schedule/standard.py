@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.counts import COUNT_FIELDS, parse_count, total_workload, workload_parts
 from quayside.functions.keys import business_key
-from quayside.functions.times import parse_time, wall_clock, work_date
-from quayside.schedule.mapping import with_cell_fields, with_standard_text
+from quayside.functions.times import parse_time_also, work_date
 from quayside.schedule.validation import with_verdict
 from quayside.sources.inputs import SCHEMAS
 
@@ -23,8 +22,8 @@ SILVER_SCHEMA = f"""
 """
 
 
-def with_types(text: DataFrame) -> DataFrame:
-    """Parse the times and box counts; unreadable text becomes null.
+def with_types(text: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
+    """Parse the box counts, and the times also in any further ``time_forms``; else null.
 
     The cells as written stay available as ``eta_text``, ``discharge_text`` and so on. A compound
     ``workload`` cell, where there is one, overrides the three separate counts.
@@ -35,10 +34,11 @@ def with_types(text: DataFrame) -> DataFrame:
         )
         for place, name in enumerate(COUNT_FIELDS)
     }
+    times = {name: parse_time_also(name, time_forms) for name in TIME_FIELDS}
     written = {f"{name}_text": F.col(name) for name in (*TIME_FIELDS, *COUNT_FIELDS)}
     return (
         text.withColumns({**written, "_parts": workload_parts("workload")})
-        .withColumns({**counts, **{name: parse_time(name) for name in TIME_FIELDS}})
+        .withColumns({**counts, **times})
         .drop("_parts", "workload")
     )
 
@@ -57,24 +57,20 @@ def with_derived_columns(typed: DataFrame) -> DataFrame:
     )
 
 
-def standardise(text: DataFrame) -> DataFrame:
+def standardise(text: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
     """Type, judge and complete rows of standard text, without a shuffle."""
-    return with_derived_columns(with_verdict(with_types(text)))
+    return with_derived_columns(with_verdict(with_types(text, time_forms)))
 
 
-def to_silver_schema(rows: DataFrame) -> DataFrame:
-    """Hold rows to the silver table's columns, order and types; fails if a column is absent."""
-    schema = StructType.fromDDL(SILVER_SCHEMA)
+def to_silver_schema(rows: DataFrame, *more: str) -> DataFrame:
+    """Hold rows to the silver table's columns, order and types, followed by any ``more``."""
+    schema = StructType([*StructType.fromDDL(SILVER_SCHEMA), *(rows.schema[name] for name in more)])
     return rows.select(schema.names).to(schema)
 
 
 def silver_rows(
-    bronze: DataFrame, terminals: DataFrame, column_maps: DataFrame, run_time: datetime
+    text: DataFrame, parsed_at: Column, time_forms: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One silver row, valid or not, for each row with lineage, ``column_names`` and ``cells``."""
-    text = with_standard_text(with_cell_fields(bronze, terminals, column_maps))
-    stamps = {
-        "snapshot_time": F.col("downloaded_at").cast("timestamp_ntz"),
-        "parsed_at": wall_clock(run_time),
-    }
-    return to_silver_schema(standardise(text).withColumns(stamps))
+    """One silver row, valid or not, for each row of standard text with lineage."""
+    stamps = {"snapshot_time": F.col("downloaded_at").cast("timestamp_ntz"), "parsed_at": parsed_at}
+    return to_silver_schema(standardise(text, time_forms).withColumns(stamps), *keep)

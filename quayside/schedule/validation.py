@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.schedule.mapping import source_cell
+
 
 class Rule(NamedTuple):
     """The SQL condition that breaks a rule, and the field to look at when it does.
@@ -56,17 +58,18 @@ def with_verdict(typed: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFra
 
 
 def with_findings(judged: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
-    """Repeat each row per broken ``rule``, with the ``field`` at fault and its cell as written."""
-
-    def cell(rule: Rule) -> Column:
-        written = f"{rule.field}_text" if f"{rule.field}_text" in judged.columns else rule.field
-        return F.struct(F.lit(rule.field).alias("field"), F.col(written).alias("cell_text"))
+    """Repeat each judged staged row per broken ``rule``, with the ``field`` at fault.
 
-    at_fault = (F.when(F.col("rule") == code, cell(rule)) for code, rule in rules.items())
+    ``file_name``, ``raw_name`` and ``cell_text`` show the cell exactly as the terminal wrote it;
+    the last two are null if its layout has no column for the field.
+    """
+    field = F.coalesce(*(F.when(F.col("rule") == code, rule.field) for code, rule in rules.items()))
     return (
         judged.withColumn("rule", F.explode(F.split("error_msg", CODE_SEPARATOR)))
-        .withColumn("at_fault", F.coalesce(*at_fault))
-        .select(*judged.columns, "rule", "at_fault.*")
+        .withColumn("field", field)
+        .withColumn("cell", source_cell(F.col("field")))
+        .select("*", "as_staged.file_name", "cell.raw_name", "cell.cell_text")
+        .drop("as_staged", "cell")
     )
 
 

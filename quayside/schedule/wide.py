@@ -5,19 +5,16 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import clean_name
 
-# Headings become a table schema, which cannot grow without end if data rows are read as headings.
-MAX_RAW_COLUMNS = 2000
-
 
 def stored_names(
     files: DataFrame, reserved: Sequence[str], existing: Sequence[str] = ()
 ) -> dict[str, str]:
-    """Choose a table column for each cleaned heading of ``files``, commonest first, while any fit.
+    """Choose a table column for each cleaned heading of ``files``, commonest first.
 
     A heading keeps its name unless it is empty, or differs only by case from another column, or
     is one of the ``reserved`` columns; then it gets a suffix. ``existing`` are the columns stored
@@ -25,17 +22,15 @@ def stored_names(
     """
     headings = files.select(F.explode("column_names").alias("raw"))
     counted = headings.groupBy(clean_name("raw").alias("name")).count()
-    commonest = counted.orderBy(F.desc("count"), "name").limit(MAX_RAW_COLUMNS).collect()
+    commonest = counted.orderBy(F.desc("count"), "name").collect()
 
     taken = {"", *(name.lower() for name in (*reserved, *existing))}
     stored, columns = set(existing), {}
     for name, _ in commonest:
-        is_free = name.lower() not in taken or name in existing
+        is_free = name.lower() not in taken or name in stored
         column = name if is_free else f"{name}__{hashlib.md5(name.encode()).hexdigest()[:8]}"
-        if column in stored or len(stored) < MAX_RAW_COLUMNS:
-            columns[name] = column
-            stored.add(column)
-            taken.add(column.lower())
+        columns[name] = column
+        taken.add(column.lower())
     return dict(sorted(columns.items()))
 
 

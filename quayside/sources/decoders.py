@@ -7,27 +7,52 @@ extension claims.
 
 from __future__ import annotations
 
+import codecs
 import html
 import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import dropwhile
 from typing import IO
 from xml.etree import ElementTree
 
-Grid = list[list[str | None]]
+Cells = list[str | None]
 
-# A stray value in a far corner of a sheet describes a grid that no Spark row could hold.
-MAX_SHEET_CELLS = 2**27
+# A file's rows are handed to Spark in blocks of about so many cells.
+BLOCK_CELLS = 2**14
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>", re.IGNORECASE | re.DOTALL)
 _TABLE_TAG = re.compile(rf"<(/?(?:table|tr|td|th))(?=[\s/>]){_ATTRIBUTES}>", re.IGNORECASE)
 _LINE_BREAK = re.compile(rf"</?br(?=[\s/>]){_ATTRIBUTES}>", re.IGNORECASE)
 _OTHER_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}(?:>|\Z)")
-_CELL_ADDRESS = re.compile(r"([A-Z]+)([1-9][0-9]*)")
+_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})([1-9][0-9]{0,8})")
+_DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The ``cells`` that a file states, by row and column from 0, and any declared ``names``."""
+
+    cells: dict[int, dict[int, str | None]]
+    names: list[str] | None = None
+
+    @classmethod
+    def of(cls, rows: Iterable[Iterable[str | None]], names: list[str] | None = None) -> Grid:
+        return cls({number: dict(enumerate(row)) for number, row in enumerate(rows)}, names)
+
+    def size(self) -> tuple[int, int]:
+        """The number of rows and of columns."""
+        last_columns = (max(row, default=-1) for row in self.cells.values())
+        return max(self.cells, default=-1) + 1, max(last_columns, default=-1) + 1
+
+    def row(self, number: int) -> Cells:
+        """A row up to its own last cell."""
+        row = self.cells.get(number, {})
+        return list(map(row.get, range(max(row, default=-1) + 1)))
 
 
 def decode_page(content: bytes) -> Grid:
@@ -41,9 +66,8 @@ def decode_page(content: bytes) -> Grid:
         page = content.decode("cp949", errors="replace")
 
     rows = _first_table(_HIDDEN.sub("", page))
-    body = list(dropwhile(lambda row: row and all(tag == "th" for tag, _ in row), rows))
-    width = max(map(len, body), default=0)
-    return [[_cell_text(markup) for _, markup in row] + [None] * (width - len(row)) for row in body]
+    body = dropwhile(lambda row: row and all(tag == "th" for tag, _ in row), rows)
+    return Grid.of((_cell_text(markup) for _, markup in row) for row in body)
 
 
 def _first_table(page: str) -> list[list[list[str]]]:
@@ -83,13 +107,8 @@ def decode_workbook(content: bytes) -> Grid:
     rows: dict[int, dict[int, str]] = {}
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for row_no, column_no, value in _filled_cells(*_first_sheet(archive)):
-            rows.setdefault(row_no, {})[column_no] = value
-
-    height, width = max(rows, default=0), max(map(max, rows.values()), default=0)
-    if height * width > MAX_SHEET_CELLS:
-        raise ValueError(f"the sheet spans {height} rows by {width} columns")
-    columns = range(1, width + 1)
-    return [list(map(rows.pop(row_no, {}).get, columns)) for row_no in range(1, height + 1)]
+            rows.setdefault(row_no - 1, {})[column_no - 1] = value
+    return Grid(rows)
 
 
 def _first_sheet(archive: zipfile.ZipFile) -> tuple[IO[bytes], list[str]]:
@@ -155,10 +174,10 @@ def _local(name: str) -> str:
     return name.rpartition("}")[2]
 
 
-def decode_dataset(content: bytes) -> tuple[list[str], Grid]:
+def decode_dataset(content: bytes) -> Grid:
     """The column ids that an XML dataset declares, and its rows in that column order."""
     document = ElementTree.Element("document")
-    document.append(ElementTree.fromstring(content))
+    document.append(ElementTree.fromstring(_as_declared(content)))
     declaration = document.find(".//{*}ColumnInfo")
     columns = [] if declaration is None else declaration.findall("{*}Column[@id!='']")
     names = [column.get("id") for column in columns]
@@ -166,21 +185,43 @@ def decode_dataset(content: bytes) -> tuple[list[str], Grid]:
         raise ValueError("the dataset declares no columns")
     rows = document.iterfind(".//{*}Row")
     records = ({cell.get("id"): cell.text for cell in row} for row in rows)
-    return names, [[record.get(name) or None for name in names] for record in records]
+    return Grid.of(([record.get(name) or None for name in names] for record in records), names)
 
 
-def decode(file_name: str, extension: str, content: bytes) -> dict:
-    """One file as a record. A failure is recorded, never raised, so that it stops no other file."""
-    record = {"file_name": file_name}
+def _as_declared(content: bytes) -> bytes | str:
+    """The XML parser itself knows no multi-byte encoding but Unicode's."""
+    if not (declared := _DECLARED_ENCODING.match(content)):
+        return content
+    encoding = codecs.lookup(declared[1].decode()).name
+    # What calls itself EUC-KR often uses the further syllables of its superset.
+    return content.decode("cp949" if encoding == "euc_kr" else encoding)
+
+
+DECODERS = {"xml": decode_dataset, "xlsx": decode_workbook, "xls": decode_page}
+
+
+def decode(extension: str, content: bytes, header_row: int | None = None) -> Iterator[dict]:
+    """A file as blocks of rows, each with the grid's size, its names and its row ``header_row``.
+
+    The whole file is read before the first block is given, so one that breaks halfway gives a
+    single block without a size. A failure is recorded, never raised, and stops no other file.
+    """
     try:
-        if extension == "xml":
-            record["declared_names"], record["grid"] = decode_dataset(content)
-        elif extension == "xlsx":
-            record["grid"] = decode_workbook(content)
-        elif extension == "xls":
-            record["grid"] = decode_page(content)
+        grid = DECODERS[extension](content)
     except MemoryError:
         raise
     except Exception as failure:
-        record["decode_error"] = f"{type(failure).__name__}: {failure}"
-    return record
+        yield {"first_row": 0, "decode_error": f"{type(failure).__name__}: {failure}"}
+        return
+
+    height, width = grid.size()
+    heading = grid.row(header_row) if header_row is not None and 0 <= header_row < height else None
+    whole = {"height": height, "width": width, "declared_names": grid.names, "heading": heading}
+    first_row, rows, cells = 0, [], 0
+    for number in range(height):
+        if cells >= BLOCK_CELLS:
+            yield {**whole, "first_row": first_row, "rows": rows}
+            first_row, rows, cells = number, [], 0
+        rows.append(grid.row(number))
+        cells += len(rows[-1]) + 1
+    yield {**whole, "first_row": first_row, "rows": rows}

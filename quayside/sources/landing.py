@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import unquote
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quayside.functions import file_names
 from quayside.operators.ordered import with_position
@@ -20,31 +21,51 @@ from quayside.workspace import materialize
 # Tasks carry the decoders with them, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(decoders)
 
-# A workbook unpacks to many times its size, so a task holds only a few decoded files.
-FILES_AT_A_TIME = 64
+# A workbook unpacks to many times its size, so a task holds only a few blocks of rows.
+BLOCKS_AT_A_TIME = 64
 
-DECODED_SCHEMA = pa.schema(
-    {
-        "file_name": pa.string(),
-        "declared_names": pa.list_(pa.string()),
-        "grid": pa.list_(pa.list_(pa.string())),
-        "decode_error": pa.string(),
-    }
-)
+BLOCK_SCHEMA = """
+    height int, width int, declared_names array<string>, heading array<string>,
+    decode_error string, first_row int, rows array<array<string>>
+"""
 
 
-def landed_files(spark: SparkSession, landing: str | DataFrame) -> DataFrame:
-    """``file_name`` and ``content`` of a landing folder, or of a table that holds such files."""
-    if isinstance(landing, DataFrame):
-        return landing.select("file_name", "content")
+def landed_files(
+    spark: SparkSession, landing: str | DataFrame, since: str | None = None
+) -> DataFrame:
+    """``file_name``, ``modified_at`` and ``content`` of a folder, or of a table of such files.
 
+    Files that were modified before the time ``since`` are not opened.
+    """
+    recent = F.lit(True) if since is None else F.col("modified_at") >= since
+    if isinstance(landing, DataFrame):
+        return landing.select("file_name", "modified_at", "content").where(recent)
     scanned = spark.read.format("binaryFile").load(landing)
-    files = scanned.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    # Spark lists empty files but does not scan them, and they must be rejected, not overlooked.
-    names = [unquote(uri.rpartition("/")[2]) for uri in scanned.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    empty = listed.join(files.select("file_name"), "file_name", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")))
+    return as_landed(scanned).where(recent).union(empty_files(scanned))
+
+
+def as_landed(scanned: DataFrame) -> DataFrame:
+    """What Spark's source of binary files reads, under the names of a table of landed files."""
+    return scanned.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+
+
+def empty_files(scanned: DataFrame) -> DataFrame:
+    """The files that Spark lists but does not scan, which must be rejected and not overlooked.
+
+    The names are taken from Spark's own listing without leaving the JVM.
+    """
+    spark = scanned.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scanned._jdf.inputFiles()).toList()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    escaped = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
+    names = listed.select(F.url_decode(escaped).alias("file_name"))
+    empty = names.join(as_landed(scanned), "file_name", "left_anti")
+    return empty.withColumns({"modified_at": F.lit(None).cast("timestamp"), "content": F.lit(b"")})
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -62,27 +83,41 @@ def inventory(files: DataFrame) -> DataFrame:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """One row per file with its ``grid``, which is null if the file is no readable schedule."""
+    """Put the columns of ``BLOCK_SCHEMA`` in place of ``content``: one row per block of rows.
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Every file has a block whose ``first_row`` is 0, and ``height`` is null if it is no readable
+    schedule. ``heading`` is the row that the column ``header_row`` names, if there is one.
+    """
+    carried = files.drop("content").schema
+    schema = StructType([*carried, *StructType.fromDDL(BLOCK_SCHEMA)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for start in range(0, batch.num_rows, FILES_AT_A_TIME):
-                some = batch.slice(start, FILES_AT_A_TIME).to_pylist()
-                records = [decoders.decode(**file) for file in some]
-                yield from pa.Table.from_pylist(records, DECODED_SCHEMA).to_batches()
+            for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+                own = decoders.decode(file["extension"], content.as_py(), file.get("header_row"))
+                yield from ({**file, **block} for block in own)
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = blocks_of(batches)
+        while some := list(islice(blocks, BLOCKS_AT_A_TIME)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    extension = file_names.extension("file_name").alias("extension")
-    spread = use_all_cores(files.select("file_name", extension, "content"), "file_name")
-    return spread.mapInArrow(decode_batches, from_arrow_schema(DECODED_SCHEMA))
+    typed = files.withColumn("extension", file_names.extension("file_name"))
+    return typed.mapInArrow(decode_batches, schema)
 
 
-def numbered_rows(files: DataFrame, grid: str, *columns: str) -> DataFrame:
-    """Unfold the column ``grid`` into ``cells`` and ``row_no``, which counts from 1 per file."""
-    rows = files.select("file_name", *columns, F.posexplode(grid).alias("row_no", "cells"))
-    return rows.select("file_name", (F.col("row_no") + 1).alias("row_no"), *columns, "cells")
+def numbered_rows(blocks: DataFrame, skipped: Column, *columns: str) -> DataFrame:
+    """Unfold blocks into ``cells`` and ``row_no``, which counts from 1 after ``skipped`` rows."""
+    row_no = (F.col("first_row") + F.col("place") + 1 - skipped).alias("row_no")
+    rows = blocks.select("*", F.posexplode("rows").alias("place", "cells"))
+    padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells"))
+    numbered = rows.select("file_name", row_no, *columns, F.concat("cells", padding).alias("cells"))
+    return numbered.where(F.col("row_no") > 0)
 
 
 def decoded_rows(files: DataFrame, extension: str, *columns: str) -> DataFrame:
     """All grid rows of the files with one extension, before any header rule."""
     chosen = files.where(file_names.extension("file_name") == extension)
-    return numbered_rows(decode_files(chosen), "grid", *columns)
+    spread = use_all_cores(chosen.select("file_name", "content"), "file_name")
+    return numbered_rows(decode_files(spread), F.lit(0), *columns)

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from quayside.functions import file_names
 from quayside.operators.parallel import run_together
-from quayside.schedule.headers import judge_files
-from quayside.schedule.mapping import map_staged_rows
-from quayside.schedule.standard import standardise
-from quayside.sources.landing import numbered_rows
+from quayside.schedule import headers, lineage
+from quayside.schedule.mapping import with_cell_fields, with_standard_text
+from quayside.schedule.standard import silver_rows
+from quayside.schedule.validation import ERROR_LOG_COLUMNS
+from quayside.sources.landing import as_landed, empty_files
 from quayside.sources.tables import BatchTable
 from quayside.streaming.job import StreamJob
+from quayside.streaming.monitors import ChangeAlerts
 from quayside.workspace import materialize
 
+_ROW = ("file_id", "row_no")
+
 
 class LandingIngest(StreamJob):
     """Decodes files as they land, and keeps a ledger of what became of each."""
@@ -29,41 +32,98 @@ class LandingIngest(StreamJob):
         self.ledger = BatchTable(spark, f"{folder}/ledger")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        snapshot_id = file_names.snapshot_id(
-            file_names.terminal_digits("file_name"), file_names.snapshot_time("file_name")
-        )
-        status = F.coalesce("reason", F.when(snapshot_id.isNull(), "bad_stamp"), F.lit("loaded"))
-        judged = judge_files(batch, self.terminals)
-        files = materialize(judged.withColumns({"status": status, "snapshot_id": snapshot_id}))
+        self.stage(batch, batch_id)
 
-        is_loaded = F.col("status") == "loaded"
-        rows = numbered_rows(
-            files.where(is_loaded), "data_rows", "terminal_id", "snapshot_id", "column_names"
-        )
+    def stage(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store a micro-batch, and return its loaded files and their rows in staged form."""
+        judged = lineage.with_snapshot(headers.judge_files(batch, self.terminals))
+        reason = F.coalesce("reason", F.when(F.isnull("snapshot_id"), "bad_stamp"))
+        blocks = materialize(judged.withColumns({"reason": reason, "file_id": F.col("file_name")}))
+
+        files, is_loaded = headers.per_file(blocks), F.isnull("reason")
+        rows = headers.data_rows(blocks, "file_id", "snapshot_id")
         entries = files.select(
             "file_name",
-            "status",
-            F.when(is_loaded, F.col("snapshot_id")).alias("snapshot_id"),
-            F.when(is_loaded, F.size("data_rows")).cast("long").alias("row_count"),
+            F.coalesce("reason", F.lit("loaded")).alias("status"),
+            *(F.when(is_loaded, F.col(name)).alias(name) for name in ("snapshot_id", "row_count")),
         )
-        run_together(
+        stored, _ = run_together(
             self.spark,
             lambda: self.rows.write_batch(rows, batch_id),
             lambda: self.ledger.write_batch(entries, batch_id),
         )
+        return files.where(is_loaded), stored.select(*_ROW, "cells")
 
     def result(self) -> DataFrame:
         """The ledger: one row per landed file."""
         return self.ledger.read()
 
 
+class LandingToAlerts(LandingIngest):
+    """The live run: landed files become silver rows with lineage, and their changes alerts.
+
+    A file's ``modified_at`` is its rows' ``parsed_at``, and a batch that is older than an earlier
+    one is refused before anything of it is stored. Rows are only ever added.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, terminals: DataFrame, column_maps: DataFrame
+    ):
+        super().__init__(spark, folder, terminals)
+        self.typed = TypedBatches(spark, folder, terminals, column_maps)
+        self.alerts = ChangeAlerts(spark, folder)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        landed = batch.withColumn("parsed_at", F.col("modified_at").cast("timestamp_ntz"))
+        self.alerts.admit(landed, batch_id)
+        silver = self.typed.write(*self.stage(landed, batch_id), batch_id)
+        self.alerts.raise_alerts(self.alerts.prepare(silver), batch_id)
+
+    def result(self) -> DataFrame:
+        """Every alert raised."""
+        return self.alerts.result()
+
+
 class LandingFolderIngest(LandingIngest):
-    """The same for a folder of the files themselves. Spark passes over files of no bytes."""
+    """The ingest for a folder of the files themselves."""
+
+    inbox: str
 
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        self.inbox = inbox
         schema = "path string, modificationTime timestamp, length long, content binary"
-        files = reader.format("binaryFile").schema(schema).load(inbox)
-        return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+        return as_landed(reader.format("binaryFile").schema(schema).load(inbox))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # An empty file starts a micro-batch like any other, but Spark gives no row for it.
+        empty = empty_files(self.spark.read.format("binaryFile").load(self.inbox))
+        recorded = self.ledger.read_before(batch_id, "file_name string")
+        super().process(batch.union(empty.join(recorded, "file_name", "left_anti")), batch_id)
+
+
+class FolderToAlerts(LandingFolderIngest, LandingToAlerts):
+    """The live run for a folder of the files themselves."""
+
+
+class TypedBatches:
+    """A stream's silver rows and error log. The former can be the inbox of any monitor."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, terminals: DataFrame, column_maps: DataFrame
+    ):
+        self.settings = terminals, column_maps
+        self.silver = BatchTable(spark, f"{folder}/silver_rows")
+        self.error_log = BatchTable(spark, f"{folder}/error_log")
+
+    def write(self, files: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the silver rows of staged ``rows``, whose files have a ``parsed_at``."""
+        listed = files.select("file_id", "file_name", "terminal_id", "column_names", "parsed_at")
+        per_file = with_cell_fields(lineage.with_snapshot(listed), *self.settings)
+        text = with_standard_text(lineage.with_lineage(per_file, rows))
+        stored = self.silver.write_batch(silver_rows(text, F.col("parsed_at"), keep=_ROW), batch_id)
+        errors = stored.where(~F.col("is_valid")).select(*ERROR_LOG_COLUMNS, *_ROW)
+        self.error_log.write_batch(errors, batch_id)
+        return stored
 
 
 class StagedValidation(StreamJob):
@@ -80,25 +140,24 @@ class StagedValidation(StreamJob):
         column_maps: DataFrame,
     ):
         super().__init__(spark, folder)
-        self.files = files
-        self.terminals = terminals
-        self.column_maps = column_maps
-        self.silver = BatchTable(spark, f"{folder}/silver_rows")
-        self.error_log = BatchTable(spark, f"{folder}/error_log")
+        self.files = files.withColumn("parsed_at", F.col("staged_at"))
+        self.typed = TypedBatches(spark, folder, terminals, column_maps)
+
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        # The landing stream knows a file by its name, and other tools by a number.
+        file_id = dict(self.files.dtypes)["file_id"]
+        rows = reader.schema(f"file_id {file_id}, row_no int, cells array<string>")
+        return rows.parquet(inbox, recursiveFileLookup=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         files = self.files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
-        typed = standardise(map_staged_rows(files, batch, self.terminals, self.column_maps))
-        stored = self.silver.write_batch(typed, batch_id)
-        errors = stored.where(~F.col("is_valid"))
-        self.error_log.write_batch(
-            errors.select("file_id", "row_no", "terminal_id", "error_msg"), batch_id
-        )
+        self.typed.write(files, batch, batch_id)
 
     def result(self) -> DataFrame:
         """Per file: its rows in both tables, its workload, and the span of its arrivals."""
-        errors = self.error_log.read().groupBy("file_id").agg(F.count("*").alias("error_rows"))
-        files = self.silver.read().groupBy("file_id", "terminal_id")
+        logged = self.typed.error_log.read()
+        errors = logged.groupBy("file_id").agg(F.count("*").alias("error_rows"))
+        files = self.typed.silver.read().groupBy("file_id", "terminal_id")
         totals = files.agg(
             F.count("*").alias("silver_rows"),
             F.sum("total_workload").alias("total_workload"),

@@ -40,8 +40,8 @@ class StreamJob(ABC):
         """What the stored tables hold so far."""
 
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        """The stream of rows that arrive in ``inbox``."""
-        return reader.schema(SCHEMAS[self.source]).parquet(inbox)
+        """The stream of rows that arrive in ``inbox``, which may be another stream's output."""
+        return reader.schema(SCHEMAS[self.source]).parquet(inbox, recursiveFileLookup=True)
 
     def start(
         self, inbox: str, interval: str | None = None, max_files: int | None = None

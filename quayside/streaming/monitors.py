@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import hours, work_date, work_day_start
+from quayside.operators.joins import look_up
 from quayside.operators.keyset import KeySet
 from quayside.plans.incremental import update_calls
 from quayside.plans.layers import Gold, call_table
@@ -13,7 +14,7 @@ from quayside.reports.snapshots import LATE_AFTER_HOURS
 from quayside.schedule.changes import CHANGE_REASONS, WATCHED_FIELDS, change_history
 from quayside.schedule.integrated import LOAD_ORDER, PUBLISH_ORDER, integrate, latest_calls
 from quayside.schedule.workload import WORKLOAD_INPUT
-from quayside.sources.tables import BatchTable, DatedTable
+from quayside.sources.tables import BatchTable, DatedTable, Table
 from quayside.streaming.job import StreamJob
 from quayside.workspace import materialize
 
@@ -21,9 +22,9 @@ from quayside.workspace import materialize
 class ChangeAlerts(StreamJob):
     """Raises an alert when a row changes a watched field of its call.
 
-    Micro-batches must come in ascending ``parsed_at``, with equal times in one batch. Each call's
-    last row is remembered, together with the one from before the newest batch, so that a repeated
-    batch is compared with the same past as the first time.
+    Micro-batches must come in ascending ``parsed_at``, with equal times in one batch; one that
+    does not is refused. Each call's last row is remembered, together with the one from before the
+    newest batch, so that a repeated batch is compared with the same past as the first time.
     """
 
     source = "silver_schedule"
@@ -37,15 +38,25 @@ class ChangeAlerts(StreamJob):
         super().__init__(spark, folder)
         self.alerts = BatchTable(spark, f"{folder}/alerts")
         self.last_rows = call_table(spark, f"{folder}/last_rows")
+        self.progress = Table(spark, f"{folder}/progress")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return integrate(stream).select("gold_key", "eta_work_date", *LOAD_ORDER, *WATCHED_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch).withColumn("batch", F.lit(batch_id))
+        rows = materialize(batch)
+        self.admit(rows, batch_id)
+        self.raise_alerts(rows, batch_id)
+
+    def raise_alerts(self, admitted: DataFrame, batch_id: int) -> None:
+        """Compare prepared rows, which must be cheap to read, with each other and their past."""
+        rows = admitted.withColumn("batch", F.lit(batch_id))
         dates = self.last_rows.dates_of(rows)
         remembered = self.last_rows.read_dates(dates, like=rows)
         past = latest_calls(remembered.where(F.col("batch") < batch_id))
+        last = past.select("gold_key", F.struct(*LOAD_ORDER).alias("last"))
+        if look_up(rows, last, ["gold_key"]).where(F.struct(*LOAD_ORDER) < F.col("last")).take(1):
+            raise ValueError("The batch is out of order: an earlier one has rows of the same time.")
 
         changes = change_history(rows.unionByName(past), [*self.ALERT_COLUMNS, "batch"])
         is_watched = F.col("change_detail").isin(*CHANGE_REASONS.values())
@@ -53,6 +64,15 @@ class ChangeAlerts(StreamJob):
         self.alerts.write_batch(alerts, batch_id)
         self.last_rows.replace_dates(dates, past.unionByName(latest_calls(rows)))
 
+    def admit(self, batch: DataFrame, batch_id: int) -> None:
+        """Note how far the batch takes ``parsed_at``, or raise if earlier batches came further."""
+        noted = self.progress.read("batch long, parsed_at timestamp_ntz")
+        reached = noted.where(F.col("batch") < batch_id).agg(F.max("batch"), F.max("parsed_at"))
+        reached = reached.toDF(*noted.columns)
+        if batch.where(F.col("parsed_at") < reached.select("parsed_at").scalar()).take(1):
+            raise ValueError("The batch is out of order: it is older than one already processed.")
+        self.progress.replace(reached.union(batch.agg(F.lit(batch_id), F.max("parsed_at"))))
+
     def result(self) -> DataFrame:
         """Every alert raised."""
         return self.alerts.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ import pytest
 
 from quayside.cli import main
 from quayside.plans.hourly_run import Warehouse
+from quayside.plans.layers import MONTH_SLOTS
+from quayside.queries.gold import gold_integrated_schedule
 from tests import awkward_tables, documents
 from tests.compare import bag, tuples
 
@@ -67,6 +70,83 @@ def test_hourly_runs_follow_a_call_and_agree_with_a_rebuild(spark, inputs, capsy
     assert contents() == updated
 
 
+def test_an_hourly_run_reads_no_partition_that_it_does_not_affect(spark, inputs):
+    warehouse = inputs / "warehouse"
+    run = ["run", f"--landing={inputs}/landing", f"--inputs={inputs}", f"--warehouse={warehouse}"]
+    in_may = [cell.replace("-07-", "-05-") for cell in ALDER]
+    old_file = inputs / "landing" / "terminal_1_schedule_20260502_07.xlsx"
+    old_file.write_bytes(documents.workbook([in_may]))
+    land(inputs, 7, ALDER, BIRCH)
+    main([*run, "--run-time=2026-07-02T07:30", "--day=2026-07-02"])
+    main(["catalog", f"--warehouse={warehouse}"])
+    other = spark.newSession()
+    assert other.table("gold.gold_schedule_change_history").count() == 3
+
+    # Deliberately corrupted: reading any file of May would now fail the run.
+    slot = (2026 * 12 + 5) % MONTH_SLOTS
+    partitions = ("2026-05-02", slot)
+    of_may = [file for own in partitions for file in warehouse.glob(f"*/*/*={own}/*.parquet")]
+    intact = {file: file.read_bytes() for file in of_may}
+    assert len({file.parent.parent for file in of_may}) == 7
+    for file in of_may:
+        file.write_text("no Parquet")
+    land(inputs, 8, DELAYED_ALDER, BIRCH)
+    resent = inputs / "landing" / "terminal_1_resent_20260702_07.xlsx"
+    resent.write_bytes(documents.workbook([BIRCH]))
+    main([*run, "--run-time=2026-07-02T08:30", "--day=2026-07-02"])
+
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert Warehouse(spark, str(warehouse)).staging.manifest().count() == 2
+    history = other.table("gold.gold_schedule_change_history").groupBy("change_detail").count()
+    assert bag(history) == [("ETA_change", 1), ("new_schedule", 3)]
+    assert other.table("bronze.bronze_berth_schedule").count() == 6
+
+
+def test_the_dashboards_report_on_the_present_unless_given_a_time(spark, inputs):
+    where = [f"--inputs={inputs}", f"--warehouse={inputs}/warehouse"]
+    stay = (f"{datetime.now() + timedelta(days=days):%Y-%m-%d %H:%M}" for days in (-2, 2))
+    land(inputs, 7, ALDER, ["B3", "CEDAR", *stay, "10/0/0"])
+    main(["run", f"--landing={inputs}/landing", *where])
+
+    that_morning = ["--day=2026-07-02", "--now=2026-07-02T09"]
+    for moment, expected in (([], (0, 1, 0)), (that_morning, (1, 0, 1))):
+        main(["dashboard", *where, *moment])
+        counts = spark.read.parquet(f"{inputs}/warehouse/screens/dashboard_counts")
+        assert tuples(counts.select("due_today", "alongside_now", "due_within_2h")) == [expected]
+
+
+def test_reprocessing_with_a_further_time_form_repairs_silver_and_the_log(spark, inputs):
+    where = [f"--inputs={inputs}", f"--warehouse={inputs}/warehouse"]
+    land(inputs, 7, ["B1", "ALDER", "2026-07-02T10:00"], ["B2", "BIRCH", "2026-02-30T10:00"])
+    main(["stage", f"--landing={inputs}/landing", *where])
+    main(["load", *where])
+    silver = Warehouse(spark, f"{inputs}/warehouse").silver
+    assert silver.error_log.read().count() == 2
+
+    main(["reprocess", *where, "--time-forms", "dd.MM.yyyy", "yyyy-MM-ddTHH:mm"])
+    found = bag(silver.rows.read().select("berth", "eta"))
+    assert found == [("B1", datetime(2026, 7, 2, 10)), ("B2", None)]
+    assert tuples(silver.error_log.read().select("source_row_number")) == [("2",)]
+
+
+def test_times_stored_as_text_are_read(spark, tmp_path):
+    rows = {
+        "snapshot_id": ["1_20260701_09"] * 2,
+        "parsed_at": ["2026-07-01T09:30:00.5"] * 2,
+        "eta": ["2026/07/02 05:00", "soon"],
+    }
+    pq.write_table(pa.table(rows), stored := tmp_path / "silver_schedule.parquet")
+    main(["seed", f"--rows={stored}", f"--warehouse={tmp_path}"])
+    loaded_at = datetime(2026, 7, 1, 9, 30, 0, 500_000)
+    seeded = Warehouse(spark, str(tmp_path)).silver.rows.read()
+    for typed in (seeded, gold_integrated_schedule(spark, str(tmp_path))):
+        assert bag(typed.select("eta", "eta_work_date", "parsed_at")) == [
+            (None, None, loaded_at),
+            (datetime(2026, 7, 2, 5), loaded_at.date(), loaded_at),
+        ]
+
+
 def test_the_jobs_can_be_run_one_by_one(spark, inputs, capsys):
     where = [f"--inputs={inputs}", f"--warehouse={inputs}/warehouse"]
     land(inputs, 7, ALDER)
@@ -122,6 +202,18 @@ def test_a_landing_folder_is_streamed_once_across_restarts(inputs, capsys):
         assert capsys.readouterr().out.count("|loaded|") == hour - 6
 
 
+def test_the_live_run_on_a_folder_raises_alerts_and_records_empty_files_once(spark, inputs, capsys):
+    where = [f"--inbox={inputs}/landing", f"--inputs={inputs}", f"--warehouse={inputs}/warehouse"]
+    (inputs / "landing" / "terminal_1_a+b_20260702_06.xls").touch()
+    main(["stream", "--job=live", *where])
+    land(inputs, 7, ALDER)
+    land(inputs, 8, DELAYED_ALDER)
+    main(["stream", "--job=live", *where])
+    assert capsys.readouterr().out.count("ETA_change") == 1
+    ledger = spark.read.parquet(f"{inputs}/warehouse/streams/live/ledger")
+    assert bag(ledger.select("batch_id", "status")) == [(0, "unreadable"), *[(1, "loaded")] * 2]
+
+
 def test_publishing_needs_a_named_database(spark, tmp_path):
     with pytest.raises(SystemExit, match="jdbc.url"):
         main(["publish", f"--warehouse={tmp_path}"])

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.plans import incremental
-from quayside.plans.bronze import load_bronze
-from quayside.plans.gold import publish_today, rebuild_gold
+from quayside.plans.bronze import load_bronze, store_wide
+from quayside.plans.gold import publish_hourly, publish_today, rebuild_gold
 from quayside.plans.layers import LOAD_SCHEMA, Bronze, Gold, Silver
 from quayside.plans.silver import import_silver, load_audit, load_silver, merge_batch
 from quayside.schedule.integrated import integrate, latest_calls
-from quayside.schedule.wide import MAX_RAW_COLUMNS
-from quayside.schedule.workload import hourly_workload
+from quayside.schedule.workload import call_hours, hourly_workload
 from quayside.sources.inputs import SCHEMAS, read_inputs
+from quayside.sources.tables import Table
 from tests.compare import assert_same_rows, bag, tuples
 
 RUN_TIME = datetime(2026, 7, 2, 9, 30)
@@ -60,15 +60,19 @@ def test_bronze_unites_raw_columns_across_runs_and_loads_nothing_twice(spark, tm
     assert tuples(bronze.rejected.read().select("file_id", "reason")) == [("3", "bad_stamp")]
 
 
-def test_too_many_headings_stop_nothing_and_lose_no_cell(spark, tmp_path):
-    names = [f"h{number}" for number in range(MAX_RAW_COLUMNS + 1)]
-    bronze = Bronze(spark, str(tmp_path))
-    bronze.raw_columns.append(spark.createDataFrame([(name,) for name in names[2:]], ["name"]))
-    load_bronze(*staged(spark, 1, "10", names[:3], ["x", "y", "z"]), bronze, RUN_TIME)
+def test_every_heading_gets_a_column_however_many_there_are(spark, tmp_path):
+    names = [f"h{number}" for number in range(2100)]
+    bronze, wide = Bronze(spark, str(tmp_path)), Table(spark, str(tmp_path / "wide"))
+    for file_id, some in enumerate((names[:2050], names[2040:])):
+        load_bronze(*staged(spark, file_id, f"1{file_id}", some, some), bronze, RUN_TIME)
+    store_wide(*staged(spark, 1, "10", names, names), wide)
 
-    row = bronze.rows.read().first().asDict()
-    assert [row.get(name) for name in names[:3]] == ["x", None, "z"]
-    assert row["raw_row_json"] == '{"h0": "x", "h1": "y", "h2": "z"}'
+    rows = sorted(bronze.rows.read().toArrow().to_pylist(), key=lambda row: row["file_id"])
+    assert [[row[name] for name in names] for row in rows] == [
+        [*names[:2050], *[None] * 50],
+        [*[None] * 2040, *names[2040:]],
+    ]
+    assert wide.read().toArrow().select(names).to_pylist() == [dict(zip(names, names))]
 
 
 def test_a_half_committed_bronze_append_is_completed(spark, tmp_path):
@@ -131,8 +135,22 @@ def test_invalid_calls_count_in_the_workload_unless_left_out(spark):
         assert sorted(tuples(hours)) == [(hour, rate, None) for hour in (9, 10, 11)]
 
 
+def test_a_departure_a_century_away_is_spread_over_tasks_and_stored_in_few_files(spark, tmp_path):
+    eta, etd = datetime(2026, 7, 1, 9, 30), datetime(2126, 7, 1, 9, 30)
+    row = {"terminal_id": "terminal_1", "eta": eta, "etd": etd, "loading": 30}
+    calls = latest_calls(integrate(table(spark, "silver_schedule", row)))
+    hours = (etd - eta).days * 24 + 1
+
+    per_task = dict(call_hours(calls).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == hours and max(per_task) < 0.6 * hours
+    stored = publish_hourly(calls, Gold(spark, str(tmp_path)))
+    assert tuples(stored.agg(F.count("*"), F.max("work_hour"))) == [(hours, etd.replace(minute=0))]
+    assert len(stored.inputFiles()) < 60
+
+
 def test_a_stopped_rebuild_is_not_continued_incrementally(spark, tmp_path, monkeypatch):
     silver, gold = Silver(spark, str(tmp_path)), Gold(spark, str(tmp_path))
+    import_silver(table(spark, "silver_schedule", {"snapshot_id": "1_20260702_10"}), silver)
     silver.loads.append(spark.createDataFrame([("1_20260702_10", 1, RUN_TIME)], LOAD_SCHEMA))
     gold.loads.append(silver.loads.read())
     monkeypatch.setattr(incremental, "rebuild_gold", stop)
@@ -152,7 +170,7 @@ def test_a_stopped_and_repeated_batch_leaves_gold_as_a_rebuild_would(
     silver = Silver(spark, str(tmp_path))
     updated, rebuilt = (Gold(spark, str(tmp_path / name)) for name in ("updated", "rebuilt"))
     import_silver(rows, silver)
-    rebuild_gold(silver.rows, updated, DAY)
+    rebuild_gold(silver.rows.read(), updated, DAY)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(updated.calls, "replace_keys", stop)
@@ -162,7 +180,7 @@ def test_a_stopped_and_repeated_batch_leaves_gold_as_a_rebuild_would(
     leftover = Path(rebuilt.history.path, "eta_work_date=1999-01-01", "part-0.parquet")
     leftover.parent.mkdir(parents=True)
     leftover.write_text("half a file")
-    rebuild_gold(silver.rows, rebuilt, DAY)
+    rebuild_gold(silver.rows.read(), rebuilt, DAY)
     for name, expected in rebuilt.published().items():
         found = updated.published()[name].read()
         assert "created_at" in found.columns

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import json
 import random
+import re
 import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from quayside.plans.staging import Staging, stage_files
-from quayside.queries import gold, gold_sql, landing, silver_sql, streams
+from quayside.queries import gold, gold_sql, landing, silver_sql, streams, streams_sql
+from quayside.schedule.headers import data_rows, judge_files
 from quayside.sources import decoders
+from quayside.sources.landing import decoded_rows
 from tests import awkward_tables, documents
 from tests.compare import assert_same_rows, bag, duck, tuples
 from tests.landing_by_hand import Landed, read_landing
@@ -28,15 +33,21 @@ def numbered(rows: list | None) -> enumerate:
     return enumerate(rows or [], start=1)
 
 
+def filled(grid: decoders.Grid) -> list[list]:
+    height, width = grid.size()
+    return [row + [None] * (width - len(row)) for row in map(grid.row, range(height))]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_every_format_gives_back_the_grid_that_was_written(seed):
     draw = random.Random(seed)
     values = (None, "007", "1,204", "a & <b>", "선석 1", "\"'", "&amp;")
     grid = [draw.choices(values, k=4) for _ in range(draw.randrange(6))] + [["last"] * 4]
-    assert decoders.decode_page(documents.page(grid)) == grid
-    assert decoders.decode_page(documents.page(grid, "cp949")) == grid
-    assert decoders.decode_workbook(documents.workbook(grid)) == grid
-    assert decoders.decode_dataset(documents.dataset("abcd", grid)) == (list("abcd"), grid)
+    assert filled(decoders.decode_page(documents.page(grid))) == grid
+    assert filled(decoders.decode_page(documents.page(grid, "cp949"))) == grid
+    assert filled(decoders.decode_workbook(documents.workbook(grid))) == grid
+    dataset = decoders.decode_dataset(documents.dataset("abcd", grid))
+    assert (dataset.names, filled(dataset)) == (list("abcd"), grid)
 
 
 def test_a_page_is_read_as_a_browser_would_show_it():
@@ -44,7 +55,7 @@ def test_a_page_is_read_as_a_browser_would_show_it():
         <TABLE title="a > b"><tr><th>Heading<th>Heading
         <tr><td colspan=2> <b>one</b><BR/>two&nbsp;&#x33; </td><th>1 < 2</th><td>&nbsp;
         <tr></tr><tr><th>Total</th></tr></TABLE><table><tr><td>second</td></tr></table>"""
-    assert decoders.decode_page(page) == [
+    assert filled(decoders.decode_page(page)) == [
         ["one two 3", "1 < 2", None],
         [None, None, None],
         ["Total", None, None],
@@ -56,7 +67,7 @@ def test_a_sheet_keeps_its_gaps_and_its_numbers_as_written():
         <row r="3"><c r="A3" t="inlineStr"><is><t> a&#10;b</t></is></c></row>
         <row r="9"><c r="AZ9" s="1"/></row>"""
     rich_text = "<si><r><t>x</t></r><r><t>y</t></r><rPh><t>hint</t></rPh></si>"
-    assert decoders.decode_workbook(documents.archive(rows, rich_text)) == [
+    assert filled(decoders.decode_workbook(documents.archive(rows, rich_text))) == [
         [None] * 28,
         [None, "1.50", *[None] * 25, "xy"],
         [" a\nb", *[None] * 27],
@@ -67,16 +78,45 @@ def test_dataset_rows_follow_the_first_column_list():
     content = b"""<Root><Row><Col id="b">1</Col><Col id="b"> 02</Col><Col id="A">x</Col></Row>
         <ColumnInfo><Column id="a"/><Column id=""/><Column/><Column id="b"/></ColumnInfo>
         <ColumnInfo><Column id="c"/></ColumnInfo><Rows><Row/></Rows></Root>"""
-    assert decoders.decode_dataset(content) == (["a", "b"], [[None, " 02"], [None, None]])
+    dataset = decoders.decode_dataset(content)
+    assert (dataset.names, filled(dataset)) == (["a", "b"], [[None, " 02"], [None, None]])
+
+
+@pytest.mark.parametrize("encoding", ["EUC-KR", "utf-8", "UTF-16"])
+def test_a_dataset_is_read_in_the_encoding_that_it_declares(encoding):
+    body = documents.dataset(["선명"], [["부산호"]]).decode()
+    content = f'<?xml version="1.0" encoding="{encoding}"?>{body}'.encode(encoding)
+    assert decoders.decode_dataset(content) == decoders.Grid.of([["부산호"]], ["선명"])
+
+
+def test_a_sheet_of_any_span_gives_its_rows_and_a_broken_one_none(spark):
+    def sheet(*addresses: str, tail: str = "") -> bytes:
+        rows = "".join(f'<row><c r="{address}"><v>{address}</v></c></row>' for address in addresses)
+        return documents.archive(rows + tail)
+
+    long = [f"A{number}" for number in range(1, decoders.BLOCK_CELLS + 2)]
+    contents = {"far": sheet("A1", "XFD9000"), "long": sheet(*long), "cut": sheet(*long, tail="<")}
+    named = [(f"terminal_1_{name}.xlsx", content) for name, content in contents.items()]
+    files = spark.createDataFrame(named, "file_name string, content binary")
+    rule = "terminal_id string, header_mode string, header_row int"
+    judged = judge_files(files, spark.createDataFrame([("terminal_1", "header_row", 9999)], rule))
+
+    sizes = decoded_rows(files, "xlsx").groupBy("file_name").agg(F.count("*"), F.max("row_no"))
+    assert bag(sizes) == [(named[0][0], 9000, 9000), (named[1][0], len(long), len(long))]
+    corner = decoded_rows(files.where("file_name LIKE '%far%'"), "xlsx").where("row_no = 9000")
+    assert corner.first().cells == [*[None] * 16383, "XFD9000"]
+    assert judged.where("file_name LIKE '%long%'").count() > 1, "in blocks"
+    staged = data_rows(judged).select("row_no", "column_names", "cells")
+    assert bag(staged) == bag((n, ["A10000"], [cell]) for n, cell in numbered(long[10_000:]))
 
 
 def test_executors_can_decode_without_the_package(tmp_path):
     task = cloudpickle.dumps(decoders.decode_page)
-    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)(b'<table><td>x'))"
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)(b'<table><td>x').row(0))"
     elsewhere = subprocess.run(
         [sys.executable, "-I", "-c", script], input=task, capture_output=True, cwd=tmp_path
     )
-    assert elsewhere.stdout.strip() == b"[['x']]", elsewhere.stderr
+    assert elsewhere.stdout.strip() == b"['x']", elsewhere.stderr
 
 
 def test_a_folder_is_staged_with_every_bad_file_set_aside(spark, tmp_path):
@@ -183,14 +223,20 @@ def test_the_stream_ledger_accounts_for_every_file(spark, medium_dir, landed):
     assert sorted(tuples(streams.stream_landing_ingest(spark, medium_dir))) == expected
 
 
-def test_the_hourly_run_equals_staging_by_hand_followed_by_sql(spark, small_dir, tmp_path):
-    staged = dict(enumerate(file for file in read_landing(small_dir) if not file.reason))
+@pytest.fixture
+def sql(small_dir, tmp_path):
+    """DuckDB over the small tables, with the landed files staged by hand in order of arrival."""
+    listing = pq.read_table(f"{small_dir}/landing_files.parquet").to_pydict()
+    arrival = dict(zip(listing["file_name"], listing["modified_at"]))
+    accepted = (file for file in read_landing(small_dir) if not file.reason)
+    staged = dict(enumerate(sorted(accepted, key=lambda file: arrival[file.name])))
     tables = {
         "staged_files": [
             {
                 "file_id": file_id,
                 "file_name": file.name,
                 "terminal_id": f"terminal_{file.number}",
+                "staged_at": arrival[file.name],
                 "column_names": file.names,
             }
             for file_id, file in staged.items()
@@ -205,13 +251,58 @@ def test_the_hourly_run_equals_staging_by_hand_followed_by_sql(spark, small_dir,
     sql = duck(small_dir)
     for name in tables:
         sql.execute(f"CREATE OR REPLACE VIEW {name} AS FROM '{tmp_path}/{name}.parquet'")
-    run_time = "TIMESTAMP '2026-07-03 06:00:00'"
-    batch = f"SELECT * REPLACE ({run_time} AS parsed_at) FROM ({silver_sql.BRONZE_TO_SILVER})"
+    return sql
+
+
+def load_as_batch(sql, parsed_at: str, loaded: str = silver_sql.BRONZE_TO_SILVER) -> None:
+    """Let ``silver_batch`` be the staged rows; ``parsed_at`` may use their file's ``staged_at``."""
+    arrivals = "(SELECT file_name AS source_file_name, staged_at FROM staged_files)"
+    batch = f"SELECT * REPLACE ({parsed_at} AS parsed_at) FROM ({loaded}) NATURAL JOIN {arrivals}"
     typed_columns = ", ".join(sql.view("silver_schedule").columns)
-    sql.execute(f"CREATE OR REPLACE VIEW silver_batch AS SELECT {typed_columns} FROM ({batch})")
+    sql.execute("DROP VIEW silver_batch")
+    sql.execute(f"CREATE TABLE silver_batch AS SELECT {typed_columns} FROM ({batch})")
+
 
+def test_the_hourly_run_equals_staging_by_hand_followed_by_sql(spark, small_dir, sql):
+    load_as_batch(sql, run_time := "TIMESTAMP '2026-07-03 06:00:00'")
     found = gold.landing_to_gold(spark, small_dir)
     history = sql.sql(gold_sql.HISTORY_AFTER_BATCH).filter(f"current_parsed_at = {run_time}")
     expected = history.select(*found.columns).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(found, expected)
+
+
+def test_a_second_hourly_run_leaves_gold_as_sql_would_rebuild_it(spark, small_dir, sql):
+    first, second = "TIMESTAMP '2026-07-03 05:00:00'", "TIMESTAMP '2026-07-03 06:00:00'"
+    gained = f"max(staged_at) OVER (PARTITION BY snapshot_id) >= {first}"
+    load_as_batch(sql, f"if({gained}, {second}, {first})")
+    of_calls = ("eta_work_date", "'all'", "total_workload", "parsed_at")
+    of_changes = ("eta_work_date", "change_detail", "total_workload", "current_parsed_at")
+    of_hours = ("work_date", "'all'", "estimated_hourly_workload", "latest_parsed_at")
+    tables = {
+        "gold_integrated_schedule": of_calls,
+        "gold_today_terminal_schedule": of_calls,
+        "gold_schedule_change_history": of_changes,
+        "gold_hourly_terminal_workload": of_hours,
+    }
+    statement = " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, terminal_id,
+                   coalesce({day}::VARCHAR, 'UNKNOWN_DATE') AS row_date, {detail} AS detail,
+                   count(*) AS row_count, sum({work})::DOUBLE AS workload,
+                   max({loaded_at}) AS last_parsed_at
+            FROM ({getattr(gold_sql, name.upper())}) GROUP BY ALL"""
+        for name, (day, detail, work, loaded_at) in tables.items()
+    ).replace("DATE '2026-07-01'", "DATE '2026-07-03'")
+    expected = sql.sql(statement.replace("silver_schedule", f"({silver_sql.SILVER_AFTER_BATCH})"))
+    assert sql.sql("SELECT count(DISTINCT parsed_at) FROM silver_batch").fetchall() == [(2,)]
+    assert_same_rows(gold.incremental_hourly_run(spark, small_dir), expected.to_arrow_table())
+
+
+def test_the_live_run_raises_the_alerts_that_sql_finds_in_every_file(spark, small_dir, sql):
+    redeliveries_too = re.sub("QUALIFY file_id = .*", "", silver_sql.BRONZE_TO_SILVER)
+    load_as_batch(sql, "staged_at", redeliveries_too)
+    found = streams.stream_landing_to_alerts(spark, small_dir)
+    alerts = sql.sql(streams_sql.STREAM_CHANGE_ALERTS.replace("silver_schedule", "silver_batch"))
+    expected = alerts.select(*found.columns).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(found, expected)

@@ -148,7 +148,9 @@ def test_operators_accept_an_empty_table(skewed):
     assert component_roots(empty, "time", "amount").isEmpty()
 
 
-def test_long_groups_are_joined_and_hashed_whole(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, keyset.MAX_BROADCAST_BYTES])
+def test_long_groups_are_joined_and_hashed_whole(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keyset, "MAX_BROADCAST_BYTES", broadcast_bytes)
     numbers = {
         "short": [2, -1, 7],
         "at the edge": [BLOCK_ROWS - 1, BLOCK_ROWS],

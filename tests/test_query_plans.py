@@ -6,15 +6,17 @@ import dataclasses
 import re
 from datetime import date
 
+from quayside.functions.times import wall_clock
 from quayside.operators import ordered
 from quayside.operators.slices import MAX_SLICES, MIN_SLICE_ROWS_SETTING, Cuts, find_cuts
 from quayside.plans.gold import publish_integrated
 from quayside.plans.layers import Gold
-from quayside.queries import changes, gold, quality, silver
+from quayside.queries import changes, dashboard, gold, quality, silver
 from quayside.queries.defaults import STAGED_RUN_TIME, integrated_rows
 from quayside.schedule.changes import change_history
 from quayside.schedule.integrated import day_schedule
-from quayside.schedule.lineage import LINEAGE_COLUMNS, with_raw_cells
+from quayside.schedule.lineage import LINEAGE_COLUMNS
+from quayside.schedule.mapping import map_bronze_rows
 from quayside.schedule.standard import silver_rows
 from quayside.sources.inputs import read_input, read_inputs
 from tests.compare import plan
@@ -50,12 +52,34 @@ def test_the_most_cuts_possible_still_give_a_small_plan_that_the_jvm_compiles(
 def test_bronze_rows_become_silver_without_shuffle_or_python(spark, small_dir):
     bronze = spark.range(10**12).selectExpr(*(f"string(id) AS {name}" for name in LINEAGE_COLUMNS))
     settings = read_inputs(spark, small_dir, "terminals", "column_maps")
-    text = plan(silver_rows(with_raw_cells(bronze), *settings, STAGED_RUN_TIME))
-    assert count("BroadcastHashJoin", text) == count(r"\w*Join", text) == 2
+    deliveries = spark.sql(
+        "VALUES ('1', '1', 'terminal_1', array('col_1'))"
+        " AS one(snapshot_id, file_hash, terminal_id, column_names)"
+    )
+    mapped = map_bronze_rows(deliveries, bronze, *settings)
+    text = plan(silver_rows(mapped, wall_clock(STAGED_RUN_TIME)))
+    assert count("BroadcastHashJoin", text) == count(r"\w*Join", text) == 3
     assert count("Exchange", text) == text.count("hashpartitioning(layout_id"), "only the maps move"
+    per_row = text.rpartition(") BroadcastHashJoin")[2]
+    assert "column_names" not in per_row, "headings are matched once per delivery"
     assert "Python" not in text and "Arrow" not in text
 
 
+def test_staged_rows_are_not_sorted_to_meet_a_small_manifest(spark, small_dir):
+    assert count("SortMergeJoin", plan(silver.silver_validation(spark, small_dir))) == 0
+
+
+def test_the_day_is_a_range_of_arrivals_in_the_scan_of_silver(spark, small_dir):
+    text = plan(dashboard.top_vessels_by_workload(spark, small_dir))
+    (pushed,) = re.findall(r"PushedFilters: .*\(eta.*", text)
+    assert "GreaterThanOrEqual(eta,2026-07-01T06:00)" in pushed
+    assert "LessThan(eta,2026-07-02T06:00)" in pushed
+
+
+def test_the_counters_do_not_go_back_to_silver_once_it_is_condensed(spark, small_dir):
+    assert count("Scan parquet", plan(dashboard.dashboard_counts(spark, small_dir))) == 0
+
+
 def test_the_day_schedule_reads_one_partition(spark, small_dir, tmp_path):
     rows = read_input(spark, small_dir, "silver_schedule")
     stored = publish_integrated(rows, Gold(spark, str(tmp_path)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.queries import streams_sql
 from quayside.sources.inputs import read_input, read_inputs
-from quayside.streaming.ingest import LandingIngest, StagedValidation
+from quayside.streaming.ingest import LandingIngest, LandingToAlerts, StagedValidation
 from quayside.streaming.job import StreamJob
 from quayside.streaming.monitors import ChangeAlerts, LiveSchedule, LiveWorkload, SnapshotQuality
 from tests.compare import assert_same_rows, duck, tuples
@@ -61,6 +61,19 @@ def test_no_alert_is_lost_or_repeated(spark, awkward_dir, tmp_path):
     assert_matches(alerts, awkward_dir, streams_sql.STREAM_CHANGE_ALERTS)
 
 
+@pytest.mark.parametrize("first", ["parsed_at >= '2026-06-30'", "snapshot_id > '2'"])
+def test_a_batch_that_is_out_of_order_is_refused(spark, awkward_dir, tmp_path, first):
+    rows = read_input(spark, awkward_dir, "silver_schedule")
+    if "parsed_at" not in first:
+        rows = rows.withColumn("parsed_at", F.expr("TIMESTAMP_NTZ '2026-06-30 00:00:00'"))
+    job = ChangeAlerts(spark, str(tmp_path))
+    job.process(job.prepare(rows.where(first)), 0)
+    raised = job.result().toArrow()
+    with pytest.raises(ValueError, match="out of order"):
+        job.process(job.prepare(rows.where(f"NOT ({first})")), 1)
+    assert_same_rows(job.result(), raised)
+
+
 def test_staged_rows_are_stored_once(spark, small_dir, tmp_path):
     rows = read_input(spark, small_dir, "staged_rows")
     settings = read_inputs(spark, small_dir, "staged_files", "terminals", "column_maps")
@@ -77,3 +90,20 @@ def test_landed_files_are_loaded_once(spark, small_dir, tmp_path):
     assert tuples(ledger.agg(F.count("*"), F.count_distinct("file_name"), F.sum("row_count"))) == [
         (files.count(), files.count(), job.rows.read().count())
     ]
+
+
+def test_each_stream_can_follow_the_output_of_the_one_before(spark, small_dir, tmp_path):
+    files, *settings = read_inputs(spark, small_dir, "landing_files", "terminals", "column_maps")
+    files.write.parquet(inbox := str(tmp_path / "inbox"))
+    at_once = LandingToAlerts(spark, str(tmp_path / "at_once"), *settings)
+    at_once.start(inbox).awaitTermination()
+
+    staged = at_once.rows.read().select("file_id", "file_name", "terminal_id", "column_names")
+    arrivals = files.withColumnRenamed("modified_at", "staged_at")
+    manifest = staged.distinct().join(arrivals, "file_name")
+    validation = StagedValidation(spark, str(tmp_path / "validation"), manifest, *settings)
+    validation.start(at_once.rows.path).awaitTermination()
+    alerts = ChangeAlerts(spark, str(tmp_path / "alerts"))
+    alerts.start(validation.typed.silver.path).awaitTermination()
+    assert not alerts.result().isEmpty()
+    assert_same_rows(alerts.result(), at_once.result())
