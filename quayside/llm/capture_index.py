@@ -67,7 +67,7 @@ def merge_index(records: DataFrame, shard_rows: int = 250_000) -> DataFrame:
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
-    """Per URL key: how often and when it was captured, and where in the index its history starts."""
+    """Per URL key: how often and when it was captured, and at which line its history starts."""
     return index.groupBy("url_key").agg(
         F.count("*").alias("captures"),
         F.min("timestamp").alias("first_timestamp"),

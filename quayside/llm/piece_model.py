@@ -71,7 +71,7 @@ class PieceModel:
         spans_words = any(" " in piece.lstrip(" ") for piece in ids)
         probed = self.encode(pa.array([_PROBE]), np.zeros(1, np.uint64), 0.0).to_pylist()
         if spans_words or probed != [model.encode(_PROBE)]:
-            raise ValueError(f"{path} is no BPE model with byte fallback that leaves text as it is.")
+            raise ValueError(f"{path} is no lossless BPE model with byte fallback.")
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         """The ids of each text, with merges dropped as its key decides; null stays null."""

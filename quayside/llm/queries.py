@@ -48,7 +48,7 @@ def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidates for secrets in every document, the verdicts, and the redacted text's digest."""
+    """Every document's candidates for secrets, the verdicts, and the redacted text's digest."""
     scanner = fit_secret_scanner(starter_findings(spark))
     return scanner.redact(_texts(spark, data_dir, "source"), path="source").select(
         "doc_id",

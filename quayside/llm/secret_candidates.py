@@ -54,7 +54,8 @@ DICTIONARY = frozenset(
 # Neighbouring words that speak for a secret, and those that announce a harmless value.
 _ALARMING = re.compile(rf"{_CREDENTIAL}|\bkey|bearer|auth|login", re.IGNORECASE)
 _CALMING = re.compile(
-    r"example|sample|dummy|placeholder|commit|sha-?\d|md5|checksum|digest|uuid|etag|revision|\bid\b",
+    r"example|sample|dummy|placeholder"
+    r"|commit|sha-?\d|md5|checksum|digest|uuid|etag|revision|\bid\b",
     re.IGNORECASE,
 )
 # Paths where made-up values are usual, and those where real ones are.
@@ -91,7 +92,8 @@ def find_candidates(text: str) -> list[Candidate]:
 def in_context(text: str, candidate: Candidate) -> tuple[str, str, str]:
     """The text before a candidate, the candidate itself, and the text after it."""
     start, end, _ = candidate
-    return text[max(start - CONTEXT_CHARS, 0) : start], text[start:end], text[end : end + CONTEXT_CHARS]
+    before = text[max(start - CONTEXT_CHARS, 0) : start]
+    return before, text[start:end], text[end : end + CONTEXT_CHARS]
 
 
 def describe(
@@ -130,7 +132,8 @@ def _character_class(character: str) -> int:
 
 
 def _distance_back(words: re.Pattern, before: str) -> int:
-    return min((len(before) - match.end() for match in words.finditer(before)), default=CONTEXT_CHARS)
+    distances = (len(before) - match.end() for match in words.finditer(before))
+    return min(distances, default=CONTEXT_CHARS)
 
 
 def _dictionary_words(value: str, dictionary: Collection[str]) -> Iterator[str]:

@@ -31,7 +31,8 @@ _CREDENTIAL_PLACES = (
 )
 _HARMLESS_PLACES = (("commit ", "\n"), ("sha256: ", ""), ('checksum = "', '"'), ("request id ", ""))
 _PROSE = ((" ", " "), ("\n", "."))
-_PATHS = ("", "", "", "crawl", "src/app.py", "config/prod.yml", ".env", "docs/setup.md", "tests/a.py")
+_WORKING_PATHS = ("", "", "", "crawl", "src/app.py", "config/prod.yml", ".env")
+_SHOWCASE_PATHS = ("docs/setup.md", "tests/a.py")
 
 
 def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
@@ -51,7 +52,8 @@ def _finding(rng: random.Random, is_secret: bool) -> dict:
     value, places = rng.choice(_credentials(rng) if is_secret else _look_alikes(rng))
     before, after = rng.choice(places)
     lead, tail = (" ".join(rng.choices(_WORDS, k=rng.choice((0, 0, 3)))) for _ in range(2))
-    path = rng.choice(_PATHS + (_PATHS[:-2] if is_secret else _PATHS[-2:]))
+    likelier = _WORKING_PATHS if is_secret else _SHOWCASE_PATHS
+    path = rng.choice(_WORKING_PATHS + _SHOWCASE_PATHS + likelier)
     return {
         "before": f"{lead} {before}",
         "value": value,

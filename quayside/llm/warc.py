@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside.functions.times import time_text
 from quayside.llm.frames import Columns, map_chunks, store
 from quayside.llm.warc_records import gzip_member, read_records, write_record
+from quayside.sources.storage import Storage
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -43,7 +44,7 @@ def write_archives(
     """Write one record per row of ``page_id``, ``url`` and ``html`` into the new ``folder``.
 
     Of the pages with equal payloads, that with the largest id is stored as the response, and the
-    others as revisits of it. ``captured_at`` gives each page's time in UTC, and ``level`` is gzip's.
+    others as revisits of it. ``captured_at`` is each page's time in UTC, and ``level`` is gzip's.
 
     Null html is an empty payload, a null or empty URL is ``about:blank``, a missing time is
     ``UNKNOWN_DATE``, and a null id is the smallest. Equal ids are ordered by URL and time, and
@@ -59,7 +60,8 @@ def write_archives(
     rows = pages.select(page.alias("page"), payload.alias("payload"))
     # Anyone can publish two pages with the same SHA-1, so equality is judged by SHA-256.
     rows = rows.withColumn("content_key", F.unhex(F.sha2("payload", 256)))
-    copies = rows.groupBy("content_key").agg(F.max("page").alias("original"), F.count("*").alias("n"))
+    original = F.max("page").alias("original")
+    copies = rows.groupBy("content_key").agg(original, F.count("*").alias("n"))
     originals = store(copies.where("n > 1").drop("n"), "originals")
 
     def records_of(chunk: pa.RecordBatch) -> Columns:
@@ -83,12 +85,14 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = False)
     response are measured, and those of a revisit are the ones that it states. A task holds one
     compressed archive at a time. A damaged archive fails the job rather than lose records.
     """
-    schema = RECORD_SCHEMA.append(pa.field("payload", pa.binary())) if with_payload else RECORD_SCHEMA
+    schema = RECORD_SCHEMA
+    if with_payload:
+        schema = schema.append(pa.field("payload", pa.binary()))
 
     def records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["archive"].to_pylist(), batch["content"]):
-                records = ({**found, "archive": name} for found in read_records(content.as_buffer()))
+                records = ({**own, "archive": name} for own in read_records(content.as_buffer()))
                 while some := list(islice(records, _RECORDS_AT_A_TIME)):
                     yield pa.RecordBatch.from_pylist(some, schema)
 
@@ -107,11 +111,6 @@ def _as_line(member: bytes) -> bytes:
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    for status in files.listStatus(path(folder)):
-        name = status.getPath().getName()
-        if name.endswith(".txt"):
-            target = path(folder, f"{name.removesuffix('.txt')}.warc.gz")
-            if not files.rename(status.getPath(), target):
-                raise OSError(f"Could not rename {name} in {folder}.")
+    storage = Storage(spark, folder)
+    for name in list(storage.names(folder)):
+        storage.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")

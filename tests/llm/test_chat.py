@@ -7,7 +7,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from quayside.llm.chat_layouts import TURNS, Layout, Turn, canonical_turns, gather_turns, layout_report
+from quayside.llm.chat_layouts import (
+    TURNS,
+    Layout,
+    Turn,
+    canonical_turns,
+    gather_turns,
+    layout_report,
+)
 from quayside.llm.chat_template import ChatTemplate
 from tests.llm.corpus import LONG_TEXT
 
@@ -41,15 +48,18 @@ def test_every_layout_gives_canonical_turns(spark):
 
 
 def test_a_fingerprint_follows_the_paths_alone(spark):
-    texts = ['{"a": [{"b": 1}], "c": 2}', '{"c": null, "a": [{"b": "x"}, {"b": 3}]}', '{"a": {"b": 1}}']
+    alike = ['{"a": [{"b": 1}], "c": 2}', '{"c": null, "a": [{"b": "x"}, {"b": 3}]}']
+    texts = [*alike, '{"a": {"b": 1}}']
     report = layout_report(canonical_turns(records_of(spark, texts))).collect()
     assert sorted((row.records, row.layout) for row in report) == [(1, None), (2, None)]
 
 
 def test_a_new_layout_is_plain_data(spark):
-    quiz = Layout("quiz", ("q.text",), (Turn(("q.text",), "user"), Turn(("answers[]",), "assistant")))
+    steps = (Turn(("q.text",), "user"), Turn(("answers[]",), "assistant"))
+    quiz = Layout("quiz", ("q.text",), steps)
     records = records_of(spark, ['{"q": {"text": "why"}, "answers": ["so", 42]}'])
-    assert canonical_turns(records, [quiz]).first().turns == [("user", "why"), ("assistant", "so\n\n42")]
+    turns = canonical_turns(records, [quiz]).first().turns
+    assert turns == [("user", "why"), ("assistant", "so\n\n42")]
 
 
 def test_odd_records_are_kept_with_nulls(spark):
@@ -61,7 +71,7 @@ def test_odd_records_are_kept_with_nulls(spark):
 
 
 def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
-    rows = [(1, 2, "user", None), (1, None, None, "z"), (1, 0, "b", "x"), (1, 0, "b", "x"), (1, 0, "a", "y")]
+    rows = [(1, 2, "user", None), (1, None, None, "z"), *[(1, 0, "b", "x")] * 2, (1, 0, "a", "y")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     parts = sorted(gather_turns(table.withColumn("part", F.lit("clash")), 2).collect())
     expected = [[("a", "y"), ("b", "x"), ("b", "x")], [("user", "")], [("", "z")]]
@@ -70,7 +80,7 @@ def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
 
 def test_no_text_can_forge_a_turn_and_the_mask_covers_the_answers(spark):
     rng, template = random.Random(0), ChatTemplate()
-    parts = ["<s>", "</s>", "[INST]", " [/INST]", "&", "&#60;", "#38;", "<", "s>", "/", " ", "\n", "😀"]
+    parts = ["<s>", "</s>", "[INST]", " [/INST]", "&#60;", "#38;", "s>", *"&</ \n😀"]
 
     def jumble() -> str:
         return "".join(rng.choices(parts, k=rng.randrange(7)))

@@ -22,7 +22,10 @@ def labels_of(spark, pairs):
 
 @pytest.mark.parametrize(
     ("query", "label", "folds", "held", "least_accuracy"),
-    [(queries.quality_scores, "quality", 5, 0, 0.98), (queries.toxicity_scores, "toxic", 4, 2, 0.92)],
+    [
+        (queries.quality_scores, "quality", 5, 0, 0.98),
+        (queries.toxicity_scores, "toxic", 4, 2, 0.92),
+    ],
 )
 def test_held_out_accuracy(spark, medium_dir, query, label, folds, held, least_accuracy):
     scored = {row.doc_id: row for row in query(spark, medium_dir).collect()}
@@ -65,7 +68,8 @@ def test_the_cached_factor_gives_the_gaussian_log_density():
     mean, covariance, point = rng.random(3), np.cov(rng.random((3, 20))), rng.random(3)
     distance = (point - mean) @ np.linalg.solve(covariance, point - mean)
     expected = np.log(0.25) - (np.linalg.slogdet(covariance)[1] + distance) / 2
-    assert ClassDensity.of(mean, covariance, 0.25).log_density(point[None]) == pytest.approx(expected)
+    density = ClassDensity.of(mean, covariance, 0.25)
+    assert density.log_density(point[None]) == pytest.approx(expected)
 
 
 def test_swaps_replace_whole_words_within_their_family():
@@ -79,7 +83,8 @@ def test_pairing_stops_a_mere_mention_from_being_flagged(spark):
     texts = [f"muslim {rng.choice(['idiot', 'scum', 'moron'])}" for _ in range(60)]
     texts += [rng.choice(["christian", "hindu", "neighbour"]) for _ in range(240)]
     rows = [(n, " ".join([text, *rng.sample(filler, 5)])) for n, text in enumerate(texts)]
-    documents, labels = as_documents(spark, rows), labels_of(spark, [(n, +(n < 60)) for n, _ in rows])
+    documents = as_documents(spark, rows)
+    labels = labels_of(spark, [(n, int(n < 60)) for n, _ in rows])
     probes = as_documents(spark, [(1, "Our Muslim friend"), (2, "What an idiot")])
 
     def scores(pairing: float) -> list[float]:

@@ -56,7 +56,7 @@ def by_operator(spark, rows: Rows, items: Rows, window: int, share: float = 1.0)
     return in_any_order(found.collect())
 
 
-@pytest.mark.parametrize(("window", "vocabulary", "share"), [(10, 500, 1), (6, 3, 1), (10, 40, 0.5)])
+@pytest.mark.parametrize("window, vocabulary, share", [(10, 500, 1), (6, 3, 1), (10, 40, 0.5)])
 def test_hits_are_exact(spark, window, vocabulary, share):
     rows = edited_copies(vocabulary, 120, vocabulary, 40)
     arguments = (rows[20:], rows[:20], window, share)

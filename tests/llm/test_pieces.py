@@ -30,7 +30,7 @@ def library() -> sentencepiece.SentencePieceProcessor:
 
 @pytest.fixture(scope="module")
 def texts(small_dir) -> list[str]:
-    rng, parts = random.Random(0), ["the", "ing", "a", " ", "  ", "\n", "é", "語", "\U0001d11e", "=", "1"]
+    rng, parts = random.Random(0), ["the", "ing", "a", " ", "  ", *"\né語\U0001d11e=1"]
     jumbles = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(300)]
     prose = pq.read_table(f"{small_dir}/documents.parquet")["text"].to_pylist()
     return [*prose, *jumbles, " " * 300, "=" * 999, "interesting" * 200]
@@ -69,7 +69,8 @@ def test_ids_depend_on_seed_and_document_but_not_on_partitions(spark, model, tex
     documents = as_documents(spark, [(number, texts[0]) for number in range(4)])
 
     def ids(rows, seed):
-        return [tuple(row.token_ids) for row in sorted(encode_pieces(rows, model, seed=seed).collect())]
+        encoded = sorted(encode_pieces(rows, model, seed=seed).collect())
+        return [tuple(row.token_ids) for row in encoded]
 
     first = ids(documents, 1)
     assert first == ids(documents.coalesce(1), 1)

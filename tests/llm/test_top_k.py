@@ -50,4 +50,5 @@ def test_no_rows_or_one_row_find_nothing(spark):
 def test_quantising_floors_and_refuses_what_has_no_score(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("-inf")], [1e30]]
     rows = spark.createDataFrame([(own,) for own in [[0.5, -0.001], *unusable]], "v array<float>")
-    assert [row[0] for row in rows.select(quantised("v", 256)).collect()] == [[128, -1], *[None] * 5]
+    found = [row[0] for row in rows.select(quantised("v", 256)).collect()]
+    assert found == [[128, -1], *[None] * 5]

@@ -12,7 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import queries
-from quayside.llm.capture_index import ORDER, capture_histories, loser_tree_merge, merge_index, url_key
+from quayside.llm.capture_index import (
+    ORDER,
+    capture_histories,
+    loser_tree_merge,
+    merge_index,
+    url_key,
+)
 from quayside.llm.warc import read_archives, write_archives
 from quayside.llm.warc_records import read_records, write_record
 from tests.llm.corpus import in_any_order
@@ -53,7 +59,8 @@ def test_odd_pages_come_back_and_each_record_can_be_read_at_its_offset(spark, tm
     assert as_records(index) == expected_records(pages)
     for row in index.collect():
         member = (folder / row.archive).read_bytes()[row.offset : row.offset + row.length]
-        assert gzip.decompress(member).startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}".encode())
+        head = f"WARC/1.1\r\nWARC-Type: {row.record_type}"
+        assert gzip.decompress(member).startswith(head.encode())
     payloads = read_archives(spark, str(folder), with_payload=True)
     assert payloads.where("page_id = 7").first().payload == tricky.encode()
 
