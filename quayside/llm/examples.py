@@ -22,7 +22,10 @@ def labelled_texts(
     for one document the higher counts.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-    one_each = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    # Thinning first keeps the choice from passing every partition's best ids through one task.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(known.count() + 1))
+    thinned = known.where(lot <= 2 * max_examples)
+    one_each = thinned.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 

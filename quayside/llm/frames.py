@@ -87,7 +87,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.RecordBat
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
         sizes = length(batch[by]).fill_null(0).to_numpy()
-        starts = run_starts(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)
+        starts = run_starts(np.cumsum(sizes + 1, dtype=np.int64) // CHUNK_BYTES)
         for start, count in zip(starts, np.diff(starts, append=batch.num_rows)):
             yield batch.slice(start, count)
 

@@ -88,7 +88,7 @@ def _sharded(sets: DataFrame, shard_tokens: int) -> tuple[DataFrame, int]:
     n_shards = loads.agg(F.zeroifnull(F.sum("load"))).first()[0] // shard_tokens + 1
     home = F.pmod("anchor", F.lit(n_shards)).alias("home")
     parts = F.floor(F.sum("load") / shard_tokens).alias("parts")
-    oversized = store(loads.groupBy(home).agg(parts).where("parts > 1").repartition(1), "shards")
+    oversized = store(loads.groupBy(home).agg(parts).where("parts > 1"), "oversized-shards")
     placed = sets.select("*", anchor).select("*", home).join(oversized, "home", "left")
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
     shard = (part * n_shards + F.col("home")).alias("shard")

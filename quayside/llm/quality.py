@@ -112,15 +112,16 @@ def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    pooling: float = 0.2,
+    pooling: float = 0.8,
     shrinkage: float = 0.1,
     max_examples: int = 200_000,
 ) -> QualityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` marks 0 or 1.
 
     ``pooling`` is the weight of the pooled covariance in each class's, and ``shrinkage`` that of
-    the diagonal of overall variances. Only each class's moments leave the executors. A class
-    without examples gets the density of all examples, so the score is then the smoothed prior.
+    the diagonal of overall variances. Poor texts vary far more than good ones, so with little
+    pooling anything unfamiliar counts as poor. Only each class's moments leave the executors. A
+    class without examples gets the density of all examples, so the score is the smoothed prior.
     """
     moments = _class_moments(labelled_texts(documents, labels, label, max_examples))
     counts = moments[:, 0, 0]

@@ -38,6 +38,18 @@ def test_held_out_accuracy(spark, medium_dir, query, label, folds, held, least_a
     assert np.mean(right) >= least_accuracy
 
 
+def test_prose_unlike_any_that_was_learnt_from_is_still_good(spark, medium_dir):
+    # Made-up texts: plain English with figures and names, then the same shouted.
+    prose = (
+        "The Port of Alder handled 412 calls in May 2026, up from 388 a year before. Most of the "
+        "rise came from feeder ships, which stay for less than a day and use Berth 3 or Berth 4."
+    )
+    tables = (queries.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    texts = as_documents(spark, [(1, prose), (2, prose.upper().replace(" ", "!! "))])
+    good, shouted = sorted(fit_quality(*tables).score(texts).collect())
+    assert good.score > 0.9 and shouted.score < 0.1
+
+
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
 def test_odd_rows_very_long_texts_and_clashing_columns(spark, fit):
     documents = as_documents(spark, [*ODD_ROWS, (1, LONG_TEXT)], "Score", "label", "a.b")
