@@ -34,7 +34,8 @@ def publish_names(warehouse: Warehouse) -> None:
     for name, table in named_tables(warehouse).items():
         if table.exists():
             schema = name.partition(".")[0]
-            place = {"place": f"{folder}/{schema}"}
+            # A folder of its own, so that dropping the schema takes no table with it.
+            place = {"place": f"{folder}/catalog/{schema}"}
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :place", place)
             spark.sql(f"CREATE OR REPLACE VIEW {name} WITH SCHEMA EVOLUTION AS {table.as_sql()}")
 

@@ -197,7 +197,8 @@ class DatedTable(Table):
         storage, outgoing = self._storage, f"{self._spare}/_outgoing"
         if storage.exists(outgoing):
             for name in list(storage.names(self._spare)):
-                if storage.exists(f"{self.path}/{name}"):
+                if not storage.exists(f"{outgoing}/{name}"):
+                    storage.make_folder(f"{self.path}/{name}")
                     storage.rename(f"{self.path}/{name}", f"{outgoing}/{name}")
                 if any(storage.names(f"{self._spare}/{name}")):
                     storage.rename(f"{self._spare}/{name}", f"{self.path}/{name}")
