@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import offsets_of, spread, to_lists, window_hashes
-from quayside.llm.frames import Columns, keyed_texts, map_chunks, store
+from quayside.llm.frames import DOC_KEY, Columns, keyed_texts, map_chunks, store
 from quayside.llm.words import ALPHANUMERIC, Words
 from quayside.operators.joins import look_up
 
@@ -185,8 +185,8 @@ def _probes(texts: DataFrame, wanted: _ShingleFilter, window: int, shingle: int)
         )
         return [chunk["doc"], words.counts, to_lists(probes, np.searchsorted(first, words.offsets))]
 
-    schema = """
-        doc struct<doc_id: long, version: int>, n_words long,
+    schema = f"""
+        doc {DOC_KEY}, n_words long,
         probes array<struct<token: long, width: int, place: int, lead: int, nearby: array<string>>>
     """
     return map_chunks(texts, probes_of, schema)

@@ -19,6 +19,8 @@ from quayside.workspace import new_folder
 # Array work takes some fifty times the memory of its text, and is fastest while it fits the cache.
 CHUNK_BYTES = 2**19
 
+DOC_KEY = "struct<doc_id: long, version: int>"
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 

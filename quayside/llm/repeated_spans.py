@@ -6,8 +6,8 @@ before or after it. Between junctions the graph does not branch, so whatever ent
 walks all of it, and the path can be treated as one edge (Minkin, Pham and Medvedev, 2017).
 
 1. Junctions are found by an aggregation and joined back to the places that visit them. To keep
-   this small, it is done first for whole stretches of nodes that share a minimizer; only
-   stretches that differ somewhere are unfolded into nodes.
+   this small, it is done first for whole stretches of nodes that share a minimizer. Only where
+   those differ are they unfolded into nodes, and then one specimen stands for all that are equal.
 2. Each document is cut at its junctions into compacted paths.
 3. The words at each path's source coordinates are digested. A path goes only if a document with
    a smaller id has the very same words, so no collision of the graph's short hashes removes text.
@@ -33,11 +33,12 @@ from quayside.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from quayside.llm.frames import Columns, keyed_texts, map_chunks, store
+from quayside.llm.frames import DOC_KEY, Columns, keyed_texts, map_chunks, store
 from quayside.llm.words import Words
 from quayside.operators.joins import look_up
 
 _PLACE_BITS = np.uint64(2**32 - 1)
+_RANGE = f"doc {DOC_KEY}, first int, size int"
 
 
 def remove_repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -57,7 +58,7 @@ def remove_repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
     owners = paths.groupBy("path").agg(F.min("doc.doc_id").alias("owner"))
     repeats = look_up(paths, owners, ["path"]).where(F.col("doc.doc_id") > F.col("owner"))
     return map_chunks(
-        _with_ranges(texts, repeats, "left"),
+        _with_ranges(texts, repeats.select("doc", "first", "size"), "left"),
         _cut_out,
         "doc_id long, n_words long, n_removed long, "
         "removed array<struct<start: long, end: long>>, text string",
@@ -88,14 +89,21 @@ def _junction_visits(texts: DataFrame, node_words: int) -> DataFrame:
 
     def nodes_of(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"])
-        text, first = _words_in_ranges(words, chunk)
-        node, context = _visits(words, words.hashes(), text, first, node_words)
-        place = first - words.offsets[text]
-        return [node.view(np.int64), context.view(np.int64), chunk["doc"].take(text), place]
-
-    visit = "key long, context long, doc struct<doc_id: long, version: int>, first int"
-    stretches = store(map_chunks(texts, stretches_of, f"{visit}, size int"), "stretches")
-    return _branching(map_chunks(_with_ranges(texts, _branching(stretches)), nodes_of, visit))
+        stretch, step = spread(from_lists(chunk["size"])[0])
+        text, start = (own[stretch] for own in _located(words, chunk["first"]))
+        node, context = _visits(words, words.hashes(), text, start + step, node_words)
+        content = from_lists(chunk["content"])[0][stretch]
+        return [node.view(np.int64), context.view(np.int64), content, step]
+
+    stretches = map_chunks(texts, stretches_of, f"key long, context long, {_RANGE}")
+    varied = _branching(store(stretches, "stretches")).withColumnRenamed("context", "content")
+    varied = store(varied.drop("key"), "varied-stretches")
+    specimen = F.min(F.struct("doc", "first", "size")).alias("specimen")
+    specimens = varied.groupBy("content").agg(specimen).select("content", "specimen.*")
+    schema = "key long, context long, content long, step int"
+    nodes = map_chunks(_with_ranges(texts, specimens), nodes_of, schema)
+    visits = varied.join(_branching(nodes), "content")
+    return visits.select("doc", (F.col("first") + F.col("step")).alias("first"))
 
 
 def _visits(
@@ -114,7 +122,7 @@ def _branching(visits: DataFrame) -> DataFrame:
     """The visits to every ``key`` that is visited in more than one ``context``."""
     varies = (F.min("context") != F.max("context")).alias("varies")
     keys = visits.groupBy("key").agg(varies).where("varies").select("key")
-    return look_up(visits.drop("context"), keys, ["key"], "left_semi")
+    return look_up(visits, keys, ["key"], "left_semi")
 
 
 def _compacted_paths(texts: DataFrame, junctions: DataFrame, node_words: int) -> DataFrame:
@@ -122,9 +130,8 @@ def _compacted_paths(texts: DataFrame, junctions: DataFrame, node_words: int) ->
 
     def paths_of(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"])
-        places, offsets = from_lists(chunk["junctions"])
         walks = np.flatnonzero(words.counts > node_words)
-        inner = places + words.offsets[spread(np.diff(offsets))[0]]
+        _, inner = _located(words, chunk["first"])
         ends = [words.offsets[walks], words.offsets[walks + 1] - node_words]
         cuts = np.unique(np.concatenate([inner, *ends]))
         text = np.searchsorted(words.offsets, cuts, "right") - 1
@@ -135,21 +142,26 @@ def _compacted_paths(texts: DataFrame, junctions: DataFrame, node_words: int) ->
         digests = [hashlib.sha256(source).digest() for source in sources.to_pylist()]
         return [chunk["doc"].take(text), first - words.offsets[text], size, digests]
 
-    cuts = junctions.groupBy("doc").agg(F.collect_set("first").alias("junctions"))
-    schema = "doc struct<doc_id: long, version: int>, first int, size int, path binary"
-    return map_chunks(look_up(texts, cuts, ["doc"], "left"), paths_of, schema)
+    return map_chunks(_with_ranges(texts, junctions, "left"), paths_of, f"{_RANGE}, path binary")
 
 
 def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each text the lists ``first`` and ``size`` of its distinct word ranges."""
-    own = ranges.groupBy("doc").agg(F.collect_set(F.struct("first", "size")).alias("ranges"))
-    return look_up(texts, own.select("doc", "ranges.first", "ranges.size"), ["doc"], how)
+    """Give each text its distinct ``ranges``, as one list for each of their other columns."""
+    names = ranges.drop("doc").columns
+    own = ranges.groupBy("doc").agg(F.collect_set(F.struct(*names)).alias("ranges"))
+    return look_up(texts, own.select("doc", *(f"ranges.{name}" for name in names)), ["doc"], how)
+
+
+def _located(words: Words, places: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the number of the word at each place in each text's list."""
+    flat, offsets = from_lists(places)
+    text = spread(np.diff(offsets))[0]
+    return text, words.offsets[text] + flat
 
 
 def _words_in_ranges(words: Words, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The text and the number of every word that lies in one of the chunk's ranges."""
-    first, offsets = from_lists(chunk["first"])
-    starts = first + words.offsets[spread(np.diff(offsets))[0]]
+    _, starts = _located(words, chunk["first"])
     ends, limit = starts + from_lists(chunk["size"])[0], len(words.starts) + 1
     depth = np.cumsum(np.bincount(starts, minlength=limit) - np.bincount(ends, minlength=limit))
     numbers = np.flatnonzero(depth)
