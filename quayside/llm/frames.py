@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.llm.arrays import run_starts
+from quayside.llm.arrays import offsets_of, run_starts
 from quayside.operators.parallel import use_all_cores
 from quayside.workspace import new_folder
 
 # Array work takes some fifty times the memory of its text, and is fastest while it fits the cache.
-CHUNK_BYTES = 2**19
+CHUNK_BYTES = 2**18
+
+# Spark's 10,000 rows per Arrow batch are tens of megabytes of documents. Both the JVM and Python
+# hold them outside the heap, and their allocators keep that memory, so batches are limited by size.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * CHUNK_BYTES
 
 DOC_KEY = "struct<doc_id: long, version: int>"
 
@@ -44,7 +49,7 @@ def map_chunks(
         for chunk in _chunks(batches, by):
             yield _to_batch(work(chunk), arrow_schema)
 
-    return rows.mapInArrow(run, fields)
+    return _in_small_batches(rows).mapInArrow(run, fields)
 
 
 def with_computed(
@@ -65,7 +70,7 @@ def with_computed(
 
     # mapInArrow would take a dot or backtick in a name for part of a path.
     plain = (name if name.isidentifier() else f"_{at}_" for at, name in enumerate(rows.columns))
-    return rows.toDF(*plain).mapInArrow(run, fields)
+    return _in_small_batches(rows.toDF(*plain)).mapInArrow(run, fields)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -85,11 +90,19 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Limit the session's Arrow batches, unless it has a limit of its own."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
         sizes = length(batch[by]).fill_null(0).to_numpy()
-        starts = run_starts(np.cumsum(sizes + 1, dtype=np.int64) // CHUNK_BYTES)
+        starts = run_starts(offsets_of(sizes + 1)[:-1] // CHUNK_BYTES)
         for start, count in zip(starts, np.diff(starts, append=batch.num_rows)):
             yield batch.slice(start, count)
 
