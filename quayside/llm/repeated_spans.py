@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import (
     from_lists,
-    offsets_of,
     pair_hashes,
     run_starts,
     segment_sums,
@@ -137,9 +136,7 @@ def _compacted_paths(texts: DataFrame, junctions: DataFrame, node_words: int) ->
         text = np.searchsorted(words.offsets, cuts, "right") - 1
         goes_on = np.flatnonzero(text[1:] == text[:-1])
         text, first, size = text[goes_on], cuts[goes_on], np.diff(cuts)[goes_on] + node_words
-        path, step = spread(size)
-        sources = words.joined(first[path] + step, offsets_of(size)).cast(pa.binary())
-        digests = [hashlib.sha256(source).digest() for source in sources.to_pylist()]
+        digests = [hashlib.sha256(source).digest() for source in words.passages(first, size)]
         return [chunk["doc"].take(text), first - words.offsets[text], size, digests]
 
     return map_chunks(_with_ranges(texts, junctions, "left"), paths_of, f"{_RANGE}, path binary")

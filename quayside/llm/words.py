@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -90,3 +91,11 @@ class Words:
     def joined(self, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Each segment of word numbers as one text, with a space between words."""
         return pc.binary_join(to_lists(self.take(numbers), offsets), " ")
+
+    def passages(self, first: np.ndarray, sizes: np.ndarray) -> Iterator[bytes]:
+        """One by one, the ``sizes`` words from each of ``first`` on, with a space between them."""
+        count = len(self.starts)
+        spaced, _ = utf8_bytes(self.joined(np.arange(count), np.array([0, count])))
+        places = offsets_of(self.ends - self.starts + 1)
+        for start, end in zip(places[first].tolist(), places[first + sizes].tolist()):
+            yield spaced[start : end - 1]

@@ -54,6 +54,11 @@ def test_periodic_text_and_windows_at_the_very_ends(spark):
     assert by_operator(spark, rows, 6) == by_brute_force(rows, 6)
 
 
+def test_a_long_text_that_branches_at_every_word(spark):
+    rows = [(1, "ha " * 50), (2, "ha " * 200_000)]
+    assert by_operator(spark, rows, 50) == by_brute_force(rows, 50)
+
+
 def test_odd_rows_very_long_texts_and_clashing_columns(spark):
     rows = [*ODD_ROWS, (1, LONG_TEXT), (2, f"start {LONG_TEXT[5000:]} end")]
     assert by_operator(spark, rows, 5, "doc", "first", "n_words") == by_brute_force(rows, 5)
