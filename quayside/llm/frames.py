@@ -31,7 +31,9 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """``text`` and ``doc``, a key that tells different texts under one ``doc_id`` apart."""
-    doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"))
+    # Few texts share an id, so a short hash will do, but any number of them may lack one.
+    version = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.hash("text"))
+    doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"))
     return use_all_cores(documents.select(doc.alias("doc"), "text"), "doc")
 
 
