@@ -96,7 +96,8 @@ SELECT terminal_id, max(snapshot_time) AS newest_snapshot,
        count(delay) AS snapshots, count(*) FILTER (delay > 1) AS late_snapshots,
        avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
 FROM (SELECT terminal_id, snapshot_time, min(epoch(parsed_at - snapshot_time) / 3600) AS delay
-      FROM silver_schedule GROUP BY ALL)
+      FROM silver_schedule
+      WHERE greatest(snapshot_time, parsed_at) <= TIMESTAMP '2026-07-01 09:00:00' GROUP BY ALL)
 FULL JOIN terminals USING (terminal_id)
 GROUP BY terminal_id
 """
