@@ -29,7 +29,10 @@ def join_in_blocks(groups: DataFrame, rows: DataFrame, key: str, number: str) ->
 
     The groups are measured. Few are broadcast; many are repeated for each block and shuffled.
     """
-    return _blocks(groups, rows, key, number).drop("_block", "_last_block")
+    if fits_broadcast(groups):
+        return _by_broadcast(groups, rows, key, number).drop("_block")
+    sized = _with_last_block(groups, rows, key, number)
+    return _by_shuffle(sized, rows, key, number).drop("_block", "_last_block")
 
 
 def json_array_md5(
@@ -41,8 +44,9 @@ def json_array_md5(
     one block is hashed on the spot.
     """
     in_order = F.sort_array(F.collect_list(F.struct(number, "_element")))
+    join = _by_broadcast if fits_broadcast(groups) else _by_shuffle
     blocks = (
-        _blocks(groups, rows, key, number)
+        join(_with_last_block(groups, rows, key, number), rows, key, number)
         .withColumn("_element", element)
         .groupBy(key, "_block", "_last_block")
         .agg(F.count("*").alias("row_count"), F.array_join(in_order["_element"], ",").alias("text"))
@@ -62,16 +66,25 @@ def json_array_md5(
     return short if parts.isEmpty() else short.union(_md5_across_blocks(parts, key))
 
 
-def _blocks(groups: DataFrame, rows: DataFrame, key: str, number: str) -> DataFrame:
-    block = F.expr(f"greatest({number}, 0) DIV {BLOCK_ROWS}")
+def _block(number: str) -> Column:
+    return F.expr(f"greatest({number}, 0) DIV {BLOCK_ROWS}")
+
+
+def _with_last_block(groups: DataFrame, rows: DataFrame, key: str, number: str) -> DataFrame:
     long_groups = rows.where(F.col(number) >= BLOCK_ROWS).groupBy(key)
-    sized = groups.join(long_groups.agg(F.max(block).alias("_last_block")), key, "left")
-    sized, blocked = sized.fillna(0, ["_last_block"]), rows.withColumn("_block", block)
-    if fits_broadcast(groups):
-        return use_all_cores(blocked, key, "_block").join(F.broadcast(sized), key)
+    last_blocks = long_groups.agg(F.max(_block(number)).alias("_last_block"))
+    return groups.join(last_blocks, key, "left").fillna(0, ["_last_block"])
+
+
+def _by_broadcast(groups: DataFrame, rows: DataFrame, key: str, number: str) -> DataFrame:
+    blocked = use_all_cores(rows.withColumn("_block", _block(number)), key, "_block")
+    return blocked.join(F.broadcast(groups), key)
+
+
+def _by_shuffle(sized: DataFrame, rows: DataFrame, key: str, number: str) -> DataFrame:
     per_block = sized.withColumn("_block", F.explode(F.sequence(F.lit(0), "_last_block")))
     # Text compresses so well that Spark would broadcast the rows, leaving all work to few tasks.
-    return blocked.join(per_block.hint("merge"), [key, "_block"])
+    return rows.withColumn("_block", _block(number)).join(per_block.hint("merge"), [key, "_block"])
 
 
 def _md5_across_blocks(parts: DataFrame, key: str) -> DataFrame:

@@ -68,7 +68,7 @@ class Silver:
             "snapshot_date",
             _snapshot_date,
             evolving=True,
-            rebalance=False,
+            compact=False,
         )
         self.error_log = DatedTable(
             spark, f"{folder}/silver_error_log", "snapshot_date", _snapshot_date

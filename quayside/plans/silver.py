@@ -48,7 +48,8 @@ def load_silver(
 
     dates = bronze.rows.dates_of(pending.rows)
     raw = bronze.rows.read_dates(dates, loads.sparkSession.createDataFrame([], _LINEAGE_SCHEMA))
-    text = map_bronze_rows(pending.select_from(deliveries), raw, terminals, column_maps)
+    spread = use_all_cores(raw, "bronze_row_id")
+    text = map_bronze_rows(pending.select_from(deliveries), spread, terminals, column_maps)
     typed = silver_rows(text, wall_clock(run_time), time_forms)
     silver.rows.replace_keys(pending, typed)
 
@@ -65,8 +66,7 @@ def loaded_snapshots(silver: Silver, run_time: datetime) -> KeySet:
 
 def import_silver(typed: DataFrame, silver: Silver) -> None:
     """Start the silver table from a table of rows that were typed elsewhere."""
-    spread = use_all_cores(typed, "bronze_row_id")
-    silver.rows.replace(to_silver_schema(with_derived_columns(spread)))
+    silver.rows.replace(to_silver_schema(with_derived_columns(typed)))
 
 
 def batch_snapshots(batch: DataFrame) -> KeySet:

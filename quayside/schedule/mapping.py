@@ -61,17 +61,12 @@ def with_cell_fields(files: DataFrame, terminals: DataFrame, column_maps: DataFr
     )
     located = files.join(terminals.select("terminal_id", "layout_id"), "terminal_id", "left")
     return (
-        look_up(located, _broadcast_if_small(layouts, column_maps), ["layout_id"], "left")
+        look_up(located, layouts, ["layout_id"], "left")
         .withColumn("cell_fields", cell_fields)
         .drop("layout_id", "layout")
     )
 
 
-def _broadcast_if_small(derived: DataFrame, source: DataFrame) -> DataFrame:
-    """``derived`` is no larger than ``source``, which is cheaper to measure."""
-    return F.broadcast(derived) if fits_broadcast(source) else derived
-
-
 def with_standard_text(rows: DataFrame) -> DataFrame:
     """Replace ``cells`` and ``cell_fields`` by one cleaned text column per standard field.
 
@@ -128,8 +123,9 @@ def map_bronze_rows(
     deliveries: DataFrame, rows: DataFrame, terminals: DataFrame, column_maps: DataFrame
 ) -> DataFrame:
     """Standard text for the bronze rows of ``deliveries``, each matched to its layout once."""
-    per_delivery = with_cell_fields(deliveries, terminals, column_maps)
-    fields = _broadcast_if_small(per_delivery.select(*DELIVERY, "cell_fields"), deliveries)
+    fields = with_cell_fields(deliveries, terminals, column_maps).select(*DELIVERY, "cell_fields")
+    if fits_broadcast(deliveries):
+        fields = F.broadcast(fields)
     return with_standard_text(with_raw_cells(rows).drop("column_names").join(fields, DELIVERY))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -14,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from quayside.functions.times import STORED_TIME_FORMS, parse_time
+from quayside.operators.parallel import run_together
 
 _SILVER = """
     bronze_row_id string, terminal_id string, snapshot_id string, snapshot_time timestamp_ntz,
@@ -76,4 +79,4 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
-    return [read_input(spark, data_dir, name) for name in names]
+    return run_together(spark, *(partial(read_input, spark, data_dir, name) for name in names))

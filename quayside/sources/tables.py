@@ -85,11 +85,11 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("mergeSchema", self.evolving)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self.arranged(rows).write.option("partitionOverwriteMode", "static")
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        return arranged.write.option("partitionOverwriteMode", "static")
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        self._writer(rows).parquet(folder, mode)
+        self._writer(self.arranged(rows)).parquet(folder, mode)
 
     def _finish_swap(self) -> None:
         """Complete a change of places that has begun, be it in a run that was then stopped."""
@@ -104,7 +104,8 @@ class DatedTable(Table):
 
     ``column`` is one of the rows' columns, or else ``derive`` computes it on writing and readers
     never see it. ``rebalance`` gives each date few files while still splitting a large date among
-    tasks; rows that span few dates can do without that shuffle.
+    tasks; rows that span few dates can do without that shuffle. Unless ``compact``, so do the rows
+    that stay when keys are replaced.
     """
 
     def __init__(
@@ -115,11 +116,13 @@ class DatedTable(Table):
         derive: Callable[[], Column] | None = None,
         evolving: bool = False,
         rebalance: bool = True,
+        compact: bool = True,
     ):
         super().__init__(spark, path, evolving)
         self.column = column
         self.derive = derive
         self.rebalance = rebalance
+        self.compact = compact
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         return self._as_written(super().read(schema))
@@ -148,16 +151,10 @@ class DatedTable(Table):
 
     def replace_dates(self, dates: Sequence[str], rows: DataFrame) -> None:
         """Let the partitions ``dates`` hold exactly ``rows``, which may be read from them."""
-        if not self.exists():
+        if self.exists():
+            self._swap_dates(dates, self.arranged(rows))
+        else:
             self.replace(rows)
-            return
-        self._writer(rows).parquet(self._spare, "overwrite")
-        for date in dates:
-            self._storage.make_folder(f"{self._spare}/{self.column}={date}")
-        self._storage.make_folder(f"{self._spare}/_outgoing")
-        self._finish_swap()
-        if not self.exists():
-            self.append(rows.limit(0))
 
     def replace_keys(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the rows that have one of ``keys``, then add ``rows``, which all have one.
@@ -169,9 +166,12 @@ class DatedTable(Table):
         folders = self._stored_folders(dates)
         if not folders or keys.select_from(self.read_dates(dates, keys.rows)).isEmpty():
             self.append(rows)
+            return
+        kept = self._with_date(keys.remove_from(self.read_dates(dates)))
+        if self.compact:
+            self._swap_dates(dates, self.arranged(rows.unionByName(kept, allowMissingColumns=True)))
         else:
-            kept = keys.remove_from(self.read_dates(dates))
-            self.replace_dates(dates, rows.unionByName(kept, allowMissingColumns=True))
+            self._swap_dates(dates, self.arranged(rows).unionByName(kept, allowMissingColumns=True))
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         dated = self._with_date(rows)
@@ -181,8 +181,17 @@ class DatedTable(Table):
         others = f"* EXCEPT ({self.column})"
         return others if self.derive else f"{others}, date({self.column}) AS {self.column}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).partitionBy(self.column)
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        return super()._writer(arranged).partitionBy(self.column)
+
+    def _swap_dates(self, dates: Sequence[str], arranged: DataFrame) -> None:
+        self._writer(arranged).parquet(self._spare, "overwrite")
+        for date in dates:
+            self._storage.make_folder(f"{self._spare}/{self.column}={date}")
+        self._storage.make_folder(f"{self._spare}/_outgoing")
+        self._finish_swap()
+        if not self.exists():
+            self.append(arranged.limit(0))
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         super()._write(rows, folder, mode)
