@@ -24,7 +24,7 @@ CHUNK_BYTES = 2**18
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * CHUNK_BYTES
 
-DOC_KEY = "struct<doc_id: long, version: int>"
+DOC_KEY = "struct<doc_id: long, version: long>"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
