@@ -13,14 +13,16 @@ Shards decide how much work there is, never the result. Shingles are compared as
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.llm.arrays import distinct, from_lists, run_starts, spread, to_lists
@@ -32,14 +34,17 @@ from quayside.operators.joins import look_up
 
 # A task that counts tokens holds the bare tokens of so many shards.
 SHARDS_PER_BUCKET = 8
+_LINKS_AT_A_TIME = 10_000
 
 _GROUPS = """
     group struct<first_id: long, tag: long>,
     documents array<struct<doc_id: long, n_shingles: long>>,
-    members array<struct<size: int, shared: array<long>>>,
+    members array<struct<doc_id: long, size: int, shared: array<long>>>,
     token_union array<long>,
     cells array<struct<token: long, least_size: int, reach: int>>
 """
+# Whether the cells a and b of one token leave room for a link that has it as its rarest token.
+_SIZES_FIT = "a.least_size <= b.reach AND b.least_size <= a.reach"
 
 
 def similarity_classes(
@@ -55,19 +60,53 @@ def similarity_classes(
     A text that is null or has no words links with nothing, and so does a row without an id.
     Rows that share an id are linked like any others. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must lie in (0, 1].")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    sets, n_shards = _sharded(_shingle_sets(keyed_texts(documents), shingle), shard_tokens)
-    groups = store(_groups(sets, -(-n_shards // SHARDS_PER_BUCKET), exact), "token-groups")
+    exact = _as_fraction(threshold)
+    groups = _groups(_shingle_sets(keyed_texts(documents), shingle), shard_tokens, exact)
     roots = _connect(groups.where(F.col("members").isNotNull()), exact)
     rooted = look_up(groups.select("group", "documents"), roots, ["group"], "left")
     component_id = F.coalesce("root", "group")["first_id"].alias("component_id")
     return rooted.select(F.inline("documents"), component_id)
 
 
+def similar_pairs(
+    documents: DataFrame, shingle: int = 5, threshold: float = 0.8, shard_tokens: int = 2**18
+) -> DataFrame:
+    """The links behind :func:`similarity_classes`: ``doc_id`` < ``other_id``, and ``similarity``.
+
+    Of the documents with one and the same set, that with the least id stands for all: the others
+    are paired only with it, at a similarity of 1. Every link between different sets is listed, so
+    the work grows with their number; it is divided among tasks by pairs of groups.
+
+    Texts that are null or have no words, and rows without an id, are in no pair. Repeated rows
+    count once, different texts under one id are never paired with each other, and an empty table
+    gives no rows. Other columns are ignored.
+    """
+    exact = _as_fraction(threshold)
+    sets = _shingle_sets(keyed_texts(documents), shingle)
+    sets = sets.where(F.isnotnull("doc_id") & (F.size("tokens") > 0))
+    content = F.struct(F.xxhash64("tokens"), F.hash("tokens")).alias("content")
+    first = F.min("doc_id").alias("doc_id"), F.any_value("tokens").alias("tokens")
+    firsts = store(sets.groupBy(content).agg(*first), "distinct-sets")
+    holders = sets.select(content, F.col("doc_id").alias("other_id")).distinct()
+    copies = holders.join(firsts, "content").select("doc_id", "other_id", F.lit(1.0))
+
+    groups = _groups(firsts.drop("content"), shard_tokens, exact, inner_links=True)
+    cells = groups.select("group", F.inline("cells"))
+    meeting = cells.alias("a").join(cells.alias("b"), "token").where(_SIZES_FIT)
+    pairs = meeting.where("a.group <= b.group").select("a.group", F.col("b.group").alias("other"))
+    return _member_links(pairs, groups, exact).union(copies).where("doc_id != other_id")
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must lie in (0, 1].")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def _shingle_sets(texts: DataFrame, shingle: int) -> DataFrame:
     """``doc_id`` and ``tokens``, the distinct shingle hashes in ascending order."""
+    if shingle < 1:
+        raise ValueError("A shingle must have at least one word.")
 
     def sets_of(chunk: pa.RecordBatch) -> Columns:
         shingles, offsets = Words(chunk["text"], lower=True).shingles(shingle)
@@ -134,8 +173,16 @@ def _shared_tokens(sets: DataFrame, buckets: int) -> DataFrame:
     return pieces.groupBy("bucket").applyInArrow(count_holders, f"{unions}, holders array<int>")
 
 
-def _groups(sets: DataFrame, buckets: int, threshold: Fraction) -> DataFrame:
-    """One row per group; ``members`` has its sets that may have a partner in another shard."""
+def _groups(
+    sets: DataFrame, shard_tokens: int, threshold: Fraction, inner_links: bool = False
+) -> DataFrame:
+    """The stored matrix, one row per group.
+
+    ``members`` has the group's sets that may have a partner in another shard or, with
+    ``inner_links``, anywhere.
+    """
+    sets, n_shards = _sharded(sets, shard_tokens)
+    buckets = -(-n_shards // SHARDS_PER_BUCKET)
     schema = to_arrow_schema(StructType.fromDDL(_GROUPS))
 
     def groups_of(shard: pa.Table, shared: pa.Table) -> pa.Table:
@@ -156,13 +203,17 @@ def _groups(sets: DataFrame, buckets: int, threshold: Fraction) -> DataFrame:
             groups[first]["documents"].append((doc_id, sizes[number]))
 
         tokens = tokens[: named[-1]]
-        ranked = RankedSets(tokens, named, _holder_counts(tokens, shared, buckets), threshold)
-        for first in np.unique(leader[ranked.rows]).tolist():
-            groups[first] |= _matrix_row(ranked, np.flatnonzero(leader[ranked.rows] == first))
+        frequency = _holder_counts(tokens, shared, buckets)
+        if inner_links:
+            frequency = _with_inner_repeats(frequency, tokens)
+        ranked = RankedSets(tokens, named, frequency, threshold)
+        member_ids, leaders = [ids[row] for row in firsts[ranked.rows]], leader[ranked.rows]
+        for first in np.unique(leaders).tolist():
+            groups[first] |= _matrix_row(ranked, np.flatnonzero(leaders == first), member_ids)
         return pa.Table.from_pylist(list(groups.values()), schema)
 
     both = sets.groupBy("shard").cogroup(_shared_tokens(sets, buckets).groupBy("shard"))
-    return both.applyInArrow(groups_of, _GROUPS)
+    return store(both.applyInArrow(groups_of, _GROUPS), "token-groups")
 
 
 def _first_equal_rows(shard: pa.Table) -> list[int]:
@@ -183,16 +234,22 @@ def _holder_counts(tokens: np.ndarray, shared: pa.Table, buckets: int) -> np.nda
     return np.append(from_lists(shared["holders"])[0], 1)[number]
 
 
-def _matrix_row(ranked: RankedSets, numbers: np.ndarray) -> dict:
+def _with_inner_repeats(holders: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Rank the tokens that recur in this shard alone between the private ones and all others."""
+    _, token, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    return holders + ((holders > 1) | (counts[token] > 1))
+
+
+def _matrix_row(ranked: RankedSets, numbers: np.ndarray, ids: list[int]) -> dict:
     """A group's members, their union, and a cell for each token in the prefix of any."""
     members, cells = [], {}
     for number in numbers:
         size, (prefix, reaches) = ranked.sizes[number], ranked.prefix(number)
-        members.append((size, ranked.shared(number)))
+        members.append((ids[number], size, ranked.shared(number)))
         for token, reach in zip(prefix.tolist(), reaches.tolist()):
             _, least, furthest = cells.get(token, (token, size, reach))
             cells[token] = (token, min(size, least), max(reach, furthest))
-    union = distinct(np.concatenate([shared for _, shared in members]))
+    union = distinct(np.concatenate([shared for *_, shared in members]))
     return {"members": members, "token_union": union, "cells": list(cells.values())}
 
 
@@ -215,8 +272,7 @@ def _connect(groups: DataFrame, threshold: Fraction) -> DataFrame:
         {"root": F.coalesce("root", "group"), "hub_root": F.coalesce("hub_root", "hub")}
     )
     strays, holders = rooted.where("root != hub_root").alias("a"), rooted.alias("b")
-    may_link = "a.root != b.root AND a.least_size <= b.reach AND b.least_size <= a.reach"
-    pairs = strays.join(holders, "token").where(may_link)
+    pairs = strays.join(holders, "token").where(f"a.root != b.root AND {_SIZES_FIT}")
     ends = F.least("a.group", "b.group"), F.greatest("a.group", "b.group")
     further = _linked(pairs.select(*ends).toDF("group", "other"), groups, threshold)
     if further.isEmpty():
@@ -227,20 +283,53 @@ def _connect(groups: DataFrame, threshold: Fraction) -> DataFrame:
 def _linked(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Those pairs of ``group`` and ``other`` between whose members there is a link."""
 
-    def token_sets(members: pa.ListScalar) -> list[TokenSet]:
-        tokens, offsets = from_lists(members.values.field("shared"))
-        sizes, parts = members.values.field("size").to_pylist(), np.split(tokens, offsets[1:-1])
-        return [TokenSet(size, frozenset(part.tolist())) for size, part in zip(sizes, parts)]
-
     def verify(chunk: pa.RecordBatch) -> Columns:
-        found = []
-        for queries, members, union in zip(chunk["queries"], chunk["members"], chunk["union"]):
-            group = TokenGroup(token_sets(members), set(union.values.to_numpy().tolist()))
-            found.append(any(group.has_partner(own, threshold) for own in token_sets(queries)))
+        found = [
+            any(target.has_partner(query, threshold) for query in queries)
+            for queries, target in _sides(chunk)
+        ]
         return chunk.select(["group", "other"]).filter(found).columns
 
+    key = "struct<first_id: long, tag: long>"
+    links = map_chunks(_with_sides(pairs, groups), verify, f"group {key}, other {key}", by="union")
+    return store(links, "links")
+
+
+def _member_links(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every link between the members of ``group`` and of ``other``, handed on as it is found."""
+    schema = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
+
+    def links_in(batch: pa.RecordBatch) -> Iterator[tuple[int, int, float]]:
+        for apart, (queries, target) in zip(batch["apart"].to_pylist(), _sides(batch)):
+            for query in queries:
+                for member, similarity in target.partners(query, threshold):
+                    if apart or query.doc_id < member.doc_id:
+                        yield *sorted([query.doc_id, member.doc_id]), similarity
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = chain.from_iterable(map(links_in, batches))
+        while some := list(islice(links, _LINKS_AT_A_TIME)):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    sides = _with_sides(pairs.withColumn("apart", F.col("group") != F.col("other")), groups)
+    return sides.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _with_sides(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each distinct pair with the sets of ``group``, and the sets and the union of ``other``."""
     queries = groups.select("group", F.col("members").alias("queries"))
     targets = groups.select("group", "members", "token_union").toDF("other", "members", "union")
-    both = look_up(look_up(pairs.distinct(), queries, ["group"]), targets, ["other"])
-    key = "struct<first_id: long, tag: long>"
-    return store(map_chunks(both, verify, f"group {key}, other {key}", by="union"), "links")
+    return look_up(look_up(pairs.distinct(), queries, ["group"]), targets, ["other"])
+
+
+def _sides(chunk: pa.RecordBatch) -> Iterator[tuple[list[TokenSet], TokenGroup]]:
+    for queries, members, union in zip(chunk["queries"], chunk["members"], chunk["union"]):
+        target = TokenGroup(_token_sets(members), set(union.values.to_numpy().tolist()))
+        yield _token_sets(queries), target
+
+
+def _token_sets(members: pa.ListScalar) -> list[TokenSet]:
+    ids, sizes = (members.values.field(name).to_pylist() for name in ("doc_id", "size"))
+    tokens, offsets = from_lists(members.values.field("shared"))
+    shared = (frozenset(part.tolist()) for part in np.split(tokens, offsets[1:-1]))
+    return list(map(TokenSet, sizes, shared, ids))

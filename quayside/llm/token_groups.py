@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 
@@ -17,6 +18,7 @@ class TokenSet:
 
     size: int
     shared: frozenset[int]
+    doc_id: int | None = None
 
 
 @dataclass(eq=False)
@@ -27,19 +29,24 @@ class TokenGroup:
     union: set[int] = field(default_factory=set)
 
     def has_partner(self, query: TokenSet, threshold: Fraction) -> bool:
-        """Whether the Jaccard similarity of a member and ``query`` reaches ``threshold``.
+        """Whether there are any ``partners``; the search ends at the first."""
+        return any(self.partners(query, threshold))
+
+    def partners(self, query: TokenSet, threshold: Fraction) -> Iterator[tuple[TokenSet, float]]:
+        """The members whose Jaccard similarity to ``query`` reaches ``threshold``, each with it.
 
         No member shares more with the query than the union does, so most groups stay closed.
         """
         above, below = threshold.as_integer_ratio()
         bound = len(query.shared & self.union)
         if below * bound < above * query.size:
-            return False
+            return
         for member in reversed(self.members):
             needed = -(-above * (query.size + member.size) // (above + below))
-            if min(bound, member.size) >= needed and len(query.shared & member.shared) >= needed:
-                return True
-        return False
+            if min(bound, member.size) < needed:
+                continue
+            if (overlap := len(query.shared & member.shared)) >= needed:
+                yield member, overlap / (query.size + member.size - overlap)
 
 
 class RankedSets:

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from quayside.llm.near_duplicates import similarity_classes
+from quayside.llm.near_duplicates import similar_pairs, similarity_classes
 from quayside.llm.token_groups import TokenGroup, TokenSet
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -21,12 +21,27 @@ from tests.llm.corpus import (
 )
 
 
+def shingle_set(text: str | None, shingle: int) -> frozenset[tuple[str, ...]]:
+    words = blank_separated(ascii_lower(text))
+    starts = range(max(len(words) - shingle + 1, bool(words)))
+    return frozenset(tuple(words[at : at + shingle]) for at in starts)
+
+
+def pairs_by_brute_force(rows: Rows, shingle: int, percent: int) -> list[tuple]:
+    holders = {}
+    for doc_id, text in rows:
+        if doc_id is not None and (own := shingle_set(text, shingle)):
+            holders.setdefault(own, set()).add(doc_id)
+    pairs = [(min(ids), doc_id, 1.0) for ids in holders.values() for doc_id in ids]
+    for one, other in combinations(holders, 2):
+        overlap = len(one & other)
+        if 100 * overlap >= percent * (union := len(one) + len(other) - overlap):
+            pairs.append((*sorted([min(holders[one]), min(holders[other])]), overlap / union))
+    return in_any_order(pair for pair in pairs if pair[0] != pair[1])
+
+
 def by_brute_force(rows: Rows, shingle: int = 5, percent: int = 80) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        words = blank_separated(ascii_lower(text))
-        starts = range(max(len(words) - shingle + 1, bool(words)))
-        sets.append({tuple(words[at : at + shingle]) for at in starts})
+    sets = [shingle_set(text, shingle) for _, text in rows]
     classes = [{number} for number in range(len(rows))]
     linkable = [number for number, row in enumerate(rows) if row[0] is not None and sets[number]]
     for one, other in combinations(linkable, 2):
@@ -67,8 +82,25 @@ def test_odd_rows_very_long_texts_and_clashing_columns(spark):
     assert in_any_order(found.collect()) == by_brute_force(rows)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert similarity_classes(as_documents(spark, [])).collect() == []
+@pytest.mark.parametrize(
+    ("shingle", "percent", "vocabulary", "longest", "shard_tokens", "more"),
+    [
+        pytest.param(5, 80, 1000, 150, 2**14, [(-1, LONG_TEXT), (-2, LONG_TEXT[5000:])], id="long"),
+        pytest.param(2, 50, 12, 20, 30, [], id="crowded"),
+    ],
+)
+def test_pairs_hold_every_link_between_different_sets_and_one_per_copy(
+    spark, shingle, percent, vocabulary, longest, shard_tokens, more
+):
+    rows = [*edited_copies(shard_tokens, 300, vocabulary, longest), *ODD_ROWS, *more]
+    documents = as_documents(spark, rows, "content", "other_id", "similarity")
+    found = similar_pairs(documents, shingle, percent / 100, shard_tokens)
+    assert in_any_order(found.collect()) == pairs_by_brute_force(rows, shingle, percent)
+
+
+@pytest.mark.parametrize("join", [similarity_classes, similar_pairs])
+def test_an_empty_table_gives_no_rows(spark, join):
+    assert join(as_documents(spark, [])).collect() == []
 
 
 def test_a_group_whose_union_shares_too_little_is_not_opened():
