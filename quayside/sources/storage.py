@@ -36,3 +36,11 @@ class Storage:
         """Give ``source`` a name that is free."""
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}.")
+
+    def move_files(self, source: str, target: str) -> None:
+        """Add the data files of the folder ``source``, if any, to ``target``."""
+        if self.exists(target):
+            for name in list(self.names(source)):
+                self.rename(f"{source}/{name}", f"{target}/{name}")
+        elif any(self.names(source)):
+            self.rename(source, target)

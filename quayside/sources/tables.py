@@ -159,12 +159,10 @@ class DatedTable(Table):
     def replace_keys(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the rows that have one of ``keys``, then add ``rows``, which all have one.
 
-        Only the dates that the rows of ``keys`` fall in are searched. Where there is nothing to
-        delete, nothing stored is rewritten. Doing it again changes nothing.
+        Only the dates that the rows of ``keys`` fall in are searched, and only those with something
+        to delete are rewritten: the others just gain files. Doing it again changes nothing.
         """
-        dates = self._dates_to_search(keys)
-        folders = self._stored_folders(dates)
-        if not folders or keys.select_from(self.read_dates(dates, keys.rows)).isEmpty():
+        if not (dates := self._dates_holding(keys)):
             self.append(rows)
             return
         kept = self._with_date(keys.remove_from(self.read_dates(dates)))
@@ -185,10 +183,17 @@ class DatedTable(Table):
         return super()._writer(arranged).partitionBy(self.column)
 
     def _swap_dates(self, dates: Sequence[str], arranged: DataFrame) -> None:
+        """Put rows in place of the partitions ``dates``, and add those of any other date."""
         self._writer(arranged).parquet(self._spare, "overwrite")
-        for date in dates:
-            self._storage.make_folder(f"{self._spare}/{self.column}={date}")
-        self._storage.make_folder(f"{self._spare}/_outgoing")
+        storage, planned = self._storage, f"{self._spare}/_planned"
+        replaced = {f"{self.column}={date}" for date in dates}
+        storage.make_folder(planned)
+        # An empty folder among the outgoing ones says that its partition has nothing to give up.
+        for name in set(storage.names(self._spare)) - replaced:
+            storage.make_folder(f"{planned}/{name}")
+        for name in replaced:
+            storage.make_folder(f"{self._spare}/{name}")
+        storage.rename(planned, f"{self._spare}/_outgoing")
         self._finish_swap()
         if not self.exists():
             self.append(arranged.limit(0))
@@ -209,8 +214,7 @@ class DatedTable(Table):
                 if not storage.exists(f"{outgoing}/{name}"):
                     storage.make_folder(f"{self.path}/{name}")
                     storage.rename(f"{self.path}/{name}", f"{outgoing}/{name}")
-                if any(storage.names(f"{self._spare}/{name}")):
-                    storage.rename(f"{self._spare}/{name}", f"{self.path}/{name}")
+                storage.move_files(f"{self._spare}/{name}", f"{self.path}/{name}")
             storage.rename(outgoing, f"{self._spare}/_replaced")
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
@@ -227,6 +231,12 @@ class DatedTable(Table):
     def _dates_to_search(self, keys: KeySet) -> list[str]:
         return self.dates_of(keys.rows) if self.exists() else []
 
+    def _dates_holding(self, keys: KeySet) -> list[str]:
+        dates = self._dates_to_search(keys)
+        if not self._stored_folders(dates):
+            return []
+        return self.dates_of(keys.select_from(self.read_dates(dates, keys.rows)))
+
     def _stored_folders(self, dates: Sequence[str]) -> list[str]:
         self._finish_swap()
         stored = set(self._storage.names(self.path))

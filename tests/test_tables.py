@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -31,6 +32,18 @@ def data_files(table: DatedTable) -> set[Path]:
     return set(Path(table.path).rglob("*.parquet"))
 
 
+def stop_after_renames(patch: pytest.MonkeyPatch, table: DatedTable, count: int) -> None:
+    """Only this table is stopped, as queries of other tests may be running in the background."""
+    rename, allowed = Storage.rename, iter(range(count))
+
+    def counted(storage: Storage, source: str, target: str) -> None:
+        if Path(source).is_relative_to(Path(table.path).parent):
+            next(allowed)
+        rename(storage, source, target)
+
+    patch.setattr(Storage, "rename", counted)
+
+
 def test_replacing_keys_leaves_other_keys_and_other_days_alone(spark, table):
     elsewhere = {file for file in data_files(table) if str(MONDAY) not in str(file)}
     rows = spark.createDataFrame([("a", 9, MONDAY)], SCHEMA)
@@ -48,6 +61,20 @@ def test_new_keys_rewrite_nothing(spark, table):
     assert before < data_files(table)
 
 
+@pytest.mark.parametrize("renames", [1, 2, 3, 4, 99])
+def test_a_correction_rewrites_only_its_own_day_wherever_it_stops(
+    spark, table, monkeypatch, renames
+):
+    elsewhere = {file for file in data_files(table) if str(MONDAY) not in str(file)}
+    arrived = [("a", 9, MONDAY), ("e", 5, TUESDAY), ("f", 6, date(2026, 7, 1))]
+    rows = spark.createDataFrame(arrived, SCHEMA)
+    with monkeypatch.context() as patch, suppress(StopIteration):
+        stop_after_renames(patch, table, renames)
+        table.replace_keys(KeySet(rows, "key"), rows)
+    assert bag(table.read()) == bag([*arrived, *START[2:]])
+    assert elsewhere < data_files(table)
+
+
 def test_a_day_that_loses_its_last_row_is_emptied(spark, table):
     gone = spark.createDataFrame(START[3:], SCHEMA)
     table.replace_keys(KeySet(gone, "key"), gone.limit(0))
@@ -80,13 +107,14 @@ def test_a_write_that_throws_leaves_the_old_rows(spark, table, dates):
     assert bag(table.read().dropna()) == bag(new)
 
 
-@pytest.mark.parametrize("dates", [None, [str(MONDAY), str(TUESDAY)]])
-@pytest.mark.parametrize("renames", [1, 2])
+@pytest.mark.parametrize(
+    ("dates", "renames"),
+    [(None, 1), (None, 2), *(([str(MONDAY), str(TUESDAY)], count) for count in (1, 2, 3))],
+)
 def test_a_stop_between_two_renames_is_made_good(spark, table, monkeypatch, dates, renames):
-    rename, allowed = Storage.rename, iter(range(renames))
     new = spark.createDataFrame([("z", 9, TUESDAY)], SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(Storage, "rename", lambda *names: (next(allowed), rename(*names)))
+        stop_after_renames(patch, table, renames)
         table.replace(new) if dates is None else table.replace_dates(dates, new)
     assert bag(DatedTable(spark, table.path, "day").read().dropna()) == bag(new)
 
