@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # One shuffled call unfolds into dozens of hours, so even a small shuffle is worth dividing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A writing task has few dates; with a file open for each, it need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A run or micro-batch generates several hundred classes, which the next one needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
