@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import date, datetime
 
 import pytest
@@ -69,9 +70,19 @@ def test_text_is_declared_in_the_unicode_type_of_the_dialect(spark, monkeypatch)
         statement = jdbc.schemaString(server.dialect, rows._jdf.schema(), False, declared)
         raise ConnectionError(statement)
 
-    monkeypatch.setattr(DataFrameWriter, "options", keep_options)
-    monkeypatch.setattr(DataFrameWriter, "option", lambda own, k, v: keep_options(own, **{k: v}))
-    monkeypatch.setattr(DataFrameWriter, "save", show_statement)
+    def intercept(name, replacement):
+        """Only this thread's writes, as queries of other tests may be running in the background."""
+        original, thread = getattr(DataFrameWriter, name), threading.current_thread()
+
+        def either(*arguments, **named):
+            chosen = replacement if threading.current_thread() is thread else original
+            return chosen(*arguments, **named)
+
+        monkeypatch.setattr(DataFrameWriter, name, either)
+
+    intercept("options", keep_options)
+    intercept("option", lambda writer, key, value: keep_options(writer, **{key: value}))
+    intercept("save", show_statement)
     server = Database(spark, {"url": "jdbc:sqlserver://nowhere.invalid"})
     rows = spark.createDataFrame(ROWS[:1], SCHEMA)
     with pytest.raises(ConnectionError, match=r'"note" NVARCHAR\(MAX\)'):
