@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,11 +19,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from quayside.llm.arrays import GOLDEN, from_lists, mix, offsets_of, pair_hashes, spread, to_lists
+from quayside.llm.arrays import (
+    GOLDEN,
+    from_lists,
+    mix,
+    offsets_of,
+    pair_hashes,
+    run_starts,
+    spread,
+    to_lists,
+)
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# No merge crosses a word's end, so a long text needs agendas for only so many characters at a time.
+SLAB_CHARS = 2**19
+
 # Words are handled in batches of up to these lengths; a longer one gets a heap of its own.
 _WIDTHS = (4, 8, 12, 16, 64)
 # An agenda entry is a merge's rank with its place in the word below it: ties go to the leftmost.
@@ -77,22 +91,27 @@ class PieceModel:
         """The ids of each text, with merges dropped as its key decides; null stays null."""
         spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
         points = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
-        sizes = np.fromiter(map(len, spaced), np.int64, len(spaced))
-        text, place = spread(sizes)
-        symbols = self.letter_ids.take(points, mode="clip").astype(np.int64)
+        bounds = offsets_of(np.fromiter(map(len, spaced), np.int64, len(spaced)))
+        symbols = self.letter_ids.take(points, mode="clip")
 
         space, unknown = points == ord(" "), symbols == self.size
-        begins = place == 0
-        begins[1:] |= space[1:] & ~space[:-1] | unknown[1:] | unknown[:-1]
-        starts = np.flatnonzero(begins)
-        agendas = _Agendas(self, symbols, pair_hashes(keys[text], place.view(np.uint64)), dropout)
-        agendas.merge(starts, np.diff(starts, append=len(points)))
+        begins = np.zeros(len(points) + 1, bool)
+        begins[1:-1] = space[1:] & ~space[:-1] | unknown[1:] | unknown[:-1]
+        begins[bounds] = True
+        for words in _slabs(np.flatnonzero(begins)):
+            first, end = words[0], words[-1]
+            text = spread(np.diff(bounds.clip(first, end)))[0]
+            place = (np.arange(first, end) - bounds[text]).view(np.uint64)
+            slab = symbols[first:end].astype(np.int64)
+            agendas = _Agendas(self, slab, pair_hashes(keys[text], place), dropout)
+            agendas.merge(words[:-1] - first, np.diff(words))
+            symbols[first:end] = slab
 
         kept = np.flatnonzero(symbols >= 0)
-        ids, offsets = symbols[kept], np.searchsorted(kept, offsets_of(sizes))
+        ids, offsets = symbols[kept], np.searchsorted(kept, bounds)
         if unknown.any():
             ids, offsets = self._fall_back_on_bytes(ids, offsets, points[unknown])
-        return pc.if_else(texts.is_valid(), to_lists(ids.astype(np.int32), offsets), None)
+        return pc.if_else(texts.is_valid(), to_lists(ids, offsets), None)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Control, null and foreign ids stand for nothing."""
@@ -117,6 +136,13 @@ class PieceModel:
         return ids, offsets_of(widths)[offsets]
 
 
+def _slabs(word_bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The bounds of consecutive words, cut into runs of about ``SLAB_CHARS`` characters."""
+    firsts = run_starts(word_bounds[:-1] // SLAB_CHARS)
+    for first, last in pairwise([*firsts, len(word_bounds) - 1]):
+        yield word_bounds[first : last + 1]
+
+
 class _Agendas:
     """Merges ``symbols`` in place: a piece stands at its first character, and -1 at the others."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,25 @@ def test_agendas_in_step_drop_the_same_merges_as_one_heap_per_word(model, texts,
     assert encode(model, texts[180:], 0.2) == in_step
 
 
+@pytest.mark.parametrize("slab_chars", [7, 1000])
+def test_ids_do_not_depend_on_where_slabs_are_cut(model, texts, monkeypatch, slab_chars):
+    some = ["", texts[0][:2000], None, *texts[-30:], ""]
+    whole = encode(model, some, 0.2)
+    monkeypatch.setattr(piece_model, "SLAB_CHARS", slab_chars)
+    assert encode(model, some, 0.2) == whole
+
+
+def test_a_very_long_text_takes_a_small_multiple_of_its_size(model):
+    text = pa.array(["an interesting word " * 300_000])
+    tracemalloc.start()
+    try:
+        model.encode(text, np.zeros(1, np.uint64), 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * text.nbytes
+
+
 def test_ids_depend_on_seed_and_document_but_not_on_partitions(spark, model, texts):
     documents = as_documents(spark, [(number, texts[0]) for number in range(4)])
 
