@@ -19,16 +19,24 @@ _CREDENTIAL = r"passw(?:or)?d|passphrase|pwd|secret|token|credentials?|(?:api|ac
 
 # Each rule has one group, the candidate. Where candidates overlap, the earlier rule wins.
 RULES = {
-    "private_key": r"(-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----)",
+    # A key may have header lines, as an encrypted one does, and escaped line ends, as in JSON.
+    "private_key": (
+        r"(-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+        r"[\w\s+/=\\:,.()]+(?:-[\w\s+/=\\:,.()]+)*"
+        r"-----END [A-Z ]+-----)"
+    ),
     "provider_token": (
         r"\b((?:AKIA|ASIA)[A-Z0-9]{16}"
-        r"|(?:gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k_live_|sk-|AIza)[\w-]{16,}"
-        r"|eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})"
+        r"|(?:gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k_live_|sk-|AIza)[\w-]{16,})"
     ),
+    # Tried only where a run of its characters begins, or a long run would take quadratic time.
+    "web_token": r"(?:^|[^\w-])(eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})",
     "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
     "assignment": rf"""(?i:{_CREDENTIAL})["']?[ \t]*(?::=|=>|[=:])[ \t]*["']?([^\s"',;]{{6,}})""",
     "opaque_string": r"([A-Za-z0-9+/_-]{20,}=*)",
 }
+# The rules that know a credential by its own shape.
+_KNOWN_SHAPES = ("private_key", "provider_token", "web_token")
 # The rules again, as a quick test of whole texts. An opaque string must hold a digit.
 _ANY_RULE = "|".join(
     [
@@ -111,7 +119,7 @@ def describe(
         sum(character in "0123456789abcdefABCDEF" for character in value) / size,
         sum(character in "/_-." for character in value) / size,
         any(character in "<>{}[]()" for character in value),
-        any(re.match(RULES[kind], value, re.ASCII) for kind in ("private_key", "provider_token")),
+        any(re.match(RULES[kind], value, re.ASCII) for kind in _KNOWN_SHAPES),
         sum(left != right for left, right in pairwise(classes)) / size,
         steps.count(0) / size,
         steps.count(1) / size,

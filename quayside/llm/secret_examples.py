@@ -67,6 +67,22 @@ def _drawn(rng: random.Random, alphabet: str, shortest: int, longest: int) -> st
     return "".join(rng.choices(alphabet, k=rng.randint(shortest, longest)))
 
 
+def _memorable(rng: random.Random) -> str:
+    """A password as people make them up: a word, perhaps respelt, a number and perhaps a mark."""
+    vowels = _drawn(rng, "aeiou", 2, 4)
+    syllables = (_drawn(rng, "bcdfghklmnprstvw", 1, 2) + vowel for vowel in vowels)
+    word = rng.choice((str.lower, str.title))("".join(syllables))
+    respelt = word.replace(*rng.choice(("a4", "a@", "e3", "i1", "o0", "s$")))
+    ending = _drawn(rng, string.digits, 1, 4) + _drawn(rng, "!#&?", 0, 1)
+    return rng.choice((word, respelt)) + ending
+
+
+def _armoured(rng: random.Random, body: str) -> str:
+    label = rng.choice(("PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"))
+    line_end = rng.choice(("\n", r"\n"))
+    return line_end.join([f"-----BEGIN {label}-----", body, f"-----END {label}-----"])
+
+
 def _credentials(rng: random.Random) -> list[tuple[str, tuple]]:
     anywhere = _CREDENTIAL_PLACES + 3 * _PROSE
     prefix = rng.choice(("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza"))
@@ -75,12 +91,13 @@ def _credentials(rng: random.Random) -> list[tuple[str, tuple]]:
         ("AKIA" + _drawn(rng, string.ascii_uppercase + string.digits, 16, 16), anywhere),
         (prefix + _drawn(rng, rng.choice((_MIXED, _HEX)), 20, 48), anywhere),
         ("eyJ" + ".".join(_drawn(rng, _MIXED, 17, 60) for _ in range(3)), anywhere),
-        (f"-----BEGIN PRIVATE KEY-----\n{key}\n-----END PRIVATE KEY-----", anywhere),
+        (_armoured(rng, key), anywhere),
         (_drawn(rng, f"{_MIXED}+/", 32, 64), anywhere),
         (_drawn(rng, _HEX, 12, 24), _CREDENTIAL_PLACES),
         (_drawn(rng, _HEX, 24, 64), _CREDENTIAL_PLACES),
         (_drawn(rng, _MIXED, 10, 40), _CREDENTIAL_PLACES),
         (_drawn(rng, f"{_MIXED}!#$%&*?", 8, 20), _CREDENTIAL_PLACES),
+        (_memorable(rng), _CREDENTIAL_PLACES),
         (str(uuid.UUID(int=rng.getrandbits(128))), _CREDENTIAL_PLACES),
     ]
 
@@ -97,6 +114,7 @@ def _look_alikes(rng: random.Random) -> list[tuple[str, tuple]]:
         (rng.choice("xX*0.") * rng.randint(6, 40), _CREDENTIAL_PLACES),
         (rng.choice((_MIXED, "1234567890" * 3))[: rng.randint(6, 30)], _CREDENTIAL_PLACES),
         (masked, _CREDENTIAL_PLACES + _PROSE),
+        (_armoured(rng, rng.choice(("...", " ".join(words)))), _CREDENTIAL_PLACES + 3 * _PROSE),
         (_drawn(rng, _HEX, 20, 64), elsewhere),
         (_drawn(rng, string.digits, 20, 30), elsewhere),
         (str(uuid.UUID(int=rng.getrandbits(128))), elsewhere),
