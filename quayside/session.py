@@ -24,6 +24,10 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A run or micro-batch generates several hundred classes, which the next one needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job brings classes of its own, so the compiler need not ask the session for any.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregation clears a whole page, by default up to 64 MB, for its first row.
+    "spark.buffer.pageSize": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
