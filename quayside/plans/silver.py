@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import wall_clock
 from quayside.operators.keyset import KeySet
-from quayside.operators.parallel import use_all_cores
+from quayside.operators.parallel import run_together, use_all_cores
 from quayside.plans.layers import DELIVERY_SCHEMA, LOAD_SCHEMA, Bronze, Silver
 from quayside.schedule.lineage import LINEAGE_COLUMNS
 from quayside.schedule.mapping import map_bronze_rows
@@ -46,15 +46,24 @@ def load_silver(
     if pending.count == 0 and silver.loads.exists():
         return
 
-    dates = bronze.rows.dates_of(pending.rows)
-    raw = bronze.rows.read_dates(dates, loads.sparkSession.createDataFrame([], _LINEAGE_SCHEMA))
-    spread = use_all_cores(raw, "bronze_row_id")
-    text = map_bronze_rows(pending.select_from(deliveries), spread, terminals, column_maps)
-    typed = silver_rows(text, wall_clock(run_time), time_forms)
-    silver.rows.replace_keys(pending, typed)
+    spark, dates = loads.sparkSession, bronze.rows.dates_of(pending.rows)
+
+    def standardised() -> DataFrame:
+        raw = bronze.rows.read_dates(dates, spark.createDataFrame([], _LINEAGE_SCHEMA))
+        spread = use_all_cores(raw, "bronze_row_id")
+        text = map_bronze_rows(pending.select_from(deliveries), spread, terminals, column_maps)
+        return silver_rows(text, wall_clock(run_time), time_forms)
+
+    typed, loaded_on, logged_on = run_together(
+        spark,
+        standardised,
+        lambda: silver.rows.dates_holding(pending),
+        lambda: silver.error_log.dates_holding(pending),
+    )
+    silver.rows.replace_keys(pending, typed, loaded_on)
 
     stored = pending.select_from(silver.rows.read_dates(dates, like=typed))
-    silver.error_log.replace_keys(pending, error_log_rows(stored))
+    silver.error_log.replace_keys(pending, error_log_rows(stored), logged_on)
     silver.loads.append(pending.rows.withColumn("parsed_at", wall_clock(run_time)))
 
 

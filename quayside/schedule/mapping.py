@@ -14,6 +14,7 @@ from quayside.operators.blocks import join_in_blocks
 from quayside.operators.joins import look_up
 from quayside.operators.keyset import fits_broadcast
 from quayside.schedule.lineage import DELIVERY, with_raw_cells
+from quayside.workspace import materialize
 
 # Map targets that are no field: discard the cell, or read three counts from it.
 DROP = "_drop"
@@ -123,8 +124,10 @@ def map_bronze_rows(
     deliveries: DataFrame, rows: DataFrame, terminals: DataFrame, column_maps: DataFrame
 ) -> DataFrame:
     """Standard text for the bronze rows of ``deliveries``, each matched to its layout once."""
-    fields = with_cell_fields(deliveries, terminals, column_maps).select(*DELIVERY, "cell_fields")
-    if fits_broadcast(deliveries):
+    matched = with_cell_fields(deliveries, terminals, column_maps)
+    # Stored apart, or Spark would plan all the parsing anew after each small stage of the matching.
+    fields = materialize(matched.select(*DELIVERY, "cell_fields"))
+    if fits_broadcast(fields):
         fields = F.broadcast(fields)
     return with_standard_text(with_raw_cells(rows).drop("column_names").join(fields, DELIVERY))
 

@@ -156,13 +156,24 @@ class DatedTable(Table):
         else:
             self.replace(rows)
 
-    def replace_keys(self, keys: KeySet, rows: DataFrame) -> None:
+    def dates_holding(self, keys: KeySet) -> list[str]:
+        """The partitions that have one of ``keys``, looked for on the keys' dates alone."""
+        dates = self._dates_to_search(keys)
+        if not self._stored_folders(dates):
+            return []
+        return self.dates_of(keys.select_from(self.read_dates(dates, keys.rows)))
+
+    def replace_keys(
+        self, keys: KeySet, rows: DataFrame, dates: Sequence[str] | None = None
+    ) -> None:
         """Delete the rows that have one of ``keys``, then add ``rows``, which all have one.
 
-        Only the dates that the rows of ``keys`` fall in are searched, and only those with something
-        to delete are rewritten: the others just gain files. Doing it again changes nothing.
+        Only the :meth:`dates_holding` a key are rewritten, which a caller who knows them may pass
+        as ``dates``; the others just gain files. Doing it again changes nothing.
         """
-        if not (dates := self._dates_holding(keys)):
+        if dates is None:
+            dates = self.dates_holding(keys)
+        if not dates:
             self.append(rows)
             return
         kept = self._with_date(keys.remove_from(self.read_dates(dates)))
@@ -231,12 +242,6 @@ class DatedTable(Table):
     def _dates_to_search(self, keys: KeySet) -> list[str]:
         return self.dates_of(keys.rows) if self.exists() else []
 
-    def _dates_holding(self, keys: KeySet) -> list[str]:
-        dates = self._dates_to_search(keys)
-        if not self._stored_folders(dates):
-            return []
-        return self.dates_of(keys.select_from(self.read_dates(dates, keys.rows)))
-
     def _stored_folders(self, dates: Sequence[str]) -> list[str]:
         self._finish_swap()
         stored = set(self._storage.names(self.path))

@@ -58,7 +58,7 @@ def test_bronze_rows_become_silver_without_shuffle_or_python(spark, small_dir):
     )
     mapped = map_bronze_rows(deliveries, bronze, *settings)
     text = plan(silver_rows(mapped, wall_clock(STAGED_RUN_TIME)))
-    assert count("BroadcastHashJoin", text) == count(r"\w*Join", text) == 3
+    assert count("BroadcastHashJoin", text) == count(r"\w*Join", text) == 1
     assert count("Exchange", text) == text.count("hashpartitioning(layout_id"), "only the maps move"
     per_row = text.rpartition(") BroadcastHashJoin")[2]
     assert "column_names" not in per_row, "headings are matched once per delivery"
