@@ -87,9 +87,12 @@ def _update_gold(
     # The usual hour only continues each call, so its latest row is all the past that matters.
     past = gold.calls.read_keys(calls, like=added)
     only_continues = gold.calls.exists() and replaced.isEmpty() and _loaded_after(added, past)
-    if not only_continues:
+    if only_continues:
+        rows = materialize(past.unionByName(added))
+    else:
+        # This can be most of the integrated table, which is replaced last and so needs no copy.
         past = snapshots.remove_from(gold.integrated.read_keys(calls, like=added))
-    rows = materialize(past.unionByName(added))
+        rows = past.unionByName(added)
 
     def update_history() -> None:
         history = change_history(rows, STORED_HISTORY_COLUMNS)

@@ -68,7 +68,7 @@ class Silver:
             "snapshot_date",
             _snapshot_date,
             evolving=True,
-            compact=False,
+            rebalance=False,
         )
         self.error_log = DatedTable(
             spark, f"{folder}/silver_error_log", "snapshot_date", _snapshot_date
@@ -86,7 +86,10 @@ class Gold:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.integrated = call_table(spark, f"{folder}/gold_integrated_schedule")
+        # A snapshot lists a few days' calls, so a task that reads silver has few work dates.
+        self.integrated = DatedTable(
+            spark, f"{folder}/gold_integrated_schedule", "eta_work_date", rebalance=False
+        )
         self.history = call_table(spark, f"{folder}/gold_schedule_change_history")
         self.hourly = DatedTable(
             spark, f"{folder}/gold_hourly_terminal_workload", "month_slot", _month_slot
