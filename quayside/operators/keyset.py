@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.workspace import materialize
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+# What a numbered 64-bit word of a bitmap takes in a broadcast.
+_WORD_BYTES = 32
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all of ``rows``, measured as JSON text, may be sent to every executor."""
@@ -16,29 +21,67 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(size).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def _has_null(names: list[str]) -> Column:
+    return F.array_contains(F.array(*map(F.isnull, names)), True)
+
+
 class KeySet:
     """The distinct ``rows``, fixed at once, of which the columns ``on`` are the key.
 
-    The set is measured. A small one is broadcast, which spares the table a shuffle; a larger one
-    is joined by a shuffle, in which adaptive execution splits a dominant key.
+    The set is measured. A small one is broadcast, which spares the table a shuffle. Of a larger one
+    a bitmap of fixed size is broadcast, and with it the table's keys that it marks by chance. Only
+    if those are too many are the marked rows shuffled, and adaptive execution splits a dominant
+    key. A table may thus be read more than once, and must give the same rows each time.
     """
 
     def __init__(self, rows: DataFrame, *on: str):
         self.on = list(on)
         self.rows = materialize(rows.distinct())
         key_bytes = F.octet_length(F.to_json(F.struct(*on)))
-        has_null = F.array_contains(F.array(*map(F.isnull, on)), True)
         self.count, self.null_count, size = self.rows.agg(
-            F.count("*"), F.count_if(has_null), F.zeroifnull(F.sum(key_bytes))
+            F.count("*"), F.count_if(_has_null(self.on)), F.zeroifnull(F.sum(key_bytes))
         ).first()
         keys = self.rows.select(*on)
-        self._keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+        is_small = size <= MAX_BROADCAST_BYTES
+        self._keys = F.broadcast(keys) if is_small else keys
+        self._words = 0 if is_small else MAX_BROADCAST_BYTES // _WORD_BYTES
 
     def select_from(self, table: DataFrame, *on: str) -> DataFrame:
         """The rows of ``table`` that have one of the keys, in the columns ``on`` if they differ."""
         names = list(on) or self.on
+        if self._words:
+            return self._marked_rows(table, names, in_set=True)
         return table.join(self._keys.toDF(*names), names, "left_semi").select(table.columns)
 
     def remove_from(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have none of the keys."""
+        if self._words:
+            unmarked = self._join_bitmap(table, self.on, "left_anti")
+            return unmarked.union(self._marked_rows(table, self.on, in_set=False))
         return table.join(self._keys, self.on, "left_anti").select(table.columns)
+
+    def _marked_rows(self, table: DataFrame, names: list[str], in_set: bool) -> DataFrame:
+        """Of the rows that the bitmap marks, those whose key is ``in_set``, or else the others."""
+        marked, keys = self._join_bitmap(table, names, "left_semi"), self._keys.toDF(*names)
+        by_chance = materialize(marked.select(names).distinct().join(keys, names, "left_anti"))
+        if fits_broadcast(by_chance):
+            keys, in_set = F.broadcast(by_chance), not in_set
+        how = "left_semi" if in_set else "left_anti"
+        return marked.join(keys, names, how).select(table.columns)
+
+    @cached_property
+    def _bitmap(self) -> DataFrame:
+        word, bit = self._word_and_bit(self.on)
+        return materialize(self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+    def _join_bitmap(self, table: DataFrame, names: list[str], how: str) -> DataFrame:
+        word, bit = self._word_and_bit(names)
+        is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        return table.join(F.broadcast(self._bitmap), is_marked & ~_has_null(names), how)
+
+    def _word_and_bit(self, names: list[str]) -> tuple[Column, Column]:
+        # Equal values hash alike only if they are of one type.
+        typed = (F.col(name).try_cast(key.dataType) for name, key in zip(names, self._keys.schema))
+        digest = F.xxhash64(*typed)
+        place = F.shiftrightunsigned(digest, 58).cast("int")
+        return F.pmod(digest, self._words), F.call_function("shiftleft", F.expr("1L"), place)
