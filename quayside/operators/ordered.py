@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.slices import IS_CUT, KEY, SLICE, find_cuts
+from quayside.operators.slices import IS_CUT, KEY, SLICE, find_cuts, sorting_tasks
 from quayside.workspace import materialize
 
 
@@ -43,7 +43,8 @@ def with_previous(
     worked on in slices. The row that closes one slice also opens the next, where it only serves
     as predecessor, so the result is exact after a single shuffle.
     """
-    cuts = find_cuts(rows, keys, order)
+    total = rows.count()
+    cuts = find_cuts(rows, keys, order, total)
     groups, spread = list(keys), rows.withColumn("_opens", F.lit(0))
     if cuts is not None:
         groups = [*keys, SLICE]
@@ -54,8 +55,8 @@ def with_previous(
             cuts.assign(rows.unionByName(chosen, allowMissingColumns=True))
             .withColumn("_opens", F.explode(roles))
             .withColumn(SLICE, F.col(SLICE) + F.col("_opens"))
-            .repartition(*groups)
         )
+    spread = _gathered(spread, groups, total)
 
     window = Window.partitionBy(*groups).orderBy(*order)
     previous = {f"prev_{name}": F.lag(name).over(window) for name in (*columns, *order)}
@@ -67,6 +68,16 @@ def with_previous(
     )
 
 
+def _gathered(rows: DataFrame, groups: Sequence[str], total: int) -> DataFrame:
+    """Bring each group's rows together, in as many tasks as it takes to sort ``total`` rows."""
+    tasks = sorting_tasks(total)
+    if tasks == 1:
+        return rows.repartition(*groups)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # A group's rows are nearly alike, which the shuffle's compression sees only if they adjoin.
+    return rows.sortWithinPartitions(*groups).repartition(max(tasks, cores), *groups)
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add one plus the number of the key's rows that sort strictly earlier."""
     return _accumulate(rows, keys, order, name, in_slice=F.rank(), of_slice=F.count("*"))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS_SETTING = "spark.quayside.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 2_000
 
+# So many schedule rows take some 200 MB in a sort, however few bytes they took in the shuffle.
+ROWS_PER_SORT = 400_000
+
 SLICES_PER_PARTITION = 2
 SAMPLES_PER_SLICE = 20
 
@@ -61,15 +64,23 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def sorting_tasks(total: int) -> int:
+    """The fewest tasks that can sort ``total`` rows in memory."""
+    return total // ROWS_PER_SORT + 1
+
+
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None
+) -> Cuts | None:
     """Choose cuts for the keys that exceed a task's fair share; ``None`` if no key does.
 
-    This counts and samples ``rows`` at once, so they should be cheap to read and stable.
+    This samples ``rows`` at once, and counts them unless their ``total`` is given, so they should
+    be cheap to read and stable.
     """
     spark = rows.sparkSession
     smallest = min_slice_rows(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = rows.count()
+    total = rows.count() if total is None else total
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sorting_tasks(total))
     if total <= smallest:
         return None
 

@@ -7,7 +7,7 @@ import re
 from datetime import date
 
 from quayside.functions.times import wall_clock
-from quayside.operators import ordered
+from quayside.operators import ordered, slices
 from quayside.operators.slices import MAX_SLICES, MIN_SLICE_ROWS_SETTING, Cuts, find_cuts
 from quayside.plans.gold import publish_integrated
 from quayside.plans.layers import Gold
@@ -100,3 +100,14 @@ def test_filters_reach_the_scan(spark, small_dir):
 def test_the_latest_row_of_a_call_reads_only_the_columns_asked_for(spark, small_dir):
     (schema,) = re.findall("ReadSchema: .*", plan(gold.call_hour_expansion(spark, small_dir)))
     assert "etd" in schema and "closing" not in schema and "source_file_name" not in schema
+
+
+def test_predecessors_are_found_in_more_tasks_as_the_rows_grow(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    rows = session.range(1_000_000).selectExpr("id % 1000 AS key", "id")
+    paired = ordered.with_previous(rows, ["key"], ["id"], ["id"])
+    right = paired.where("if(is_first, id < 1000, prev_id = id - 1000)")
+    tasks = right.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = dict(tasks.collect()).values()
+    assert sum(sizes) == 1_000_000 and max(sizes) <= slices.ROWS_PER_SORT
