@@ -22,6 +22,10 @@ from quayside.sources.storage import Storage
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Much of a table is hexadecimal hashes, which Spark's default, Snappy, cannot shorten.
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+DEFAULT_CODEC = "zstd"
+
 
 class Table:
     """A Parquet folder. With ``evolving``, later writes may add columns."""
@@ -86,7 +90,8 @@ class Table:
         return self.spark.read.option("mergeSchema", self.evolving)
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
-        return arranged.write.option("partitionOverwriteMode", "static")
+        codec = self.spark.conf.get(CODEC_SETTING, DEFAULT_CODEC)
+        return arranged.write.options(partitionOverwriteMode="static", compression=codec)
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         self._writer(self.arranged(rows)).parquet(folder, mode)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from quayside.plans import gold as jobs
@@ -42,3 +44,13 @@ def test_silver_and_the_integrated_table_are_stored_without_a_shuffle(spark, tmp
     import_silver(sightings(spark, range(3)), silver)
     assert jobs.publish_integrated(silver.rows.read(), gold).count() == 3
     assert [SHUFFLE.findall(text) for (text,) in written] == [[], []]
+
+
+@pytest.mark.parametrize("chosen, codec", [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_stored_in_zstandard_unless_the_session_chooses(spark, tmp_path, chosen, codec):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    Table(session, str(tmp_path / "table")).replace(session.range(3, numPartitions=1))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
