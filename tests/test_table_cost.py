@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from quayside.operators import keyset
 from quayside.plans import gold as jobs
-from quayside.plans.layers import Gold, Silver
+from quayside.plans.layers import Gold, Silver, stamped
 from quayside.plans.silver import import_silver
+from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate
 from quayside.sources.inputs import SCHEMAS
 from quayside.sources.tables import Table
-from tests.compare import plan
+from tests.compare import bag, plan
 
 SHUFFLE = re.compile(r"^\(\d+\) Exchange", re.MULTILINE)
 
@@ -54,3 +56,13 @@ def test_tables_are_stored_in_zstandard_unless_the_session_chooses(spark, tmp_pa
     Table(session, str(tmp_path / "table")).replace(session.range(3, numPartitions=1))
     (file,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
+def test_the_integrated_rows_that_stay_beside_a_correction_are_not_shuffled(spark, tmp_path):
+    gold = Gold(spark, str(tmp_path))
+    jobs.publish_integrated(sightings(spark, range(3)), gold)
+    written = plans_written(gold.integrated)
+    corrected = stamped(integrate(sightings(spark, range(1), "B2")).select(INTEGRATED_COLUMNS))
+    gold.integrated.replace_keys(keyset.KeySet(corrected, "snapshot_id"), corrected)
+    assert bag(gold.integrated.read().select("berth")) == [("B1",), ("B1",), ("B2",)]
+    assert [SHUFFLE.findall(text) for text in written] == [[]]
