@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from quayside.operators import keyset
 from quayside.plans import gold as jobs
 from quayside.plans.layers import Gold, Silver, stamped
-from quayside.plans.silver import import_silver
+from quayside.plans.silver import import_silver, merge_batch
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate
 from quayside.sources.inputs import SCHEMAS
 from quayside.sources.tables import Table
@@ -66,3 +66,17 @@ def test_the_integrated_rows_that_stay_beside_a_correction_are_not_shuffled(spar
     gold.integrated.replace_keys(keyset.KeySet(corrected, "snapshot_id"), corrected)
     assert bag(gold.integrated.read().select("berth")) == [("B1",), ("B1",), ("B2",)]
     assert [SHUFFLE.findall(text) for text in written] == [[]]
+
+
+def test_silver_is_not_shuffled_to_replace_more_snapshots_than_a_broadcast_holds(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyset, "MAX_BROADCAST_BYTES", 320)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    silver = Silver(session, str(tmp_path))
+    import_silver(sightings(session, range(24)), silver)
+    written = plans_written(silver.rows)
+    merge_batch(sightings(session, range(20), "B2"), silver)
+    assert bag(silver.rows.read().groupBy("berth").count()) == [("B1", 4), ("B2", 20)]
+    assert [SHUFFLE.findall(text) for text in written] == [[]]
