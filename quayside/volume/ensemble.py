@@ -28,12 +28,22 @@ TREE_SETTINGS = {
 }
 RIDGE_SETTINGS = {"regParam": 0.002, "elasticNetParam": 0.0}
 
+# Every level of every tree is a shuffle from each partition to each, so small partitions pay only
+# while they are few. Beyond that they fill up before there are more of them.
 EXAMPLES_PER_PARTITION = 25_000
+MAX_SMALL_PARTITIONS = 48
+EXAMPLES_PER_FULL_PARTITION = 500_000
 MAX_TRAINING_PARTITIONS = 4000
 
 _MEMBERS = ("trees", "ridge")
 
 
+def training_partitions(examples: int) -> int:
+    """How to divide so many examples. The cluster has no say, so every cluster fits alike."""
+    small = min(examples // EXAMPLES_PER_PARTITION + 1, MAX_SMALL_PARTITIONS)
+    return min(max(small, examples // EXAMPLES_PER_FULL_PARTITION + 1), MAX_TRAINING_PARTITIONS)
+
+
 @dataclass(frozen=True)
 class Ensemble:
     """Fitted models for one grain. Without any stage, it predicts that the level holds."""
@@ -49,13 +59,13 @@ class Ensemble:
 
         # Trees sample rows to place their splits; a fixed row order makes every run sample alike.
         identity = ["terminal_id", "origin", "step"]
-        wanted = usable.count() * grain.horizon // EXAMPLES_PER_PARTITION + 1
         examples = materialize(
             past_cases(series, usable, grain.horizon)
             .withColumn("rate", F.col("actual_rate"))
             .select(*identity, *predictors(grain), change.alias("label"))
-            .repartition(min(wanted, MAX_TRAINING_PARTITIONS), *identity)
+            .repartition(training_partitions(usable.count() * grain.horizon), *identity)
             .sortWithinPartitions(*identity)
+            .drop(*identity)
         )
         if examples.isEmpty():
             return cls(grain, PipelineModel([]))
