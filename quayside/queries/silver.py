@@ -95,8 +95,8 @@ def bronze_to_silver(
 ) -> DataFrame:
     """Load the staged files through bronze into the silver table; return their snapshots."""
     silver = loaded_warehouse(spark, data_dir, run_time, seeded=True).silver
-    stored = silver.rows.read(standard.SILVER_SCHEMA)
-    return jobs.loaded_snapshots(silver, run_time).select_from(stored)
+    shape = spark.createDataFrame([], standard.SILVER_SCHEMA)
+    return silver.rows.read_keys(jobs.loaded_snapshots(silver, run_time), like=shape)
 
 
 def silver_error_log(

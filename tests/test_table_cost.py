@@ -13,6 +13,7 @@ from quayside.operators import keyset
 from quayside.plans import gold as jobs
 from quayside.plans.layers import Gold, Silver, stamped
 from quayside.plans.silver import import_silver, merge_batch
+from quayside.queries.silver import bronze_to_silver
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate
 from quayside.sources.inputs import SCHEMAS
 from quayside.sources.tables import Table
@@ -80,3 +81,10 @@ def test_silver_is_not_shuffled_to_replace_more_snapshots_than_a_broadcast_holds
     merge_batch(sightings(session, range(20), "B2"), silver)
     assert bag(silver.rows.read().groupBy("berth").count()) == [("B1", 4), ("B2", 20)]
     assert [SHUFFLE.findall(text) for text in written] == [[]]
+
+
+def test_a_load_reads_back_only_the_days_of_its_own_snapshots(spark, small_dir):
+    loaded = bronze_to_silver(spark, small_dir)
+    opened = {re.search("snapshot_date=([^/]+)", file)[1] for file in loaded.inputFiles()}
+    days = loaded.selectExpr("string(date(snapshot_time))").distinct()
+    assert opened and opened == {day for (day,) in days.collect()}
