@@ -1,7 +1,8 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the command line runs its jobs in, and what any other is given."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,8 +16,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and wide text projections easily generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Hourly snapshots repeat themselves and compress about twentyfold, so splits are kept small.
-    "spark.sql.files.maxPartitionBytes": "64m",
+    # Dated tables have many small files, of which one task can take a good number.
     "spark.sql.files.openCostInBytes": "1m",
     # One shuffled call unfolds into dozens of hours, so even a small shuffle is worth dividing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -33,8 +33,41 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes, but hourly snapshots repeat themselves and take twenty
+# times as much in a sort. Its default split of 128 MB would be gigabytes there.
+MAX_TASK_BYTES_SETTING = "spark.quayside.maxTaskBytes"
+DEFAULT_MAX_TASK_BYTES = "16m"
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
+# The settings that large tables need in any session, unless it has made its own choice.
+_NEEDED = ("spark.sql.maxConcurrentOutputFileWriters",)
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master, memory and partition counts come from ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("quayside").config(map=settings).getOrCreate()
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make a larger table mean more tasks rather than larger ones, whoever built the session.
+
+    Spark looks at these settings only when a result is computed, so they stay in the session.
+    """
+    most = _in_bytes(spark.conf.get(MAX_TASK_BYTES_SETTING, DEFAULT_MAX_TASK_BYTES))
+    for name in _TASK_SIZES:
+        if _in_bytes(spark.conf.get(name)) > most:
+            spark.conf.set(name, most)
+    for name in _NEEDED:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, SETTINGS[name])
+
+
+def _in_bytes(size: str) -> int:
+    parts = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower())
+    if parts is None:
+        raise ValueError(f"{size!r} is not a size such as 16m.")
+    return int(parts[1]) * 1024 ** "bkmgtp".index(parts[2] or "b")

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 
 from quayside.functions.times import STORED_TIME_FORMS, parse_time
 from quayside.operators.parallel import run_together
+from quayside.session import prepare_session
 
 _SILVER = """
     bronze_row_id string, terminal_id string, snapshot_id string, snapshot_time timestamp_ntz,
@@ -73,6 +74,7 @@ def _converted(field: StructField, stored: DataType | None) -> Column:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of ``<data_dir>/<name>.parquet``, whatever their stored types."""
+    prepare_session(spark)
     rows = conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name])
     return rows.select(StructType.fromDDL(SCHEMAS[name]).names)
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.text import quoted
 from quayside.operators.keyset import KeySet
+from quayside.session import prepare_session
 from quayside.sources.storage import Storage
 
 # The folder name that Spark gives to the partition of null values.
@@ -31,6 +32,7 @@ class Table:
     """A Parquet folder. With ``evolving``, later writes may add columns."""
 
     def __init__(self, spark: SparkSession, path: str, evolving: bool = False):
+        prepare_session(spark)
         self.spark = spark
         self.path = path.rstrip("/")
         self.evolving = evolving
