@@ -16,6 +16,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # These sort all that a task has read before anything is shuffled.
 SORTING_THEIR_SCAN = [
     "dashboard_counts",
+    "change_priority_board",
 ]
 
 
