@@ -17,6 +17,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 SORTING_THEIR_SCAN = [
     "dashboard_counts",
     "change_priority_board",
+    "latest_schedule_per_call",
 ]
 
 
