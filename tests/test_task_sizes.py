@@ -18,6 +18,7 @@ SORTING_THEIR_SCAN = [
     "dashboard_counts",
     "change_priority_board",
     "latest_schedule_per_call",
+    "current_work_status",
 ]
 
 
