@@ -19,6 +19,7 @@ SORTING_THEIR_SCAN = [
     "change_priority_board",
     "latest_schedule_per_call",
     "current_work_status",
+    "latest_schedule_upsert",
 ]
 
 
