@@ -88,3 +88,13 @@ def test_a_load_reads_back_only_the_days_of_its_own_snapshots(spark, small_dir):
     opened = {re.search("snapshot_date=([^/]+)", file)[1] for file in loaded.inputFiles()}
     days = loaded.selectExpr("string(date(snapshot_time))").distinct()
     assert opened and opened == {day for (day,) in days.collect()}
+
+
+def test_any_session_stores_the_integrated_table_without_sorting_it(spark, tmp_path):
+    session, open_files = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.unset(open_files)
+    gold = Gold(session, str(tmp_path))
+    written = plans_written(gold.integrated)
+    assert jobs.publish_integrated(sightings(session, range(3)), gold).count() == 3
+    assert int(session.conf.get(open_files)) > 1
+    assert not re.search("Sort|Exchange", *written)
