@@ -21,6 +21,7 @@ SORTING_THEIR_SCAN = [
     "current_work_status",
     "latest_schedule_upsert",
     "gold_hourly_terminal_workload",
+    "call_hour_expansion",
 ]
 
 
