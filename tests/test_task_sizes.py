@@ -22,6 +22,7 @@ SORTING_THEIR_SCAN = [
     "latest_schedule_upsert",
     "gold_hourly_terminal_workload",
     "call_hour_expansion",
+    "vanished_calls",
 ]
 
 
