@@ -43,7 +43,7 @@ _TASK_SIZES = (
 )
 
 # The settings that large tables need in any session, unless it has made its own choice.
-_NEEDED = ("spark.sql.maxConcurrentOutputFileWriters",)
+_NEEDED = ("spark.sql.maxConcurrentOutputFileWriters", "spark.sql.codegen.hugeMethodLimit")
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:

@@ -48,3 +48,12 @@ def test_silver_is_sorted_in_small_splits_with_the_same_result(plain, awkward_di
     expected = duck(awkward_dir).sql(STATEMENTS[name]).to_arrow_table()
     assert_same_rows(QUERIES[name](plain, awkward_dir), expected)
     assert plain.read.parquet(f"{awkward_dir}/silver_schedule.parquet").rdd.getNumPartitions() > 2
+
+
+def test_methods_too_long_to_compile_are_avoided_unless_the_session_chooses(plain, tmp_path):
+    longest = "spark.sql.codegen.hugeMethodLimit"
+    Table(plain, str(tmp_path))
+    assert plain.conf.get(longest) == "8000"
+    plain.conf.set(longest, "20000")
+    Table(plain, str(tmp_path))
+    assert plain.conf.get(longest) == "20000"
