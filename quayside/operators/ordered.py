@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.placement import TASK, DateSizes
 from quayside.operators.slices import IS_CUT, KEY, SLICE, find_cuts, sorting_tasks
 from quayside.workspace import materialize
 
@@ -35,15 +36,23 @@ def last_per_key(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    dated_by: str | None = None,
 ) -> DataFrame:
     """Add ``prev_<column>`` from the row just before within the key, and ``is_first``.
 
     Rows equal in ``keys`` and ``order`` are taken to be copies and come out once. A large key is
     worked on in slices. The row that closes one slice also opens the next, where it only serves
     as predecessor, so the result is exact after a single shuffle.
+
+    ``dated_by`` names a date that all rows of a key share. That shuffle then leaves each task with
+    few dates, so the result can be stored by date without another.
     """
-    total = rows.count()
+    sizes = DateSizes(rows, dated_by) if dated_by else None
+    total = sizes.total if sizes else rows.count()
     cuts = find_cuts(rows, keys, order, total)
     groups, spread = list(keys), rows.withColumn("_opens", F.lit(0))
     if cuts is not None:
@@ -56,7 +65,10 @@ def with_previous(
             .withColumn("_opens", F.explode(roles))
             .withColumn(SLICE, F.col(SLICE) + F.col("_opens"))
         )
-    spread = _gathered(spread, groups, total)
+    if sizes:
+        spread, groups = _gathered_by_date(spread, groups, sizes), [*groups, TASK]
+    else:
+        spread = _gathered(spread, groups, total)
 
     window = Window.partitionBy(*groups).orderBy(*order)
     previous = {f"prev_{name}": F.lag(name).over(window) for name in (*columns, *order)}
@@ -78,6 +90,13 @@ def _gathered(rows: DataFrame, groups: Sequence[str], total: int) -> DataFrame:
     return rows.sortWithinPartitions(*groups).repartition(max(tasks, cores), *groups)
 
 
+def _gathered_by_date(rows: DataFrame, groups: Sequence[str], sizes: DateSizes) -> DataFrame:
+    """Like :func:`_gathered`, but each task, numbered in ``TASK``, takes a run of dates."""
+    tasks = max(sorting_tasks(sizes.total), rows.sparkSession.sparkContext.defaultParallelism)
+    placed = sizes.with_task(rows, groups, tasks)
+    return placed.sortWithinPartitions(*groups).repartitionById(tasks, TASK)
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add one plus the number of the key's rows that sort strictly earlier."""
     return _accumulate(rows, keys, order, name, in_slice=F.rank(), of_slice=F.count("*"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.parallel import run_together
 from quayside.plans.layers import Gold, stamped
-from quayside.schedule.changes import HISTORY_COLUMNS, STORED_HISTORY_COLUMNS, change_history
+from quayside.schedule.changes import HISTORY_COLUMNS, history_to_store
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, day_schedule, integrate, latest_calls
 from quayside.schedule.workload import hourly_workload
 from quayside.sources.tables import Table
@@ -33,8 +33,7 @@ def publish_integrated(silver_rows: DataFrame, gold: Gold) -> DataFrame:
 
 def publish_history(integrated: DataFrame, gold: Gold) -> DataFrame:
     """New and changed calls, in load order."""
-    history = change_history(integrated, STORED_HISTORY_COLUMNS)
-    return publish(history, gold.history).select(HISTORY_COLUMNS)
+    return publish(history_to_store(integrated), gold.history).select(HISTORY_COLUMNS)
 
 
 def publish_calls(integrated: DataFrame, gold: Gold) -> DataFrame:

@@ -18,7 +18,7 @@ from quayside.operators.ranges import explode_range
 from quayside.plans.gold import call_spans, publish_today, rebuild_gold, snapshot_days
 from quayside.plans.layers import LOAD_SCHEMA, Gold, Silver, stamped
 from quayside.plans.silver import batch_snapshots
-from quayside.schedule.changes import STORED_HISTORY_COLUMNS, change_history
+from quayside.schedule.changes import history_to_store
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate, latest_calls
 from quayside.schedule.standard import SILVER_SCHEMA, with_derived_columns
 from quayside.schedule.validation import error_log_rows
@@ -95,7 +95,7 @@ def _update_gold(
         rows = past.unionByName(added)
 
     def update_history() -> None:
-        history = change_history(rows, STORED_HISTORY_COLUMNS)
+        history = history_to_store(rows)
         if only_continues:
             renamed = added.withColumnRenamed("snapshot_id", "current_snapshot_id")
             new = _dated_keys("current_snapshot_id", renamed)

@@ -90,8 +90,9 @@ class Gold:
         self.integrated = DatedTable(
             spark, f"{folder}/gold_integrated_schedule", "eta_work_date", rebalance=False
         )
+        # The search for changes already deals the calls to tasks by their work dates.
         self.history = DatedTable(
-            spark, f"{folder}/gold_schedule_change_history", "eta_work_date", compact=False
+            spark, f"{folder}/gold_schedule_change_history", "eta_work_date", rebalance=False
         )
         self.hourly = DatedTable(
             spark, f"{folder}/gold_hourly_terminal_workload", "month_slot", _month_slot

@@ -58,12 +58,13 @@ def detect_changes(
     order: Sequence[str] = LOAD_ORDER,
     keys: Sequence[str] = ("gold_key",),
     reasons: Mapping[str, str] = CHANGE_REASONS,
+    dated_by: str | None = None,
 ) -> DataFrame:
     """Each call's first row (``NEW``) and every row whose hash differs from the last (``CHANGED``).
 
     ``change_detail`` names the most urgent of ``reasons`` that applies. The result has the
     ``keys``, the columns to ``carry``, and the order and watched columns with their ``prev_``
-    values.
+    values. With ``dated_by``, a date among those carried, each of its tasks has few dates.
     """
     compared = list(dict.fromkeys([*order, "row_hash", *reasons]))
     rows = integrated.select(*dict.fromkeys([*keys, *compared, *carry]))
@@ -75,22 +76,31 @@ def detect_changes(
     )
     kind = F.when(is_first, "NEW").otherwise("CHANGED")
     return (
-        with_previous(rows, keys, order, compared)
+        with_previous(rows, keys, order, compared, dated_by)
         .where(is_first | _differs("row_hash"))
         .withColumns({"change_type": kind, "change_detail": detail})
         .drop("is_first")
     )
 
 
-def change_history(integrated: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
+def change_history(
+    integrated: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS, dated_by: str | None = None
+) -> DataFrame:
     """The history table, in load order. Asking for fewer ``columns`` reads fewer."""
     # Most rows change nothing, so measures are worked out afterwards instead of being shuffled.
     derived = measures()
     carry = [name for name in columns if name in integrated.columns and name not in derived]
-    changes = detect_changes(integrated, carry).withColumns(derived)
+    if dated_by:
+        carry.append(dated_by)
+    changes = detect_changes(integrated, carry, dated_by=dated_by).withColumns(derived)
     return changes.withColumnsRenamed(_HISTORY_NAMES).select(*columns)
 
 
+def history_to_store(integrated: DataFrame) -> DataFrame:
+    """The history with all its stored columns, and with few work dates to a task."""
+    return change_history(integrated, STORED_HISTORY_COLUMNS, dated_by="eta_work_date")
+
+
 def condensed_around(integrated: DataFrame, day: date, columns: Sequence[str]) -> DataFrame:
     """The rows loaded on one calendar day, and each call's last per terminal before and after it.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +14,11 @@ from quayside.plans import gold as jobs
 from quayside.plans.layers import Gold, Silver, stamped
 from quayside.plans.silver import import_silver, merge_batch
 from quayside.queries.silver import bronze_to_silver
+from quayside.schedule.changes import change_history
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate
 from quayside.sources.inputs import SCHEMAS
 from quayside.sources.tables import Table
-from tests.compare import bag, plan
+from tests.compare import assert_same_rows, bag, plan
 
 SHUFFLE = re.compile(r"^\(\d+\) Exchange", re.MULTILINE)
 
@@ -98,3 +99,28 @@ def test_any_session_stores_the_integrated_table_without_sorting_it(spark, tmp_p
     assert jobs.publish_integrated(sightings(session, range(3)), gold).count() == 3
     assert int(session.conf.get(open_files)) > 1
     assert not re.search("Sort|Exchange", *written)
+
+
+def test_the_history_is_shuffled_once_and_still_stored_in_few_even_files(crowded, tmp_path):
+    first = datetime(2026, 7, 1, 9)
+    arrivals = [None, *(first + timedelta(days) for days in range(10)), *[first] * 200]
+    rows = [
+        {
+            "route": f"R{call}",
+            "eta": eta,
+            "bronze_row_id": f"{hour:03d}_{call}",
+            "row_hash": str(hour // 2),
+        }
+        for call, eta in enumerate(arrivals)
+        for hour in range(3 if eta else 120)
+    ]
+    integrated = integrate(crowded.createDataFrame(rows, SCHEMAS["silver_schedule"]))
+    gold = Gold(crowded, str(tmp_path))
+    written = plans_written(gold.history)
+    assert_same_rows(jobs.publish_history(integrated, gold), change_history(integrated))
+
+    # Only the cuts of large keys are shuffled besides.
+    assert [len(SHUFFLE.findall(text)) - text.count("partitioning(_key") for text in written] == [1]
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert len(sizes) < len(set(arrivals)) + crowded.sparkContext.defaultParallelism
+    assert max(sizes) < 0.7 * sum(sizes)
