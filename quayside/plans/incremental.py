@@ -22,7 +22,7 @@ from quayside.schedule.changes import history_to_store
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate, latest_calls
 from quayside.schedule.standard import SILVER_SCHEMA, with_derived_columns
 from quayside.schedule.validation import error_log_rows
-from quayside.schedule.workload import call_hours, calls_in_hours, sum_hours
+from quayside.schedule.workload import call_hours, calls_in_hours, hourly_workload, sum_hours
 from quayside.workspace import materialize
 
 _HOUR = ("terminal_id", "work_hour")
@@ -139,7 +139,7 @@ def update_calls(calls: KeySet, current: DataFrame, gold: Gold) -> None:
     known = (gold.call_spans if gold.call_spans.exists() else gold.calls).read(_SPAN_SCHEMA)
     gold.call_spans.replace(call_spans(known.unionByName(current.select(known.columns))))
     if not gold.calls.exists():
-        gold.hourly.replace(stamped(sum_hours(call_hours(current))))
+        gold.hourly.replace(stamped(hourly_workload(current)))
         gold.calls.replace(stamped(current))
         return
 
