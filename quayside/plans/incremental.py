@@ -22,7 +22,7 @@ from quayside.schedule.changes import history_to_store
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate, latest_calls
 from quayside.schedule.standard import SILVER_SCHEMA, with_derived_columns
 from quayside.schedule.validation import error_log_rows
-from quayside.schedule.workload import call_hours, calls_in_hours, hourly_workload, sum_hours
+from quayside.schedule.workload import call_hours, hourly_workload
 from quayside.workspace import materialize
 
 _HOUR = ("terminal_id", "work_hour")
@@ -148,8 +148,8 @@ def update_calls(calls: KeySet, current: DataFrame, gold: Gold) -> None:
     stale = KeySet(call_hours(altered).select(*_HOUR), *_HOUR)
 
     nearby = gold.calls.read_dates(_dates_reaching(stale.rows, gold), like=current)
-    in_stale_hours = calls_in_hours(calls.remove_from(nearby).unionByName(current), stale.rows)
-    gold.hourly.replace_keys(stale, stamped(sum_hours(in_stale_hours)))
+    redone = hourly_workload(calls.remove_from(nearby).unionByName(current), wanted=stale.rows)
+    gold.hourly.replace_keys(stale, stamped(redone))
     gold.calls.replace_keys(calls, stamped(current))
 
 
