@@ -17,6 +17,10 @@ from quayside.schedule.integrated import day_schedule, latest_calls
 from quayside.sources.tables import Table
 from quayside.workspace import materialize
 
+# What the screens take from a call; no other column but those of its order needs to be shuffled.
+_CALL_INPUT = "gold_key terminal_id berth vessel_name eta etd eta_work_date total_workload".split()
+_TODAY_INPUT = "gold_key terminal_id vessel_display_name eta total_workload".split()
+
 
 def publish_screens(
     gold: Gold,
@@ -34,8 +38,8 @@ def publish_screens(
     day = day or now.date()
     integrated, history = gold.integrated.read(), gold.history.read()
     dates = {day.isoformat(), *gold.integrated.dates_of(integrated.where(dashboard.at_hand(now)))}
-    calls = materialize(latest_calls(gold.integrated.read_dates(sorted(dates))))
-    today = day_schedule(calls, day)
+    calls = materialize(latest_calls(gold.integrated.read_dates(sorted(dates))).select(_CALL_INPUT))
+    today = materialize(day_schedule(integrated, day).select(_TODAY_INPUT))
     reports = {
         "dashboard_counts": lambda: dashboard.counters(integrated, calls, history, now, day),
         "change_priority_board": lambda: dashboard.priority_board(history, day),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from quayside.operators import keyset
 from quayside.plans import gold as jobs
+from quayside.plans import screens
 from quayside.plans.layers import Gold, Silver, stamped
 from quayside.plans.silver import import_silver, merge_batch
 from quayside.queries.silver import bronze_to_silver
@@ -18,6 +19,7 @@ from quayside.schedule.changes import change_history
 from quayside.schedule.integrated import INTEGRATED_COLUMNS, integrate
 from quayside.sources.inputs import SCHEMAS
 from quayside.sources.tables import Table
+from quayside.workspace import materialize
 from tests.compare import assert_same_rows, bag, plan
 
 SHUFFLE = re.compile(r"^\(\d+\) Exchange", re.MULTILINE)
@@ -124,3 +126,19 @@ def test_the_history_is_shuffled_once_and_still_stored_in_few_even_files(crowded
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
     assert len(sizes) < len(set(arrivals)) + crowded.sparkContext.defaultParallelism
     assert max(sizes) < 0.7 * sum(sizes)
+
+
+def test_the_screens_look_up_only_the_columns_that_they_show(spark, tmp_path, monkeypatch):
+    gold, now = Gold(spark, str(tmp_path / "gold")), datetime(2026, 7, 1, 8)
+    jobs.rebuild_gold(sightings(spark, range(3)), gold, now.date())
+    scans = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        scans.extend(re.findall("ReadSchema: .*", plan(rows)))
+        return materialize(rows)
+
+    monkeypatch.setattr(screens, "materialize", recording)
+    terminals = spark.createDataFrame([], SCHEMAS["terminals"])
+    overview = screens.publish_screens(gold, terminals, str(tmp_path / "screens"), now=now)
+    assert bag(overview.select("due_today", "due_within_2h")) == [(1, 1)]
+    assert scans and not re.search("source_file_name|business_key|closing", " ".join(scans))
