@@ -13,18 +13,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.placement import TASK, DateSizes
+from quayside.operators.sieve import sieve
 from quayside.operators.slices import IS_CUT, KEY, SLICE, find_cuts, sorting_tasks
 from quayside.workspace import materialize
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *aggregates: Column,
+    sift: bool = False,
 ) -> DataFrame:
     """Each key's last row, whole, beside any further ``aggregates`` over all its rows.
 
     Every task passes on only one row per key, however large the key: Spark applies a limit on
     ``row_number``, like an aggregation, before the shuffle as well as after it.
+
+    For that a task sorts all that it has read, which is a Parquet row group at the least. Where
+    keys have many rows and ``order`` begins with a time or number, ``sift`` spares the sort all but
+    those at their key's greatest. ``rows`` are then read twice, first at once, and must be stable.
     """
+    if sift:
+        return _last_of_sifted(rows, keys, order, aggregates)
+
     others = [name for name in rows.columns if name not in keys]
     if not aggregates:
         from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
@@ -35,6 +47,23 @@ def last_per_key(
     return reduced.select(*keys, "_last.*", *reduced.columns[len(keys) + 1 :])
 
 
+def _last_of_sifted(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Values of fixed width are aggregated by hashing, with an entry per key and not per row."""
+    per_key = rows.groupBy(*keys).agg(F.max(order[0]).alias("_greatest"), *aggregates)
+    if aggregates:
+        per_key = materialize(per_key)
+    wanted = per_key.select(*keys, F.col("_greatest").alias(order[0]))
+    last = last_per_key(sieve(rows, wanted), keys, order)
+    if not aggregates:
+        return last
+
+    # Spark would judge the totals by the table's compressed bytes, and might broadcast them.
+    totals = per_key.withColumn(KEY, F.struct(*keys)).drop(*keys, "_greatest").hint("merge")
+    return last.withColumn(KEY, F.struct(*keys)).join(totals, KEY).drop(KEY)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -36,7 +36,7 @@ def dashboard_counts(
     """Count per terminal the calls due today, alongside and due soon, and today's changes."""
     rows = condensed_around(integrated_rows(spark, data_dir), day, ["eta_work_date"])
     history = history_of_day(rows, day, dashboard.COUNTER_INPUT)
-    return dashboard.counters(rows, latest_calls(rows), history, now, day)
+    return dashboard.counters(rows, latest_calls(rows, sift=True), history, now, day)
 
 
 def current_work_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -105,15 +105,14 @@ def condensed_around(integrated: DataFrame, day: date, columns: Sequence[str]) -
     """The rows loaded on one calendar day, and each call's last per terminal before and after it.
 
     That is all it takes to know the day's changes, every call's latest state and every terminal,
-    so ``integrated`` is read only once. Besides ``columns``, what changes are found by is kept.
+    so no later step reads ``integrated``. Besides ``columns``, what changes are found by is kept.
     """
     needed = {"gold_key", *LOAD_ORDER, *WATCHED_FIELDS, *columns}
     rows = integrated.select(*(name for name in integrated.columns if name in needed))
-    side = F.signum(F.date_diff(F.col("parsed_at").cast("date"), F.lit(day)))
-    period = F.struct(side, F.when(side == 0, F.struct(*LOAD_ORDER)))
-    keys = ["gold_key", "terminal_id", "period"]
-    last = last_per_key(rows.withColumn("period", period), keys, LOAD_ORDER)
-    return materialize(last.drop("period"))
+    loaded = F.col("parsed_at").cast("date")
+    others = rows.where(~loaded.eqNullSafe(day)).withColumn("is_later", loaded > day)
+    last = last_per_key(others, ["gold_key", "terminal_id", "is_later"], LOAD_ORDER, sift=True)
+    return materialize(last.drop("is_later").unionByName(rows.where(loaded == day)))
 
 
 def history_of_day(condensed: DataFrame, day: date, columns: Sequence[str]) -> DataFrame:

@@ -74,10 +74,16 @@ def measures() -> dict[str, Column]:
 
 
 def latest_calls(
-    integrated: DataFrame, *aggregates: Column, order: Sequence[str] = LOAD_ORDER
+    integrated: DataFrame,
+    *aggregates: Column,
+    order: Sequence[str] = LOAD_ORDER,
+    sift: bool = False,
 ) -> DataFrame:
-    """The last row of every call, also of calls that are no longer listed."""
-    return last_per_key(integrated, ["gold_key"], order, *aggregates)
+    """The last row of every call, also of calls that are no longer listed.
+
+    Pass ``sift`` for a stored table of many snapshots: it is then read twice instead of sorted.
+    """
+    return last_per_key(integrated, ["gold_key"], order, *aggregates, sift=sift)
 
 
 def day_schedule(integrated: DataFrame, day: date | None = None) -> DataFrame:
