@@ -8,6 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from py4j.java_gateway import JavaObject
+from pyspark.sql import functions as F
 
 from quayside.operators.ordered import last_per_key
 from quayside.operators.sieve import sieve
@@ -22,6 +23,7 @@ CALLS = 20
 SIFTING_SILVER = [
     "change_priority_board",
     "dashboard_counts",
+    "latest_schedule_per_call",
 ]
 
 UNEVEN_SCHEMA = "a string, b string, time int, tie string"
@@ -121,6 +123,14 @@ def test_sifting_keeps_the_last_row_among_nulls_ties_and_copies(spark):
     assert bag(last_per_key(rows.where("time > 9"), ["a", "b"], ["time"], sift=True)) == []
 
 
+def test_aggregates_include_the_rows_that_are_sifted_out(spark):
+    rows = spark.createDataFrame(UNEVEN, UNEVEN_SCHEMA)
+    totals = F.count("*").alias("rows"), F.min("time").alias("first")
+    last = last_per_key(rows, ["a", "b"], ["time", "tie"], *totals, sift=True)
+    assert last.columns == [*rows.columns, "rows", "first"]
+    assert bag(last) == bag((*row, 3, first) for row, first in zip(UNEVEN_LAST, (1, 1, None, 2)))
+
+
 def test_an_overfull_sieve_passes_more_rows_and_loses_none(spark):
     rows = spark.range(3000).selectExpr("id % 1000 AS key", "id")
     wanted = rows.where("id >= 2000")
