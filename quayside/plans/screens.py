@@ -38,7 +38,8 @@ def publish_screens(
     day = day or now.date()
     integrated, history = gold.integrated.read(), gold.history.read()
     dates = {day.isoformat(), *gold.integrated.dates_of(integrated.where(dashboard.at_hand(now)))}
-    calls = materialize(latest_calls(gold.integrated.read_dates(sorted(dates))).select(_CALL_INPUT))
+    sightings = gold.integrated.read_dates(sorted(dates))
+    calls = materialize(latest_calls(sightings, sift=True).select(_CALL_INPUT))
     today = materialize(day_schedule(integrated, day).select(_TODAY_INPUT))
     reports = {
         "dashboard_counts": lambda: dashboard.counters(integrated, calls, history, now, day),

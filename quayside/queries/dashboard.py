@@ -18,7 +18,7 @@ from quayside.workspace import new_folder
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_calls(integrated_rows(spark, data_dir))
+    return latest_calls(integrated_rows(spark, data_dir), sift=True)
 
 
 def _history(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

@@ -92,5 +92,5 @@ def day_schedule(integrated: DataFrame, day: date | None = None) -> DataFrame:
     # The date prunes the partitions of stored gold, and the range reaches a scan of silver.
     start = work_day_start(wanted)
     due = (F.col("eta") >= start) & (F.col("eta") < start + hours(24))
-    calls = latest_calls(integrated.where(due & (F.col("eta_work_date") == wanted)))
+    calls = latest_calls(integrated.where(due & (F.col("eta_work_date") == wanted)), sift=True)
     return calls.withColumn("vessel_display_name", display_name()).select(DAY_SCHEDULE_COLUMNS)

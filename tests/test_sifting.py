@@ -24,6 +24,9 @@ SIFTING_SILVER = [
     "change_priority_board",
     "dashboard_counts",
     "latest_schedule_per_call",
+    "current_work_status",
+    "berth_occupancy_daily",
+    "gold_today_terminal_schedule",
 ]
 
 UNEVEN_SCHEMA = "a string, b string, time int, tie string"
