@@ -21,7 +21,7 @@ def upsert_calls(batch: DataFrame, table: DatedTable, batch_no: int) -> None:
     newer one. Every stored row remembers the batch that wrote it, and how.
     """
     rows = integrate(batch).select("gold_key", "eta_work_date", *STATE_COLUMNS)
-    source = latest_calls(rows, order=PUBLISH_ORDER).withColumns(
+    source = latest_calls(rows, order=PUBLISH_ORDER, sift=True).withColumns(
         {"batch_no": F.lit(batch_no), "action": F.lit("inserted")}
     )
     dates = table.dates_of(rows)

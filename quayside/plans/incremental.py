@@ -103,10 +103,13 @@ def _update_gold(
         else:
             gold.history.replace_keys(calls, stamped(history))
 
+    def update_latest() -> None:
+        update_calls(calls, materialize(latest_calls(rows, sift=not only_continues)), gold)
+
     updates = {
         gold.snapshot_days: lambda: gold.snapshot_days.append(snapshot_days(added)),
         gold.history: update_history,
-        gold.calls: lambda: update_calls(calls, materialize(latest_calls(rows)), gold),
+        gold.calls: update_latest,
     }
     run_together(gold.spark, *(update for table, update in updates.items() if table.exists()))
     if gold.today.exists():

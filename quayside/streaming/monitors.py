@@ -62,7 +62,7 @@ class ChangeAlerts(StreamJob):
         is_watched = F.col("change_detail").isin(*CHANGE_REASONS.values())
         alerts = changes.where(is_watched & (F.col("batch") == batch_id)).drop("batch")
         self.alerts.write_batch(alerts, batch_id)
-        self.last_rows.replace_dates(dates, past.unionByName(latest_calls(rows)))
+        self.last_rows.replace_dates(dates, past.unionByName(latest_calls(rows, sift=True)))
 
     def admit(self, batch: DataFrame, batch_id: int) -> None:
         """Note how far the batch takes ``parsed_at``, or raise if earlier batches came further."""
@@ -100,14 +100,15 @@ class LiveSchedule(StreamJob):
         return sightings.select(*self.STATE_COLUMNS, "eta_work_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(self._merge(batch))
+        arrived = materialize(self._merge(batch, sift=True))
         dates = self.calls.dates_of(arrived)
         stored = self.calls.read_dates(dates, like=arrived)
         self.calls.replace_dates(dates, self._merge(arrived.union(stored)))
 
     @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        merged = latest_calls(rows, F.min("first_seen").alias("earliest"), order=PUBLISH_ORDER)
+    def _merge(rows: DataFrame, sift: bool = False) -> DataFrame:
+        earliest = F.min("first_seen").alias("earliest")
+        merged = latest_calls(rows, earliest, order=PUBLISH_ORDER, sift=sift)
         return merged.withColumn("first_seen", F.col("earliest")).select(rows.columns)
 
     def result(self) -> DataFrame:
@@ -128,7 +129,7 @@ class LiveWorkload(StreamJob):
         return integrate(stream).select(WORKLOAD_INPUT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = KeySet(latest_calls(batch), "gold_key")
+        arrived = KeySet(latest_calls(batch, sift=True), "gold_key")
         current = latest_calls(arrived.rows.unionByName(self.gold.calls.read_keys(arrived, batch)))
         update_calls(arrived, materialize(current), self.gold)
 
