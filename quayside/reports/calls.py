@@ -76,7 +76,7 @@ def vanished(integrated: DataFrame) -> DataFrame:
     # An identity has at most one key per calendar day.
     seen_until = F.max("snapshot_time").over(Window.partitionBy("identity"))
     return (
-        latest_calls(rows, order=PUBLISH_ORDER)
+        latest_calls(rows, order=PUBLISH_ORDER, sift=True)
         .withColumn("rescheduled", seen_until > F.col("snapshot_time"))
         .join(timeline(integrated), ["terminal_id", "snapshot_time"])
         .where(F.col("eta") > F.col("next_snapshot_time"))

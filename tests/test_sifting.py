@@ -30,6 +30,7 @@ SIFTING_SILVER = [
     "latest_schedule_upsert",
     "call_hour_expansion",
     "gold_hourly_terminal_workload",
+    "vanished_calls",
 ]
 
 UNEVEN_SCHEMA = "a string, b string, time int, tie string"
